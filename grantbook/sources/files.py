@@ -1,0 +1,63 @@
+"""The few file operations that DataFrames do not offer, on whichever file system Hadoop serves."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a shared file system or object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The absolute location, which means the same to every process."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match a glob ``pattern``."""
+        found = self._fs.globStatus(self._new_path(self._path, pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def children(self, pattern: str) -> list[str]:
+        """The absolute locations that match a glob ``pattern``."""
+        found = self._fs.globStatus(self._new_path(self._path, pattern))
+        return [status.getPath().toString() for status in found or []]
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Raises ``FileExistsError`` if it is there."""
+        draft, target = self._new_path(self._path, f".{uuid4().hex}"), self._new_path(self._path, name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(target.toString())
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name. It goes away when the application ends, or on :meth:`remove`."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/grantbook-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

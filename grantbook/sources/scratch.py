@@ -1,0 +1,57 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A stored intermediate survives the loss of any executor and cuts the lineage of iterative jobs. As
+Parquet it also tells Spark its true size, so the fact tables are not shuffled to meet a small one.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from grantbook.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="grantbook-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing :func:`scratch_scope`, or else the application, ends."""
+    folder = TemporaryFolder(spark, checkpoint_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return f"{folder.path}/table"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends; for streams, which never exit."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet and read them back.
+
+    ``path`` must not exist yet; without one the rows go to a scratch folder.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
