@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate
+from grantbook.sources.scratch import materialize
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,19 +44,23 @@ def flag_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: s
     return join_on(left, found, keys, "left").selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {flag}")
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_rows: int = 64) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_rows: int = 128) -> DataFrame:
     """Inner join for keys that repeat on both sides, such as a role's members and its grants.
 
-    Such a join can be small in bytes and huge in output, which adaptive execution does not see. The
-    ``left`` rows of each crowded key are therefore dealt into chunks of about ``chunk_rows``, and the
-    key's ``right`` rows are copied to every chunk. A task's output is then proportional to what it
-    reads. Other keys are not copied. ``left`` is read twice, so it should be stored or cheap.
+    Such a join can be small in bytes and huge in output, which adaptive execution does not see. So the
+    keys of ``left``, which should be stored or cheap to compute, are counted first. The rows of each
+    crowded key are dealt into chunks of about ``chunk_rows``, and the key's ``right`` rows are copied to
+    every chunk. A task's output is then proportional to what it reads. Other keys are not copied.
     """
     crowded = aggregate(left, keys, _chunks=f"ceil(count(*) / {chunk_rows})").where("_chunks > 1")
+    if crowded.isEmpty():
+        return join_on(left, right, keys)
+    crowded = materialize(crowded)
     dealt = join_on(left, crowded, keys, "left").selectExpr(
         "* EXCEPT (_chunks)", "pmod(xxhash64(*), coalesce(_chunks, 1)) AS _salt"
     )
     copied = join_on(right, crowded, keys, "left").selectExpr(
         "* EXCEPT (_chunks)", "explode(sequence(0L, coalesce(_chunks, 1) - 1)) AS _salt"
     )
+    # It is the shuffle that spreads the chunks over tasks, so this join must not become a broadcast.
     return join_on(dealt.hint("merge"), copied, [*keys, "_salt"]).drop("_salt")

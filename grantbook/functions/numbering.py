@@ -1,25 +1,46 @@
-"""Gapless row numbers for groups that are too large to sort in one task."""
+"""Gapless row numbers, also for groups that are too large to sort in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on
 from grantbook.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
-    """Add column ``name``: what ``row_number() OVER (PARTITION BY group ORDER BY order)`` gives, as a long.
+def number_rows(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    name: str,
+    max_window_rows: int = 100_000,
+) -> DataFrame:
+    """Add column ``name``, which counts the rows of each ``group`` from 1 in ``order``.
 
-    A window would sort each group in a single task. Here a range shuffle cuts the sorted rows into even
-    slices, however large a group is, and each slice counts its own rows. The only window runs over the
-    sizes of a group's slices, of which there are no more than shuffle partitions.
+    A window sorts each group in a single task, so it gets only the groups that were counted and found to
+    have at most ``max_window_rows``. Larger ones are spread over the cluster. ``rows`` is computed once.
+    """
+    rows = materialize(rows)
+    in_window = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+    large = aggregate(rows, group, _size="count(*)").where(f"_size > {max_window_rows}")
+    if large.isEmpty():
+        return rows.withColumn(name, in_window)
+    if not group:
+        return _number_in_slices(rows, group, order, name)
+    large = materialize(large)
+    spread = _number_in_slices(join_on(rows, large, group, "semi"), group, order, name)
+    return join_on(rows, large, group, "anti").withColumn(name, in_window).union(spread)
+
+
+def _number_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """Cut the sorted rows into even slices, let each count its own, and add the sizes of the slices before.
 
     Range boundaries are sampled and would move if the shuffle were planned again, so the slices are
-    stored before their sizes are used. The result is cheap to read more than once.
+    stored before their sizes are used. The window sees one row per shuffle partition at most.
     """
     keys = [*group, *order]
     sliced = materialize(

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.functions.joins import join_on
-from grantbook.operators.reports import grants_of
-from grantbook.operators.snapshots import current_snapshots
+from grantbook.operators.snapshots import current_snapshots, with_header
 from grantbook.sources.batches import id_ranges
-from grantbook.sources.schemas import DATABASE, HEADER_SCHEMA
+from grantbook.sources.schemas import DATABASE, GRANT, HEADER, HEADER_SCHEMA
 from grantbook.sources.store import TableStore
 from grantbook.sources.tables import History
 
@@ -38,7 +37,8 @@ def merge_snapshots(store: TableStore, arrived: History) -> None:
     winners = store.read("merged_snapshots", [staged["merged_snapshots"]])
     if winners.isEmpty():
         return
-    staged["grants"] = store.stage("grants", grants_of(arrived, winners))
+    grants = with_header(arrived.permissions, winners).selectExpr(*HEADER, *GRANT).distinct()
+    staged["grants"] = store.stage("grants", grants)
     store.upsert(staged, replacing=winners.selectExpr(*DATABASE))
 
 

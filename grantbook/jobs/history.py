@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from grantbook.sources.files import Folder
 from grantbook.sources.schemas import HEADER_SCHEMA, HISTORY_TABLES
 from grantbook.sources.store import TableStore
-from grantbook.sources.tables import History, table_path
+from grantbook.sources.tables import DataDir, History, history_paths
 
 REPORT = "current_permissions"
+REPORTED = "reported_headers"
 PURGED = "last_purged_headers"
 TARGETS = "capture_targets"
 
 _SCHEMAS = {
     **HISTORY_TABLES,
+    REPORTED: HEADER_SCHEMA,
     PURGED: HEADER_SCHEMA,
     TARGETS: HEADER_SCHEMA,
     REPORT: """
@@ -26,16 +27,15 @@ _SCHEMAS = {
 class HistoryStore(TableStore):
     """The six history tables, the published access report, and what the last capture and purge did."""
 
-    def __init__(self, spark: SparkSession, folder: str, seed_folder: str | None = None):
-        """Open the history in ``folder``. A new one starts empty, or as a copy of ``seed_folder``.
+    def __init__(self, spark: SparkSession, folder: str, seed: DataDir | None = None):
+        """Open the history in ``folder``. A new one starts empty, or as a copy of the history in ``seed``.
 
         The copy is shallow and costs nothing: it refers to the seed's files, which are never changed
         and must stay in place until a purge has rewritten them.
         """
         super().__init__(spark, folder, _SCHEMAS)
-        if seed_folder and self.version == 0:
-            seed = Folder(spark, seed_folder).uri
-            self.commit({table: [table_path(seed, table)] for table in HISTORY_TABLES})
+        if seed and self.version == 0:
+            self.commit(history_paths(spark, seed))
 
     def history(self) -> History:
         """The history as of now. Later commits do not affect it."""

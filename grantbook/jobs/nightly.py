@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, union_all
-from grantbook.jobs.history import PURGED, REPORT, HistoryStore
+from grantbook.functions.joins import join_on
+from grantbook.jobs.history import PURGED, REPORT, REPORTED, HistoryStore
 from grantbook.jobs.retention import is_purged, purge_snapshots
 from grantbook.jobs.snapshot import snapshot_everything
 from grantbook.operators.reports import current_permissions
+from grantbook.operators.snapshots import current_snapshots, fetch_snapshots
 from grantbook.sources.tables import Catalog
 
 
@@ -24,8 +26,7 @@ def nightly_run(store: HistoryStore, catalog: Catalog, run_time: datetime, days_
     if not is_purged(store, run_time, days_to_keep):
         purge_snapshots(store, run_time, days_to_keep)
     if store.marks.get("report after purge") != store.marks["purge"]:
-        report = store.stage(REPORT, current_permissions(store.history()))
-        store.commit({REPORT: [report]}, {"report after purge": store.marks["purge"]})
+        store.commit(_stage_report(store), {"report after purge": store.marks["purge"]})
 
     counted = {
         "n_added": added.headers,
@@ -35,3 +36,16 @@ def nightly_run(store: HistoryStore, catalog: Catalog, run_time: datetime, days_
     }
     rows = union_all(table.selectExpr("server_name", f"'{name}' AS counter") for name, table in counted.items())
     return aggregate(rows, ["server_name"], **{name: f"count_if(counter = '{name}')" for name in counted})
+
+
+def _stage_report(store: HistoryStore) -> dict[str, list[str]]:
+    """Snapshots never change, so the lines of those that are still current are taken from the last report.
+
+    Only the others are read from the history, which on most nights means that night's capture alone.
+    """
+    history = store.history()
+    headers = store.stage(REPORTED, current_snapshots(history.headers))
+    newest = store.read(REPORTED, [headers])
+    unreported = fetch_snapshots(history, join_on(newest, store.read(REPORTED), ["snapshot_id"], "anti"))
+    kept = join_on(store.read(REPORT), newest, ["snapshot_id"], "semi")
+    return {REPORTED: [headers], REPORT: [store.stage(REPORT, kept.union(current_permissions(unreported)))]}

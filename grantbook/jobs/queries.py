@@ -16,12 +16,12 @@ from grantbook.jobs import answer, current_grants, nightly, retention, snapshot,
 from grantbook.jobs.history import HistoryStore
 from grantbook.jobs.snapshot import DATABASE_COUNTS, SERVER_COUNTS, count_facts
 from grantbook.sources.scratch import materialize, scratch_path
-from grantbook.sources.tables import Catalog, History, read_requests
+from grantbook.sources.tables import Catalog, DataDir, History, read_requests
 
 
 def snapshot_database(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     history_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     unmatched_dir: str | None = None,
@@ -35,7 +35,7 @@ def snapshot_database(
 
 def snapshot_all_databases(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     history_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     include_system: bool = True,
@@ -47,7 +47,7 @@ def snapshot_all_databases(
 
 
 def snapshot_server(
-    spark: SparkSession, data_dir: str, history_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: DataDir, history_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Capture every server's role members and grants, and count each new snapshot's facts."""
     added = snapshot.snapshot_server(_store(spark, data_dir, history_dir), Catalog.read(spark, data_dir), run_time)
@@ -55,7 +55,7 @@ def snapshot_server(
 
 
 def snapshot_everything(
-    spark: SparkSession, data_dir: str, history_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: DataDir, history_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Capture every server and online database in one run, and count each new snapshot's facts."""
     store = _store(spark, data_dir, history_dir)
@@ -65,7 +65,7 @@ def snapshot_everything(
 
 def purge_snapshots(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     history_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     days_to_keep: int = DAYS_TO_KEEP,
@@ -79,7 +79,7 @@ def purge_snapshots(
 
 def nightly_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     history_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     days_to_keep: int = DAYS_TO_KEEP,
@@ -89,7 +89,7 @@ def nightly_run(
     return nightly.nightly_run(store, Catalog.read(spark, data_dir), run_time, days_to_keep)
 
 
-def answer_requests(spark: SparkSession, data_dir: str, answers_dir: str | None = None) -> DataFrame:
+def answer_requests(spark: SparkSession, data_dir: DataDir, answers_dir: str | None = None) -> DataFrame:
     """Plan requests of all types, upsert the plans into ``answers_dir`` and return each request's outcome."""
     store = answer.open_answers(spark, answers_dir or scratch_path(spark))
     catalog, history = Catalog.read(spark, data_dir), History.read(spark, data_dir)
@@ -97,19 +97,19 @@ def answer_requests(spark: SparkSession, data_dir: str, answers_dir: str | None
 
 
 def merge_current_grants(
-    spark: SparkSession, data_dir: str, grants_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: DataDir, grants_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge the snapshots of ``data_dir`` into the table of current grants in ``grants_dir``, and return it."""
     store = current_grants.open_current_grants(spark, grants_dir or scratch_path(spark))
     return current_grants.backfill(store, History.read(spark, data_dir), batches)
 
 
-def validate_history(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def validate_history(spark: SparkSession, data_dir: DataDir, quarantine_dir: str | None = None) -> DataFrame:
     """Count the history's faulty rows, and copy them to ``quarantine_dir``."""
     return validation.validate_history(History.read(spark, data_dir), quarantine_dir)
 
 
-def _store(spark: SparkSession, data_dir: str, history_dir: str | None) -> HistoryStore:
+def _store(spark: SparkSession, data_dir: DataDir, history_dir: str | None) -> HistoryStore:
     if history_dir:
         return HistoryStore(spark, history_dir)
-    return HistoryStore(spark, scratch_path(spark), seed_folder=data_dir)
+    return HistoryStore(spark, scratch_path(spark), seed=data_dir)

@@ -119,7 +119,8 @@ def stage_capture(store: HistoryStore, catalog: Catalog, targets: DataFrame, run
     Server levels get the lower ids, and within each level ids follow the names.
     """
     base_id = _highest_id(store)
-    numbered = number_rows(targets, [], [targets.database_name.isNotNull(), *DATABASE], "nth").selectExpr(
+    targets = targets.selectExpr(*DATABASE, "database_name IS NOT NULL AS is_database")
+    numbered = number_rows(targets, [], ["is_database", *DATABASE], "nth").selectExpr(
         f"{base_id}L + nth AS snapshot_id", *DATABASE, f"{time_literal(run_time)} AS capture_date"
     )
     segment = store.stage(TARGETS, numbered)
@@ -131,9 +132,13 @@ def stage_capture(store: HistoryStore, catalog: Catalog, targets: DataFrame, run
         for table in FACT_TABLES
         if (n_targets - n_databases if table == "snapshot_server_permissions" else n_databases)
     ]
-    facts = run_together(
-        store.spark, lambda table: store.stage(table, join_on(_FACTS[table](catalog), ids, DATABASE)), tables
-    )
+
+    def stage_facts(table: str) -> str:
+        # A snapshot's rows are stored side by side, so that reading a few snapshots can skip most files.
+        rows = join_on(_FACTS[table](catalog), ids, DATABASE)
+        return store.stage(table, rows.hint("rebalance", "snapshot_id").sortWithinPartitions("snapshot_id"))
+
+    facts = run_together(store.spark, stage_facts, tables)
     run = {"run_time": run_time.isoformat(), "base_id": base_id, "last_id": base_id + n_targets}
     store.commit(
         {TARGETS: [segment]},

@@ -18,7 +18,7 @@ WITH fresh_lines AS (
     UNION ALL
     SELECT server_name, 'reported'
     FROM current_permissions
-    ANTI JOIN select_databases USING (server_name, database_name)
+    ANTI JOIN snapshot_everything USING (server_name, database_name)
     ANTI JOIN expired_snapshots USING (snapshot_id)
 )
 SELECT server_name, count(*) FILTER (event = 'added') AS n_added, count(*) FILTER (event = 'purged') AS n_purged,

@@ -32,7 +32,7 @@ def mine_roles(history: History, users_per_role: int = 4) -> CandidateRoles:
     rights that the user would gain, which somebody has to approve.
     """
     newest = current(history)
-    granted = history.permissions.where("state IN ('G', 'W') AND class_desc <> 'DATABASE'")
+    granted = newest.permissions.where("state IN ('G', 'W') AND class_desc <> 'DATABASE'")
     granted = join_on(granted, newest.users, USER, "semi").selectExpr(*USER, *RIGHT).distinct()
     items = materialize(granted.selectExpr("*", f"{digest(RIGHT)} AS item"))
 

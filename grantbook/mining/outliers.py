@@ -27,14 +27,13 @@ def unusual_access_scores(history: History, lookback_days: int = 30) -> DataFram
         From its own access ``lookback_days`` earlier, since when it has ``n_gained`` and ``n_lost``. A user
         without such a past has none, and half its peer distance stands in.
     """
-    snapshots = materialize(_with_baseline(history, lookback_days))
-    newest = within(history, snapshots)
+    newest = within(history, _with_baseline(history, lookback_days))
     items = materialize(access_items(newest))
     users = newest.users.selectExpr(*USER).distinct()
     users = join_on(users, _peer_distances(items), USER, "left")
-    users = join_on(users, _history_distances(history, snapshots, items), USER, "left")
+    users = join_on(users, _history_distances(history, newest.headers, items), USER, "left")
     users = users.fillna(0, ["n_items", "n_peers", "peer_distance"])
-    scored = with_header(users, snapshots).selectExpr(
+    scored = with_header(users, newest.headers).selectExpr(
         *DATABASE,
         "user_name",
         "n_items",

@@ -9,34 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from grantbook.defaults import REMOVAL_LEARNING_CUTOFF, ROLE_LEARNING_CUTOFF
 from grantbook.mining import candidate_roles, outliers, recommendation, removal_risk, similarity
 from grantbook.sources.scratch import materialize, scratch_path
-from grantbook.sources.tables import History
+from grantbook.sources.tables import DataDir, History
 
 
-def similar_users(spark: SparkSession, data_dir: str, min_similarity: float = 0.8) -> DataFrame:
+def similar_users(spark: SparkSession, data_dir: DataDir, min_similarity: float = 0.8) -> DataFrame:
     """The pairs of users in a database whose access is nearly the same."""
     return similarity.similar_users(History.read(spark, data_dir), min_similarity)
 
 
-def mine_roles(spark: SparkSession, data_dir: str, roles_dir: str | None = None) -> DataFrame:
+def mine_roles(spark: SparkSession, data_dir: DataDir, roles_dir: str | None = None) -> DataFrame:
     """Group users into candidate roles, and write each role's grants to ``roles_dir``."""
     roles = candidate_roles.mine_roles(History.read(spark, data_dir))
     materialize(roles.grants, roles_dir)
     return roles.members
 
 
-def recommend_roles(spark: SparkSession, data_dir: str, cutoff: datetime = ROLE_LEARNING_CUTOFF) -> DataFrame:
+def recommend_roles(spark: SparkSession, data_dir: DataDir, cutoff: datetime = ROLE_LEARNING_CUTOFF) -> DataFrame:
     """The two roles that each user is most likely to need after ``cutoff``."""
     return recommendation.recommend_roles(History.read(spark, data_dir), cutoff)
 
 
 def predict_grant_removal(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: datetime = REMOVAL_LEARNING_CUTOFF
+    spark: SparkSession, data_dir: DataDir, model_dir: str | None = None, cutoff: datetime = REMOVAL_LEARNING_CUTOFF
 ) -> DataFrame:
     """Learn which grants get withdrawn, save the model and score the grants seen since ``cutoff``."""
     history = History.read(spark, data_dir)
     return removal_risk.predict_grant_removal(history, cutoff, model_dir or scratch_path(spark))
 
 
-def unusual_access_scores(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
+def unusual_access_scores(spark: SparkSession, data_dir: DataDir, lookback_days: int = 30) -> DataFrame:
     """All users ranked by how far their access departs from their peers' and from their own past."""
     return outliers.unusual_access_scores(History.read(spark, data_dir), lookback_days)

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from grantbook.functions.expressions import union_all
 from grantbook.functions.joins import flag_matches, join_on
 from grantbook.operators import capture
-from grantbook.operators.reports import grants_of, holdings
-from grantbook.operators.snapshots import current_snapshots, with_header
+from grantbook.operators.reports import distinct_grants, holdings
+from grantbook.operators.snapshots import current_snapshots, with_header, within
 from grantbook.sources.schemas import DATABASE, GRANT, SECURABLE, USER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog, History
 
 # What reports call a row of memberships and grants stacked in one table.
@@ -27,10 +26,10 @@ def live_holdings(catalog: Catalog) -> DataFrame:
 
 def surplus_access(catalog: Catalog, history: History) -> DataFrame:
     """Live memberships and grants that the newest snapshot lacks. Applying it would leave them in place."""
-    snapshots = _snapshots_of_live_databases(catalog, history)
+    newest = _newest_of_live_databases(catalog, history)
     access = [*DATABASE, f"{ACCESS_KIND} AS kind", "user_name", "role_name", "state", "permission_name"]
-    live = join_on(live_holdings(catalog), snapshots, DATABASE).selectExpr(*access, *SECURABLE)
-    recorded = with_header(holdings(history), snapshots).selectExpr(*access, *SECURABLE)
+    live = join_on(live_holdings(catalog), newest.headers, DATABASE).selectExpr(*access, *SECURABLE)
+    recorded = with_header(holdings(newest), newest.headers).selectExpr(*access, *SECURABLE)
     return join_on(live, recorded, live.columns, "anti").distinct()
 
 
@@ -39,12 +38,12 @@ def unrestorable_grants(catalog: Catalog, history: History) -> DataFrame:
 
     Either no plan scripts the grantee (``unmapped_grantee``), or the schema, object or column is gone.
     """
-    snapshots = _snapshots_of_live_databases(catalog, history)
-    scripted = history.users.selectExpr(*USER).union(history.roles.selectExpr("snapshot_id", "role_name"))
+    newest = _newest_of_live_databases(catalog, history)
+    scripted = newest.users.selectExpr(*USER).union(newest.roles.selectExpr("snapshot_id", "role_name"))
     objects = capture.objects(catalog)
     columns = join_on(capture.columns(catalog), objects, [*DATABASE, "major_id"])
 
-    grants = flag_matches(grants_of(history, snapshots), with_header(scripted, snapshots), USER, "is_mapped")
+    grants = flag_matches(distinct_grants(newest), scripted, USER, "is_mapped")
     grants = flag_matches(grants, capture.schemas(catalog), [*DATABASE, "schema_name"], "has_schema")
     grants = flag_matches(grants, objects, [*DATABASE, "schema_name", "object_name"], "has_object")
     grants = flag_matches(grants, columns, [*DATABASE, *SECURABLE], "has_column")
@@ -58,6 +57,6 @@ def unrestorable_grants(catalog: Catalog, history: History) -> DataFrame:
     ).where("reason IS NOT NULL")
 
 
-def _snapshots_of_live_databases(catalog: Catalog, history: History) -> DataFrame:
+def _newest_of_live_databases(catalog: Catalog, history: History) -> History:
     live = capture.select_databases(catalog).drop("is_system")
-    return materialize(join_on(current_snapshots(history.headers), live, DATABASE))
+    return within(history, join_on(current_snapshots(history.headers), live, DATABASE))

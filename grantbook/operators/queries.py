@@ -22,196 +22,196 @@ from grantbook.operators import (
     statistics,
 )
 from grantbook.sources.scratch import materialize
-from grantbook.sources.tables import Catalog, History
+from grantbook.sources.tables import Catalog, DataDir, History
 
 
-def select_databases(spark: SparkSession, data_dir: str, include_system: bool = True) -> DataFrame:
+def select_databases(spark: SparkSession, data_dir: DataDir, include_system: bool = True) -> DataFrame:
     """The databases that a capture of the whole fleet covers."""
     return capture.select_databases(Catalog.read(spark, data_dir), include_system)
 
 
-def capture_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live users with their logins; SIDs and password hashes are shown as hex."""
     return capture.users(Catalog.read(spark, data_dir)).selectExpr(
         "* EXCEPT (sid, password_hash)", "hex(sid) AS sid_hex", "hex(password_hash) AS password_hash_hex"
     )
 
 
-def capture_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_roles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live database and application roles that are not built in."""
     return capture.roles(Catalog.read(spark, data_dir))
 
 
-def capture_role_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_role_memberships(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live direct memberships of database roles, by name."""
     return capture.role_memberships(Catalog.read(spark, data_dir))
 
 
-def capture_object_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_object_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live grants on objects and columns, by name."""
     return capture.object_permissions(Catalog.read(spark, data_dir))
 
 
-def capture_schema_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_schema_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live grants on schemas, by name."""
     return capture.schema_permissions(Catalog.read(spark, data_dir))
 
 
-def capture_database_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_database_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live grants on whole databases, by name."""
     return capture.database_permissions(Catalog.read(spark, data_dir))
 
 
-def capture_server_role_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_server_role_members(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live direct members of server roles."""
     return capture.server_role_members(Catalog.read(spark, data_dir))
 
 
-def capture_server_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_server_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live server-level grants of logins other than the server's own accounts."""
     return capture.server_permissions(Catalog.read(spark, data_dir))
 
 
-def current_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_snapshots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The newest snapshot of each database and server."""
     return snapshots.current_snapshots(History.read(spark, data_dir).headers)
 
 
 def expired_snapshots(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, days_to_keep: int = DAYS_TO_KEEP
+    spark: SparkSession, data_dir: DataDir, run_time: datetime = RUN_TIME, days_to_keep: int = DAYS_TO_KEEP
 ) -> DataFrame:
     """The snapshots that a purge at ``run_time`` would remove."""
     return snapshots.expired_snapshots(History.read(spark, data_dir).headers, run_time, days_to_keep)
 
 
 def snapshot_coverage(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, days_to_keep: int = DAYS_TO_KEEP
+    spark: SparkSession, data_dir: DataDir, run_time: datetime = RUN_TIME, days_to_keep: int = DAYS_TO_KEEP
 ) -> DataFrame:
     """Whether each database could be restored from a recent snapshot."""
     catalog, history = Catalog.read(spark, data_dir), History.read(spark, data_dir)
     return snapshots.snapshot_coverage(catalog, history, run_time, days_to_keep)
 
 
-def current_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Who holds which login, role and permission in each database, by its newest snapshot."""
     return reports.current_permissions(History.read(spark, data_dir))
 
 
-def current_server_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_server_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Who holds which server role and server grant, and since when that is on record."""
     return reports.current_server_permissions(History.read(spark, data_dir))
 
 
-def access_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Counts of current grants and grantees for each database, each server and the fleet."""
     return reports.access_rollup(History.read(spark, data_dir))
 
 
-def login_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_access_review(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far each login's access reaches across the fleet."""
     return reports.login_access_review(History.read(spark, data_dir))
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The grants added and removed from one snapshot to the next."""
     return changes.snapshot_changes(History.read(spark, data_dir))
 
 
-def membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def membership_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The role memberships added and removed from one snapshot to the next."""
     return changes.membership_changes(History.read(spark, data_dir))
 
 
-def grant_validity_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def grant_validity_periods(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Write the periods during which each grant was held to a new table."""
     return materialize(changes.grant_validity_periods(History.read(spark, data_dir)), output_dir)
 
 
-def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def unchanged_snapshots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The snapshots that only repeat their predecessor, and the rows they take up."""
     return changes.unchanged_snapshots(History.read(spark, data_dir))
 
 
-def credential_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def credential_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """When logins got another password or SID, or were disabled or enabled."""
     return changes.credential_changes(History.read(spark, data_dir))
 
 
-def orphaned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphaned_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The password users that have lost their login."""
     return logins.orphaned_users(Catalog.read(spark, data_dir))
 
 
-def login_sid_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_sid_mismatches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The password logins whose SID differs from that of their namesakes on other servers."""
     return logins.login_sid_mismatches(Catalog.read(spark, data_dir))
 
 
-def linked_login_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_login_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The fleet's logins grouped into identities by shared names and SIDs."""
     return logins.linked_login_groups(Catalog.read(spark, data_dir))
 
 
-def duplicate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_roles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The roles whose grants equal those of another role in their database."""
     return roles.duplicate_roles(History.read(spark, data_dir))
 
 
-def role_drift_across_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_drift_across_servers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Where a role differs from most of its namesakes on other servers."""
     return roles.role_drift_across_servers(History.read(spark, data_dir))
 
 
-def effective_role_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_role_memberships(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every role that each member holds, directly or through other roles."""
     return inheritance.effective_role_memberships(History.read(spark, data_dir))
 
 
-def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each user's own and inherited rights, with denies winning."""
     return inheritance.effective_permissions(History.read(spark, data_dir))
 
 
-def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+def redundant_grants(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The direct grants that a user also has through a role."""
     return inheritance.redundant_grants(History.read(spark, data_dir))
 
 
-def surplus_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def surplus_access(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live memberships and grants that the newest snapshot does not have."""
     return drift.surplus_access(Catalog.read(spark, data_dir), History.read(spark, data_dir))
 
 
-def unrestorable_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrestorable_grants(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The grants of the newest snapshots that a restore would not bring back."""
     return drift.unrestorable_grants(Catalog.read(spark, data_dir), History.read(spark, data_dir))
 
 
-def privileged_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def privileged_logins(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The logins that control a server or a database."""
     return privileges.privileged_logins(Catalog.read(spark, data_dir))
 
 
-def object_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_readers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many users can read each live object, and how many a deny keeps from it."""
     return readers.object_readers(Catalog.read(spark, data_dir))
 
 
-def implied_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What the server would allow or deny each user, given wider grants, fixed roles and ownership."""
     return implied.implied_permissions(Catalog.read(spark, data_dir))
 
 
-def approx_distinct_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_access(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated numbers of grantees and of objects with grants, per week and overall."""
     return statistics.approx_distinct_access(History.read(spark, data_dir))
 
 
-def approx_grant_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_grant_count_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many grants a grantee typically has."""
     return statistics.approx_grant_count_quantiles(History.read(spark, data_dir))
 
 
-def frequent_grantees(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def frequent_grantees(spark: SparkSession, data_dir: DataDir, min_share: float = 0.01) -> DataFrame:
     """The grantee names that fill most of the stored history."""
     return statistics.frequent_grantees(History.read(spark, data_dir), min_share)

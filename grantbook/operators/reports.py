@@ -54,9 +54,9 @@ def current_permissions(history: History) -> DataFrame:
     )
 
 
-def grants_of(history: History, headers: DataFrame) -> DataFrame:
-    """The distinct grants of some snapshots, each with its header's columns."""
-    return with_header(history.permissions, headers).selectExpr(*HEADER, *GRANT).distinct()
+def distinct_grants(history: History) -> DataFrame:
+    """Each snapshot's distinct grants, with its header's columns."""
+    return with_header(history.permissions, history.headers).selectExpr(*HEADER, *GRANT).distinct()
 
 
 def current_server_permissions(history: History) -> DataFrame:
@@ -81,7 +81,7 @@ def current_server_permissions(history: History) -> DataFrame:
 def access_rollup(history: History) -> DataFrame:
     """Counts of current grants, denies, grantable grants and grantees by database, by server and in all."""
     per_grantee = aggregate(
-        grants_of(history, current_snapshots(history.headers)),
+        distinct_grants(current(history)),
         [*DATABASE, "user_name"],
         n_grants="count(*)",
         n_denies="count_if(state = 'D')",
@@ -114,7 +114,7 @@ def count_holdings(held: DataFrame, holder: Sequence[str]) -> DataFrame:
 def login_access_review(history: History) -> DataFrame:
     """One line per login name, however it is spelled: where it has accounts and how much they hold."""
     newest = current(history)
-    users = with_header(history.users, newest.headers).selectExpr("*", f"{name_key('login_name')} AS login_key")
+    users = with_header(newest.users, newest.headers).selectExpr("*", f"{name_key('login_name')} AS login_key")
     accounts = aggregate(users, ["login_key", "server_name", *USER], is_disabled="bool_or(is_disabled)")
     return aggregate(
         join_on(accounts, count_holdings(holdings(newest), USER), USER, "left"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, digest, set_fingerprint
 from grantbook.functions.joins import join_on, salted_join
-from grantbook.operators.snapshots import current_snapshots, with_header
+from grantbook.operators.snapshots import current, with_header
 from grantbook.sources.schemas import DATABASE, ENTRY
 from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
@@ -20,8 +20,9 @@ def duplicate_roles(history: History) -> DataFrame:
     Roles are grouped by a fingerprint of their grants, never compared in pairs. ``group_role`` is the
     first name of each group.
     """
-    roles = _current_roles(history, history.roles.where("role_type = 'R'"))
-    grants = _grants_of_roles(history, roles).selectExpr(*_ROLE, f"{digest(ENTRY)} AS entry")
+    newest = current(history)
+    roles = _roles(newest, "role_type = 'R'")
+    grants = _grants_of_roles(newest, roles).selectExpr(*_ROLE, f"{digest(ENTRY)} AS entry")
     sets = materialize(aggregate(grants, _ROLE, grant_set=set_fingerprint("entry"), n_grants="count(*)"))
     same_set = [*DATABASE, "grant_set", "n_grants"]
     groups = aggregate(sets, same_set, group_role="min(role_name)", n_roles="count(*)").where("n_roles > 1")
@@ -36,8 +37,9 @@ def role_drift_across_servers(history: History) -> DataFrame:
     the rows.
     """
     namesake = ["database_name", "role_name"]
-    copies = materialize(_current_roles(history, history.roles))
-    held = materialize(_grants_of_roles(history, copies))
+    newest = current(history)
+    copies = materialize(_roles(newest))
+    held = materialize(_grants_of_roles(newest, copies))
     disputed = join_on(
         aggregate(held, [*namesake, *ENTRY], n_holding="count(*)"),
         aggregate(copies, namesake, n_copies="count(*)"),
@@ -51,8 +53,9 @@ def role_drift_across_servers(history: History) -> DataFrame:
     )
 
 
-def _current_roles(history: History, roles: DataFrame) -> DataFrame:
-    return with_header(roles, current_snapshots(history.headers)).selectExpr("snapshot_id", *_ROLE).distinct()
+def _roles(history: History, condition: str = "true") -> DataFrame:
+    roles = with_header(history.roles.where(condition), history.headers)
+    return roles.selectExpr("snapshot_id", *_ROLE).distinct()
 
 
 def _grants_of_roles(history: History, roles: DataFrame) -> DataFrame:

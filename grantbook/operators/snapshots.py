@@ -15,6 +15,7 @@ from grantbook.functions.joins import flag_matches, join_on
 from grantbook.functions.numbering import number_rows
 from grantbook.operators import capture
 from grantbook.sources.schemas import DATABASE, HEADER, SERVER_SNAPSHOT
+from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog, History
 
 NEWEST_ID = "max(struct(capture_date, snapshot_id)).snapshot_id"
@@ -27,14 +28,14 @@ def current_snapshots(headers: DataFrame) -> DataFrame:
 
 
 def within(history: History, headers: DataFrame) -> History:
-    """The part of the history that belongs to ``headers``."""
+    """The part of the history that belongs to ``headers``.
 
-    def load(table: str) -> DataFrame:
-        if table == "snapshot_headers":
-            return headers
-        return join_on(history.table(table), headers.selectExpr("snapshot_id"), ["snapshot_id"])
-
-    return History(load)
+    The headers are stored first. Spark then knows their true size, and if that allows a broadcast it
+    drops the other snapshots' rows as it scans them instead of shuffling the whole history.
+    """
+    headers = materialize(headers)
+    facts = _restricted(history, headers.selectExpr("snapshot_id"))
+    return History(lambda table: headers if table == "snapshot_headers" else facts.table(table))
 
 
 def current(history: History) -> History:
@@ -42,6 +43,25 @@ def current(history: History) -> History:
     return within(history, current_snapshots(history.headers))
 
 
+def fetch_snapshots(history: History, wanted: DataFrame, max_listed: int = 1000) -> History:
+    """The snapshots whose ``snapshot_id`` occurs in the stored table ``wanted``, without reading the rest.
+
+    A join alone would scan the whole history for a handful of snapshots. So the ids are handed to
+    Parquet, which skips the row groups that lack them: as a list if there are at most ``max_listed``,
+    and otherwise as their range.
+    """
+    ids = wanted.selectExpr("snapshot_id").distinct()
+    count, lowest, highest = ids.selectExpr("count(*)", "min(snapshot_id)", "max(snapshot_id)").first()
+    if count > max_listed:
+        return _restricted(history.where(f"snapshot_id BETWEEN {lowest} AND {highest}"), ids)
+    listed = ids.selectExpr("concat_ws(', ', collect_list(snapshot_id))").first()[0]
+    return history.where(f"snapshot_id IN ({listed or 'NULL'})")
+
+
+def _restricted(history: History, ids: DataFrame) -> History:
+    return History(lambda table: join_on(history.table(table), ids, ["snapshot_id"]))
+
+
 def with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Add the header's columns to each row; rows of other snapshots drop out."""
     return join_on(rows, headers, ["snapshot_id"])

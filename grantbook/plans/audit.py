@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from grantbook.functions.expressions import aggregate, name_key
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.reports import count_holdings, holdings
-from grantbook.operators.snapshots import current_snapshots, timeline, with_header
+from grantbook.operators.snapshots import current, timeline, with_header
 from grantbook.plans.requests import USER_KEY, of_type
 from grantbook.sources.schemas import DATABASE, HEADER
 from grantbook.sources.tables import History
@@ -47,7 +47,8 @@ def access_at_request_time(history: History, requests: DataFrame) -> DataFrame:
 def removal_follow_up(history: History, requests: DataFrame) -> DataFrame:
     """Accounts that a snapshot still shows after their removal was requested, by user or by login name."""
     asked = _people(of_type(requests, "remove_login"))
-    accounts = with_header(history.users, current_snapshots(history.headers)).selectExpr(
+    newest = current(history)
+    accounts = with_header(newest.users, newest.headers).selectExpr(
         *HEADER,
         "user_name",
         "login_name",

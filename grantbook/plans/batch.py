@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, name_key, type_code, union_all
 from grantbook.functions.joins import flag_matches, join_on, salted_join
+from grantbook.operators.snapshots import fetch_snapshots
 from grantbook.sources.schemas import ENTRY
 from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
@@ -38,10 +39,10 @@ class TaskBatch:
     """The rows from which the statements of some tasks are written. Shared steps are computed once."""
 
     def __init__(self, history: History, tasks: DataFrame):
-        self._history = history
         tasks = materialize(tasks)
         self.tasks = tasks.where("status = 'ok'")
         self.refused = tasks.where("status <> 'ok'")
+        self._history = fetch_snapshots(history, self.tasks)
 
     @cached_property
     def captured(self) -> DataFrame:
@@ -73,7 +74,7 @@ class TaskBatch:
                 facts(self._history.permissions, "grant", "state_desc", *ENTRY),
             ]
         )
-        return salted_join(self.principal_map, self._of_requested_snapshots(everything), _ORIGINAL)
+        return salted_join(self.principal_map, everything, _ORIGINAL)
 
     @cached_property
     def _principals(self) -> DataFrame:
@@ -93,7 +94,7 @@ class TaskBatch:
         )
         # Each principal is offered under its own key and under null, which tasks for everybody ask for.
         # A task for one user thus never meets the other users of its snapshot.
-        offered = self._of_requested_snapshots(union_all([users, roles])).selectExpr(
+        offered = union_all([users, roles]).selectExpr(
             "*",
             "original_user AS new_user",
             f"{name_key('original_user')} AS original_key",
@@ -112,7 +113,7 @@ class TaskBatch:
     def _with_defaults(self, renames: DataFrame) -> DataFrame:
         """An entry keeps its original's schema, and gets a Windows login of its new name, unless it differs."""
         originals = aggregate(
-            self._of_requested_snapshots(self._history.users),
+            self._history.users,
             ["snapshot_id", f"{name_key('user_name')} AS original_key"],
             original_schema="min(default_schema)",
         )
@@ -126,9 +127,6 @@ class TaskBatch:
             f"coalesce({type_code('login_type')}, 'U') AS login_type",
         )
 
-    def _of_requested_snapshots(self, facts: DataFrame) -> DataFrame:
-        return join_on(facts, self.tasks, ["snapshot_id"], "semi")
-
 
 def resolve_principal_map(batch: TaskBatch) -> DataFrame:
     """Each task's map from the snapshot's users and roles to their names at the destination."""

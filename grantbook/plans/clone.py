@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import is_blank, type_code
 from grantbook.functions.joins import join_on, salted_join
-from grantbook.operators.snapshots import current_snapshots, with_header
+from grantbook.operators.snapshots import current_snapshots, with_header, within
 from grantbook.plans.apply import readable_lines
 from grantbook.plans.batch import TaskBatch
 from grantbook.plans.lines import in_order, refusals
@@ -65,9 +65,8 @@ def _targets(catalog: Catalog, history: History, clones: DataFrame) -> DataFrame
     """Snapshots that share the latest time all count; ``newest_id`` is the one that wins the tie."""
     newest = current_snapshots(history.headers).withColumnRenamed("snapshot_id", "newest_id")
     newest = join_on(newest, online_databases(catalog), DATABASE, "semi")
-    latest = join_on(history.headers, newest, [*DATABASE, "capture_date"])
-    members = with_header(history.memberships, latest).selectExpr(*HEADER, "newest_id", USER_KEY).distinct()
-    asked = clones.selectExpr(
-        "request_id", "server_name", USER_KEY, "user_name", "new_user", "login_type", "create_logins", "copy_sid"
-    )
-    return salted_join(asked, members, ["server_name", "user_key"])
+    latest = within(history, join_on(history.headers, newest, [*DATABASE, "capture_date"]))
+    members = with_header(latest.memberships, latest.headers).selectExpr(*HEADER, "newest_id", USER_KEY)
+    arguments = ["user_name", "new_user", "login_type", "create_logins", "copy_sid"]
+    asked = clones.selectExpr("request_id", "server_name", USER_KEY, *arguments)
+    return salted_join(asked, members.distinct(), ["server_name", "user_key"])

@@ -9,7 +9,7 @@ from grantbook.functions.joins import flag_matches, join_on, salted_join
 from grantbook.operators.capture import of_databases
 from grantbook.operators.drift import ACCESS_KIND, live_holdings
 from grantbook.operators.reports import count_holdings, holdings
-from grantbook.operators.snapshots import current_snapshots, with_header
+from grantbook.operators.snapshots import current, fetch_snapshots, with_header
 from grantbook.plans import statements
 from grantbook.plans.apply import apply_batch
 from grantbook.plans.batch import TaskBatch
@@ -84,10 +84,11 @@ def restore_losses(catalog: Catalog, history: History, requests: DataFrame) -> D
         rows.selectExpr(*DATABASE, f"'{kind}' AS kind", "name", f"{name_key('name')} AS user_key")
         for kind, rows in {"user": droppable_users(catalog), "schema_owner": schema_ownership_resets(catalog)}.items()
     )
-    recreated = history.users.selectExpr("snapshot_id", "user_name").union(
-        history.roles.where("role_type = 'A'").selectExpr("snapshot_id", "role_name")
+    restored = fetch_snapshots(history, restores)
+    recreated = restored.users.selectExpr("snapshot_id", "user_name").union(
+        restored.roles.where("role_type = 'A'").selectExpr("snapshot_id", "role_name")
     )
-    recreated = join_on(recreated, restores, ["snapshot_id"], "semi").selectExpr("*", USER_KEY, "'user' AS kind")
+    recreated = recreated.selectExpr("*", USER_KEY, "'user' AS kind")
     lost = join_on(salted_join(restores, removed, DATABASE), recreated, ["snapshot_id", "kind", "user_key"], "anti")
     return lost.selectExpr("request_id", *DATABASE, "snapshot_id", "kind", "name")
 
@@ -96,7 +97,8 @@ def clone_gaps(catalog: Catalog, history: History, requests: DataFrame) -> DataF
     """The databases where a clone's original has access that the clone would not get, and the ``reason``."""
     person = ["server_name", "user_key"]
     asked = of_type(requests, "clone").selectExpr("request_id", "server_name", USER_KEY)
-    held = with_header(holdings(history), current_snapshots(history.headers)).selectExpr("*", USER_KEY)
+    newest = current(history)
+    held = with_header(holdings(newest), newest.headers).selectExpr("*", USER_KEY)
     counts = count_holdings(join_on(held, asked, person, "semi"), [*DATABASE, "user_key"])
     counts = flag_matches(counts, online_databases(catalog), DATABASE, "is_online")
     targets = clone_targets(catalog, history, requests)

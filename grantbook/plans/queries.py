@@ -11,173 +11,173 @@ from pyspark.sql import DataFrame, SparkSession
 from grantbook.plans import apply, audit, batch, clone, impact, mappings, removal, requests, restore, scripts
 from grantbook.plans import statements as kinds
 from grantbook.sources.scratch import materialize
-from grantbook.sources.tables import Catalog, History, read_requests
+from grantbook.sources.tables import Catalog, DataDir, History, read_requests
 
 
-def resolve_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_snapshot(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The snapshot and the destination that each apply or restore request means."""
     return requests.resolve_snapshot(History.read(spark, data_dir).headers, read_requests(spark, data_dir))
 
 
-def parse_user_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_user_mappings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The entries of the apply requests' rename documents, with broken documents flagged."""
     return mappings.parse_user_mappings(read_requests(spark, data_dir))
 
 
-def resolve_principal_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_principal_map(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The name that each apply request gives to each user and role of its snapshot."""
     return batch.resolve_principal_map(_apply_batch(spark, data_dir))
 
 
-def script_create_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_create_logins(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that create missing logins; a hash or SID that is not on record shows as a status."""
     return kinds.script(_apply_batch(spark, data_dir), kinds.CREATE_LOGIN)
 
 
-def script_disable_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_disable_logins(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that disable the logins which were disabled at capture."""
     return _statements(spark, data_dir, kinds.DISABLE_LOGIN)
 
 
-def script_repair_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_repair_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that tie orphaned password users to their logins again."""
     return _statements(spark, data_dir, kinds.REPAIR_USER)
 
 
-def script_create_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_create_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that create missing database users."""
     return _statements(spark, data_dir, kinds.CREATE_USER)
 
 
-def script_create_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_create_roles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that create missing database roles."""
     return _statements(spark, data_dir, kinds.CREATE_ROLE)
 
 
-def script_create_app_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_create_app_roles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that create missing application roles, with a placeholder for the password."""
     return _statements(spark, data_dir, kinds.CREATE_APP_ROLE)
 
 
-def script_role_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_role_assignments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that add users and roles to their roles."""
     return _statements(spark, data_dir, kinds.ADD_ROLE_MEMBER)
 
 
-def script_object_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_object_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that grant, deny and revoke on objects and columns."""
     return _statements(spark, data_dir, kinds.OBJECT_GRANT)
 
 
-def script_schema_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_schema_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that grant, deny and revoke on schemas."""
     return _statements(spark, data_dir, kinds.SCHEMA_GRANT)
 
 
-def script_database_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_database_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The statements that grant, deny and revoke on the whole database."""
     return _statements(spark, data_dir, kinds.DATABASE_GRANT)
 
 
-def apply_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_plan(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Write the plans that recreate a snapshot's access, laid out for a person to read."""
     return materialize(apply.apply_plan(*_history_and_requests(spark, data_dir)), output_dir)
 
 
-def apply_script(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_script(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Write each apply plan as a script, in parts, and return one text per request."""
     parts = scripts.script_parts(apply.apply_plan(*_history_and_requests(spark, data_dir)))
     return scripts.whole_scripts(materialize(parts, output_dir))
 
 
-def executable_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def executable_statements(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Write the apply plans as statements that a tool can run one at a time."""
     return materialize(apply.executable_statements(*_history_and_requests(spark, data_dir)), output_dir)
 
 
-def clone_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def clone_targets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The online databases in which the user of each clone request has a role."""
     return clone.clone_targets(*_all_inputs(spark, data_dir))
 
 
-def clone_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clone_plan(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Write the plans that give a new user an existing user's access on a whole server."""
     return materialize(clone.clone_plan(*_all_inputs(spark, data_dir)), output_dir)
 
 
-def schema_ownership_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_ownership_resets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The schemas that dbo must take over before their owners can be dropped."""
     return removal.schema_ownership_resets(Catalog.read(spark, data_dir))
 
 
-def droppable_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def droppable_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The principals that emptying each database would drop."""
     return removal.droppable_users(Catalog.read(spark, data_dir))
 
 
-def protected_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def protected_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The names on each server whose removal is refused."""
     return removal.protected_users(Catalog.read(spark, data_dir))
 
 
-def login_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_footprint(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The databases that hold the user of each login removal request."""
     return removal.login_footprint(Catalog.read(spark, data_dir), read_requests(spark, data_dir))
 
 
-def remove_all_users_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def remove_all_users_plan(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Write the plans that empty a database of its users."""
     plan = removal.remove_all_users_plan(Catalog.read(spark, data_dir), read_requests(spark, data_dir))
     return materialize(plan, output_dir)
 
 
-def remove_login_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def remove_login_plan(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Write the plans that drop a user from all databases of a server, and then its login."""
     plan = removal.remove_login_plan(Catalog.read(spark, data_dir), read_requests(spark, data_dir))
     return materialize(plan, output_dir)
 
 
-def restore_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def restore_plan(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Write the plans that reset a database's access to a snapshot."""
     return materialize(restore.restore_plan(*_all_inputs(spark, data_dir)), output_dir)
 
 
-def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each apply request would add to its destination."""
     return impact.pending_changes(*_all_inputs(spark, data_dir))
 
 
-def restore_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_losses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The users and schema owners that each restore request would remove for good."""
     return impact.restore_losses(*_all_inputs(spark, data_dir))
 
 
-def clone_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def clone_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The databases whose access each clone request would leave out."""
     return impact.clone_gaps(*_all_inputs(spark, data_dir))
 
 
-def access_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_at_request_time(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What the user of each clone or removal request held when the request was made."""
     return audit.access_at_request_time(*_history_and_requests(spark, data_dir))
 
 
-def removal_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def removal_follow_up(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The accounts that outlived the request to remove them."""
     return audit.removal_follow_up(*_history_and_requests(spark, data_dir))
 
 
-def _history_and_requests(spark: SparkSession, data_dir: str) -> tuple[History, DataFrame]:
+def _history_and_requests(spark: SparkSession, data_dir: DataDir) -> tuple[History, DataFrame]:
     return History.read(spark, data_dir), read_requests(spark, data_dir)
 
 
-def _all_inputs(spark: SparkSession, data_dir: str) -> tuple[Catalog, History, DataFrame]:
+def _all_inputs(spark: SparkSession, data_dir: DataDir) -> tuple[Catalog, History, DataFrame]:
     return Catalog.read(spark, data_dir), *_history_and_requests(spark, data_dir)
 
 
-def _apply_batch(spark: SparkSession, data_dir: str) -> batch.TaskBatch:
+def _apply_batch(spark: SparkSession, data_dir: DataDir) -> batch.TaskBatch:
     return apply.apply_batch(*_history_and_requests(spark, data_dir))
 
 
-def _statements(spark: SparkSession, data_dir: str, kind: kinds.Statement) -> DataFrame:
+def _statements(spark: SparkSession, data_dir: DataDir, kind: kinds.Statement) -> DataFrame:
     return kinds.script(_apply_batch(spark, data_dir), kind).drop("status")

@@ -59,7 +59,9 @@ def emptying_lines(catalog: Catalog, requests: DataFrame, database_name: str) ->
     )
     asked = requests.selectExpr("request_id", "server_name", DATABASE_KEY, "database_name AS requested_name")
     matched = salted_join(asked, steps, ["server_name", "database_key"])
-    return as_lines(matched, Stage.EMPTY_DATABASE, database_name=database_name, place="catalog_name", step="step")
+    return as_lines(
+        matched, Stage.EMPTY_DATABASE, database_name=database_name, place="NULL", step="step", subject="catalog_name"
+    )
 
 
 def remove_all_users_lines(catalog: Catalog, requests: DataFrame) -> DataFrame:

@@ -12,12 +12,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# No job depends on these for its result, so the library also runs in a session of the caller's own.
 _SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hash joins spare the fact tables a sort whenever every partition of the other side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A job is many short queries. With one class loader and a larger cache they share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -4,15 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.sources.schemas import INPUT_TABLES
+from grantbook.sources.schemas import HISTORY_TABLES, INPUT_TABLES
+from grantbook.sources.store import TableStore
+
+
+class DataFolders(NamedTuple):
+    """Where the inputs lie, if not all in one folder."""
+
+    catalog: str
+    history: str
+    requests: str
+
+
+DataDir = str | DataFolders
+
+
+def folders_of(data_dir: DataDir) -> DataFolders:
+    return data_dir if isinstance(data_dir, DataFolders) else DataFolders(*[str(data_dir)] * 3)
 
 
 def table_path(folder: str, table: str) -> str:
-    """Where a table lies within a data folder. The path may be one Parquet file or a folder of them."""
+    """Where a table lies within a folder. The path may be one Parquet file or a folder of them."""
     return f"{folder}/{table}.parquet"
 
 
@@ -21,9 +37,17 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(folder, table))
 
 
-def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+def read_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read the administrators' requests."""
-    return read_table(spark, folder, "access_requests")
+    return read_table(spark, folders_of(data_dir).requests, "access_requests")
+
+
+def history_paths(spark: SparkSession, data_dir: DataDir) -> dict[str, list[str]]:
+    """The Parquet paths of each history table: of the last commit if jobs keep the folder, or else plain."""
+    store = TableStore(spark, folders_of(data_dir).history, HISTORY_TABLES)
+    if store.version:
+        return {table: store.segments(table) for table in HISTORY_TABLES}
+    return {table: [table_path(store.folder, table)] for table in HISTORY_TABLES}
 
 
 class Tables:
@@ -35,11 +59,6 @@ class Tables:
     def __init__(self, load: Callable[[str], DataFrame]):
         self.table = cache(load)
 
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Self:
-        """The Parquet tables of a data folder."""
-        return cls(lambda table: read_table(spark, folder, table))
-
     def where(self, condition: str) -> Self:
         """The same tables with only the rows that meet ``condition``."""
         return type(self)(lambda table: self.table(table).where(condition))
@@ -48,6 +67,10 @@ class Tables:
 class Catalog(Tables):
     """The fleet's exported system views. Rows may repeat, and ids may point at nothing."""
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: DataDir) -> Self:
+        return cls(lambda table: read_table(spark, folders_of(data_dir).catalog, table))
+
     @property
     def databases(self) -> DataFrame:
         return self.table("sys_databases").withColumnRenamed("name", "database_name")
@@ -84,6 +107,11 @@ class Catalog(Tables):
 class History(Tables):
     """All stored snapshots: a header each, and a full copy of the access in five fact tables."""
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: DataDir) -> Self:
+        paths = history_paths(spark, data_dir)
+        return cls(lambda table: spark.read.schema(HISTORY_TABLES[table]).parquet(*paths[table]))
+
     @property
     def headers(self) -> DataFrame:
         return self.table("snapshot_headers")
