@@ -18,6 +18,7 @@ from grantbook.mining import queries as mining
 from grantbook.operators import queries as operators
 from grantbook.plans import queries as plans
 from grantbook.session import build_session
+from grantbook.sources.tables import DataFolders
 from grantbook.streaming import commands as streams
 
 

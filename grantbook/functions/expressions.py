@@ -38,22 +38,19 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
-def digest(columns: Sequence[str]) -> str:
-    """SHA-256 of some columns as hex. It tells null from empty text, and one column from the next."""
-    return f"sha2(to_json(struct({', '.join(columns)})), 256)"
+def row_hash(columns: Sequence[str], seed: int = 0) -> str:
+    """A 64-bit hash of some columns. Spark's hashes skip nulls, so where these stand is hashed as well."""
+    return f"xxhash64({seed}, {', '.join(f'{column} IS NULL, {column}' for column in columns)})"
 
 
-def set_fingerprint(member_digest: str) -> str:
-    """Aggregate that identifies a set by the :func:`digest` of its distinct members, in any order.
+def set_fingerprint(columns: Sequence[str], condition: str = "true") -> str:
+    """Aggregate that identifies, in 128 bits, the set of distinct rows that meet ``condition``.
 
-    It adds up 180 bits of each digest. Sums combine map-side, so a set of any size is fingerprinted
-    without being gathered in one place.
+    It combines map-side and in any order, so a set of any size is fingerprinted without being gathered
+    in one place. The rows must not repeat.
     """
-    sums = [
-        f"sum(CAST(conv(substr({member_digest}, {start}, 15), 16, 10) AS DECIMAL(28, 0)))"
-        for start in (1, 16, 31)
-    ]
-    return f"concat_ws('-', {', '.join(sums)})"
+    halves = [f"bit_xor({row_hash(columns, seed)}) FILTER (WHERE {condition}) AS half{seed}" for seed in (1, 2)]
+    return f"struct({', '.join(halves)})"
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:

@@ -1,12 +1,9 @@
-"""Joins that stay balanced when one snapshot, role or grantee holds a large share of the rows.
-
-Nothing here forces a broadcast. Spark picks one when it has measured a side to be small enough, and
-shuffles otherwise.
-"""
+"""Joins that stay balanced when one snapshot, role or grantee holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +18,43 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     Null is a value in most keys here: the server level has no database and a table grant no column.
     Where it means "unknown", as for a SID, filter it out of one side first.
 
-    The null-safe comparison also keeps hot keys splittable. Adaptive execution splits a skewed
-    partition only if both sides come straight from a shuffle and nothing downstream leans on the
-    join's partitioning. A plain join next to an aggregation on the same keys fails that test and sends
-    the hot key through one task. Null-safe keys are hashed as derived values, which no neighbouring
-    aggregation shares.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
+    nothing downstream leans on the join's partitioning. A plain join next to an aggregation or another
+    join on the same keys fails that test, and sends the hot key through one task. So the condition has
+    one redundant term that is unique to the join, which keeps its neighbours from sharing its shuffle.
     """
-    aliases = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    if how in ("semi", "anti"):
-        # Only the left side of these joins can be split, so the right side must not repeat a key.
-        right_keys = right.selectExpr(*(f"{key} AS {alias}" for key, alias in aliases.items()))
-        return left.join(right_keys.distinct(), F.expr(condition), how)
-    if how not in ("inner", "left"):
+    if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
-    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    aliases = {key: f"_right_{key}" for key in keys}
+    terms = [f"{key} <=> {alias}" for key, alias in aliases.items()]
+    tag = right.semanticHash()
+    terms.append(f"hash({keys[0]}, '{tag}') = hash({aliases[keys[0]]}, '{tag}')")
+    condition = F.expr(" AND ".join(terms))
+    if how in ("inner", "left"):
+        return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    # Only the left side of these joins can be split, so the right side must not repeat a key.
+    right_keys = right.selectExpr(*(f"{key} AS {alias}" for key, alias in aliases.items()))
+    return left.join(right_keys.distinct(), condition, how)
+
+
+def lookup_join(
+    left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_broadcast_rows: int = 1_000_000
+) -> DataFrame:
+    """Join a large table to a stored, narrow ``lookup`` table whose ``keys`` are unique and never null.
+
+    Left to itself, Spark learns that a lookup is small only after it has shuffled the large side too. So
+    the lookup is counted, and broadcast if it has at most ``max_broadcast_rows`` and the session allows
+    broadcasts. Otherwise this is :func:`join_on`.
+    """
+    is_allowed = not left.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if is_allowed and _row_count(lookup) <= max_broadcast_rows:
+        return left.join(F.broadcast(lookup), list(keys), how)
+    return join_on(left, lookup, keys, how)
+
+
+@lru_cache(maxsize=16)
+def _row_count(rows: DataFrame) -> int:
+    return rows.count()
 
 
 def flag_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, digest
+from grantbook.functions.expressions import aggregate, row_hash
 from grantbook.functions.joins import join_on
 from grantbook.operators.reports import holdings
 from grantbook.sources.schemas import ENTRY, USER
@@ -18,7 +18,7 @@ TEAM = ("snapshot_id", "team")
 def access_items(history: History) -> DataFrame:
     """One row per user and ``item``, which stands for one direct membership (with ``role_name``) or grant."""
     held = join_on(holdings(history), history.users, USER, "semi")
-    return held.selectExpr(*USER, f"{digest(['role_name', *ENTRY])} AS item", "role_name").distinct()
+    return held.selectExpr(*USER, f"{row_hash(['role_name', *ENTRY])} AS item", "role_name").distinct()
 
 
 def find_teams(items: DataFrame, min_fit: float = 0.3) -> DataFrame:

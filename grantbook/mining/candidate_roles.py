@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.expressions import aggregate, digest
+from grantbook.functions.expressions import aggregate, row_hash
 from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
 from grantbook.mining.access import ITEM, TEAM, find_teams, item_counts, team_roles
@@ -34,7 +34,7 @@ def mine_roles(history: History, users_per_role: int = 4) -> CandidateRoles:
     newest = current(history)
     granted = newest.permissions.where("state IN ('G', 'W') AND class_desc <> 'DATABASE'")
     granted = join_on(granted, newest.users, USER, "semi").selectExpr(*USER, *RIGHT).distinct()
-    items = materialize(granted.selectExpr("*", f"{digest(RIGHT)} AS item"))
+    items = materialize(granted.selectExpr("*", f"{row_hash(RIGHT)} AS item"))
 
     groups = materialize(_within_budget(items, materialize(find_teams(items)), users_per_role))
     roles = materialize(team_roles(items, groups))

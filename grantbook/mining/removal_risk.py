@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, time_literal, union_all
-from grantbook.functions.joins import join_on
+from grantbook.functions.joins import join_on, lookup_join
 from grantbook.operators.changes import grant_runs, grant_timeline
 from grantbook.sources.schemas import DATABASE, GRANT, USER
 from grantbook.sources.scratch import materialize
@@ -35,7 +35,7 @@ def grant_observations(history: History) -> DataFrame:
     """
     snapshots = grant_timeline(history)
     starts = snapshots.selectExpr(*_POSITION, "capture_date AS since")
-    held = join_on(grant_runs(history, snapshots), starts, _POSITION).selectExpr(
+    held = materialize(lookup_join(grant_runs(history, snapshots), starts, _POSITION)).selectExpr(
         *DATABASE,
         *GRANT,
         "since",
@@ -45,9 +45,9 @@ def grant_observations(history: History) -> DataFrame:
     )
     earlier = snapshots.selectExpr(*DATABASE, "position + 1 AS position", "capture_date AS previous_date")
     later = snapshots.selectExpr(*DATABASE, "position - 1 AS position", "capture_date AS next_date")
-    neighbours = join_on(join_on(snapshots, earlier, _POSITION, "left"), later, _POSITION, "left")
+    neighbours = materialize(join_on(join_on(snapshots, earlier, _POSITION, "left"), later, _POSITION, "left"))
     users = aggregate(history.users, USER, is_disabled="bool_or(is_disabled)", user_type="min(user_type)")
-    return join_on(join_on(held, neighbours, _POSITION), users, USER, "left").selectExpr(
+    return join_on(lookup_join(held, neighbours, _POSITION), users, USER, "left").selectExpr(
         "snapshot_id",
         *DATABASE,
         "capture_date",
@@ -86,7 +86,7 @@ def predict_grant_removal(history: History, cutoff: datetime, model_dir: str) ->
 
     Load the model with ``PipelineModel.load`` to :func:`score_grants` of snapshots to come.
     """
-    observations = materialize(grant_observations(history).where("removed IS NOT NULL"))
+    observations = grant_observations(history).where("next_date IS NOT NULL")
     model = fit_model(observations, cutoff)
     model.save(model_dir)
     held_out = observations.where(f"capture_date >= {time_literal(cutoff)}")

@@ -51,7 +51,7 @@ def similar_users(history: History, min_similarity: float = 0.8, min_items: int
 
 
 def _with_stand_in(items: DataFrame, min_items: int) -> DataFrame:
-    sets = aggregate(items, USER, size="count(*)", access=set_fingerprint("item")).where(f"size >= {min_items}")
+    sets = aggregate(items, USER, size="count(*)", access=set_fingerprint(["item"])).where(f"size >= {min_items}")
     same_access = ["snapshot_id", "access"]
     return join_on(sets, aggregate(sets, same_access, stand_in="min(user_name)"), same_access).drop("access")
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, digest, set_fingerprint, union_all
+from grantbook.functions.expressions import aggregate, set_fingerprint, union_all
 from grantbook.functions.joins import join_on
 from grantbook.operators.privileges import with_sources
 from grantbook.sources.schemas import DATABASE, FIRST_ORDINARY_PRINCIPAL
@@ -44,14 +44,8 @@ def object_readers(catalog: Catalog, large_role_size: int = 64) -> DataFrame:
     objects = objects.distinct()
     rules = materialize(_rules(catalog))
     sources = materialize(_sources(catalog, rules, large_role_size))
-    users = materialize(
-        aggregate(
-            sources,
-            _USER,
-            standing="bit_or(database_bits)",
-            cohort=set_fingerprint(f"if(is_large, {digest(['source'])}, NULL)"),
-        )
-    )
+    cohort = set_fingerprint(["source"], "is_large")
+    users = materialize(aggregate(sources, _USER, standing="bit_or(database_bits)", cohort=cohort))
     narrow_rules = rules.where("class_desc <> 'DATABASE'")
     own = join_on(sources.where("NOT is_large"), narrow_rules, _SOURCE)
     tallies = materialize(_tallies(users, own, objects))

@@ -11,6 +11,7 @@ from grantbook.functions.expressions import aggregate, name_key, union_all
 from grantbook.functions.joins import join_on
 from grantbook.operators.snapshots import current, current_snapshots, with_header
 from grantbook.sources.schemas import DATABASE, ENTRY, GRANT, HEADER, SERVER_SNAPSHOT, USER
+from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 # The wording of the report. Its leading spaces are part of the format, and names are not escaped.
@@ -65,7 +66,7 @@ def current_server_permissions(history: History) -> DataFrame:
     newest = current_snapshots(headers).selectExpr(
         "server_name", "snapshot_id AS newest_id", "capture_date AS newest_date"
     )
-    sightings = with_header(history.server_permissions, join_on(headers, newest, ["server_name"]))
+    sightings = with_header(history.server_permissions, materialize(join_on(headers, newest, ["server_name"])))
     fact = ["login_name", "permission_type_desc", "permission_name"]
     seen = aggregate(
         sightings,

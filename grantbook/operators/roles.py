@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, digest, set_fingerprint
+from grantbook.functions.expressions import aggregate, set_fingerprint
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.snapshots import current, with_header
 from grantbook.sources.schemas import DATABASE, ENTRY
@@ -22,8 +22,8 @@ def duplicate_roles(history: History) -> DataFrame:
     """
     newest = current(history)
     roles = _roles(newest, "role_type = 'R'")
-    grants = _grants_of_roles(newest, roles).selectExpr(*_ROLE, f"{digest(ENTRY)} AS entry")
-    sets = materialize(aggregate(grants, _ROLE, grant_set=set_fingerprint("entry"), n_grants="count(*)"))
+    grants = _grants_of_roles(newest, roles)
+    sets = materialize(aggregate(grants, _ROLE, grant_set=set_fingerprint(ENTRY), n_grants="count(*)"))
     same_set = [*DATABASE, "grant_set", "n_grants"]
     groups = aggregate(sets, same_set, group_role="min(role_name)", n_roles="count(*)").where("n_roles > 1")
     return join_on(sets, groups, same_set).selectExpr(*_ROLE, "group_role", "n_roles", "n_grants")

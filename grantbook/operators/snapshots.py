@@ -20,6 +20,9 @@ from grantbook.sources.tables import Catalog, History
 
 NEWEST_ID = "max(struct(capture_date, snapshot_id)).snapshot_id"
 
+# A semi join broadcasts nothing but the ids: about 200 MB for this many.
+_MAX_BROADCAST_IDS = 5_000_000
+
 
 def current_snapshots(headers: DataFrame) -> DataFrame:
     """The newest header of each database and of each server level."""
@@ -28,13 +31,9 @@ def current_snapshots(headers: DataFrame) -> DataFrame:
 
 
 def within(history: History, headers: DataFrame) -> History:
-    """The part of the history that belongs to ``headers``.
-
-    The headers are stored first. Spark then knows their true size, and if that allows a broadcast it
-    drops the other snapshots' rows as it scans them instead of shuffling the whole history.
-    """
+    """The part of the history that belongs to ``headers``; other rows are dropped as they are scanned."""
     headers = materialize(headers)
-    facts = _restricted(history, headers.selectExpr("snapshot_id"))
+    facts = _restricted(history, headers)
     return History(lambda table: headers if table == "snapshot_headers" else facts.table(table))
 
 
@@ -59,17 +58,17 @@ def fetch_snapshots(history: History, wanted: DataFrame, max_listed: int = 1000)
 
 
 def _restricted(history: History, ids: DataFrame) -> History:
-    return History(lambda table: join_on(history.table(table), ids, ["snapshot_id"]))
+    return History(lambda table: lookup_join(history.table(table), ids, ["snapshot_id"], "semi", _MAX_BROADCAST_IDS))
 
 
 def with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add the header's columns to each row; rows of other snapshots drop out."""
-    return join_on(rows, headers, ["snapshot_id"])
+    """Add the columns of the stored table ``headers`` to each row; rows of other snapshots drop out."""
+    return lookup_join(rows, headers, ["snapshot_id"])
 
 
 def timeline(headers: DataFrame) -> DataFrame:
-    """``headers`` with ``position``, which counts each database's snapshots from 1, oldest first."""
-    return number_rows(headers, DATABASE, ["capture_date", "snapshot_id"], "position")
+    """Store ``headers`` with ``position``, which counts each database's snapshots from 1, oldest first."""
+    return materialize(number_rows(headers, DATABASE, ["capture_date", "snapshot_id"], "position"))
 
 
 def retention_cutoff(now: datetime, days_to_keep: int) -> datetime:

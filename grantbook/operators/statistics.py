@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate
+from grantbook.functions.expressions import aggregate, row_hash
 from grantbook.operators.snapshots import with_header
 from grantbook.sources.schemas import ENTRY, USER
 from grantbook.sources.scratch import materialize
@@ -52,7 +52,7 @@ def approx_distinct_access(history: History) -> DataFrame:
 
 def approx_grant_count_quantiles(history: History, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Percentiles of the number of grants that one grantee has in one snapshot, per class of securable."""
-    grants = history.permissions.selectExpr(*USER, *ENTRY).distinct()
+    grants = history.permissions.selectExpr(*USER, "class_desc", f"{row_hash(ENTRY)} AS entry").distinct()
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     classes = aggregate(
         aggregate(grants, ["class_desc", *USER], n="count(*)"),

@@ -10,6 +10,7 @@ from grantbook.operators.reports import count_holdings, holdings
 from grantbook.operators.snapshots import current, timeline, with_header
 from grantbook.plans.requests import USER_KEY, of_type
 from grantbook.sources.schemas import DATABASE, HEADER
+from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 _PERSON = ("server_name", "user_key")
@@ -26,7 +27,7 @@ def access_at_request_time(history: History, requests: DataFrame) -> DataFrame:
 
     snapshots = timeline(history.headers)
     successors = snapshots.selectExpr(*DATABASE, "position - 1 AS position", "capture_date AS replaced_at")
-    in_force = join_on(snapshots, successors, [*DATABASE, "position"], "left")
+    in_force = materialize(join_on(snapshots, successors, [*DATABASE, "position"], "left"))
     held = join_on(with_header(holdings(history), in_force).selectExpr("*", USER_KEY), spans, _PERSON).selectExpr(
         "*",
         "greatest(capture_date, first_at) AS needed_from",

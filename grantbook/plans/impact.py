@@ -30,10 +30,13 @@ def pending_changes(catalog: Catalog, history: History, requests: DataFrame) ->
     adds, so access that the destination has beyond the snapshot is not listed.
     """
     batch = apply_batch(history, requests)
-    identity = ", ".join(map(name_key, ["if(kind = 'login', NULL, database_name)", "role_type", *_ITEM]))
-    scripted = _scripted_items(batch).selectExpr("*", f"array({identity}) AS identity")
-    live = _live_items(catalog, batch).selectExpr("*", f"array({identity}) AS identity")
-    missing = join_on(scripted, live, ["server_name", "kind", "identity"], "anti")
+    compared = ["if(kind = 'login', NULL, database_name)", "role_type", *_ITEM]
+    keys = {f"key_{index}": name_key(text) for index, text in enumerate(compared)}
+    scripted, live = (
+        items.selectExpr("*", *(f"{key} AS {name}" for name, key in keys.items()))
+        for items in (_scripted_items(batch), _live_items(catalog, batch))
+    )
+    missing = join_on(scripted, live, ["server_name", "kind", *keys], "anti")
     return missing.selectExpr("request_id", *DATABASE, "kind", *_ITEM).distinct()
 
 

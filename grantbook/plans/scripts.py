@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.functions.expressions import aggregate, text_literal
+from grantbook.functions.joins import join_on
 
 _LINE_BREAK = "\r\n"
 _SCRIPT = ("request_id", "server_name", "database_name")
@@ -27,12 +28,14 @@ def whole_scripts(parts: DataFrame) -> DataFrame:
 
     A Spark value ends at 2 GB; :func:`read_script` has no such limit.
     """
-    return aggregate(
-        parts,
+    long_scripts = parts.where("part > 0")
+    joined = aggregate(
+        join_on(parts, long_scripts, ["request_id"], "semi"),
         _SCRIPT,
         script=f"listagg(text, {text_literal(_LINE_BREAK)}) WITHIN GROUP (ORDER BY part)",
         n_problems="sum(n_problems)",
     )
+    return joined.union(join_on(parts, long_scripts, ["request_id"], "anti").selectExpr(*_SCRIPT, "text", "n_problems"))
 
 
 def read_script(spark: SparkSession, folder: str, request_id: int) -> Iterator[str]:
