@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantbook.jobs import ingest
 from grantbook.jobs.history import REPORT, HistoryStore
 from grantbook.sources.store import TableStore
+from grantbook.sources.tables import History
 
 
 def load_catalog_exports(
@@ -18,9 +19,9 @@ def load_catalog_exports(
 
 def import_history(spark: SparkSession, seed_dir: str, history_dir: str) -> DataFrame:
     """Start a history that continues the six Parquet tables in ``seed_dir``; returns its headers."""
-    if HistoryStore(spark, history_dir).version:
-        raise FileExistsError(f"{history_dir} already holds a history")
-    return HistoryStore(spark, history_dir, seed=seed_dir).history().headers
+    store = HistoryStore(spark, history_dir)
+    store.take_over(History.read(spark, seed_dir))
+    return store.history().headers
 
 
 def published_report(spark: SparkSession, history_dir: str) -> DataFrame:

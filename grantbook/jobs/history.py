@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from grantbook.functions.joins import lookup_join
+from grantbook.session import run_together
 from grantbook.sources.schemas import HEADER_SCHEMA, HISTORY_TABLES
 from grantbook.sources.store import TableStore
 from grantbook.sources.tables import DataDir, History, history_paths
@@ -30,8 +32,8 @@ class HistoryStore(TableStore):
     def __init__(self, spark: SparkSession, folder: str, seed: DataDir | None = None):
         """Open the history in ``folder``. A new one starts empty, or as a copy of the history in ``seed``.
 
-        The copy is shallow and costs nothing: it refers to the seed's files, which are never changed
-        and must stay in place until a purge has rewritten them.
+        The copy is shallow and costs nothing, which suits a trial run: it refers to the seed's files, which
+        are never changed and must stay in place. For a history that is to last, use :meth:`take_over`.
         """
         super().__init__(spark, folder, _SCHEMAS)
         if seed and self.version == 0:
@@ -41,3 +43,18 @@ class HistoryStore(TableStore):
         """The history as of now. Later commits do not affect it."""
         segments = {table: self.segments(table) for table in HISTORY_TABLES}
         return History(lambda table: self.read(table, segments[table]))
+
+    def take_over(self, history: History) -> None:
+        """Fill a new store with a full copy of ``history``, one segment per week of capture.
+
+        A nightly purge then rewrites the oldest week instead of everything that was taken over.
+        """
+        if self.version:
+            raise FileExistsError(f"{self.folder} already holds a history")
+        weeks = history.headers.selectExpr("snapshot_id", "string(trunc(to_date(capture_date), 'week')) AS week")
+
+        def copy(table: str) -> list[str]:
+            rows = lookup_join(history.table(table), weeks, ["snapshot_id"], "left")
+            return self.stage_by(table, rows.hint("rebalance", "week"), "week")
+
+        self.commit(run_together(self.spark, copy, HISTORY_TABLES))

@@ -9,7 +9,7 @@ from grantbook.functions.expressions import aggregate, union_all
 from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
 from grantbook.mining.access import TEAM, access_items, find_teams, item_counts
-from grantbook.operators.snapshots import current_snapshots, with_header, within
+from grantbook.operators.snapshots import current_snapshots, usable, with_header, within
 from grantbook.sources.schemas import DATABASE, USER
 from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
@@ -50,8 +50,7 @@ def unusual_access_scores(history: History, lookback_days: int = 30) -> DataFram
 def _with_baseline(history: History, lookback_days: int) -> DataFrame:
     """The newest headers with ``baseline_id``: the last usable snapshot that old, or else the first."""
     newest = current_snapshots(history.headers)
-    usable = join_on(history.headers, history.permissions, ["snapshot_id"], "semi")
-    earlier = join_on(usable, newest.selectExpr(*DATABASE, "capture_date AS latest"), DATABASE)
+    earlier = join_on(usable(history).headers, newest.selectExpr(*DATABASE, "capture_date AS latest"), DATABASE)
     old_enough = f"capture_date <= latest - make_dt_interval({lookback_days})"
     baselines = aggregate(
         earlier.where("capture_date < latest"),
@@ -69,7 +68,8 @@ def _peer_distances(items: DataFrame) -> DataFrame:
     users = aggregate(counted, [*USER, "team", "n_items", "n_members - 1 AS n_peers"], overlap="sum(n_holders - 1)")
     users = join_on(users, aggregate(teams, TEAM, team_items="sum(n_items)"), TEAM)
     union = "n_peers * n_items + (team_items - n_items) - overlap"
-    return users.selectExpr(*USER, "n_items", "n_peers", f"if(n_peers = 0, 1D, 1 - overlap / ({union})) AS peer_distance")
+    distance = f"if(n_peers = 0, 1D, 1 - overlap / ({union}))"
+    return users.selectExpr(*USER, "n_items", "n_peers", f"{distance} AS peer_distance")
 
 
 def _history_distances(history: History, snapshots: DataFrame, items: DataFrame) -> DataFrame:

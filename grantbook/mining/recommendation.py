@@ -1,4 +1,9 @@
-"""Suggest the roles that a user is likely to ask for next."""
+"""Suggest the roles that a user is likely to ask for next.
+
+This is MinHash collaborative filtering (Das et al., "Google News Personalization", 2007). Each of
+several hash functions puts every user into one *circle*, and two users share a circle as often as their
+access overlaps. The work grows with the number of memberships, not with pairs of users or of grants.
+"""
 
 from __future__ import annotations
 
@@ -10,41 +15,40 @@ from pyspark.sql import functions as F
 from grantbook.functions.expressions import aggregate, time_literal, union_all
 from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
-from grantbook.mining.access import ITEM, access_items
+from grantbook.mining.access import access_items
 from grantbook.operators.snapshots import current_snapshots, with_header, within
 from grantbook.sources.schemas import DATABASE, USER
 from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 _ROLE = ("snapshot_id", "role_name")
+_CIRCLE = ("snapshot_id", "circle")
 
 
-def recommend_roles(history: History, before: datetime, top: int = 2, min_confidence: float = 0.1) -> DataFrame:
+def recommend_roles(
+    history: History, before: datetime, top: int = 2, n_circles: int = 12, min_share: float = 0.1
+) -> DataFrame:
     """Each user's ``top`` roles among those it lacks, learned from each database's last snapshot ``before``.
 
-    The model is a set of rules, "this share of the users with that role or grant also hold this role",
-    of which those with at least ``min_confidence`` count. A role's ``score``, from 0 to 1, is the mean
-    confidence over the user's roles and grants, with the role's overall share of users as one more rule.
+    A circle votes for a role with the share of its users that hold it, if that is at least ``min_share``.
+    The ``score``, from 0 to 1, is the mean vote of the user's circles and of its database as a whole.
     """
     base = within(history, current_snapshots(history.headers.where(f"capture_date < {time_literal(before)}")))
     items = materialize(access_items(base))
     held = items.where("role_name IS NOT NULL").selectExpr(*USER, "role_name")
-    users = aggregate(
-        union_all([base.users.selectExpr(*USER), items]), USER, n_items="count(item)", n_roles="count(role_name)"
-    )
-    users = materialize(users)
+    circles = ", ".join(f"min(xxhash64({seed}, item)) FILTER (WHERE item IS NOT NULL)" for seed in range(n_circles))
+    everybody = union_all([base.users.selectExpr(*USER), items])
+    users = materialize(aggregate(everybody, USER, n_roles="count(role_name)", circles=f"array({circles})"))
     popular = _by_popularity(held, users)
 
-    # A role without a rule scores by popularity alone, so the best such roles are the most popular ones
+    # A role without votes scores by popularity alone, so the best such roles are the most popular ones
     # that the user lacks. Looking just that far down the list finds them without pairing all with all.
     places = users.selectExpr(*USER, f"explode(sequence(1L, n_roles + {top})) AS place")
-    fallback = join_on(places, popular, ["snapshot_id", "place"]).selectExpr(*USER, "role_name", "0D AS confidence")
-    evidence = join_on(items.drop("role_name"), _rules(items, held, min_confidence), ITEM)
-    candidates = aggregate(union_all([evidence, fallback]), [*USER, "role_name"], evidence="sum(confidence)")
+    fallback = join_on(places, popular, ["snapshot_id", "place"]).selectExpr(*USER, "role_name", "0 AS vote")
+    votes = union_all([_votes(users, held, min_share), fallback])
+    candidates = aggregate(votes, [*USER, "role_name"], votes="sum(vote)")
     candidates = join_on(candidates, held, [*USER, "role_name"], "anti")
-    scored = join_on(join_on(candidates, popular, _ROLE), users, USER).selectExpr(
-        *USER, "role_name", "(evidence + share) / (n_items + 1) AS score"
-    )
+    scored = join_on(candidates, popular, _ROLE).selectExpr("*", f"(votes + share) / {n_circles + 1} AS score")
     ranked = scored.selectExpr(
         "*", "row_number() OVER (PARTITION BY snapshot_id, user_name ORDER BY score DESC, role_name) AS rank"
     )
@@ -61,12 +65,13 @@ def _by_popularity(held: DataFrame, users: DataFrame) -> DataFrame:
     return join_on(roles, sizes, ["snapshot_id"]).selectExpr(*_ROLE, "place", "n_holders / n_users AS share")
 
 
-def _rules(items: DataFrame, held: DataFrame, min_confidence: float) -> DataFrame:
-    """Confidences are multiples of 2**-20, so that their sum does not depend on the order of addition."""
-    shared = aggregate(items, ITEM, n_holders="count(*)").where("n_holders > 1")
-    together = join_on(join_on(items.drop("role_name"), shared, ITEM), held, USER)
-    return (
-        aggregate(together, [*ITEM, "n_holders", "role_name"], n_both="count(*)")
-        .where(f"n_both < n_holders AND n_both >= {min_confidence} * n_holders")
-        .selectExpr(*ITEM, "role_name", "floor(n_both / n_holders * pow(2, 20)) / pow(2, 20) AS confidence")
+def _votes(users: DataFrame, held: DataFrame, min_share: float) -> DataFrame:
+    """Votes are decimals, so that their sum does not depend on the order in which tasks finish."""
+    members = users.selectExpr(*USER, "explode(circles) AS circle").where("circle IS NOT NULL")
+    holders = aggregate(join_on(held, members, USER), [*_CIRCLE, "role_name"], n_holders="count(*)")
+    shares = (
+        join_on(holders, aggregate(members, _CIRCLE, n_members="count(*)"), _CIRCLE)
+        .where(f"n_holders < n_members AND n_holders >= {min_share} * n_members")
+        .selectExpr(*_CIRCLE, "role_name", "CAST(n_holders / n_members AS DECIMAL(7, 6)) AS vote")
     )
+    return join_on(members, shares, _CIRCLE)

@@ -7,11 +7,12 @@ Near Duplicate Detection" (2008): two sets can be that close only if they share
 from __future__ import annotations
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.expressions import aggregate, set_fingerprint
+from grantbook.functions.expressions import aggregate, set_fingerprint, union_all
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.functions.numbering import number_rows
 from grantbook.mining.access import ITEM, access_items
@@ -20,13 +21,17 @@ from grantbook.sources.schemas import DATABASE, USER
 from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
+_BUCKET = ("snapshot_id", "bucket")
 _PAIR = ("snapshot_id", "a", "b", "size_a", "size_b")
 
 
-def similar_users(history: History, min_similarity: float = 0.8, min_items: int = 5) -> DataFrame:
+def similar_users(
+    history: History, min_similarity: float = 0.8, min_items: int = 5, max_bucket: int = 256
+) -> DataFrame:
     """Pairs of users of one database whose direct roles and grants have this Jaccard similarity or more.
 
-    Users with identical access are searched as one, through the first of their names.
+    Users with identical access are searched as one, through the first of their names. ``max_bucket`` is the
+    size from which a bucket of candidates is split; it has no effect on the result.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
@@ -37,7 +42,7 @@ def similar_users(history: History, min_similarity: float = 0.8, min_items: int
     stand_ins = users.where("user_name = stand_in").selectExpr(*USER, "size")
 
     identical = stand_ins.selectExpr("snapshot_id", "user_name", "user_name", "size", "size", "size")
-    pairs = _close_pairs(join_on(items, stand_ins, USER), threshold).union(identical)
+    pairs = _close_pairs(join_on(items, stand_ins, USER), threshold, min_items, max_bucket).union(identical)
     for side in ("a", "b"):
         members = users.selectExpr("snapshot_id", f"stand_in AS {side}", f"user_name AS member_{side}")
         pairs = salted_join(members, pairs, ["snapshot_id", side])
@@ -56,7 +61,7 @@ def _with_stand_in(items: DataFrame, min_items: int) -> DataFrame:
     return join_on(sets, aggregate(sets, same_access, stand_in="min(user_name)"), same_access).drop("access")
 
 
-def _close_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
+def _close_pairs(items: DataFrame, threshold: Fraction, min_items: int, max_bucket: int) -> DataFrame:
     """The pairs of different sets that reach ``threshold``, with ``n_shared``."""
     above, below = threshold.numerator, threshold.denominator
 
@@ -64,16 +69,52 @@ def _close_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
         return f"{overlap} * {above + below} >= (size_a + size_b) * {above}"
 
     shared = aggregate(items, ITEM, n_holders="count(*)").where("n_holders > 1")
-    # Counted from the most common item, the rank of the rarest item that two sets share bounds their overlap.
-    ranked = number_rows(join_on(items, shared, ITEM), USER, [F.desc("n_holders"), "item"], "rank")
-    rarest = ranked.where(f"rank * {below} >= size * {above}")
+    ranked = materialize(number_rows(join_on(items, shared, ITEM), USER, [F.desc("n_holders"), "item"], "rank"))
+    buckets = _buckets(ranked, threshold, ceil(threshold * min_items), max_bucket)
     left, right = (
-        rarest.selectExpr(*ITEM, f"user_name AS {side}", f"size AS size_{side}", f"rank AS rank_{side}")
+        buckets.selectExpr(*_BUCKET, f"user_name AS {side}", f"size AS size_{side}", f"reach AS reach_{side}")
         for side in ("a", "b")
     )
-    candidates = salted_join(left, right, ITEM).where(f"a < b AND {is_enough('least(rank_a, rank_b)')}")
+    candidates = salted_join(left, right, _BUCKET).where(f"a < b AND {is_enough('least(reach_a, reach_b)')}")
     candidates = candidates.selectExpr(*_PAIR).distinct()
 
     of_a = join_on(candidates, ranked.selectExpr(*ITEM, "user_name AS a"), ["snapshot_id", "a"])
     of_both = join_on(of_a, ranked.selectExpr(*ITEM, "user_name AS b"), [*ITEM, "b"])
     return aggregate(of_both, _PAIR, n_shared="count(*)").where(is_enough("n_shared"))
+
+
+def _buckets(ranked: DataFrame, threshold: Fraction, min_overlap: int, max_bucket: int) -> DataFrame:
+    """File each set in buckets, so that any two sets that reach ``threshold`` meet in one.
+
+    Items are ranked from the most common one. If an item is the rarest that two sets share, they overlap
+    in no more items than its rank: their ``reach``. A set is filed under each item whose reach suffices.
+
+    Where everybody draws on a few common items, these buckets are crowded. They are then split by the
+    next rarest shared item, which close sets have as well, for as long as that halves the pairs to test.
+    """
+    is_in_reach = f"reach * {threshold.denominator} >= size * {threshold.numerator}"
+    filed = ranked.selectExpr(*USER, "size", "item AS bucket", "rank AS reach").where(is_in_reach)
+    settled = []
+    for n_fixed in range(1, min_overlap):
+        crowded = aggregate(filed, _BUCKET, n_sets="count(*)").where(f"n_sets > {max_bucket}")
+        n_pairs = _count_pairs(crowded)
+        if not n_pairs:
+            break
+        least_reach = f"ceil(size * {threshold.numerator} / {threshold.denominator})"
+        deeper = join_on(filed, crowded, _BUCKET, "semi").selectExpr(
+            *USER, "size", "bucket", f"explode(sequence({least_reach} - {n_fixed}, reach - {n_fixed})) AS rank"
+        )
+        split = materialize(
+            join_on(deeper, ranked.drop("size"), [*USER, "rank"]).selectExpr(
+                *USER, "size", "xxhash64(bucket, item) AS bucket", f"rank + {n_fixed} AS reach"
+            )
+        )
+        if 2 * _count_pairs(aggregate(split, _BUCKET, n_sets="count(*)")) > n_pairs:
+            break
+        settled.append(join_on(filed, crowded, _BUCKET, "anti"))
+        filed = split
+    return union_all([*settled, filed])
+
+
+def _count_pairs(bucket_sizes: DataFrame) -> float:
+    return bucket_sizes.selectExpr("coalesce(sum(n_sets * (n_sets - 1D) / 2), 0)").first()[0]

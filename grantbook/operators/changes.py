@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from grantbook.functions.expressions import aggregate, union_all
 from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
-from grantbook.operators.snapshots import timeline, with_header
+from grantbook.operators.snapshots import timeline, usable, with_header
 from grantbook.sources.schemas import DATABASE, FACT_TABLES, GRANT, HEADER, column_names
 from grantbook.sources.tables import History
 
@@ -48,8 +48,8 @@ def transitions(facts: DataFrame, snapshots: DataFrame, item: Sequence[str]) ->
 
 
 def grant_timeline(history: History) -> DataFrame:
-    """The timeline without failed captures, which would look as if every grant had been withdrawn."""
-    return timeline(join_on(history.headers, history.permissions, ["snapshot_id"], "semi"))
+    """The timeline of the snapshots that hold any grant."""
+    return timeline(usable(history).headers)
 
 
 def snapshot_changes(history: History) -> DataFrame:

@@ -49,17 +49,23 @@ def effective_permissions(history: History) -> DataFrame:
 def redundant_grants(history: History) -> DataFrame:
     """Plain direct grants that could be revoked, since a role of the user or ``public`` has them too.
 
-    The roles' grants are not handed out to all members. Instead each direct grant that any role has
-    as well is looked up under its user's few roles.
+    The roles' grants are not handed out to all members. Each direct grant goes through the shorter of two
+    lists, the roles of its user or the roles that have the same right, so neither a user with very many
+    roles nor a right that very many roles have can multiply the work.
     """
     newest = current(history)
+    right = ["snapshot_id", *RIGHT]
     inherited = _sources(newest).where("source <> user_name")
     granted = newest.permissions.where("state IN ('G', 'W')")
-    offers = granted.selectExpr("snapshot_id", "user_name AS source", *RIGHT)
-    offers = join_on(offers, inherited, _SOURCE, "semi").distinct()
-    direct = granted.where("state = 'G'").selectExpr(*USER, *RIGHT)
-    suspects = join_on(direct, offers, ["snapshot_id", *RIGHT], "semi").distinct()
-    covers = join_on(join_on(suspects, inherited, USER), offers, [*_SOURCE, *RIGHT])
+    offers = granted.selectExpr("user_name AS source", *right)
+    offers = materialize(join_on(offers, inherited, _SOURCE, "semi").distinct())
+
+    direct = granted.where("state = 'G'").selectExpr("user_name", *right)
+    direct = join_on(direct, aggregate(offers, right, n_offers="count(*)"), right).distinct()
+    direct = materialize(join_on(direct, aggregate(inherited, USER, n_roles="count(*)"), USER))
+    by_role = join_on(join_on(direct.where("n_roles < n_offers"), inherited, USER), offers, [*right, "source"])
+    by_right = join_on(join_on(direct.where("n_roles >= n_offers"), offers, right), inherited, [*USER, "source"])
+    covers = by_role.unionByName(by_right)
     redundant = aggregate(covers, [*USER, *RIGHT], covered_by="min(source)", n_covers="count(*)")
     return with_header(redundant, newest.headers).selectExpr(
         *DATABASE, "user_name", *RIGHT, "covered_by", "n_covers"

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, time_literal, union_all
-from grantbook.functions.joins import flag_matches, join_on
+from grantbook.functions.joins import flag_matches, join_on, lookup_join
 from grantbook.functions.numbering import number_rows
 from grantbook.operators import capture
 from grantbook.sources.schemas import DATABASE, HEADER, SERVER_SNAPSHOT
@@ -33,8 +33,12 @@ def current_snapshots(headers: DataFrame) -> DataFrame:
 def within(history: History, headers: DataFrame) -> History:
     """The part of the history that belongs to ``headers``; other rows are dropped as they are scanned."""
     headers = materialize(headers)
-    facts = _restricted(history, headers)
-    return History(lambda table: headers if table == "snapshot_headers" else facts.table(table))
+    return _restricted(history, headers).with_headers(headers)
+
+
+def usable(history: History) -> History:
+    """The history without the headers of failed captures, which look as if every grant had been withdrawn."""
+    return history.with_headers(join_on(history.headers, history.permissions, ["snapshot_id"], "semi"))
 
 
 def current(history: History) -> History:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import name_key, union_all
+from grantbook.functions.expressions import aggregate, name_key, union_all
 from grantbook.functions.joins import flag_matches, join_on, salted_join
 from grantbook.operators.capture import of_databases
 from grantbook.operators.drift import ACCESS_KIND, live_holdings
+from grantbook.operators.logins import login_identities
 from grantbook.operators.reports import count_holdings, holdings
 from grantbook.operators.snapshots import current, fetch_snapshots, with_header
 from grantbook.plans import statements
@@ -108,3 +109,31 @@ def clone_gaps(catalog: Catalog, history: History, requests: DataFrame) -> DataF
     return join_on(salted_join(asked, counts, person), targets, ["request_id", "database_name"], "anti").selectExpr(
         "request_id", *DATABASE, "n_roles", "n_grants", "if(is_online, 'no_role', 'not_online') AS reason"
     )
+
+
+def offboarding_gaps(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """What each login removal request would leave of the same person, since it goes by one name on one server.
+
+    ``n_renamed_users`` counts the login's database users that have another name; they would be orphaned.
+    ``n_other_logins`` and ``n_other_servers`` count what is linked to the login by name or SID, which
+    ``linked_login_groups`` lists under ``group_key``. Requests that leave nothing behind have no row.
+    """
+    person = ["server_name", "user_key"]
+    asked = of_type(requests, "remove_login").selectExpr("request_id", "server_name", USER_KEY)
+    logins = materialize(login_identities(catalog).withColumnRenamed("login_key", "user_key"))
+    sizes = aggregate(logins, ["group_key"], n_logins="count(*)", n_servers="count(DISTINCT server_name)")
+    doomed = join_on(logins, asked, person, "semi")
+
+    users = catalog.database_principals.where("sid IS NOT NULL").selectExpr(*DATABASE, "name", "sid").distinct()
+    owned = join_on(users, doomed.selectExpr(*person, "sid").distinct(), ["server_name", "sid"])
+    renamed = aggregate(owned.where(f"{name_key('name')} <> user_key"), person, n_renamed="count(*)")
+    dropped = join_on(aggregate(doomed, [*person, "group_key"], n_dropped="count(*)"), sizes, ["group_key"])
+    gaps = join_on(asked, join_on(dropped, renamed, person, "left"), person).selectExpr(
+        "request_id",
+        "server_name",
+        "group_key",
+        "coalesce(n_renamed, 0) AS n_renamed_users",
+        "n_logins - n_dropped AS n_other_logins",
+        "n_servers - 1 AS n_other_servers",
+    )
+    return gaps.where("n_renamed_users + n_other_logins > 0")

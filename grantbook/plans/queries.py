@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.plans import apply, audit, batch, clone, impact, mappings, removal, requests, restore, scripts
+from grantbook.plans import apply, audit, batch, clone, impact, mappings, reconcile, removal, requests, restore, scripts
 from grantbook.plans import statements as kinds
 from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog, DataDir, History, read_requests
@@ -167,6 +167,28 @@ def removal_follow_up(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return audit.removal_follow_up(*_history_and_requests(spark, data_dir))
 
 
+def offboarding_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The renamed users and linked logins that each login removal request would leave behind."""
+    return impact.offboarding_gaps(Catalog.read(spark, data_dir), read_requests(spark, data_dir))
+
+
+def revoke_surplus_plan(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Write the plans that take back what each database has granted since its last usable snapshot."""
+    plan = reconcile.revoke_surplus_plan(Catalog.read(spark, data_dir), History.read(spark, data_dir))
+    return materialize(plan, output_dir)
+
+
+def restore_server_plan(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Write the plans that give back the server roles and grants lost since each server's newest snapshot."""
+    plan = reconcile.restore_server_plan(Catalog.read(spark, data_dir), History.read(spark, data_dir))
+    return materialize(plan, output_dir)
+
+
+def repair_orphans_plan(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Write the plans that tie orphaned users to the logins of their names."""
+    return materialize(reconcile.repair_orphans_plan(Catalog.read(spark, data_dir)), output_dir)
+
+
 def _history_and_requests(spark: SparkSession, data_dir: DataDir) -> tuple[History, DataFrame]:
     return History.read(spark, data_dir), read_requests(spark, data_dir)
 

@@ -57,6 +57,13 @@ class TableStore:
         rows.selectExpr(*column_names(self.schemas[table])).write.parquet(segment)
         return segment
 
+    def stage_by(self, table: str, rows: DataFrame, part: str) -> list[str]:
+        """Write ``rows`` in one pass as a new segment for each of the few values of the expression ``part``."""
+        folder, batch = f"{self.folder}/tables/{table}", uuid4().hex
+        named = rows.selectExpr(*column_names(self.schemas[table]), f"concat_ws('-', '{batch}', {part}) AS segment")
+        named.write.partitionBy("segment").mode("append").parquet(folder)
+        return Folder(self.spark, folder).children(f"segment={batch}*")
+
     def stage_without(self, table: str, keys: DataFrame) -> list[str]:
         """The segments of ``table`` less the rows that match ``keys`` on all of its columns.
 
@@ -103,7 +110,8 @@ class TableStore:
         once no job is running.
         """
         in_use = {segment for segments in self._segments.values() for segment in segments}
-        return [path for path in Folder(self.spark, self.folder).children("tables/*/*") if path not in in_use]
+        written = Folder(self.spark, self.folder).children("tables/*/[^_.]*")
+        return [segment for segment in written if segment not in in_use]
 
     def _merged(self, table: str, segment: str, replacing: DataFrame | None) -> list[str]:
         kept = self.segments(table) if replacing is None else self.stage_without(table, replacing)

@@ -112,6 +112,10 @@ class History(Tables):
         paths = history_paths(spark, data_dir)
         return cls(lambda table: spark.read.schema(HISTORY_TABLES[table]).parquet(*paths[table]))
 
+    def with_headers(self, headers: DataFrame) -> Self:
+        """The same facts under other headers."""
+        return type(self)(lambda table: headers if table == "snapshot_headers" else self.table(table))
+
     @property
     def headers(self) -> DataFrame:
         return self.table("snapshot_headers")

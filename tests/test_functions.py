@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from grantbook.functions.expressions import aggregate, digest, name_key, set_fingerprint, time_literal
+from grantbook.functions.expressions import aggregate, name_key, set_fingerprint, time_literal
 from grantbook.functions.graphs import connected_components, reachable
 from grantbook.functions.joins import flag_matches, join_on, salted_join
 from grantbook.functions.numbering import number_rows
@@ -50,7 +50,7 @@ def test_times_with_a_zone_are_rejected():
 def test_set_fingerprints_ignore_order_and_tell_nulls_from_empty_text(table):
     members = [(1, "x", None), (1, "y", ""), (2, "y", ""), (2, "x", None), (3, None, "x"), (3, "y", "")]
     members += [(4, "x", ""), (4, "y", "")]
-    prints = dict(rows(aggregate(table("id a b", members), ["id"], print=set_fingerprint(digest(["a", "b"])))))
+    prints = dict(rows(aggregate(table("id a b", members), ["id"], print=f"to_json({set_fingerprint(['a', 'b'])})")))
     assert prints[1] == prints[2] and len(set(prints.values())) == 3
 
 

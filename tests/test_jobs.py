@@ -115,6 +115,16 @@ def test_a_purge_is_all_or_nothing_and_keeps_the_cutoff_itself(spark, fleet, tmp
     assert rows(History.read(spark, folder).server_permissions, "snapshot_id") == [(3,), (3,), (4,)]
 
 
+def test_a_purge_of_a_history_that_was_taken_over_rewrites_only_its_oldest_week(spark, shop, tmp_path):
+    given, store = History.read(spark, shop.write()), HistoryStore(spark, str(tmp_path / "history"))
+    store.take_over(given)
+    assert contents(store.history()) == contents(given) and store.unreferenced_segments() == []
+
+    oldest, newer = store.segments("snapshot_users")
+    retention.purge_snapshots(store, day(120), 90)
+    assert store.segments("snapshot_users") == [newer] and oldest in store.unreferenced_segments()
+
+
 def test_nightly_runs_resume_after_a_stop_and_keep_the_report_current(spark, shop, tmp_path, monkeypatch):
     data, folder = shop.write(), str(tmp_path / "history")
     HistoryStore(spark, folder, seed=data)
@@ -153,7 +163,8 @@ def test_answering_a_request_again_replaces_its_plan_and_outcome(spark, shop, tm
 
 
 def test_late_and_repeated_snapshots_do_not_change_current_grants(spark, fleet, tmp_path):
-    for snapshot_id, at, db, permission in [(1, 5, "a", "OLD"), (2, 5, "b", "B"), (3, 9, "a", "NEW"), (5, 7, "b", "LATE")]:
+    snapshots = [(1, 5, "a", "OLD"), (2, 5, "b", "B"), (3, 9, "a", "NEW"), (5, 7, "b", "LATE")]
+    for snapshot_id, at, db, permission in snapshots:
         fleet.header(snapshot_id, day(at), db)
         fleet.grant(snapshot_id, "ann", permission)
     fleet.header(4, day(9), "b")

@@ -1,5 +1,6 @@
 """The learning jobs: exact bookkeeping against plain Python, and accuracy on what they have not seen."""
 
+import random
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.ml import PipelineModel
 from grantbook import History
 from grantbook.defaults import REMOVAL_LEARNING_CUTOFF, ROLE_LEARNING_CUTOFF
 from grantbook.definitions import sql_definition, with_definitions
-from grantbook.mining import queries, recommendation, removal_risk
+from grantbook.mining import queries, recommendation, removal_risk, similarity
 from grantbook.operators.snapshots import within
 from grantbook.sources.schemas import GRANT, RIGHT
 from tests.checks import assert_matches_sql, rows, sql_result
@@ -149,3 +150,17 @@ def test_a_looser_similarity_still_finds_every_pair(spark, data_root):
     data = str(data_root / "sf0.01")
     all_pairs = sql_definition("similar_users").replace("similarity >= 0.8", "similarity >= 0.5")
     assert assert_matches_sql(queries.similar_users(spark, data, min_similarity=0.5), data, all_pairs) > 1000
+
+
+def test_crowded_buckets_are_split_without_losing_a_pair(spark, fleet):
+    draw = random.Random(6)
+    fleet.header(1, day(1))
+    for number in range(150):
+        common = draw.sample(range(40), draw.randint(5, 16))
+        for name, tables in {f"u{number}": common, f"v{number}": [*common[draw.randint(0, 2) :], 39]}.items():
+            fleet.user(1, name)
+            for table in tables:
+                fleet.grant(1, name, "SELECT", "sales", f"t{table}")
+    data = fleet.write()
+    pairs = similarity.similar_users(History.read(spark, data), max_bucket=2)
+    assert assert_matches_sql(pairs, data, sql_definition("similar_users")) > 50

@@ -73,10 +73,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_root):
 
 def test_quantiles_stand_where_they_should(spark, data_root):
     data = str(data_root / "sf0.01")
-    _, holders = sql_result(
-        data,
-        with_definitions("SELECT class_desc, count(*) FROM distinct_grants GROUP BY class_desc, snapshot_id, user_name"),
-    )
+    per_holder = "SELECT class_desc, count(*) FROM distinct_grants GROUP BY class_desc, snapshot_id, user_name"
+    _, holders = sql_result(data, with_definitions(per_holder))
     found = rows(queries.approx_grant_count_quantiles(spark, data))
     assert len(found) == 12
     for class_desc, percentile, n_holders, n_grants in found:
