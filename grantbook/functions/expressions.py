@@ -31,6 +31,11 @@ def text_literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def is_one_of(column: str, texts: Iterable[str]) -> str:
+    """True if ``column`` is exactly one of ``texts``."""
+    return f"{column} IN ({', '.join(map(text_literal, texts))})"
+
+
 def time_literal(moment: datetime) -> str:
     """``moment`` as a timestamp without zone, which the session's time zone cannot shift."""
     if moment.tzinfo is not None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.functions.expressions import aggregate, union_all
+from grantbook.functions.expressions import aggregate, is_one_of, union_all
 from grantbook.functions.joins import flag_matches, join_on
 from grantbook.plans import apply, clone, removal, restore
 from grantbook.plans.batch import TaskBatch
@@ -83,7 +83,7 @@ def _outcomes(requests: DataFrame, plans: DataFrame) -> DataFrame:
         "request_id",
         "request_type",
         "server_name",
-        f"""CASE WHEN request_type NOT IN {_PLANNED_TYPES} THEN 'unknown_type'
+        f"""CASE WHEN NOT {is_one_of("request_type", _PLANNED_TYPES)} THEN 'unknown_type'
                  WHEN n_lines IS NULL THEN 'nothing_to_do'
                  ELSE coalesce(first_problem, 'ok') END AS outcome""",
         "coalesce(n_lines, 0) - coalesce(n_problems, 0) AS n_statements",

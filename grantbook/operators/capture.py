@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import name_key, union_all
-from grantbook.functions.joins import join_on
-from grantbook.sources.schemas import DATABASE
+from grantbook.functions.expressions import is_one_of, name_key, union_all
+from grantbook.functions.joins import join_on, lookup_join
+from grantbook.sources.schemas import DATABASE, SECURABLE
+from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog
 
 # Who and what is captured, in the catalog's own codes and names.
@@ -32,14 +33,16 @@ def select_databases(catalog: Catalog, include_system: bool = True) -> DataFrame
 
 def of_databases(catalog: Catalog, databases: DataFrame) -> Catalog:
     """The catalog cut down to some databases, in any spelling, and to the server level of their servers."""
-    key = name_key("database_name")
-    wanted = databases.selectExpr("server_name", f"explode(array({key}, NULL)) AS database_key")
+    # No name key ends in a space, so a space can stand for the server level.
+    key = f"coalesce({name_key('database_name')}, ' ')"
+    wanted = databases.selectExpr("server_name", f"explode(array({key}, ' ')) AS database_key")
+    wanted = materialize(wanted.distinct())
 
     def load(table: str) -> DataFrame:
         if table == "sys_databases":
             return catalog.table(table)
         keyed = catalog.table(table).selectExpr("*", f"{key} AS database_key")
-        return join_on(keyed, wanted, ["server_name", "database_key"], "semi").drop("database_key")
+        return lookup_join(keyed, wanted, wanted.columns, "semi").drop("database_key")
 
     return Catalog(load)
 
@@ -113,10 +116,20 @@ def columns(catalog: Catalog) -> DataFrame:
     return listed.selectExpr(*DATABASE, "major_id", "minor_id", "name AS column_name").distinct()
 
 
+def grant_targets(catalog: Catalog) -> DataFrame:
+    """The names of all schemas and objects, under the ``class_desc`` and ``major_id`` that grants use."""
+    return union_all(
+        [
+            schemas(catalog).selectExpr("*", "'SCHEMA' AS class_desc", "schema_id AS major_id"),
+            objects(catalog).selectExpr("*", "'OBJECT_OR_COLUMN' AS class_desc"),
+        ]
+    )
+
+
 def object_permissions(catalog: Catalog) -> DataFrame:
     """Grants, denies and revokes on objects and their columns."""
     grants = join_on(_grants(catalog, "OBJECT_OR_COLUMN"), objects(catalog), [*DATABASE, "major_id"])
-    return join_on(grants, columns(catalog), [*DATABASE, "major_id", "minor_id"], "left").selectExpr(
+    return _name_column(grants, catalog).selectExpr(
         *DATABASE, *_PERMISSION, "schema_name", "object_name", "user_name", "class_desc", "column_name"
     )
 
@@ -135,14 +148,11 @@ def database_permissions(catalog: Catalog) -> DataFrame:
 
 
 def permissions(catalog: Catalog) -> DataFrame:
-    """Object, schema and database permissions in the one shape that the history stores."""
-    return union_all(
-        [
-            object_permissions(catalog),
-            schema_permissions(catalog).selectExpr("*", "'SCHEMA' AS class_desc"),
-            database_permissions(catalog).selectExpr("*", "'DATABASE' AS class_desc"),
-        ]
-    )
+    """Object, schema and database permissions from one scan, in the shape that the history stores."""
+    grants = _grants(catalog, "OBJECT_OR_COLUMN", "SCHEMA", "DATABASE")
+    grants = join_on(grants, grant_targets(catalog), [*DATABASE, "class_desc", "major_id"], "left")
+    found = grants.where("class_desc = 'DATABASE' OR schema_name IS NOT NULL")
+    return _name_column(found, catalog).selectExpr(*DATABASE, "class_desc", *_PERMISSION, *SECURABLE, "user_name")
 
 
 def server_role_members(catalog: Catalog) -> DataFrame:
@@ -183,11 +193,16 @@ def server_facts(catalog: Catalog) -> DataFrame:
     return facts.selectExpr("*", "string(NULL) AS database_name")
 
 
-def _grants(catalog: Catalog, class_desc: str) -> DataFrame:
-    grants = catalog.permissions.where(f"database_name IS NOT NULL AND class_desc = '{class_desc}'")
+def _grants(catalog: Catalog, *classes: str) -> DataFrame:
+    grants = catalog.permissions.where(f"database_name IS NOT NULL AND {is_one_of('class_desc', classes)}")
     return _name_principal(grants, catalog, "grantee_principal_id", "user_name")
 
 
+def _name_column(grants: DataFrame, catalog: Catalog) -> DataFrame:
+    named = columns(catalog).selectExpr("*", "'OBJECT_OR_COLUMN' AS class_desc")
+    return join_on(grants, named, [*DATABASE, "class_desc", "major_id", "minor_id"], "left")
+
+
 def _name_principal(rows: DataFrame, catalog: Catalog, id_column: str, name_column: str) -> DataFrame:
     """Replace a column of database principal ids by a column of their names."""
     names = catalog.database_principals.selectExpr(

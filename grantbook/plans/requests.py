@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, name_key, text_literal
+from grantbook.functions.expressions import aggregate, is_one_of, name_key
 from grantbook.functions.joins import join_on
 
 # A typed name means any stored name with the same key.
@@ -14,7 +14,7 @@ USER_KEY = f"{name_key('user_name')} AS user_key"
 
 def of_type(requests: DataFrame, *request_types: str) -> DataFrame:
     """The requests of exactly these types."""
-    return requests.where(f"request_type IN ({', '.join(map(text_literal, request_types))})")
+    return requests.where(is_one_of("request_type", request_types))
 
 
 def with_snapshot(headers: DataFrame, requests: DataFrame) -> DataFrame:
