@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -58,6 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["data_dir"] = DataFolders(
             *(options[f"{part}_dir"] or options["data_dir"] for part in DataFolders._fields)
         )
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("grantbook").setLevel(logging.INFO)
     options["spark"] = build_session()
     result = command(**{name: options[name] for name in inspect.signature(command).parameters})
     if options["save_as"]:

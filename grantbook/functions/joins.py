@@ -8,6 +8,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantbook import limits
 from grantbook.functions.expressions import aggregate
 from grantbook.sources.scratch import materialize
 
@@ -37,17 +38,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right_keys.distinct(), condition, how)
 
 
-def lookup_join(
-    left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_broadcast_rows: int = 1_000_000
-) -> DataFrame:
-    """Join a large table to a stored, narrow ``lookup`` table whose ``keys`` are unique and never null.
+def lookup_join(left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a large table to a stored ``lookup`` table of ids and names, whose ``keys`` are never null.
 
     Left to itself, Spark learns that a lookup is small only after it has shuffled the large side too. So
-    the lookup is counted, and broadcast if it has at most ``max_broadcast_rows`` and the session allows
-    broadcasts. Otherwise this is :func:`join_on`.
+    the lookup is counted, and broadcast if it is within its limit and the session allows broadcasts.
+    Otherwise this is :func:`join_on`.
     """
     is_allowed = not left.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if is_allowed and _row_count(lookup) <= max_broadcast_rows:
+    width = len(keys if how in ("semi", "anti") else lookup.columns)
+    if is_allowed and _row_count(lookup) * width <= limits.BROADCAST_VALUES.for_session_of(left):
         return left.join(F.broadcast(lookup), list(keys), how)
     return join_on(left, lookup, keys, how)
 
@@ -63,14 +63,15 @@ def flag_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: s
     return join_on(left, found, keys, "left").selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {flag}")
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_rows: int = 128) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that repeat on both sides, such as a role's members and its grants.
 
     Such a join can be small in bytes and huge in output, which adaptive execution does not see. So the
     keys of ``left``, which should be stored or cheap to compute, are counted first. The rows of each
-    crowded key are dealt into chunks of about ``chunk_rows``, and the key's ``right`` rows are copied to
-    every chunk. A task's output is then proportional to what it reads. Other keys are not copied.
+    crowded key are dealt into small chunks, and the key's ``right`` rows are copied to every chunk. A
+    task's output is then proportional to what it reads. Other keys are not copied.
     """
+    chunk_rows = limits.UNSALTED_ROWS.for_session_of(left)
     crowded = aggregate(left, keys, _chunks=f"ceil(count(*) / {chunk_rows})").where("_chunks > 1")
     if crowded.isEmpty():
         return join_on(left, right, keys)

@@ -7,26 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantbook import limits
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on
 from grantbook.sources.scratch import materialize
 
 
-def number_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    name: str,
-    max_window_rows: int = 100_000,
-) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Add column ``name``, which counts the rows of each ``group`` from 1 in ``order``.
 
     A window sorts each group in a single task, so it gets only the groups that were counted and found to
-    have at most ``max_window_rows``. Larger ones are spread over the cluster. ``rows`` is computed once.
+    be small. Larger ones are spread over the cluster. ``rows`` is computed once.
     """
     rows = materialize(rows)
     in_window = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
-    large = aggregate(rows, group, _size="count(*)").where(f"_size > {max_window_rows}")
+    large = aggregate(rows, group, _size="count(*)").where(f"_size > {limits.WINDOW_ROWS.for_session_of(rows)}")
     if large.isEmpty():
         return rows.withColumn(name, in_window)
     if not group:

@@ -29,7 +29,7 @@ def published_report(spark: SparkSession, history_dir: str) -> DataFrame:
     return HistoryStore(spark, history_dir).read(REPORT)
 
 
-def unreferenced_segments(spark: SparkSession, store_dir: str) -> DataFrame:
+def unused_segments(spark: SparkSession, store_dir: str) -> DataFrame:
     """The subfolders of a history or other store that no table uses any more, for an operator to remove."""
-    paths = TableStore(spark, store_dir, {}).unreferenced_segments()
+    paths = TableStore(spark, store_dir, {}).unused_segments()
     return spark.createDataFrame([(path,) for path in paths], "path string")

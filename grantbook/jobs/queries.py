@@ -7,6 +7,7 @@ copy of the history in ``data_dir``, and only its summary is of use. ``data_dir`
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from grantbook.jobs.snapshot import DATABASE_COUNTS, SERVER_COUNTS, count_facts
 from grantbook.sources.scratch import materialize, scratch_path
 from grantbook.sources.tables import Catalog, DataDir, History, read_requests
 
+log = logging.getLogger(__name__)
+
 
 def snapshot_database(
     spark: SparkSession,
@@ -29,7 +32,8 @@ def snapshot_database(
     """Capture the requested databases. Requests for unknown ones are written to ``unmatched_dir``."""
     catalog, requests = Catalog.read(spark, data_dir), read_requests(spark, data_dir)
     added = snapshot.snapshot_database(_store(spark, data_dir, history_dir), catalog, requests, run_time)
-    materialize(snapshot.unmatched_requests(catalog, requests), unmatched_dir)
+    if n_unmatched := materialize(snapshot.unmatched_requests(catalog, requests), unmatched_dir).count():
+        log.warning("%d snapshot requests name no known database", n_unmatched)
     return count_facts(added, DATABASE_COUNTS)
 
 
@@ -112,4 +116,5 @@ def validate_history(spark: SparkSession, data_dir: DataDir, quarantine_dir: str
 def _store(spark: SparkSession, data_dir: DataDir, history_dir: str | None) -> HistoryStore:
     if history_dir:
         return HistoryStore(spark, history_dir)
+    log.info("no history folder was given, so this is a dry run on a scratch copy")
     return HistoryStore(spark, scratch_path(spark), seed=data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,20 @@ from grantbook.session import run_together
 from grantbook.sources.schemas import HISTORY_TABLES
 from grantbook.sources.tables import History
 
+log = logging.getLogger(__name__)
+
 
 def purge_snapshots(store: HistoryStore, run_time: datetime, days_to_keep: int) -> None:
     """Remove the expired snapshots from all six tables in one commit.
 
     Only segments that hold an expired row are rewritten, so a nightly purge costs about one night's
-    capture. The replaced files remain until somebody removes ``store.unreferenced_segments()``.
+    capture. The replaced files remain until somebody removes ``store.unused_segments()``.
     """
     expired = store.stage(PURGED, expired_snapshots(store.history().headers, run_time, days_to_keep))
     ids = store.read(PURGED, [expired]).selectExpr("snapshot_id")
     survivors = run_together(store.spark, lambda table: store.stage_without(table, ids), HISTORY_TABLES)
     store.commit({**survivors, PURGED: [expired]}, {"purge": _purge_mark(store, run_time, days_to_keep)})
+    log.info("purged the snapshots captured before %s", store.marks["purge"]["cutoff"])
 
 
 def is_purged(store: HistoryStore, run_time: datetime, days_to_keep: int) -> bool:

@@ -8,6 +8,7 @@ next completes a pending one, and a finished one is not repeated, so a stopped j
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from grantbook.session import run_together
 from grantbook.sources.schemas import DATABASE, FACT_TABLES, HEADER, HISTORY_TABLES, SERVER_SNAPSHOT
 from grantbook.sources.tables import Catalog, History
 
+log = logging.getLogger(__name__)
+
 # Each count of a capture's summary: the table it reads, and which rows count.
 DATABASE_COUNTS = {
     "n_users": ("snapshot_users", "true"),
@@ -109,6 +112,8 @@ def take_snapshots(
     if store.marks.get(f"capture of {scope}", {}).get("run_time") != run_time.isoformat():
         stage_capture(store, catalog, targets, run_time, scope)
         publish_capture(store)
+    else:
+        log.info("the capture of %s at %s is complete and is not repeated", scope, run_time)
     run = store.marks[f"capture of {scope}"]
     return store.history().where(f"snapshot_id > {run['base_id']} AND snapshot_id <= {run['last_id']}")
 
@@ -157,6 +162,7 @@ def publish_capture(store: HistoryStore) -> None:
         {table: [*store.segments(table), segment] for table, segment in added.items()},
         {"pending capture": None, f"capture of {pending['scope']}": pending["run"]},
     )
+    log.info("published the capture of %s: %s", pending["scope"], pending["run"])
 
 
 def count_facts(snapshots: History, counts: dict[str, tuple[str, str]]) -> DataFrame:

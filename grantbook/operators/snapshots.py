@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from grantbook import limits
 from grantbook.functions.expressions import aggregate, time_literal, union_all
 from grantbook.functions.joins import flag_matches, join_on, lookup_join
 from grantbook.functions.numbering import number_rows
@@ -20,9 +21,6 @@ from grantbook.sources.tables import Catalog, History
 
 NEWEST_ID = "max(struct(capture_date, snapshot_id)).snapshot_id"
 
-# A semi join broadcasts nothing but the ids: about 200 MB for this many.
-_MAX_BROADCAST_IDS = 5_000_000
-
 
 def current_snapshots(headers: DataFrame) -> DataFrame:
     """The newest header of each database and of each server level."""
@@ -46,23 +44,22 @@ def current(history: History) -> History:
     return within(history, current_snapshots(history.headers))
 
 
-def fetch_snapshots(history: History, wanted: DataFrame, max_listed: int = 1000) -> History:
+def fetch_snapshots(history: History, wanted: DataFrame) -> History:
     """The snapshots whose ``snapshot_id`` occurs in the stored table ``wanted``, without reading the rest.
 
     A join alone would scan the whole history for a handful of snapshots. So the ids are handed to
-    Parquet, which skips the row groups that lack them: as a list if there are at most ``max_listed``,
-    and otherwise as their range.
+    Parquet, which skips the row groups that lack them: as a list if they are few, and otherwise as their range.
     """
     ids = wanted.selectExpr("snapshot_id").distinct()
     count, lowest, highest = ids.selectExpr("count(*)", "min(snapshot_id)", "max(snapshot_id)").first()
-    if count > max_listed:
+    if count > limits.LISTED_SNAPSHOTS.for_session_of(wanted):
         return _restricted(history.where(f"snapshot_id BETWEEN {lowest} AND {highest}"), ids)
     listed = ids.selectExpr("concat_ws(', ', collect_list(snapshot_id))").first()[0]
     return history.where(f"snapshot_id IN ({listed or 'NULL'})")
 
 
 def _restricted(history: History, ids: DataFrame) -> History:
-    return History(lambda table: lookup_join(history.table(table), ids, ["snapshot_id"], "semi", _MAX_BROADCAST_IDS))
+    return History(lambda table: lookup_join(history.table(table), ids, ["snapshot_id"], "semi"))
 
 
 def with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import is_blank, type_code
+from grantbook.functions.expressions import is_blank
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.snapshots import current_snapshots, with_header, within
 from grantbook.plans.apply import readable_lines
@@ -35,7 +35,6 @@ def clone_tasks(catalog: Catalog, history: History, requests: DataFrame) -> Data
     """One task per clone request and target database: its newest snapshot, for one user, renamed."""
     complete = of_type(requests, "clone").where(f"NOT {_LACKS_A_NAME}")
     databases = _targets(catalog, history, complete).drop("snapshot_id").distinct()
-    rename = f"struct(user_name, new_user, NULL, NULL, {type_code('login_type')})"
     return databases.selectExpr(
         "request_id",
         "server_name",
@@ -45,7 +44,7 @@ def clone_tasks(catalog: Catalog, history: History, requests: DataFrame) -> Data
         "user_key",
         "coalesce(create_logins, true) AS create_logins",
         "coalesce(copy_sid, false) AS copy_sid",
-        f"CAST(array({rename}) AS {RENAMES_TYPE}) AS renames",
+        f"CAST(array(struct(user_name, new_user, NULL, NULL, login_type)) AS {RENAMES_TYPE}) AS renames",
         "'ok' AS status",
     )
 

@@ -93,8 +93,12 @@ def restore_losses(catalog: Catalog, history: History, requests: DataFrame) -> D
         restored.roles.where("role_type = 'A'").selectExpr("snapshot_id", "role_name")
     )
     recreated = recreated.selectExpr("*", USER_KEY, "'user' AS kind")
-    lost = join_on(salted_join(restores, removed, DATABASE), recreated, ["snapshot_id", "kind", "user_key"], "anti")
-    return lost.selectExpr("request_id", *DATABASE, "snapshot_id", "kind", "name")
+    # The losses are worked out once per snapshot, however many requests name it.
+    at_risk = salted_join(restored.headers, removed, DATABASE)
+    lost = join_on(at_risk, recreated, ["snapshot_id", "kind", "user_key"], "anti")
+    return salted_join(restores.selectExpr("request_id", "snapshot_id"), lost, ["snapshot_id"]).selectExpr(
+        "request_id", *DATABASE, "snapshot_id", "kind", "name"
+    )
 
 
 def clone_gaps(catalog: Catalog, history: History, requests: DataFrame) -> DataFrame:
@@ -125,8 +129,11 @@ def offboarding_gaps(catalog: Catalog, requests: DataFrame) -> DataFrame:
     doomed = join_on(logins, asked, person, "semi")
 
     users = catalog.database_principals.where("sid IS NOT NULL").selectExpr(*DATABASE, "name", "sid").distinct()
-    owned = join_on(users, doomed.selectExpr(*person, "sid").distinct(), ["server_name", "sid"])
-    renamed = aggregate(owned.where(f"{name_key('name')} <> user_key"), person, n_renamed="count(*)")
+    by_name = aggregate(users, ["server_name", "sid", f"{name_key('name')} AS user_key"], n_namesakes="count(*)")
+    by_sid = aggregate(by_name, ["server_name", "sid"], n_users="sum(n_namesakes)")
+    owned = join_on(doomed.selectExpr(*person, "sid").distinct(), by_sid, ["server_name", "sid"])
+    owned = join_on(owned, by_name, [*person, "sid"], "left")
+    renamed = aggregate(owned, person, n_renamed="sum(n_users - coalesce(n_namesakes, 0))")
     dropped = join_on(aggregate(doomed, [*person, "group_key"], n_dropped="count(*)"), sizes, ["group_key"])
     gaps = join_on(asked, join_on(dropped, renamed, person, "left"), person).selectExpr(
         "request_id",

@@ -11,18 +11,20 @@ published with the data, which is what lets a restarted job neither skip nor rep
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.functions.expressions import union_all
 from grantbook.functions.joins import join_on
 from grantbook.session import run_together
 from grantbook.sources.files import Folder
 from grantbook.sources.schemas import column_names
 
+_SEGMENT_NAME = "/tables/[^/]+/([0-9a-z=-]+)/[^/]*$"
+
 
 class TableStore:
     """The tables in ``folder`` as last committed. One writer at a time; a second one's commit fails.
@@ -72,12 +74,11 @@ class TableStore:
         segments = self.segments(table)
         if not segments:
             return []
-        labelled = union_all(
-            self.read(table, [segment]).selectExpr(*keys.columns, f"{index} AS _segment")
-            for index, segment in enumerate(segments)
-        )
-        matches = join_on(labelled, keys, keys.columns, "semi")
-        touched = [segments[index] for index in matches.selectExpr("collect_set(_segment)").first()[0]]
+        located = self.read(table).selectExpr(*keys.columns, "_metadata.file_path")
+        files = join_on(located, keys, keys.columns, "semi").selectExpr("file_path").distinct()
+        # Files taken over from elsewhere have no segment name, and share the empty one.
+        names = files.selectExpr(f"collect_set(regexp_extract(file_path, '{_SEGMENT_NAME}'))").first()[0]
+        touched = [segment for segment in segments if "".join(re.findall(_SEGMENT_NAME, f"{segment}/")) in names]
         if not touched:
             return segments
         survivors = self.stage(table, join_on(self.read(table, touched), keys, keys.columns, "anti"))
@@ -103,7 +104,7 @@ class TableStore:
         """Commit one staged segment per table, in place of the stored rows that match ``replacing``."""
         self.commit(run_together(self.spark, lambda table: self._merged(table, staged[table], replacing), staged))
 
-    def unreferenced_segments(self) -> list[str]:
+    def unused_segments(self) -> list[str]:
         """Segments that were replaced or never committed.
 
         The store deletes nothing, because a running reader may still use them. They can be removed

@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -29,6 +30,18 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change a Spark setting until the end of the test."""
+    with ExitStack() as undo:
+
+        def change(setting, value):
+            spark.conf.set(setting, value)
+            undo.callback(spark.conf.unset, setting)
+
+        yield change
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from grantbook import limits
 from grantbook.cli import commands
 from grantbook.definitions import defined_names, sql_definition
 from tests.checks import assert_matches_sql, run_all
@@ -10,6 +11,17 @@ from tests.fleets import Fleet, fill_with_odd_rows
 DEFINITIONS = {name: name for name in commands() if name in defined_names()}
 DEFINITIONS["merge_current_grants"] = "current_grants"
 
+# Between them, these take every way that is meant for large data.
+WITH_LARGE_DATA_PLANS = [
+    "access_at_request_time",
+    "apply_plan",
+    "effective_permissions",
+    "nightly_run",
+    "role_drift_across_servers",
+    "snapshot_changes",
+    "snapshot_database",
+]
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, tmp_path_factory):
@@ -18,8 +30,13 @@ def comparisons(request, spark, data_root, tmp_path_factory):
         "odd": fill_with_odd_rows(Fleet(tmp_path_factory.mktemp("odd")), seed=1).write(),
     }
 
+    folders["odd, as if large"] = folders["odd"]
+    cramped = spark.newSession()
+    for limit in (limits.BROADCAST_VALUES, limits.LISTED_SNAPSHOTS, limits.WINDOW_ROWS, limits.UNSALTED_ROWS):
+        cramped.conf.set(limit.setting, 2)
+
     def compare(name, data):
-        result = commands()[name](spark, folders[data])
+        result = commands()[name](cramped if data == "odd, as if large" else spark, folders[data])
         return assert_matches_sql(result, folders[data], sql_definition(DEFINITIONS[name]))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
@@ -31,3 +48,9 @@ def comparisons(request, spark, data_root, tmp_path_factory):
 def test_query_matches_its_definition(comparisons, name, data):
     n_rows = comparisons[name, data].result()
     assert n_rows or data == "sample", "the odd fleet should give every query something to find"
+
+
+@pytest.mark.parametrize("data", ["odd, as if large"])
+@pytest.mark.parametrize("name", WITH_LARGE_DATA_PLANS)
+def test_size_limits_do_not_change_the_result(comparisons, name, data):
+    assert comparisons[name, data].result()

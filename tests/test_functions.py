@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from grantbook import limits
 from grantbook.functions.expressions import aggregate, name_key, set_fingerprint, time_literal
 from grantbook.functions.graphs import connected_components, reachable
 from grantbook.functions.joins import flag_matches, join_on, salted_join
@@ -61,19 +62,21 @@ def test_joins_match_nulls_and_flags_do_not_multiply_rows(table):
     assert rows(flag_matches(left, right, ["k"], "found")) == [(None, 1, True), (1, 2, True), (2, 3, False)]
 
 
-def test_a_salted_join_gives_every_pair_once(table):
+def test_a_salted_join_gives_every_pair_once(table, configure):
+    configure(limits.UNSALTED_ROWS.setting, 8)
     left = [("hot", n // 2) for n in range(90)] + [(None, n) for n in range(20)] + [("cold", 1), ("alone", 1)]
     right = [("hot", n) for n in range(5)] + [(None, 1), ("cold", 2), ("cold", 2)]
     expected = Counter((key, a, b) for key, a in left for other, b in right if key == other)
-    assert Counter(rows(salted_join(table("k a", left), table("k b", right), ["k"], chunk_rows=8))) == expected
+    assert Counter(rows(salted_join(table("k a", left), table("k b", right), ["k"]))) == expected
 
 
 @pytest.mark.parametrize("max_window_rows", [0, 40, 10_000])
 @pytest.mark.parametrize("group", [["g"], []])
-def test_rows_are_numbered_alike_in_windows_and_in_slices(table, group, max_window_rows):
+def test_rows_are_numbered_alike_in_windows_and_in_slices(table, configure, group, max_window_rows):
+    configure(limits.WINDOW_ROWS.setting, max_window_rows)
     draw = random.Random(3)
     values = [(draw.choice(["hot"] * 8 + ["a", "b", None, None]), draw.randrange(60)) for _ in range(400)]
-    numbered = number_rows(table("g v", values), group, [F.desc("v")], "n", max_window_rows)
+    numbered = number_rows(table("g v", values), group, [F.desc("v")], "n")
 
     counts, expected = Counter(), []
     for g, v in sorted(values, key=lambda row: -row[1]):

@@ -118,11 +118,11 @@ def test_a_purge_is_all_or_nothing_and_keeps_the_cutoff_itself(spark, fleet, tmp
 def test_a_purge_of_a_history_that_was_taken_over_rewrites_only_its_oldest_week(spark, shop, tmp_path):
     given, store = History.read(spark, shop.write()), HistoryStore(spark, str(tmp_path / "history"))
     store.take_over(given)
-    assert contents(store.history()) == contents(given) and store.unreferenced_segments() == []
+    assert contents(store.history()) == contents(given) and store.unused_segments() == []
 
     oldest, newer = store.segments("snapshot_users")
     retention.purge_snapshots(store, day(120), 90)
-    assert store.segments("snapshot_users") == [newer] and oldest in store.unreferenced_segments()
+    assert store.segments("snapshot_users") == [newer] and oldest in store.unused_segments()
 
 
 def test_nightly_runs_resume_after_a_stop_and_keep_the_report_current(spark, shop, tmp_path, monkeypatch):

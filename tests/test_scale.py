@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from grantbook import History
+from grantbook import History, limits
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on, lookup_join, salted_join
 from grantbook.functions.numbering import number_rows
@@ -14,20 +14,14 @@ from tests.checks import rows
 
 
 @pytest.fixture
-def like_a_cluster(spark):
+def like_a_cluster(configure):
     """Nothing is small enough to broadcast, and a few kilobytes are too much for one task."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    configure(limits.WINDOW_ROWS.setting, 1000)
 
 
 @pytest.fixture
@@ -60,22 +54,25 @@ def test_a_salted_join_spreads_its_output(spark, like_a_cluster, skewed):
 
 
 def test_a_large_group_is_numbered_in_many_tasks(like_a_cluster, skewed):
-    numbered = number_rows(skewed, ["key"], ["id"], "n", max_window_rows=1000)
+    numbered = number_rows(skewed, ["key"], ["id"], "n")
     assert numbered.where("n <> if(key = 0, id / 2 + 1, 1)").isEmpty()
     assert largest_task_share(numbered.where("n > 0")) < 0.3
 
 
-def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, skewed, capsys):
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, configure, skewed, capsys):
     lookup = spark.range(100).selectExpr("id AS key")
     for limit, is_broadcast in [(100, True), (99, False)]:
-        lookup_join(skewed, lookup, ["key"], max_broadcast_rows=limit).explain("extended")
+        configure(limits.BROADCAST_VALUES.setting, limit)
+        lookup_join(skewed, lookup, ["key"]).explain("extended")
         assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
 
 
-def test_the_ids_of_wanted_snapshots_reach_the_parquet_reader(spark, data_root, capsys):
+def test_the_ids_of_wanted_snapshots_reach_the_parquet_reader(spark, configure, data_root, capsys):
     history = History.read(spark, str(data_root / "sf0.001"))
     wanted = history.headers.where("database_name = 'TenantHub'")
-    listed, ranged = (fetch_snapshots(history, wanted, max_listed).permissions for max_listed in (100, 1))
+    listed = fetch_snapshots(history, wanted).permissions
+    configure(limits.LISTED_SNAPSHOTS.setting, 1)
+    ranged = fetch_snapshots(history, wanted).permissions
     assert re.search(r"PushedFilters: \[In\(snapshot_id", plan_of(listed, capsys))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(snapshot_id", plan_of(ranged, capsys))
     assert rows(listed) == rows(ranged) == rows(history.permissions.join(wanted, "snapshot_id", "semi"))

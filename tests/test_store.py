@@ -31,12 +31,12 @@ def test_staged_rows_are_invisible_until_committed(open_store, numbers):
     store = open_store()
     segment = store.stage("numbers", numbers(0, 2, "a"))
     assert rows(open_store().read("numbers")) == []
-    assert open_store().unreferenced_segments() == [segment]
+    assert open_store().unused_segments() == [segment]
 
     store.commit({"numbers": [segment]}, {"note": "é"})
     assert rows(open_store().read("numbers")) == [(0, "a"), (1, "a")]
     assert open_store().marks == {"note": "é"}
-    assert open_store().unreferenced_segments() == []
+    assert open_store().unused_segments() == []
 
 
 def test_a_merge_rewrites_only_the_segments_that_it_touches(open_store, numbers):
@@ -48,7 +48,7 @@ def test_a_merge_rewrites_only_the_segments_that_it_touches(open_store, numbers)
 
     merge(store, numbers(3, 5, "c"))
     assert rows(store.read("numbers")) == [(0, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "c")]
-    assert first in store.segments("numbers") and store.unreferenced_segments() == [second]
+    assert first in store.segments("numbers") and store.unused_segments() == [second]
     assert rows(earlier_reader) == [(0, "a"), (1, "a"), (2, "b"), (3, "b")]
 
 
