@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.functions.joins import join_on
-from grantbook.operators.snapshots import current_snapshots, with_header
+from grantbook.operators.reports import distinct_grants
+from grantbook.operators.snapshots import current_snapshots, fetch_snapshots
 from grantbook.sources.batches import id_ranges
-from grantbook.sources.schemas import DATABASE, GRANT, HEADER, HEADER_SCHEMA
+from grantbook.sources.schemas import DATABASE, HEADER_SCHEMA
 from grantbook.sources.store import TableStore
 from grantbook.sources.tables import History
 
@@ -37,8 +38,7 @@ def merge_snapshots(store: TableStore, arrived: History) -> None:
     winners = store.read("merged_snapshots", [staged["merged_snapshots"]])
     if winners.isEmpty():
         return
-    grants = with_header(arrived.permissions, winners).selectExpr(*HEADER, *GRANT).distinct()
-    staged["grants"] = store.stage("grants", grants)
+    staged["grants"] = store.stage("grants", distinct_grants(fetch_snapshots(arrived, winners).with_headers(winners)))
     store.upsert(staged, replacing=winners.selectExpr(*DATABASE))
 
 

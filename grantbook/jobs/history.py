@@ -6,9 +6,10 @@ from pyspark.sql import SparkSession
 
 from grantbook.functions.joins import lookup_join
 from grantbook.session import run_together
+from grantbook.sources.files import Folder
 from grantbook.sources.schemas import HEADER_SCHEMA, HISTORY_TABLES
 from grantbook.sources.store import TableStore
-from grantbook.sources.tables import DataDir, History, history_paths
+from grantbook.sources.tables import DataDir, History, history_paths, table_path
 
 REPORT = "current_permissions"
 REPORTED = "reported_headers"
@@ -30,14 +31,17 @@ class HistoryStore(TableStore):
     """The six history tables, the published access report, and what the last capture and purge did."""
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataDir | None = None):
-        """Open the history in ``folder``. A new one starts empty, or as a copy of the history in ``seed``.
+        """Open the history in ``folder``, or start one there.
 
-        The copy is shallow and costs nothing, which suits a trial run: it refers to the seed's files, which
-        are never changed and must stay in place. For a history that is to last, use :meth:`take_over`.
+        A new one continues the plain history tables that the folder holds, or else those of ``seed``, or
+        else is empty. It only refers to their files, which are never changed and must stay in place. That
+        costs nothing, but each purge rewrites all that is left of them; :meth:`take_over` avoids this.
         """
         super().__init__(spark, folder, _SCHEMAS)
-        if seed and self.version == 0:
-            self.commit(history_paths(spark, seed))
+        if self.version == 0:
+            origin = folder if Folder(spark, table_path(folder, "snapshot_headers")).exists() else seed
+            if origin:
+                self.commit(history_paths(spark, origin))
 
     def history(self) -> History:
         """The history as of now. Later commits do not affect it."""

@@ -47,6 +47,7 @@ _FACTS = {
     "snapshot_server_permissions": capture.server_facts,
 }
 _NAMED_DATABASE = ("server_name", "database_key")
+_REMEMBERED_RUNS = 1000
 
 
 def server_targets(catalog: Catalog) -> DataFrame:
@@ -104,18 +105,19 @@ def snapshot_everything(store: HistoryStore, catalog: Catalog, run_time: datetim
 def take_snapshots(
     store: HistoryStore, catalog: Catalog, targets: DataFrame, run_time: datetime, scope: str
 ) -> History:
-    """Capture ``targets``, unless the last run of this ``scope`` had this ``run_time``.
+    """Capture ``targets``, unless a run of this ``scope`` and ``run_time`` has done so.
 
     Returns the run's snapshots as read back from the history.
     """
+    run = _run_name(scope, run_time)
     publish_capture(store)
-    if store.marks.get(f"capture of {scope}", {}).get("run_time") != run_time.isoformat():
+    if run in store.marks.get("captures", {}):
+        log.info("the capture of %s is complete and is not repeated", run)
+    else:
         stage_capture(store, catalog, targets, run_time, scope)
         publish_capture(store)
-    else:
-        log.info("the capture of %s at %s is complete and is not repeated", scope, run_time)
-    run = store.marks[f"capture of {scope}"]
-    return store.history().where(f"snapshot_id > {run['base_id']} AND snapshot_id <= {run['last_id']}")
+    first_id, last_id = store.marks["captures"][run]
+    return store.history().where(f"snapshot_id BETWEEN {first_id} AND {last_id}")
 
 
 def stage_capture(store: HistoryStore, catalog: Catalog, targets: DataFrame, run_time: datetime, scope: str) -> None:
@@ -144,11 +146,8 @@ def stage_capture(store: HistoryStore, catalog: Catalog, targets: DataFrame, run
         return store.stage(table, rows.hint("rebalance", "snapshot_id").sortWithinPartitions("snapshot_id"))
 
     facts = run_together(store.spark, stage_facts, tables)
-    run = {"run_time": run_time.isoformat(), "base_id": base_id, "last_id": base_id + n_targets}
-    store.commit(
-        {TARGETS: [segment]},
-        {"pending capture": {"scope": scope, "run": run, "facts": facts}, "highest id": run["last_id"]},
-    )
+    pending = {"run": _run_name(scope, run_time), "ids": [base_id + 1, base_id + n_targets], "facts": facts}
+    store.commit({TARGETS: [segment]}, {"pending capture": pending, "highest id": base_id + n_targets})
 
 
 def publish_capture(store: HistoryStore) -> None:
@@ -158,11 +157,12 @@ def publish_capture(store: HistoryStore) -> None:
         return
     headers = store.read(TARGETS).fillna(SERVER_SNAPSHOT, ["database_name"])
     added = {**pending["facts"], "snapshot_headers": store.stage("snapshot_headers", headers)}
+    captures = [*store.marks.get("captures", {}).items(), (pending["run"], pending["ids"])]
     store.commit(
         {table: [*store.segments(table), segment] for table, segment in added.items()},
-        {"pending capture": None, f"capture of {pending['scope']}": pending["run"]},
+        {"pending capture": None, "captures": dict(captures[-_REMEMBERED_RUNS:])},
     )
-    log.info("published the capture of %s: %s", pending["scope"], pending["run"])
+    log.info("published the capture of %s as snapshots %d to %d", pending["run"], *pending["ids"])
 
 
 def count_facts(snapshots: History, counts: dict[str, tuple[str, str]]) -> DataFrame:
@@ -174,6 +174,10 @@ def count_facts(snapshots: History, counts: dict[str, tuple[str, str]]) -> DataF
     return counted.selectExpr(*HEADER, *(f"coalesce({name}, 0) AS {name}" for name in counts))
 
 
+def _run_name(scope: str, run_time: datetime) -> str:
+    return f"{scope} at {run_time.isoformat()}"
+
+
 def _highest_id(store: HistoryStore) -> int:
     """The last id in use. A seeded history is searched once, facts included, since some lack a header."""
     if "highest id" in store.marks:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, time_literal, union_all
@@ -17,12 +18,13 @@ from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 # All features are categories, and all are known when the row's snapshot is captured. Spans of time are
-# banded by powers of two.
+# banded by powers of two. Age counts from a grant's first sighting, so one that came back is not taken for new.
 _FEATURES = {
     "right": "class_desc || ' ' || permission_name",
+    "securable": "concat_ws(' ', class_desc, schema_name IS NULL, object_name IS NULL, column_name IS NULL)",
     "granted_as": "state",
     "grantee": "CASE WHEN is_disabled THEN 'disabled' ELSE coalesce(user_type, 'role') END",
-    "age": "if(since_position = 1, 'original', string(int(log2(2 + datediff(capture_date, since)))))",
+    "age": "if(first_position = 1, 'original', string(int(log2(2 + datediff(capture_date, first_seen)))))",
     "cadence": "string(int(log2(2 + datediff(capture_date, previous_date))))",
 }
 _POSITION = (*DATABASE, "position")
@@ -34,15 +36,9 @@ def grant_observations(history: History) -> DataFrame:
     ``next_date`` and ``removed`` are null in a database's last snapshot.
     """
     snapshots = grant_timeline(history)
-    starts = snapshots.selectExpr(*_POSITION, "capture_date AS since")
-    held = materialize(lookup_join(grant_runs(history, snapshots), starts, _POSITION)).selectExpr(
-        *DATABASE,
-        *GRANT,
-        "since",
-        "position AS since_position",
-        "end_position",
-        "explode(sequence(position, end_position - 1)) AS position",
-    )
+    starts = snapshots.selectExpr(*DATABASE, "position AS first_position", "capture_date AS first_seen")
+    runs = materialize(lookup_join(grant_runs(history, snapshots), starts, [*DATABASE, "first_position"]))
+    held = runs.selectExpr("* EXCEPT (position)", "explode(sequence(position, end_position - 1)) AS position")
     earlier = snapshots.selectExpr(*DATABASE, "position + 1 AS position", "capture_date AS previous_date")
     later = snapshots.selectExpr(*DATABASE, "position - 1 AS position", "capture_date AS next_date")
     neighbours = materialize(join_on(join_on(snapshots, earlier, _POSITION, "left"), later, _POSITION, "left"))
@@ -69,16 +65,15 @@ def fit_model(observations: DataFrame, before: datetime) -> PipelineModel:
     # One imagined case of each outcome keeps the fit defined for a history that is empty or never changed.
     prior = observations.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1D AS weight")
     cells = materialize(union_all([counts, prior]).repartition(1).sortWithinPartitions(*_FEATURES, "label"))
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=509)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3, predictionCol="score"
-    )
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=4096)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50)
     return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
 def score_grants(model: PipelineModel, observations: DataFrame) -> DataFrame:
     """``observations`` with ``score``, the chance that the next snapshot will lack the grant."""
-    return model.transform(observations).drop("features", *_FEATURES)
+    scored = model.transform(observations).withColumn("score", vector_to_array("probability")[1])
+    return scored.selectExpr(*observations.columns, "score").drop(*_FEATURES)
 
 
 def predict_grant_removal(history: History, cutoff: datetime, model_dir: str) -> DataFrame:

@@ -80,11 +80,14 @@ def _audit_trail(changes: DataFrame, snapshots: DataFrame, item: Sequence[str])
 def grant_runs(history: History, snapshots: DataFrame) -> DataFrame:
     """Each unbroken run of ``snapshots`` that hold a grant, from ``position`` up to ``end_position``.
 
-    The end is exclusive. The window sees only one grant's transitions within one database.
+    The end is exclusive, and ``first_position`` is where the grant's first run began. The window sees
+    only one grant's transitions within one database.
     """
-    next_transition = f"lead(position) OVER (PARTITION BY {', '.join([*DATABASE, *GRANT])} ORDER BY position)"
-    changes = transitions(history.permissions, snapshots, GRANT)
-    return changes.selectExpr("*", f"{next_transition} AS end_position").where("is_held").drop("is_held")
+    in_time = f"OVER (PARTITION BY {', '.join([*DATABASE, *GRANT])} ORDER BY position)"
+    changes = transitions(history.permissions, snapshots, GRANT).selectExpr(
+        "*", f"lead(position) {in_time} AS end_position", f"min(position) {in_time} AS first_position"
+    )
+    return changes.where("is_held").drop("is_held")
 
 
 def grant_validity_periods(history: History) -> DataFrame:

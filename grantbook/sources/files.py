@@ -20,6 +20,9 @@ class Folder:
         """The absolute location, which means the same to every process."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among those that match a glob ``pattern``."""
         found = self._fs.globStatus(self._new_path(self._path, pattern))

@@ -26,6 +26,13 @@ from grantbook.sources.schemas import column_names
 _SEGMENT_NAME = "/tables/[^/]+/([0-9a-z=-]+)/[^/]*$"
 
 
+def read_segments(spark: SparkSession, schema: str, segments: Sequence[str]) -> DataFrame:
+    """The rows of some Parquet paths, of which there may be none."""
+    if segments:
+        return spark.read.schema(schema).parquet(*segments)
+    return spark.sql(f"SELECT fields.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS fields) WHERE false")
+
+
 class TableStore:
     """The tables in ``folder`` as last committed. One writer at a time; a second one's commit fails.
 
@@ -50,8 +57,7 @@ class TableStore:
 
     def read(self, table: str, segments: Sequence[str] | None = None) -> DataFrame:
         """The committed rows of ``table``, or those of some segments. Later commits do not affect them."""
-        segments = self.segments(table) if segments is None else segments
-        return self.spark.read.schema(self.schemas[table]).parquet(*segments)
+        return read_segments(self.spark, self.schemas[table], self.segments(table) if segments is None else segments)
 
     def stage(self, table: str, rows: DataFrame) -> str:
         """Write ``rows`` as a new segment, which stays invisible until it is committed."""

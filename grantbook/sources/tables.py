@@ -9,7 +9,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.sources.schemas import HISTORY_TABLES, INPUT_TABLES
-from grantbook.sources.store import TableStore
+from grantbook.sources.store import TableStore, read_segments
 
 
 class DataFolders(NamedTuple):
@@ -110,7 +110,7 @@ class History(Tables):
     @classmethod
     def read(cls, spark: SparkSession, data_dir: DataDir) -> Self:
         paths = history_paths(spark, data_dir)
-        return cls(lambda table: spark.read.schema(HISTORY_TABLES[table]).parquet(*paths[table]))
+        return cls(lambda table: read_segments(spark, HISTORY_TABLES[table], paths[table]))
 
     def with_headers(self, headers: DataFrame) -> Self:
         """The same facts under other headers."""

@@ -71,6 +71,13 @@ def test_system_databases_can_be_left_out_of_a_new_history(spark, shop, tmp_path
     assert rows(added, "snapshot_id", "database_name", "n_users") == [(1, "shop", 1)]
 
 
+def test_a_folder_of_plain_history_tables_is_continued_in_place(spark, shop):
+    data = shop.write()
+    for at in [day(120), day(121), day(120)]:
+        queries.snapshot_server(spark, data, data, at)
+    assert rows(History.read(spark, data).headers, "snapshot_id") == [(1,), (2,), (10,), (11,)]
+
+
 def test_requests_for_unknown_databases_are_reported(spark, shop, tmp_path):
     for name in ["SHOP", "shop ", "shed", None]:
         shop.request("snapshot", name)

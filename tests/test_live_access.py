@@ -33,6 +33,10 @@ DECISIONS = [
     ("admin", "SELECT", "hr.pay", True, "sysadmin"),
     ("auditor", "VIEW DEFINITION", "hr.pay", True, "server_permission"),
     ("auditor", "SELECT", "hr.pay", False, None),
+    ("auditor", "VIEW DEFINITION", ".seal", True, "server_permission"),
+    ("manager", "ALTER", ".seal", True, "owner"),
+    ("barred", "ALTER", ".seal", True, "fixed_role"),
+    ("owner", "ALTER", ".seal", False, None),
     ("dbo", "CONTROL", "hr.pay", True, "owner"),
 ]
 
@@ -53,6 +57,7 @@ def office(spark, tmp_path_factory):
 
     fleet.securable("SCHEMA", 5, "sales", owner=1)
     fleet.securable("SCHEMA", 6, "hr", owner=ids["hr_team"])
+    fleet.securable("CERTIFICATE", 50, "seal", owner=ids["manager"])
     fleet.securable("OBJECT", 50, "orders", schema_id=5)
     fleet.securable("OBJECT", 60, "pay", schema_id=6)
     fleet.securable("COLUMN", 60, "name", minor=1)

@@ -3,7 +3,6 @@
 import random
 from collections import Counter, defaultdict
 
-import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -100,7 +99,7 @@ def test_recommendations_do_not_see_past_their_cutoff(spark, data_root):
     assert rows(blind) == rows(recommendation.recommend_roles(history, ROLE_LEARNING_CUTOFF))
 
 
-def test_removed_grants_score_higher_than_kept_ones(spark, data, is_learnable):
+def test_each_later_grant_is_scored_and_has_its_true_outcome(spark, data):
     scored = queries.predict_grant_removal(spark, data)
     same_grant = " AND ".join(f"n.{column} IS NOT DISTINCT FROM g.{column}" for column in GRANT)
     outcomes = f"""
@@ -109,13 +108,24 @@ def test_removed_grants_score_higher_than_kept_ones(spark, data, is_learnable):
         LEFT JOIN distinct_grants n ON n.snapshot_id = next_snapshot_id AND {same_grant}
         WHERE capture_date >= '2024-03-15' AND next_snapshot_id IS NOT NULL"""
     assert_matches_sql(scored.drop("score"), data, with_definitions(outcomes))
-
-    table = pd.DataFrame(rows(scored, "removed", "score"), columns=["removed", "score"])
-    assert table.score.between(0, 1).all()
-    if is_learnable:
-        n_removed = table.removed.sum()
-        wins = table.score.rank()[table.removed].sum() - n_removed * (n_removed + 1) / 2
-        assert wins / (n_removed * (len(table) - n_removed)) >= 0.75
+    assert scored.where("score IS NULL OR score NOT BETWEEN 0 AND 1").isEmpty()
+
+
+@pytest.mark.parametrize(("sample", "lost_per_thousand"), [("sf0.1", 0), ("sf0.01", 0), ("sf0.01", 3)])
+def test_removed_grants_score_higher_than_kept_ones(spark, data_root, tmp_path, sample, lost_per_thousand):
+    given = History.read(spark, str(data_root / sample))
+    # Some object names are blanked for the test, as a flaky capture would, so that grants vanish and return.
+    flaky = given.permissions.selectExpr(
+        "* EXCEPT (object_name)", f"if(pmod(hash(*), 1000) < {lost_per_thousand}, NULL, object_name) AS object_name"
+    )
+    history = History(lambda table: flaky if table == "snapshot_permissions" else given.table(table))
+    scored = removal_risk.predict_grant_removal(history, REMOVAL_LEARNING_CUTOFF, str(tmp_path / "model"))
+
+    table = scored.select("removed", "score").toArrow().to_pandas()
+    n_removed = table.removed.sum()
+    wins = table.score.rank()[table.removed].sum() - n_removed * (n_removed + 1) / 2
+    assert wins / (n_removed * (len(table) - n_removed)) >= 0.75
+    assert 1 / 3 < table.score.mean() / table.removed.mean() < 3
 
 
 def test_scores_do_not_see_the_future_and_the_saved_model_repeats_them(spark, data_root, tmp_path):
