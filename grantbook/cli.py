@@ -23,7 +23,7 @@ from grantbook.sources.tables import DataFolders
 from grantbook.streaming import commands as streams
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands() -> dict[str, Callable[..., DataFrame | None]]:
     """All commands by name."""
     return {
         name: function
@@ -48,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
                     command.add_argument(f"--{part}-dir", help=f"read the {part} from here instead")
         for parameter in parameters.values():
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        command.add_argument("--save-as", help="write the result to this new folder instead of showing it")
+        command.add_argument("--save-as", help="write the result to this folder instead of showing its first rows")
     return parser
 
 
@@ -63,6 +63,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("grantbook").setLevel(logging.INFO)
     options["spark"] = build_session()
     result = command(**{name: options[name] for name in inspect.signature(command).parameters})
+    if result is None:
+        return
     if options["save_as"]:
         result.write.parquet(options["save_as"])
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on
-from grantbook.sources.scratch import materialize
+from grantbook.scratch import materialize
 
 
 def reachable(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

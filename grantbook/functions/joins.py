@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantbook import limits
 from grantbook.functions.expressions import aggregate
-from grantbook.sources.scratch import materialize
+from grantbook.scratch import materialize
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

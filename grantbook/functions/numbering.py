@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantbook import limits
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on
-from grantbook.sources.scratch import materialize
+from grantbook.scratch import materialize
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:

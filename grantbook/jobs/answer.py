@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.functions.expressions import aggregate, is_one_of, union_all
-from grantbook.functions.joins import flag_matches, join_on
+from grantbook.functions.joins import join_on
 from grantbook.plans import apply, clone, removal, restore
 from grantbook.plans.batch import TaskBatch
 from grantbook.plans.lines import in_order
@@ -53,17 +53,14 @@ def plan_requests(catalog: Catalog, history: History, requests: DataFrame) -> Da
     Apply, clone and restore requests form one batch of tasks, so the history is read once for all three.
     Clone plans keep their readable layout; the others consist of self-contained statements.
     """
-    tasks = {
-        "apply": apply.apply_tasks(history, requests),
-        "clone": clone.clone_tasks(catalog, history, requests),
-        "restore": restore.restore_tasks(history, requests),
-    }
-    batch = TaskBatch(
-        history, union_all(rows.selectExpr("*", f"'{name}' AS request_type") for name, rows in tasks.items())
-    )
-    statements = flag_matches(apply.statement_lines(batch), of_type(requests, "clone"), ["request_id"], "is_clone")
+    tasks = [
+        apply.apply_tasks(history, requests),
+        clone.clone_tasks(catalog, history, requests),
+        restore.restore_tasks(history, requests),
+    ]
+    batch = TaskBatch(history, union_all(tasks))
     lines = [
-        apply.self_contained(statements, "NOT is_clone").drop("is_clone"),
+        apply.statement_lines(batch, self_contained_if="request_type <> 'clone'"),
         apply.layout_lines(of_type(batch.tasks, "clone")),
         clone.clone_refusals(requests),
         removal.emptying_lines(catalog, of_type(batch.tasks, "restore"), "requested_name"),
@@ -78,8 +75,8 @@ def _outcomes(requests: DataFrame, plans: DataFrame) -> DataFrame:
     problems = aggregate(
         plans.where("status <> 'ok'"), ["request_id"], n_problems="count(*)", first_problem="min_by(status, seq)"
     )
-    judged = join_on(join_on(requests, sizes, ["request_id"], "left"), problems, ["request_id"], "left")
-    return judged.selectExpr(
+    counted = join_on(join_on(requests, sizes, ["request_id"], "left"), problems, ["request_id"], "left")
+    return counted.selectExpr(
         "request_id",
         "request_type",
         "server_name",

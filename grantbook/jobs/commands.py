@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.jobs import ingest
 from grantbook.jobs.history import REPORT, HistoryStore
+from grantbook.plans.scripts import read_script
 from grantbook.sources.store import TableStore
 from grantbook.sources.tables import History
 
@@ -29,6 +32,11 @@ def published_report(spark: SparkSession, history_dir: str) -> DataFrame:
     return HistoryStore(spark, history_dir).read(REPORT)
 
 
+def print_script(spark: SparkSession, scripts_dir: str, request_id: int) -> None:
+    """Print one request's script from the output of ``apply_script``."""
+    sys.stdout.writelines(read_script(spark, scripts_dir, request_id))
+
+
 def unused_segments(spark: SparkSession, store_dir: str) -> DataFrame:
     """The subfolders of a history or other store that no table uses any more, for an operator to remove."""
     paths = TableStore(spark, store_dir, {}).unused_segments()

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from grantbook.files import Folder
 from grantbook.functions.joins import lookup_join
 from grantbook.session import run_together
-from grantbook.sources.files import Folder
 from grantbook.sources.schemas import HEADER_SCHEMA, HISTORY_TABLES
 from grantbook.sources.store import TableStore
 from grantbook.sources.tables import DataDir, History, history_paths, table_path

@@ -1,7 +1,7 @@
 """Load exported catalog files into typed tables, and quarantine the rows that cannot be trusted.
 
 Servers export table after table while they are in use, so a row may point at something that was
-created or dropped in between. Every row is judged against all exported rows, not only the accepted
+created or dropped in between. Every row is checked against all exported rows, not only the accepted
 ones, so that one missing database does not set off a chain of further verdicts.
 """
 
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.functions.expressions import aggregate, union_all
 from grantbook.functions.joins import flag_matches
+from grantbook.scratch import materialize
 from grantbook.session import run_together
 from grantbook.sources.exports import RAW_LINE, read_export
 from grantbook.sources.schemas import CATALOG_TABLES, DATABASE
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog, table_path
 
 # The columns that name a principal, unless they are null.
@@ -46,17 +46,17 @@ def load_catalog_exports(
     )
 
     def load(table: str) -> DataFrame:
-        judged = materialize(judge_rows(Catalog(parsed.get), table))
-        accepted = judged.where("verdict = 'ok'").drop("verdict", RAW_LINE)
+        checked = materialize(check_rows(Catalog(parsed.get), table))
+        accepted = checked.where("verdict = 'ok'").drop("verdict", RAW_LINE)
         accepted = materialize(accepted, table_path(catalog_dir, table)).selectExpr("*", "'ok' AS verdict")
-        rejected = materialize(judged.where("verdict <> 'ok'"), table_path(quarantine_dir, table))
+        rejected = materialize(checked.where("verdict <> 'ok'"), table_path(quarantine_dir, table))
         return union_all([accepted, rejected]).selectExpr(f"'{table}' AS table_name", "server_name", "verdict")
 
     stored = union_all(run_together(spark, load, CATALOG_TABLES).values())
     return aggregate(stored, ["table_name", "server_name", "verdict"], n_rows="count(*)")
 
 
-def judge_rows(exported: Catalog, table: str) -> DataFrame:
+def check_rows(exported: Catalog, table: str) -> DataFrame:
     """The rows of one table, as :func:`read_export` gives them, each with the first ``verdict`` that applies.
 
     The verdicts are ``malformed``, ``unknown_database``, ``unknown_principal``, ``unknown_securable``

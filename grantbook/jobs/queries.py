@@ -16,7 +16,7 @@ from grantbook.defaults import DAYS_TO_KEEP, RUN_TIME
 from grantbook.jobs import answer, current_grants, nightly, retention, snapshot, validation
 from grantbook.jobs.history import HistoryStore
 from grantbook.jobs.snapshot import DATABASE_COUNTS, SERVER_COUNTS, count_facts
-from grantbook.sources.scratch import materialize, scratch_path
+from grantbook.scratch import materialize, scratch_path
 from grantbook.sources.tables import Catalog, DataDir, History, read_requests
 
 log = logging.getLogger(__name__)

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, union_all
+from grantbook.functions.expressions import aggregate, text_literal, union_all
 from grantbook.jobs.history import PURGED, HistoryStore
 from grantbook.operators.snapshots import expired_snapshots, retention_cutoff
 from grantbook.session import run_together
@@ -42,12 +42,16 @@ def _purge_mark(store: HistoryStore, run_time: datetime, days_to_keep: int) -> d
 
 def purge_summary(before: History, after: History) -> DataFrame:
     """The size of each history table before and after a purge."""
-    # One row of zeros per table keeps empty tables in the summary.
-    names = ", ".join(f"'{table}'" for table in HISTORY_TABLES)
-    tallies = [before.headers.sparkSession.sql(f"SELECT explode(array({names})) AS table_name, 0 AS was, 0 AS is")]
+    # A row that belongs to neither side keeps an empty table in the summary.
+    names = ", ".join(map(text_literal, HISTORY_TABLES))
+    rows = [before.headers.sparkSession.sql(f"SELECT explode(array({names})) AS table_name")]
     for table in HISTORY_TABLES:
-        tallies.append(before.table(table).selectExpr(f"'{table}' AS table_name", "1 AS was", "0 AS is"))
-        tallies.append(after.table(table).selectExpr(f"'{table}' AS table_name", "0 AS was", "1 AS is"))
+        rows.append(before.table(table).selectExpr(f"'{table}' AS table_name", "true AS before"))
+        rows.append(after.table(table).selectExpr(f"'{table}' AS table_name", "true AS after"))
     return aggregate(
-        union_all(tallies), ["table_name"], rows_before="sum(was)", rows_deleted="sum(was - is)", rows_after="sum(is)"
+        union_all(rows),
+        ["table_name"],
+        rows_before="count(before)",
+        rows_deleted="count(before) - count(after)",
+        rows_after="count(after)",
     )

@@ -46,6 +46,8 @@ _FACTS = {
     "snapshot_permissions": capture.permissions,
     "snapshot_server_permissions": capture.server_facts,
 }
+# The names under which a capture's facts wait until it is published.
+_PENDING = {table: f"pending_{table}" for table in FACT_TABLES}
 _NAMED_DATABASE = ("server_name", "database_key")
 _REMEMBERED_RUNS = 1000
 
@@ -146,8 +148,11 @@ def stage_capture(store: HistoryStore, catalog: Catalog, targets: DataFrame, run
         return store.stage(table, rows.hint("rebalance", "snapshot_id").sortWithinPartitions("snapshot_id"))
 
     facts = run_together(store.spark, stage_facts, tables)
-    pending = {"run": _run_name(scope, run_time), "ids": [base_id + 1, base_id + n_targets], "facts": facts}
-    store.commit({TARGETS: [segment]}, {"pending capture": pending, "highest id": base_id + n_targets})
+    pending = {"run": _run_name(scope, run_time), "ids": [base_id + 1, base_id + n_targets]}
+    store.commit(
+        {TARGETS: [segment], **{_PENDING[table]: [path] for table, path in facts.items()}},
+        {"pending capture": pending, "highest id": base_id + n_targets},
+    )
 
 
 def publish_capture(store: HistoryStore) -> None:
@@ -155,13 +160,12 @@ def publish_capture(store: HistoryStore) -> None:
     pending = store.marks.get("pending capture")
     if not pending:
         return
-    headers = store.read(TARGETS).fillna(SERVER_SNAPSHOT, ["database_name"])
-    added = {**pending["facts"], "snapshot_headers": store.stage("snapshot_headers", headers)}
+    headers = store.stage("snapshot_headers", store.read(TARGETS).fillna(SERVER_SNAPSHOT, ["database_name"]))
+    segments = {"snapshot_headers": [*store.segments("snapshot_headers"), headers]}
+    for table, waiting in _PENDING.items():
+        segments |= {table: store.segments(table) + store.segments(waiting), waiting: []}
     captures = [*store.marks.get("captures", {}).items(), (pending["run"], pending["ids"])]
-    store.commit(
-        {table: [*store.segments(table), segment] for table, segment in added.items()},
-        {"pending capture": None, "captures": dict(captures[-_REMEMBERED_RUNS:])},
-    )
+    store.commit(segments, {"pending capture": None, "captures": dict(captures[-_REMEMBERED_RUNS:])})
     log.info("published the capture of %s as snapshots %d to %d", pending["run"], *pending["ids"])
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, union_all
 from grantbook.functions.joins import flag_matches
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import FACT_TABLES
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 _GRANT_PROBLEMS = {

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from grantbook.functions.expressions import aggregate, row_hash
 from grantbook.functions.joins import join_on
 from grantbook.operators.reports import holdings
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import ENTRY, USER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 ITEM = ("snapshot_id", "item")

@@ -12,8 +12,8 @@ from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
 from grantbook.mining.access import ITEM, TEAM, find_teams, item_counts, team_roles
 from grantbook.operators.snapshots import current, with_header
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, RIGHT, USER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 

@@ -10,8 +10,8 @@ from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
 from grantbook.mining.access import TEAM, access_items, find_teams, item_counts
 from grantbook.operators.snapshots import current_snapshots, usable, with_header, within
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, USER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.defaults import REMOVAL_LEARNING_CUTOFF, ROLE_LEARNING_CUTOFF
 from grantbook.mining import candidate_roles, outliers, recommendation, removal_risk, similarity
-from grantbook.sources.scratch import materialize, scratch_path
+from grantbook.scratch import materialize, scratch_path
 from grantbook.sources.tables import DataDir, History
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from grantbook.functions.expressions import aggregate, time_literal, union_all
 from grantbook.functions.joins import join_on, lookup_join
 from grantbook.operators.changes import grant_runs, grant_timeline
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, GRANT, USER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 # All features are categories, and all are known when the row's snapshot is captured. Spans of time are

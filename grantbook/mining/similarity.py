@@ -1,6 +1,6 @@
 """Find all pairs of users with nearly the same access, without comparing all pairs.
 
-The search is exact. It follows the set similarity join of Xiao et al., "Efficient Similarity Joins for
+No pair is missed. This follows the set similarity join of Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection" (2008): two sets can be that close only if they share one of their rarest items.
 """
 
@@ -17,8 +17,8 @@ from grantbook.functions.joins import join_on, salted_join
 from grantbook.functions.numbering import number_rows
 from grantbook.mining.access import ITEM, access_items
 from grantbook.operators.snapshots import current, with_header
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, USER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 _BUCKET = ("snapshot_id", "bucket")

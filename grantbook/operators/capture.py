@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import is_one_of, name_key, union_all
 from grantbook.functions.joins import join_on, lookup_join
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, SECURABLE
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog
 
 # Who and what is captured, in the catalog's own codes and names.

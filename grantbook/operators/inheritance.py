@@ -8,8 +8,8 @@ from grantbook.functions.expressions import aggregate
 from grantbook.functions.graphs import reachable
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.snapshots import current, with_header
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, RIGHT, USER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 _SOURCE = ("snapshot_id", "source")

@@ -21,7 +21,7 @@ from grantbook.operators import (
     snapshots,
     statistics,
 )
-from grantbook.sources.scratch import materialize
+from grantbook.scratch import materialize
 from grantbook.sources.tables import Catalog, DataDir, History
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from grantbook.functions.expressions import aggregate, set_fingerprint, union_all
 from grantbook.functions.joins import join_on
 from grantbook.operators.privileges import with_sources
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, FIRST_ORDINARY_PRINCIPAL
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog
 
 _ALLOWED, _DENIED = 1, 2

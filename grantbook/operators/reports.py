@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from grantbook.functions.expressions import aggregate, name_key, union_all
 from grantbook.functions.joins import join_on
 from grantbook.operators.snapshots import current, current_snapshots, with_header
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, ENTRY, GRANT, HEADER, SERVER_SNAPSHOT, USER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 # The wording of the report. Its leading spaces are part of the format, and names are not escaped.

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from grantbook.functions.expressions import aggregate, set_fingerprint
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.snapshots import current, with_header
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, ENTRY
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 _ROLE = (*DATABASE, "role_name")

@@ -15,8 +15,8 @@ from grantbook.functions.expressions import aggregate, time_literal, union_all
 from grantbook.functions.joins import flag_matches, join_on, lookup_join
 from grantbook.functions.numbering import number_rows
 from grantbook.operators import capture
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, HEADER, SERVER_SNAPSHOT
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog, History
 
 NEWEST_ID = "max(struct(capture_date, snapshot_id)).snapshot_id"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, row_hash
 from grantbook.operators.snapshots import with_header
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import ENTRY, USER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KiB per sketch.

@@ -22,6 +22,7 @@ def apply_tasks(history: History, requests: DataFrame) -> DataFrame:
     """One task per apply request; see :mod:`grantbook.plans.batch` for the columns."""
     return with_snapshot(history.headers, with_renames(of_type(requests, "apply"))).selectExpr(
         "request_id",
+        "request_type",
         "server_name",
         "snapshot_id",
         "database_name AS source_database",
@@ -56,29 +57,25 @@ def readable_lines(batch: TaskBatch) -> DataFrame:
 
 def executable_lines(batch: TaskBatch) -> DataFrame:
     """The batch's statements alone, each switching to its database first."""
-    return self_contained(statement_lines(batch))
+    return statement_lines(batch, self_contained_if="true")
 
 
-def self_contained(lines: DataFrame, condition: str = "true") -> DataFrame:
-    """Make the lines that meet ``condition`` independent of the connection's current database."""
-    text = f"if({condition}, {render(statements.IN_DATABASE)}, statement) AS statement"
-    return lines.selectExpr(*(text if column == "statement" else column for column in lines.columns))
+def statement_lines(batch: TaskBatch, self_contained_if: str = "false") -> DataFrame:
+    """The statements of all tasks, and a line for each refused one. Each source is read once.
 
-
-def statement_lines(batch: TaskBatch) -> DataFrame:
-    """The statements of all tasks, and a line for each refused one. Each source is read once."""
-    by_source = defaultdict(list)
+    The statements of tasks that meet ``self_contained_if`` do not rely on the connection's database.
+    """
+    text = f"if({self_contained_if}, {render(statements.IN_DATABASE)}, statement)"
+    by_source = defaultdict(dict)
     for step, (section, kind) in enumerate(_layout()):
         if isinstance(kind, Statement):
-            by_source[kind.source].append((step, section, kind))
+            by_source[kind.source][kind] = f"if({kind.condition}, {_line(step, section, kind.text)}, NULL)"
 
     parts = [refusals(batch.refused, database_name="database_name")]
-    for source, kinds in by_source.items():
-        cases = [f"if({kind.condition}, {_line(step, section, kind.text)}, NULL)" for step, section, kind in kinds]
-        written = source(batch).selectExpr(
-            "request_id", "server_name", "database_name", f"inline(array({', '.join(cases)}))"
-        )
-        parts.append(_apply_lines(written.where("step IS NOT NULL")))
+    for cases in by_source.values():
+        rows = statements.rows_behind(batch, *cases)
+        written = rows.selectExpr("*", f"inline(array({', '.join(cases.values())}))")
+        parts.append(_apply_lines(written.where("step IS NOT NULL"), text))
     return union_all(parts)
 
 
@@ -89,9 +86,7 @@ def layout_lines(tasks: DataFrame) -> DataFrame:
         for step, (section, text) in enumerate(_layout())
         if isinstance(text, str)
     ]
-    return _apply_lines(
-        tasks.selectExpr("request_id", "server_name", "database_name", f"inline(array({', '.join(fixed)}))")
-    )
+    return _apply_lines(tasks.selectExpr("*", f"inline(array({', '.join(fixed)}))"))
 
 
 def _layout() -> Iterator[tuple[str, str | Statement]]:
@@ -110,5 +105,5 @@ def _line(step: int, section: str, text: str) -> str:
     return f"named_struct('step', {step}, 'section', '{section}', 'statement', {text})"
 
 
-def _apply_lines(rows: DataFrame) -> DataFrame:
-    return as_lines(rows, Stage.APPLY, section="section", step="step", status=statements.STATUS)
+def _apply_lines(rows: DataFrame, text: str = "statement") -> DataFrame:
+    return as_lines(rows, Stage.APPLY, statement=text, section="section", step="step", status=statements.STATUS)

@@ -9,8 +9,8 @@ from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.reports import count_holdings, holdings
 from grantbook.operators.snapshots import current, timeline, with_header
 from grantbook.plans.requests import USER_KEY, of_type
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, HEADER
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
 _PERSON = ("server_name", "user_key")

@@ -3,7 +3,7 @@
 A *task* applies one snapshot to one database. Apply and restore requests are one task each and a clone
 request is one per database, so all three share this code. Its columns:
 
-``request_id``, ``server_name``, ``snapshot_id``, ``source_database``
+``request_id``, ``request_type``, ``server_name``, ``snapshot_id``, ``source_database``
     Whose task it is, and what it applies.
 ``database_name``
     The destination.
@@ -24,19 +24,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, name_key, type_code, union_all
-from grantbook.functions.joins import flag_matches, join_on, salted_join
+from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.snapshots import fetch_snapshots
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import ENTRY
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import History
 
-_TASK = ("request_id", "server_name", "database_name", "snapshot_id", "create_logins", "copy_sid")
+_TASK = ("request_id", "request_type", "server_name", "database_name", "snapshot_id", "create_logins", "copy_sid")
 _MAPPING = ("original_user", "new_user", "default_schema", "login_name", "login_type")
 _ORIGINAL = ("snapshot_id", "original_key")
 
 
 class TaskBatch:
-    """The rows from which the statements of some tasks are written. Shared steps are computed once."""
+    """The rows from which the statements of some tasks are written."""
 
     def __init__(self, history: History, tasks: DataFrame):
         tasks = materialize(tasks)
@@ -47,13 +47,33 @@ class TaskBatch:
     @cached_property
     def captured(self) -> DataFrame:
         """The snapshot's user and role rows that each task covers, before any renaming."""
-        return self._principals.where("is_captured")
+        users = self._history.users.selectExpr(
+            "snapshot_id", "user_name AS original_user", "default_schema", "login_name", "login_type", "is_disabled"
+        )
+        roles = self._history.roles.selectExpr(
+            "snapshot_id", "role_name AS original_user", "role_type", "default_schema AS role_schema"
+        )
+        # Each principal is offered under its own key and under null, which tasks for everybody ask for.
+        # A task for one user thus never meets the other users of its snapshot.
+        offered = (
+            union_all([users, roles])
+            .selectExpr("*", f"{name_key('original_user')} AS original_key")
+            .selectExpr("*", "explode(array(original_key, NULL)) AS user_key")
+        )
+        asked = self.tasks.selectExpr(*_TASK, "user_key")
+        return salted_join(asked, offered, ["snapshot_id", "user_key"])
 
     @cached_property
     def principal_map(self) -> DataFrame:
-        """The name that each principal gets at the destination: that of a rename entry, or its own."""
-        mapped = self._principals.where("is_mapped")
-        return mapped.selectExpr(*_TASK, "original_key", *_MAPPING, "role_type IS NOT NULL AS is_role").distinct()
+        """The name that each principal gets at the destination: that of a rename entry, or else its own.
+
+        Entries rename users only, so a role always keeps its name.
+        """
+        renames = self._renames()
+        unchanged = self.captured.selectExpr("*", "original_user AS new_user", "role_type IS NOT NULL AS is_role")
+        unchanged = join_on(unchanged, renames, ["request_id", *_ORIGINAL, "is_role"], "anti")
+        mapped = union_all([unchanged, self._with_defaults(renames)])
+        return materialize(mapped.selectExpr(*_TASK, "original_key", *_MAPPING, "is_role").distinct())
 
     @cached_property
     def mapped_facts(self) -> DataFrame:
@@ -76,37 +96,10 @@ class TaskBatch:
         )
         return salted_join(self.principal_map, everything, _ORIGINAL)
 
-    @cached_property
-    def _principals(self) -> DataFrame:
-        renames = self._renames()
-        captured = flag_matches(self._covered(), renames, ["request_id", *_ORIGINAL], "is_renamed").selectExpr(
-            "* EXCEPT (is_renamed)", "true AS is_captured", "role_type IS NOT NULL OR NOT is_renamed AS is_mapped"
-        )
-        renamed = self._with_defaults(renames).selectExpr("*", "false AS is_captured", "true AS is_mapped")
-        return materialize(union_all([captured, renamed]))
-
-    def _covered(self) -> DataFrame:
-        users = self._history.users.selectExpr(
-            "snapshot_id", "user_name AS original_user", "default_schema", "login_name", "login_type", "is_disabled"
-        )
-        roles = self._history.roles.selectExpr(
-            "snapshot_id", "role_name AS original_user", "role_type", "default_schema AS role_schema"
-        )
-        # Each principal is offered under its own key and under null, which tasks for everybody ask for.
-        # A task for one user thus never meets the other users of its snapshot.
-        offered = union_all([users, roles]).selectExpr(
-            "*",
-            "original_user AS new_user",
-            f"{name_key('original_user')} AS original_key",
-            f"explode(array({name_key('original_user')}, NULL)) AS user_key",
-        )
-        asked = self.tasks.selectExpr(*_TASK, "user_key", "user_key IS NULL AS is_for_everybody")
-        return salted_join(asked, offered, ["snapshot_id", "user_key"]).drop("user_key")
-
     def _renames(self) -> DataFrame:
         return (
             self.tasks.selectExpr(*_TASK, "user_key", "inline(renames)")
-            .selectExpr("*", f"{name_key('original_user')} AS original_key")
+            .selectExpr("*", f"{name_key('original_user')} AS original_key", "false AS is_role")
             .where("user_key IS NULL OR user_key = original_key")
         )
 
@@ -125,6 +118,7 @@ class TaskBatch:
             "coalesce(default_schema, original_schema) AS default_schema",
             "coalesce(login_name, new_user) AS login_name",
             f"coalesce({type_code('login_type')}, 'U') AS login_type",
+            "is_role",
         )
 
 

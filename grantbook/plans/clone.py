@@ -37,6 +37,7 @@ def clone_tasks(catalog: Catalog, history: History, requests: DataFrame) -> Data
     databases = _targets(catalog, history, complete).drop("snapshot_id").distinct()
     return databases.selectExpr(
         "request_id",
+        "request_type",
         "server_name",
         "newest_id AS snapshot_id",
         "database_name AS source_database",
@@ -67,5 +68,5 @@ def _targets(catalog: Catalog, history: History, clones: DataFrame) -> DataFrame
     latest = within(history, join_on(history.headers, newest, [*DATABASE, "capture_date"]))
     members = with_header(latest.memberships, latest.headers).selectExpr(*HEADER, "newest_id", USER_KEY)
     arguments = ["user_name", "new_user", "login_type", "create_logins", "copy_sid"]
-    asked = clones.selectExpr("request_id", "server_name", USER_KEY, *arguments)
+    asked = clones.selectExpr("request_id", "request_type", "server_name", USER_KEY, *arguments)
     return salted_join(asked, members.distinct(), ["server_name", "user_key"])

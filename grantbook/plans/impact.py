@@ -17,8 +17,8 @@ from grantbook.plans.batch import TaskBatch
 from grantbook.plans.clone import clone_targets, online_databases
 from grantbook.plans.removal import droppable_users, schema_ownership_resets
 from grantbook.plans.requests import USER_KEY, of_type, resolve_snapshot
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, SECURABLE
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog, History
 
 _ITEM = ("principal", "role_name", "state_desc", "permission_name", *SECURABLE)
@@ -43,8 +43,7 @@ def pending_changes(catalog: Catalog, history: History, requests: DataFrame) ->
 
 def _scripted_items(batch: TaskBatch) -> DataFrame:
     def items(kinds: list[statements.Statement], *columns: str) -> DataFrame:
-        rows = kinds[0].source(batch).where(" OR ".join(f"({kind.condition})" for kind in kinds))
-        return rows.selectExpr("request_id", *DATABASE, *columns)
+        return statements.rows_behind(batch, *kinds).selectExpr("request_id", *DATABASE, *columns)
 
     grants = [statements.OBJECT_GRANT, statements.SCHEMA_GRANT, statements.DATABASE_GRANT]
     roles = [statements.CREATE_ROLE, statements.CREATE_APP_ROLE]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.plans import apply, audit, batch, clone, impact, mappings, reconcile, removal, requests, restore, scripts
 from grantbook.plans import statements as kinds
-from grantbook.sources.scratch import materialize
+from grantbook.scratch import materialize
 from grantbook.sources.tables import Catalog, DataDir, History, read_requests
 
 

@@ -33,7 +33,7 @@ def revoke_surplus_plan(catalog: Catalog, history: History) -> DataFrame:
     """Take back the memberships and grants that a database has gained since its last usable snapshot.
 
     Followed by an apply plan, this has the effect of a restore on roles and grants, but drops no user and
-    so locks nobody out meanwhile. A failed, empty capture is never taken to mean "revoke everything".
+    does not interrupt the access that stays. A failed, empty capture is never taken to mean "revoke everything".
     """
     securable = f"""CASE kind
         WHEN 'object' THEN {render(" ON [{schema_name}].[{object_name}]")} || {optional(" ([{column_name}])")}

@@ -9,8 +9,8 @@ from grantbook.functions.joins import flag_matches, join_on, salted_join
 from grantbook.functions.tsql import render
 from grantbook.plans.lines import Stage, as_lines, in_order, refusals
 from grantbook.plans.requests import DATABASE_KEY, USER_KEY, of_type
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, DBO_ID, FIRST_ORDINARY_PRINCIPAL
-from grantbook.sources.scratch import materialize
 from grantbook.sources.tables import Catalog
 
 # The T-SQL formats of removal plans.
@@ -88,19 +88,19 @@ def remove_login_lines(catalog: Catalog, requests: DataFrame) -> DataFrame:
     asked = of_type(requests, "remove_login").selectExpr("request_id", "server_name", USER_KEY, "drop_login")
     # certificate_owner sorts first, and so wins where spellings of one name are protected differently.
     protected = aggregate(protected_users(catalog), ["server_name", USER_KEY], reason="min(reason)")
-    judged = materialize(
+    checked = materialize(
         join_on(asked, protected, _NAME_ON_SERVER, "left").selectExpr(
             "*", f"if({is_blank('user_key')}, 'invalid_request', coalesce(reason, 'ok')) AS status"
         )
     )
-    accepted = judged.where("status = 'ok'")
+    accepted = checked.where("status = 'ok'")
     nowhere = join_on(accepted, _names(catalog), _NAME_ON_SERVER, "anti")
     logins = catalog.logins.selectExpr("server_name", f"{name_key('name')} AS user_key", "name AS login_name")
     logins = join_on(accepted.where("coalesce(drop_login, true)"), logins.distinct(), _NAME_ON_SERVER, "left")
     on_server = {"database_name": "NULL", "place": "NULL"}
     return union_all(
         [
-            refusals(judged.where("status <> 'ok'")),
+            refusals(checked.where("status <> 'ok'")),
             as_lines(
                 _footprint(catalog, accepted), Stage.DROP_USERS, statement=render(_DROP_USER), subject="user_name"
             ),

@@ -21,6 +21,7 @@ def restore_tasks(history: History, requests: DataFrame) -> DataFrame:
     restores = of_type(requests, "restore").selectExpr("*", f"{is_blank('database_name')} AS is_unnamed")
     return with_snapshot(history.headers, restores).selectExpr(
         "request_id",
+        "request_type",
         "server_name",
         "snapshot_id",
         "database_name AS source_database",

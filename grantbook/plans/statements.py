@@ -24,9 +24,6 @@ class Statement:
     condition: str
     text: str
 
-    def rows(self, batch: TaskBatch) -> DataFrame:
-        return self.source(batch).where(self.condition)
-
 
 # A text is null only if it needs a password hash or SID that the snapshot lacks.
 STATUS = "if(statement IS NULL, 'missing_credential', 'ok')"
@@ -81,7 +78,7 @@ CREATE_ROLE = Statement(
 # Snapshots hold no passwords of application roles. The placeholder fails until somebody supplies one.
 CREATE_APP_ROLE = Statement(
     _CAPTURED,
-    "role_type = 'A' AND is_for_everybody",
+    "role_type = 'A' AND user_key IS NULL",
     render(
         "IF NOT EXISTS (SELECT * FROM sys.database_principals WHERE name = N'{role}' AND type = 'A') "
         "CREATE APPLICATION ROLE [{role}] WITH PASSWORD = $(APP_ROLE_PASSWORD) {schema}",
@@ -154,7 +151,13 @@ SECTIONS = {
 }
 
 
+def rows_behind(batch: TaskBatch, *kinds: Statement) -> DataFrame:
+    """The rows that give a statement of any of ``kinds``, which must have the same source."""
+    (source,) = {kind.source for kind in kinds}
+    return source(batch).where(" OR ".join(f"({kind.condition})" for kind in kinds))
+
+
 def script(batch: TaskBatch, kind: Statement) -> DataFrame:
     """The statements of one kind, unordered: ``request_id``, ``statement`` and ``status``."""
-    written = kind.rows(batch).selectExpr("request_id", f"{kind.text} AS statement")
+    written = rows_behind(batch, kind).selectExpr("request_id", f"{kind.text} AS statement")
     return written.selectExpr("*", f"{STATUS} AS status")

@@ -18,9 +18,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantbook.files import Folder
 from grantbook.functions.joins import join_on
 from grantbook.session import run_together
-from grantbook.sources.files import Folder
 from grantbook.sources.schemas import column_names
 
 _SEGMENT_NAME = "/tables/[^/]+/([0-9a-z=-]+)/[^/]*$"
@@ -53,7 +53,8 @@ class TableStore:
         self._segments: dict[str, list[str]] = state.get("segments", {})
 
     def segments(self, table: str) -> list[str]:
-        return list(self._segments.get(table, []))
+        """The absolute paths of a table's committed segments."""
+        return [self.folder + path[1:] if path.startswith("./") else path for path in self._segments.get(table, [])]
 
     def read(self, table: str, segments: Sequence[str] | None = None) -> DataFrame:
         """The committed rows of ``table``, or those of some segments. Later commits do not affect them."""
@@ -98,9 +99,11 @@ class TableStore:
 
     def commit(self, segments: Mapping[str, list[str]], marks: Mapping[str, Any] | None = None) -> None:
         """Publish new segment lists for some tables, and new values for some marks, in one step."""
+        # The store's own segments are noted relative to it, so that the folder can be moved or copied.
+        listed = {table: list(map(self._relative, paths)) for table, paths in segments.items()}
         state = {
             "version": self.version + 1,
-            "segments": {**self._segments, **segments},
+            "segments": {**self._segments, **listed},
             "marks": {**self.marks, **(marks or {})},
         }
         self._commits.publish_text(f"{state['version']:012d}.json", json.dumps(state, indent=1))
@@ -116,10 +119,13 @@ class TableStore:
         The store deletes nothing, because a running reader may still use them. They can be removed
         once no job is running.
         """
-        in_use = {segment for segments in self._segments.values() for segment in segments}
+        in_use = {segment for table in self._segments for segment in self.segments(table)}
         written = Folder(self.spark, self.folder).children("tables/*/[^_.]*")
         return [segment for segment in written if segment not in in_use]
 
+    def _relative(self, path: str) -> str:
+        return f".{path.removeprefix(self.folder)}" if path.startswith(f"{self.folder}/") else path
+
     def _merged(self, table: str, segment: str, replacing: DataFrame | None) -> list[str]:
         kept = self.segments(table) if replacing is None else self.stage_without(table, replacing)
         if len(kept) >= self._max_segments:

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from grantbook.scratch import scratch_path, scratch_scope
 from grantbook.sources.schemas import INPUT_TABLES
-from grantbook.sources.scratch import scratch_path, scratch_scope
 from grantbook.sources.store import TableStore
 
 # Stages what one micro-batch changes, and gives the segment lists to commit.

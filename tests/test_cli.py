@@ -28,3 +28,14 @@ def test_reports_read_the_history_that_the_jobs_keep(spark, fleet, tmp_path, cap
     main(["snapshot_all_databases", "--catalog-dir", data, "--history-dir", history, "--run-time", "2024-01-03"])
     main(["current_snapshots", "--history-dir", history, "--save-as", report])
     assert rows(spark.read.parquet(report)) == [(7, "srv", "old", day(1)), (8, "srv", "shop", day(2))]
+
+
+def test_a_stored_script_can_be_printed(spark, fleet, tmp_path, capsys):
+    fleet.header(7, day(1))
+    request_id, scripts = fleet.request("apply", "shop"), str(tmp_path / "scripts")
+    main(["apply_script", "--data-dir", fleet.write(), "--output-dir", scripts])
+    capsys.readouterr()
+
+    main(["print_script", "--scripts-dir", scripts, "--request-id", str(request_id)])
+    lines = capsys.readouterr().out.split("\r\n")
+    assert lines[:2] == ["-- Database: shop", "-- Snapshot ID: 7"] and len(lines) == 20

@@ -3,6 +3,7 @@
 import pytest
 
 from grantbook import Catalog, History, read_requests
+from grantbook.definitions import with_definitions
 from grantbook.jobs import answer, current_grants, nightly, queries, retention, snapshot
 from grantbook.jobs.history import REPORT, HistoryStore
 from grantbook.jobs.ingest import load_catalog_exports
@@ -11,8 +12,8 @@ from grantbook.plans.impact import pending_changes
 from grantbook.sources.exports import EXPORT_FORMATS, write_export
 from grantbook.sources.schemas import CATALOG_TABLES, HISTORY_TABLES, SERVER_SNAPSHOT
 from grantbook.sources.tables import read_table
-from tests.checks import rows
-from tests.fleets import day
+from tests.checks import assert_matches_sql, rows
+from tests.fleets import day, fill_with_odd_rows
 
 
 class Stop(Exception):
@@ -91,6 +92,7 @@ def test_a_stopped_capture_is_invisible_and_is_finished_from_disk(spark, shop, t
     catalog, store = Catalog.read(spark, data), HistoryStore(spark, folder, seed=data)
     snapshot.stage_capture(store, catalog, snapshot.fleet_targets(catalog), day(120), "everything")
     assert contents(History.read(spark, folder)) == contents(History.read(spark, data))
+    assert store.unused_segments() == []
 
     monkeypatch.setattr(snapshot, "stage_capture", stop)
     for _ in range(2):
@@ -150,6 +152,15 @@ def test_nightly_runs_resume_after_a_stop_and_keep_the_report_current(spark, sho
         assert rows(store.read(REPORT)) == rows(reports.current_permissions(store.history()))
 
 
+def test_a_mixed_batch_stores_the_plans_that_each_type_gets_alone(spark, fleet, tmp_path):
+    data, folder = fill_with_odd_rows(fleet, seed=5).write(), str(tmp_path / "answers")
+    queries.answer_requests(spark, data, folder)
+    stored = answer.open_answers(spark, folder).read("plans").drop("phase", "section")
+    alone = ["executable_statements", "clone_plan", "remove_all_users_plan", "remove_login_plan", "restore_plan"]
+    expected = " UNION ALL ".join(f"SELECT {', '.join(stored.columns)} FROM {plan}" for plan in alone)
+    assert_matches_sql(stored, data, with_definitions(expected))
+
+
 def test_answering_a_request_again_replaces_its_plan_and_outcome(spark, shop, tmp_path):
     shop.request("remove_login", user="bob")
     shop.request("remove_all_users", "shop")

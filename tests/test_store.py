@@ -1,12 +1,13 @@
 """Transactional tables and scratch folders."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from grantbook.sources.scratch import checkpoint_folder, materialize, scratch_scope
+from grantbook.scratch import checkpoint_folder, materialize, scratch_scope
 from grantbook.sources.store import TableStore
 from tests.checks import rows
 
@@ -60,6 +61,13 @@ def test_segments_do_not_pile_up(open_store, numbers):
     assert rows(store.read("numbers"), "id") == [(n,) for n in range(6)]
 
 
+def test_a_copied_store_uses_its_own_files(spark, open_store, numbers, tmp_path):
+    merge(open_store(), numbers(0, 1, "a"))
+    copy = TableStore(spark, str(shutil.copytree(tmp_path / "a store", tmp_path / "backup")), SCHEMAS)
+    assert rows(copy.read("numbers")) == [(0, "a")]
+    assert "/backup/" in copy.segments("numbers")[0] and copy.unused_segments() == []
+
+
 def test_the_second_of_two_writers_fails(open_store, numbers):
     winner, loser = open_store(), open_store()
     merge(winner, numbers(0, 1, "winner"))
@@ -90,3 +98,11 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_checkpoint_folder_gets_one():
+    chosen = []
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: "".join(chosen), setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert checkpoint_folder(session) == checkpoint_folder(session) == chosen[0]
+    assert Path(chosen[0]).is_dir()

@@ -20,7 +20,9 @@ def deliver(fleet, tmp_path):
     numbers = count()
 
     def move(table):
-        write_table(tmp_path / table / f"{next(numbers)}.parquet", table, fleet.rows[table])
+        unfinished = tmp_path / table / "_arriving"
+        write_table(unfinished, table, fleet.rows[table])
+        unfinished.rename(unfinished.with_name(f"{next(numbers)}.parquet"))
         fleet.rows[table] = []
         return str(tmp_path / table)
 
@@ -65,6 +67,19 @@ def test_late_headers_count_once_and_never_displace_newer_ones(spark, fleet, del
     ]
 
 
+def test_a_running_stream_picks_up_new_files(spark, fleet, deliver, store_dir):
+    store, pace = snapshots.open_current_snapshots(spark, store_dir), Pace("1 second", 1, state_partitions=2)
+    stream = snapshots.track_current_snapshots(store, deliver("snapshot_headers"), pace)
+    try:
+        for snapshot_id in [1, 2]:
+            fleet.header(snapshot_id, day(snapshot_id))
+            deliver("snapshot_headers")
+            stream.processAllAvailable()
+            assert rows(store.read("current_snapshots"), "snapshot_id", "n_snapshots") == [(snapshot_id, snapshot_id)]
+    finally:
+        stream.stop()
+
+
 def test_plans_are_written_once_even_if_a_batch_is_repeated(spark, fleet, deliver, store_dir):
     data = fill_with_odd_rows(fleet, seed=4).write()
     fleet.rows["access_requests"], later = fleet.rows["access_requests"][:100], fleet.rows["access_requests"][100:]
