@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -53,14 +54,17 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a random name. It goes away when the application ends, or on :meth:`remove`."""
+    """A new folder with a random name, which goes away when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/grantbook-{uuid4().hex}"
-        super().__init__(spark, self.path)
+        self._location = f"{parent}/grantbook-{uuid4().hex}"
+        super().__init__(spark, self._location)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)
+    def reserve(self, scope: ExitStack | None = None) -> str:
+        """An unused path in this folder. Whatever is written there is removed early if ``scope`` ends."""
+        path = f"{self._location}/{uuid4().hex}"
+        if scope:
+            scope.callback(lambda: self._fs.delete(self._new_path(path), True))
+        return path

@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +33,12 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the enclosing :func:`scratch_scope`, or else the application, ends."""
-    folder = TemporaryFolder(spark, checkpoint_folder(spark))
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return f"{folder.path}/table"
+    return _application_folder(spark, checkpoint_folder(spark)).reserve(_scope.get())
+
+
+@lru_cache(maxsize=8)
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
 
 
 @contextmanager
@@ -52,6 +55,14 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     ``path`` must not exist yet; without one the rows go to a scratch folder.
     """
     spark = rows.sparkSession
-    path = path or scratch_path(spark)
-    rows.write.parquet(path)
+    if path:
+        rows.write.parquet(path)
+    else:
+        path = write_unmarked(rows, scratch_path(spark))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_unmarked(rows: DataFrame, path: str) -> str:
+    """Write Parquet without the ``_SUCCESS`` file, for a folder that no other job waits for. Returns ``path``."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return path

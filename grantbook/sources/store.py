@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.files import Folder
 from grantbook.functions.joins import join_on
+from grantbook.scratch import write_unmarked
 from grantbook.session import run_together
 from grantbook.sources.schemas import column_names
 
@@ -62,9 +63,8 @@ class TableStore:
 
     def stage(self, table: str, rows: DataFrame) -> str:
         """Write ``rows`` as a new segment, which stays invisible until it is committed."""
-        segment = f"{self.folder}/tables/{table}/{uuid4().hex}"
-        rows.selectExpr(*column_names(self.schemas[table])).write.parquet(segment)
-        return segment
+        declared = rows.selectExpr(*column_names(self.schemas[table]))
+        return write_unmarked(declared, f"{self.folder}/tables/{table}/{uuid4().hex}")
 
     def stage_by(self, table: str, rows: DataFrame, part: str) -> list[str]:
         """Write ``rows`` in one pass as a new segment for each of the few values of the expression ``part``."""

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from grantbook.scratch import scratch_path, scratch_scope
+from grantbook.scratch import scratch_path, scratch_scope, write_unmarked
 from grantbook.sources.schemas import INPUT_TABLES
 from grantbook.sources.store import TableStore
 
@@ -55,8 +55,7 @@ def start(rows: DataFrame, store: TableStore, step: BatchStep, pace: Pace) -> St
         with scratch_scope():
             # Even a repeated batch is read through, or Spark would not save its state. Reading it back
             # leaves the stream's own session, in which adaptive execution may be off.
-            path = scratch_path(store.spark)
-            batch.write.parquet(path)
+            path = write_unmarked(batch, scratch_path(store.spark))
             if batch_id > store.marks.get("stream batch", -1):
                 changed = step(store.spark.read.schema(batch.schema).parquet(path))
                 store.commit(changed, {"stream batch": batch_id})
