@@ -1,4 +1,4 @@
-"""Requests held against the history: what their user had then, and whether a removal took effect."""
+"""Requests held against the history: what their user had then, and whether a removal took effect and lasts."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from grantbook.functions.expressions import aggregate, name_key
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.reports import count_holdings, holdings
 from grantbook.operators.snapshots import current, timeline, with_header
+from grantbook.plans.apply import apply_tasks
+from grantbook.plans.batch import TaskBatch
 from grantbook.plans.requests import USER_KEY, of_type
+from grantbook.plans.restore import restore_tasks
 from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, HEADER
 from grantbook.sources.tables import History
 
 _PERSON = ("server_name", "user_key")
+_EITHER_NAME = f"explode(array({name_key('user_name')}, {name_key('login_name')})) AS user_key"
 
 
 def access_at_request_time(history: History, requests: DataFrame) -> DataFrame:
@@ -49,12 +53,7 @@ def removal_follow_up(history: History, requests: DataFrame) -> DataFrame:
     """Accounts that a snapshot still shows after their removal was requested, by user or by login name."""
     asked = _people(of_type(requests, "remove_login"))
     newest = current(history)
-    accounts = with_header(newest.users, newest.headers).selectExpr(
-        *HEADER,
-        "user_name",
-        "login_name",
-        f"explode(array({name_key('user_name')}, {name_key('login_name')})) AS user_key",
-    )
+    accounts = with_header(newest.users, newest.headers).selectExpr(*HEADER, "user_name", "login_name", _EITHER_NAME)
     return (
         salted_join(asked, join_on(accounts, asked, _PERSON, "semi").distinct(), _PERSON)
         .where("capture_date > requested_at")
@@ -69,6 +68,24 @@ def removal_follow_up(history: History, requests: DataFrame) -> DataFrame:
     )
 
 
+def revived_users(history: History, requests: DataFrame) -> DataFrame:
+    """Accounts that an apply or restore request would create although their removal was requested before.
+
+    A snapshot knows nothing of later offboarding, so restoring it quietly lets people back in. An account
+    counts if its user or login name was named in a removal request on the same server.
+    """
+    batch = TaskBatch(history, apply_tasks(history, requests).union(restore_tasks(history, requests)))
+    accounts = batch.principal_map.where("NOT is_role").withColumnRenamed("new_user", "user_name")
+    removals = aggregate(_people(of_type(requests, "remove_login")), _PERSON, removal_at="min(requested_at)")
+    suspects = join_on(accounts.selectExpr("*", _EITHER_NAME), removals, _PERSON)
+    dated = join_on(suspects, requests.selectExpr("request_id", "requested_at"), ["request_id"])
+    return aggregate(
+        dated.where("removal_at < requested_at"),
+        ["request_id", *DATABASE, "snapshot_id", "user_name", "login_name"],
+        removal_requested_at="min(removal_at)",
+    )
+
+
 def _people(requests: DataFrame) -> DataFrame:
     return requests.where("user_name IS NOT NULL").selectExpr("request_id", "requested_at", "server_name", USER_KEY)
 

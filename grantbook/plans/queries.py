@@ -167,6 +167,11 @@ def removal_follow_up(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return audit.removal_follow_up(*_history_and_requests(spark, data_dir))
 
 
+def revived_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The offboarded accounts that each apply or restore request would bring back."""
+    return audit.revived_users(*_history_and_requests(spark, data_dir))
+
+
 def offboarding_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The renamed users and linked logins that each login removal request would leave behind."""
     return impact.offboarding_gaps(Catalog.read(spark, data_dir), read_requests(spark, data_dir))

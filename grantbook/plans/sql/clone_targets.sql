@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT * FROM snapshot_headers QUALIFY capture_date = max(capture_date) OVER (PARTITION BY server_name, database_name)
+    SELECT * FROM snapshot_headers
+    QUALIFY capture_date = max(capture_date) OVER (PARTITION BY server_name, database_name)
 )
 SELECT DISTINCT request_id, h.*
 FROM latest h

@@ -3,7 +3,8 @@ WITH lost AS (
     EXCEPT SELECT * FROM capture_server_role_members
     EXCEPT SELECT * FROM capture_server_permissions
 ), live_names AS (
-    SELECT server_name, list(lower(rtrim(name, ' '))) AS names FROM sys_principals WHERE database_name IS NULL GROUP BY ALL
+    SELECT server_name, list(lower(rtrim(name, ' '))) AS names
+    FROM sys_principals WHERE database_name IS NULL GROUP BY ALL
 )
 SELECT server_name,
        row_number() OVER (PARTITION BY server_name ORDER BY login_name, permission_type_desc, permission_name) AS seq,

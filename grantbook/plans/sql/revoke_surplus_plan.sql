@@ -14,15 +14,17 @@ WITH compared AS (
 ), lines AS (
     SELECT DISTINCT server_name, database_name, user_name,
            format('USE [{}]; ', replace(database_name, ']', ']]')) || coalesce(
-               format('ALTER ROLE [{}] DROP MEMBER [{}];', replace(role_name, ']', ']]'), replace(user_name, ']', ']]')),
+               format('ALTER ROLE [{}] DROP MEMBER [{}];',
+                      replace(role_name, ']', ']]'), replace(user_name, ']', ']]')),
                concat('REVOKE ', permission_name,
-                      coalesce(format(' ON [{}].[{}]', replace(schema_name, ']', ']]'), replace(object_name, ']', ']]')),
+                      coalesce(format(' ON [{}].[{}]',
+                                      replace(schema_name, ']', ']]'), replace(object_name, ']', ']]')),
                                format(' ON SCHEMA :: [{}]', replace(schema_name, ']', ']]'))),
                       format(' ([{}])', replace(column_name, ']', ']]')),
                       format(' FROM [{}]{};', replace(user_name, ']', ']]'), if(state = 'W', ' CASCADE', '')))
            ) AS statement
     FROM surplus
 )
-SELECT server_name, database_name, row_number() OVER (PARTITION BY server_name, database_name ORDER BY statement) AS seq,
-       user_name, statement
+SELECT server_name, database_name,
+       row_number() OVER (PARTITION BY server_name, database_name ORDER BY statement) AS seq, user_name, statement
 FROM lines

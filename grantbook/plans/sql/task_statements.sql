@@ -21,9 +21,11 @@ WITH mapped AS (
     JOIN snapshot_permissions p ON p.snapshot_id = m.snapshot_id AND lower(rtrim(p.user_name, ' ')) = original_key
 )
 SELECT request_id, m.snapshot_id, 'LOGINS' AS section, 1 AS part,
-       format($$IF NOT EXISTS (SELECT * FROM sys.server_principals WHERE name = N'{}') BEGIN CREATE LOGIN [{}]{}{} END$$,
+       format($$IF NOT EXISTS (SELECT * FROM sys.server_principals WHERE name = N'{}') $$
+              || $$BEGIN CREATE LOGIN [{}]{}{} END$$,
               login_text, login_word,
-              if(m.login_type IN ('U', 'G'), ' FROM WINDOWS ', format(' WITH PASSWORD = 0x{} HASHED', hex(password_hash))),
+              if(m.login_type IN ('U', 'G'), ' FROM WINDOWS ',
+                 format(' WITH PASSWORD = 0x{} HASHED', hex(password_hash))),
               if(copy_sid AND m.login_type = 'S', ', SID=0x' || hex(sid), '')) AS statement
 FROM mapped m JOIN snapshot_users u ON u.snapshot_id = m.snapshot_id AND lower(rtrim(u.user_name, ' ')) = original_key
 WHERE create_logins AND NOT is_role
