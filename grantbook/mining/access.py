@@ -25,22 +25,27 @@ def find_teams(items: DataFrame, min_fit: float = 0.3) -> DataFrame:
     """Each user of ``items`` with its ``n_items`` and a ``team`` of similar users of the same snapshot.
 
     Items are hashes, so a user's least item is a MinHash: two users share it as often as their sets
-    overlap. That forms the first teams, and leaves splinters of users who lack or add one item. Each
-    item then speaks for the largest team that has it in its :func:`team_roles`, and a user moves to the
-    team whose role fits best, if that fits at least ``min_fit`` of its items. No users are compared in
-    pairs, and the same items always give the same teams.
+    overlap. That forms the first teams, which have two flaws that one more pass mends. Users who lack or
+    add an item are split off, so each item speaks for the largest team that has it in its
+    :func:`team_roles`, and a user moves to the team whose role fits best. And strangers are lumped together
+    by an item that everybody has, so a user whom no role fits in ``min_fit`` of its items is hashed again
+    by the items that are in no role. No users are compared in pairs, and the result is repeatable.
     """
-    seeded = aggregate(items, USER, team="min(item)", n_items="count(*)")
-    roles = materialize(team_roles(items, seeded))
+    roles = materialize(team_roles(items, aggregate(items, USER, team="min(item)")))
     roles = join_on(roles, aggregate(roles, TEAM, role_size="count(*)"), TEAM)
-    speakers = aggregate(roles, ITEM, best="max(struct(n_holders, role_size, team))")
+    speakers = aggregate(roles, ITEM, best="max(struct(n_holders, role_size, team))").selectExpr(*ITEM, "best.*")
     votes = aggregate(
-        join_on(items, speakers, ITEM), [*USER, "best.team AS team"], fit="2 * count(*) - max(best.role_size)"
+        join_on(items, speakers, ITEM, "left"), [*USER, "team", "role_size"], n="count(*)", least_item="min(item)"
     )
-    choices = aggregate(votes, USER, choice="max(struct(fit, team))")
-    return join_on(seeded, choices, USER, "left").selectExpr(
-        *USER, "n_items", f"if(choice.fit >= {min_fit} * n_items, choice.team, team) AS team"
+    choices = aggregate(
+        votes,
+        USER,
+        n_items="sum(n)",
+        choice="max(struct(2 * n - role_size AS fit, team))",
+        rehashed="coalesce(min(least_item) FILTER (WHERE team IS NULL), min(least_item))",
     )
+    team = f"if(choice.fit >= {min_fit} * n_items, choice.team, rehashed)"
+    return choices.selectExpr(*USER, "n_items", f"{team} AS team")
 
 
 def item_counts(items: DataFrame, teams: DataFrame) -> DataFrame:

@@ -66,6 +66,16 @@ def test_mined_roles_are_few_and_replace_most_direct_grants(spark, data, is_lear
         assert sum(row[5] - row[6] for row in members) >= 0.7 * sum(row[3] for row in members)
 
 
+def test_a_grant_that_everybody_has_does_not_hide_the_teams(spark, fleet):
+    for snapshot_id in range(10):
+        fleet.header(snapshot_id, day(1), f"db{snapshot_id}")
+        for number in range(40):
+            fleet.user(snapshot_id, f"u{number}")
+            for table in [f"calendar{snapshot_id}", *(f"team{number // 5}_{n}" for n in range(5))]:
+                fleet.grant(snapshot_id, f"u{number}", "SELECT", "sales", table)
+    assert set(rows(queries.mine_roles(spark, fleet.write()), "n_covered", "n_extra")) == {(6, 0)}
+
+
 def test_recommended_roles_foresee_most_gains(spark, data, is_learnable):
     held, offered = defaultdict(set), defaultdict(set)
     for *user, role in sql_result(data, BASE_MEMBERSHIPS)[1]:
