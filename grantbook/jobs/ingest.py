@@ -17,6 +17,7 @@ from grantbook.sources.exports import RAW_LINE, read_export
 from grantbook.sources.schemas import CATALOG_TABLES, DATABASE
 from grantbook.sources.tables import Catalog, table_path
 
+_POINTED_AT = ("sys_databases", "sys_principals", "sys_securables")
 # The columns that name a principal, unless they are null.
 _PRINCIPAL_IDS = {
     "sys_role_members": ("role_principal_id", "member_principal_id"),
@@ -41,12 +42,12 @@ def load_catalog_exports(
 
     ``catalog_dir`` can then be read with :meth:`Catalog.read`. Neither folder may hold tables yet.
     """
-    parsed = run_together(
-        spark, lambda table: materialize(read_export(spark, export_dir, table, text_format)), CATALOG_TABLES
-    )
+    exported = {table: read_export(spark, export_dir, table, text_format) for table in CATALOG_TABLES}
+    # The tables that other rows point at are read several times, so their text is parsed once beforehand.
+    exported |= run_together(spark, lambda table: materialize(exported[table]), _POINTED_AT)
 
     def load(table: str) -> DataFrame:
-        checked = materialize(check_rows(Catalog(parsed.get), table))
+        checked = materialize(check_rows(Catalog(exported.get), table))
         accepted = checked.where("verdict = 'ok'").drop("verdict", RAW_LINE)
         accepted = materialize(accepted, table_path(catalog_dir, table)).selectExpr("*", "'ok' AS verdict")
         rejected = materialize(checked.where("verdict <> 'ok'"), table_path(quarantine_dir, table))
