@@ -38,16 +38,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right_keys.distinct(), condition, how)
 
 
-def lookup_join(left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", n_rows: int | None = None
+) -> DataFrame:
     """Join a large table to a stored ``lookup`` table of ids and names, whose ``keys`` are never null.
 
     Left to itself, Spark learns that a lookup is small only after it has shuffled the large side too. So
     the lookup is counted, and broadcast if it is within its limit and the session allows broadcasts.
-    Otherwise this is :func:`join_on`.
+    Otherwise this is :func:`join_on`. A caller that has counted it already passes ``n_rows``.
     """
     is_allowed = not left.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     width = len(keys if how in ("semi", "anti") else lookup.columns)
-    if is_allowed and _row_count(lookup) * width <= limits.BROADCAST_VALUES.for_session_of(left):
+    if is_allowed and (n_rows or _row_count(lookup)) * width <= limits.BROADCAST_VALUES.for_session_of(left):
         return left.join(F.broadcast(lookup), list(keys), how)
     return join_on(left, lookup, keys, how)
 

@@ -29,9 +29,12 @@ def current_snapshots(headers: DataFrame) -> DataFrame:
 
 
 def within(history: History, headers: DataFrame) -> History:
-    """The part of the history that belongs to ``headers``; other rows are dropped as they are scanned."""
+    """The part of the history that belongs to ``headers``.
+
+    Files outside the range of their ids are skipped, and other snapshots' rows are dropped as they are scanned.
+    """
     headers = materialize(headers)
-    return _restricted(history, headers).with_headers(headers)
+    return _restricted(history, headers, max_listed=0).with_headers(headers)
 
 
 def usable(history: History) -> History:
@@ -51,15 +54,16 @@ def fetch_snapshots(history: History, wanted: DataFrame) -> History:
     Parquet, which skips the row groups that lack them: as a list if they are few, and otherwise as their range.
     """
     ids = wanted.selectExpr("snapshot_id").distinct()
-    count, lowest, highest = ids.selectExpr("count(*)", "min(snapshot_id)", "max(snapshot_id)").first()
-    if count > limits.LISTED_SNAPSHOTS.for_session_of(wanted):
-        return _restricted(history.where(f"snapshot_id BETWEEN {lowest} AND {highest}"), ids)
-    listed = ids.selectExpr("concat_ws(', ', collect_list(snapshot_id))").first()[0]
-    return history.where(f"snapshot_id IN ({listed or 'NULL'})")
+    return _restricted(history, ids, limits.LISTED_SNAPSHOTS.for_session_of(wanted))
 
 
-def _restricted(history: History, ids: DataFrame) -> History:
-    return History(lambda table: lookup_join(history.table(table), ids, ["snapshot_id"], "semi"))
+def _restricted(history: History, ids: DataFrame, max_listed: int) -> History:
+    count, lowest, highest = ids.selectExpr("count(*)", "min(snapshot_id)", "max(snapshot_id)").first()
+    if count <= max_listed:
+        listed = ids.selectExpr("concat_ws(', ', collect_list(snapshot_id))").first()[0]
+        return history.where(f"snapshot_id IN ({listed or 'NULL'})")
+    in_range = history.where(f"snapshot_id BETWEEN {lowest} AND {highest}")
+    return History(lambda table: lookup_join(in_range.table(table), ids, ["snapshot_id"], "semi", count))
 
 
 def with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
