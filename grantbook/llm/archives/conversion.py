@@ -78,11 +78,9 @@ def convert_arcs(
 def _revisits(index: DataFrame, min_bytes: int, first_by: Sequence[str | Column]) -> DataFrame:
     """The ``archive`` and ``offset`` of each response that repeats a payload, with its ``original``."""
     order = [part for key in first_by for part in (F.isnull(key), key)]
-    responses = store(
-        index.where(f"http_headers IS NOT NULL AND payload_bytes >= {min_bytes}").select(
-            "payload_sha256", F.struct(F.struct(*order), "archive", "offset", "record_id", "url", "date").alias("record")
-        )
-    )
+    record = F.struct(F.struct(*order), "archive", "offset", "record_id", "url", "date").alias("record")
+    large_enough = index.where(f"http_headers IS NOT NULL AND payload_bytes >= {min_bytes}")
+    responses = store(large_enough.select("payload_sha256", record))
     repeated = responses.groupBy("payload_sha256").agg(F.min("record").alias("first"), F.count("*").alias("n"))
     return (
         join_on(responses, repeated.where("n > 1"), ["payload_sha256"])

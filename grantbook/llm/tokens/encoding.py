@@ -6,14 +6,17 @@ pairs (see :mod:`grantbook.llm.tokens.merges`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantbook.llm.arrays import flat_bytes, in_batches, offsets_of, ranges, slices_by_size
-from grantbook.llm.frames import column, text_of
+from grantbook.llm.frames import column, text_of, unwrap, wrap
 from grantbook.llm.tokens.merges import GAP, merge_sequences
 from grantbook.llm.tokens.vocabulary import Vocabulary
 
@@ -58,17 +61,16 @@ def encode_and_decode(
 
     ``decoded`` shows what a model will see of each text, and what the normaliser has taken away.
     """
-    kept = docs.drop("token_ids", "decoded")
-    schema = kept.selectExpr("*", "CAST(NULL AS array<int>) AS token_ids", "CAST(NULL AS string) AS decoded").schema
+    rows = wrap(docs, text=text_of(text_col))
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("token_ids array<int>, decoded string")])
 
-    def round_trip(batches):
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, others = batch.column(0), batch.remove_column(0)
-            for part in slices_by_size(flat_bytes(texts)[1], batch_bytes):
-                ids = _encode_batch(texts[part], vocabulary)
-                yield pa.record_batch([*others[part].columns, ids, _decode_batch(ids, vocabulary)], schema.names)
+            for part in slices_by_size(flat_bytes(batch["text"])[1], batch_bytes):
+                ids = _encode_batch(batch["text"][part], vocabulary)
+                yield pa.record_batch([batch["row"][part], ids, _decode_batch(ids, vocabulary)], schema.names)
 
-    return docs.select(text_of(text_col).alias("decoded"), *map(column, kept.columns)).mapInArrow(round_trip, schema)
+    return unwrap(rows.mapInArrow(round_trip, schema), token_ids=F.col("token_ids"), decoded=F.col("decoded"))
 
 
 def _encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
