@@ -11,17 +11,44 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantbook.jobs import commands as maintenance
 from grantbook.jobs import queries as jobs
 from grantbook.mining import queries as mining
 from grantbook.operators import queries as operators
 from grantbook.plans import queries as plans
+from grantbook.scratch import scratch_path
 from grantbook.session import build_session
-from grantbook.sources.tables import DataFolders
+from grantbook.sources.schemas import DATABASE, REQUEST_SCHEMA
+from grantbook.sources.tables import DataFolders, table_path
 from grantbook.streaming import commands as streams
 
+_REQUEST_COLUMNS = dict(field.split() for field in REQUEST_SCHEMA.split(","))
+# For each type of request, its arguments and the commands that answer just that type.
+_REQUEST_TYPES = {
+    "snapshot": ("database_name", "snapshot_database"),
+    "apply": (
+        "database_name snapshot_id user_name create_logins copy_sid destination_database mapping_xml",
+        "apply_plan apply_script executable_statements pending_changes apply_preflight",
+    ),
+    "restore": ("database_name snapshot_id", "restore_plan restore_losses"),
+    "clone": ("user_name new_user login_type create_logins copy_sid", "clone_plan clone_targets clone_gaps"),
+    "remove_all_users": ("database_name", "remove_all_users_plan"),
+    "remove_login": ("user_name drop_login", "remove_login_plan login_footprint offboarding_gaps"),
+}
+_TYPE_OF_COMMAND = {name: kind for kind, (_, names) in _REQUEST_TYPES.items() for name in names.split()}
+# A result is shown in the first of these orders whose columns it has, and then by all its columns.
+_READING_ORDERS = (
+    ("request_id", "seq"),
+    (*DATABASE, "seq"),
+    ("server_name", "seq"),
+    (*DATABASE, "user_name", "perm_type", "perm"),
+    ("rank", "peer_distance"),
+    (),
+)
+
 
 def commands() -> dict[str, Callable[..., DataFrame | None]]:
     """All commands by name."""
@@ -47,39 +74,68 @@ def build_parser() -> argparse.ArgumentParser:
                 if f"{part}_dir" not in parameters:
                     command.add_argument(f"--{part}-dir", help=f"read the {part} from here instead")
         for parameter in parameters.values():
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            command.add_argument(_flag(parameter.name), **_option(parameter))
         command.add_argument("--save-as", help="write the result to this folder instead of showing its first rows")
+        command.add_argument("--rows", type=int, default=200, help="how many rows to show; default: 200")
+        if name in _TYPE_OF_COMMAND:
+            _add_request_options(command, _TYPE_OF_COMMAND[name])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    command = commands()[options["command"]]
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    command, request_type = commands()[options["command"]], _TYPE_OF_COMMAND.get(options["command"])
+    request = {name: options[name] for name in _REQUEST_COLUMNS if request_type and options.get(name) is not None}
+    if request and ("server_name" not in request or options["requests_dir"]):
+        parser.error("a single request needs --server-name, and takes the place of --requests-dir")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("grantbook").setLevel(logging.INFO)
+    options["spark"] = build_session()
+    if request:
+        options["requests_dir"] = _write_request(options["spark"], request_id=1, request_type=request_type, **request)
     if "data_dir" in options:
         options["data_dir"] = DataFolders(
             *(options[f"{part}_dir"] or options["data_dir"] for part in DataFolders._fields)
         )
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("grantbook").setLevel(logging.INFO)
-    options["spark"] = build_session()
     result = command(**{name: options[name] for name in inspect.signature(command).parameters})
     if result is None:
         return
     if options["save_as"]:
         result.write.parquet(options["save_as"])
     else:
-        result.show(truncate=False)
+        leading = next(order for order in _READING_ORDERS if set(order) <= set(result.columns))
+        result.orderBy(*leading, *result.columns).show(options["rows"], truncate=False)
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
 def _option(parameter: inspect.Parameter) -> dict:
     default = parameter.default
-    if default is parameter.empty:
-        return {"required": True}
-    if isinstance(default, datetime):
+    if parameter.annotation.startswith("datetime"):
         # A forgotten time would date snapshots wrongly, or make a run pass for one that has finished.
-        return {"required": True, "type": datetime.fromisoformat, "help": f"such as {default.isoformat()}"}
+        return {"required": True, "type": datetime.fromisoformat, "help": "such as 2024-05-01T02:00"}
+    if default is parameter.empty:
+        return {"required": True, "type": int if parameter.annotation == "int" else str}
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction, "default": default}
     if default is None:
         return {}
     return {"type": type(default), "default": default, "help": f"default: {default}"}
+
+
+def _add_request_options(command: argparse.ArgumentParser, request_type: str) -> None:
+    by_type = {"string": {}, "bigint": {"type": int}, "boolean": {"action": argparse.BooleanOptionalAction}}
+    group = command.add_argument_group("a single request, in place of the table of requests")
+    for name in ["server_name", *_REQUEST_TYPES[request_type][0].split()]:
+        group.add_argument(_flag(name), **by_type[_REQUEST_COLUMNS[name]])
+
+
+def _write_request(spark: SparkSession, **arguments: object) -> str:
+    """A scratch folder whose table of requests has one row."""
+    folder = scratch_path(spark)
+    row = (F.lit(arguments.get(name)).cast(kind).alias(name) for name, kind in _REQUEST_COLUMNS.items())
+    spark.range(1, numPartitions=1).select(*row).write.parquet(table_path(folder, "access_requests"))
+    return folder

@@ -43,6 +43,11 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
+def week_of(moment: str) -> str:
+    """The number of a time's week, by which points are joined to the periods that hold them."""
+    return f"unix_date(to_date({moment})) div 7"
+
+
 def row_hash(columns: Sequence[str], seed: int = 0) -> str:
     """A 64-bit hash of some columns. Spark's hashes skip nulls, so where these stand is hashed as well."""
     return f"xxhash64({seed}, {', '.join(f'{column} IS NULL, {column}' for column in columns)})"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate
-from grantbook.functions.joins import join_on
+from grantbook.functions.joins import join_on, salted_join
 from grantbook.scratch import materialize
 
 
@@ -42,7 +42,7 @@ def reachable(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _extend(first: DataFrame, second: DataFrame, scope: Sequence[str]) -> DataFrame:
     onward = second.selectExpr(*scope, "member AS role", "role AS target", "depth AS further")
     return (
-        join_on(first, onward, [*scope, "role"])
+        salted_join(first, onward, [*scope, "role"])
         .where("member <> target")
         .selectExpr(*scope, "member", "target AS role", "depth + further AS depth")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,25 +37,36 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right_keys.distinct(), condition, how)
 
 
-def lookup_join(
-    left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", n_rows: int | None = None
-) -> DataFrame:
-    """Join a large table to a stored ``lookup`` table of ids and names, whose ``keys`` are never null.
+class Lookup:
+    """A stored table that large ones are joined to, on keys that are never null.
 
-    Left to itself, Spark learns that a lookup is small only after it has shuffled the large side too. So
-    the lookup is counted, and broadcast if it is within its limit and the session allows broadcasts.
-    Otherwise this is :func:`join_on`. A caller that has counted it already passes ``n_rows``.
+    Left to itself, Spark learns that such a table is small only after it has shuffled the large side too.
+    So its bytes are measured once, unless the caller knows them. It is broadcast if they are within
+    ``spark.sql.autoBroadcastJoinThreshold``, and otherwise joined as by :func:`join_on`.
     """
-    is_allowed = not left.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    width = len(keys if how in ("semi", "anti") else lookup.columns)
-    if is_allowed and (n_rows or _row_count(lookup)) * width <= limits.BROADCAST_VALUES.for_session_of(left):
-        return left.join(F.broadcast(lookup), list(keys), how)
-    return join_on(left, lookup, keys, how)
 
+    def __init__(self, rows: DataFrame, n_bytes: int | None = None):
+        limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        self._rows = rows
+        self._is_small = limit >= 0 and (_size_in_bytes(rows) if n_bytes is None else n_bytes) <= limit
 
-@lru_cache(maxsize=16)
-def _row_count(rows: DataFrame) -> int:
-    return rows.count()
+    def join(self, left: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        if self._is_small:
+            return left.join(F.broadcast(self._rows), list(keys), how)
+        return join_on(left, self._rows, keys, how)
+
+
+def lookup_join(left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``left`` to a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup).join(left, keys, how)
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The size in Spark's row format: a word for the row and for each value, and other contents padded to words."""
+    fixed = ("bigint", "int", "double", "boolean", "date", "timestamp", "timestamp_ntz")
+    contents = [f"coalesce(octet_length(string({name})) + 7, 0)" for name, kind in rows.dtypes if kind not in fixed]
+    row_bytes = " + ".join([f"{8 * (1 + len(rows.columns))}L", *contents])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def flag_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -13,15 +13,20 @@ from grantbook.functions.joins import join_on
 from grantbook.scratch import materialize
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str, census: DataFrame | None = None
+) -> DataFrame:
     """Add column ``name``, which counts the rows of each ``group`` from 1 in ``order``.
 
     A window sorts each group in a single task, so it gets only the groups that were counted and found to
-    be small. Larger ones are spread over the cluster. ``rows`` is computed once.
+    be small. Larger ones are spread over the cluster. ``rows`` are stored to be counted, unless there is a
+    ``census``: a cheaper table with the ``group`` columns whose rows stand for up to ``n_rows`` each.
     """
-    rows = materialize(rows)
+    if census is None:
+        rows = materialize(rows)
+        census = rows.selectExpr(*group, "1 AS n_rows")
     in_window = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
-    large = aggregate(rows, group, _size="count(*)").where(f"_size > {limits.WINDOW_ROWS.for_session_of(rows)}")
+    large = aggregate(census, group, _size="sum(n_rows)").where(f"_size > {limits.WINDOW_ROWS.for_session_of(rows)}")
     if large.isEmpty():
         return rows.withColumn(name, in_window)
     if not group:

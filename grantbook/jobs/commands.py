@@ -6,7 +6,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.jobs import ingest
+from grantbook.jobs import deliveries, ingest
 from grantbook.jobs.history import REPORT, HistoryStore
 from grantbook.plans.scripts import read_script
 from grantbook.sources.store import TableStore
@@ -27,6 +27,13 @@ def import_history(spark: SparkSession, seed_dir: str, history_dir: str) -> Data
     return store.history().headers
 
 
+def import_server_histories(spark: SparkSession, delivery_dir: str, delivery: int, history_dir: str) -> DataFrame:
+    """Add a numbered delivery of the servers' own histories to that of the fleet; returns all that was imported."""
+    store = HistoryStore(spark, history_dir)
+    deliveries.import_delivery(store, delivery_dir, delivery)
+    return deliveries.imported_snapshots(store)
+
+
 def published_report(spark: SparkSession, history_dir: str) -> DataFrame:
     """The access report as the last nightly run published it."""
     return HistoryStore(spark, history_dir).read(REPORT)

@@ -22,7 +22,7 @@ _SCHEMAS = {
 
 def open_current_grants(spark: SparkSession, folder: str) -> TableStore:
     """The tables ``grants`` and ``merged_snapshots``."""
-    return TableStore(spark, folder, _SCHEMAS)
+    return TableStore(spark, folder, _SCHEMAS, placed_by=DATABASE)
 
 
 def merge_snapshots(store: TableStore, arrived: History) -> None:
@@ -30,7 +30,8 @@ def merge_snapshots(store: TableStore, arrived: History) -> None:
 
     Late snapshots and repeated batches therefore change nothing.
     """
-    merged = store.read("merged_snapshots").selectExpr(*DATABASE, "struct(capture_date, snapshot_id) AS merged")
+    merged = store.read_near("merged_snapshots", arrived.headers)
+    merged = merged.selectExpr(*DATABASE, "struct(capture_date, snapshot_id) AS merged")
     newer = join_on(current_snapshots(arrived.headers), merged, DATABASE, "left").where(
         "merged IS NULL OR struct(capture_date, snapshot_id) > merged"
     )

@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from grantbook.files import Folder
-from grantbook.functions.joins import lookup_join
+from grantbook.functions.expressions import union_all
+from grantbook.functions.joins import Lookup
 from grantbook.session import run_together
 from grantbook.sources.schemas import HEADER_SCHEMA, HISTORY_TABLES
+from grantbook.sources.segments import Extent
 from grantbook.sources.store import TableStore
-from grantbook.sources.tables import DataDir, History, history_paths, table_path
+from grantbook.sources.tables import DataDir, History, folders_of, history_paths, table_path
 
 REPORT = "current_permissions"
 REPORTED = "reported_headers"
 PURGED = "last_purged_headers"
 TARGETS = "capture_targets"
+IMPORTED = "imported_ids"
 
 _SCHEMAS = {
     **HISTORY_TABLES,
     REPORTED: HEADER_SCHEMA,
     PURGED: HEADER_SCHEMA,
     TARGETS: HEADER_SCHEMA,
+    IMPORTED: f"{HEADER_SCHEMA}, local_id bigint, delivery int",
     REPORT: """
         snapshot_id bigint, capture_date timestamp_ntz, server_name string, database_name string,
         user_name string, perm_type string, perm string""",
@@ -28,7 +32,7 @@ _SCHEMAS = {
 
 
 class HistoryStore(TableStore):
-    """The six history tables, the published access report, and what the last capture and purge did."""
+    """The six history tables, the published access report, and what imports and the last capture and purge did."""
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataDir | None = None):
         """Open the history in ``folder``, or start one there.
@@ -41,12 +45,23 @@ class HistoryStore(TableStore):
         if self.version == 0:
             origin = folder if Folder(spark, table_path(folder, "snapshot_headers")).exists() else seed
             if origin:
-                self.commit(history_paths(spark, origin))
+                self.commit(history_paths(TableStore(spark, folders_of(origin).history, HISTORY_TABLES)))
 
     def history(self) -> History:
         """The history as of now. Later commits do not affect it."""
-        segments = {table: self.segments(table) for table in HISTORY_TABLES}
-        return History(lambda table: self.read(table, segments[table]))
+        return History.of_store(self)
+
+    def newest_segments(self, ids: Extent) -> History:
+        """The snapshots that were just added under the range of ``ids``."""
+        extents = {table: self.extents(self.segments(table)) for table in HISTORY_TABLES}
+        return History(lambda table: self.read(table, [s for s, at in extents[table].items() if at.low >= ids.low]))
+
+    def highest_id(self) -> int:
+        """The last id in use. A seeded history is searched once, facts included, since some lack a header."""
+        if "highest id" in self.marks:
+            return self.marks["highest id"]
+        ids = union_all(self.read(table).selectExpr("snapshot_id") for table in HISTORY_TABLES)
+        return ids.selectExpr("coalesce(max(snapshot_id), 0)").first()[0]
 
     def take_over(self, history: History) -> None:
         """Fill a new store with a full copy of ``history``, one segment per week of capture.
@@ -55,10 +70,10 @@ class HistoryStore(TableStore):
         """
         if self.version:
             raise FileExistsError(f"{self.folder} already holds a history")
-        weeks = history.headers.selectExpr("snapshot_id", "string(trunc(to_date(capture_date), 'week')) AS week")
+        week = "string(trunc(to_date(capture_date), 'week')) AS week"
+        weeks = Lookup(history.headers.selectExpr("snapshot_id", week))
 
         def copy(table: str) -> list[str]:
-            rows = lookup_join(history.table(table), weeks, ["snapshot_id"], "left")
-            return self.stage_by(table, rows.hint("rebalance", "week"), "week")
+            return self.stage_by(table, weeks.join(history.table(table), ["snapshot_id"], "left"), "week")
 
         self.commit(run_together(self.spark, copy, HISTORY_TABLES))

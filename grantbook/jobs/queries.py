@@ -3,6 +3,8 @@
 ``data_dir`` holds the catalog export and the requests. ``history_dir`` is the history that a job
 changes; see :class:`HistoryStore` for how to start one. Without it the job is a dry run on a scratch
 copy of the history in ``data_dir``, and only its summary is of use. ``data_dir`` is never written to.
+
+A job that changes a history needs a ``run_time``, which tells a new run from a repeated one.
 """
 
 from __future__ import annotations
@@ -26,12 +28,13 @@ def snapshot_database(
     spark: SparkSession,
     data_dir: DataDir,
     history_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     unmatched_dir: str | None = None,
 ) -> DataFrame:
     """Capture the requested databases. Requests for unknown ones are written to ``unmatched_dir``."""
     catalog, requests = Catalog.read(spark, data_dir), read_requests(spark, data_dir)
-    added = snapshot.snapshot_database(_store(spark, data_dir, history_dir), catalog, requests, run_time)
+    store, run_time = _open_run(spark, data_dir, history_dir, run_time)
+    added = snapshot.snapshot_database(store, catalog, requests, run_time)
     if n_unmatched := materialize(snapshot.unmatched_requests(catalog, requests), unmatched_dir).count():
         log.warning("%d snapshot requests name no known database", n_unmatched)
     return count_facts(added, DATABASE_COUNTS)
@@ -41,28 +44,29 @@ def snapshot_all_databases(
     spark: SparkSession,
     data_dir: DataDir,
     history_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     include_system: bool = True,
 ) -> DataFrame:
     """Capture every online database, and count each new snapshot's facts."""
-    store = _store(spark, data_dir, history_dir)
+    store, run_time = _open_run(spark, data_dir, history_dir, run_time)
     added = snapshot.snapshot_all_databases(store, Catalog.read(spark, data_dir), run_time, include_system)
     return count_facts(added, DATABASE_COUNTS)
 
 
 def snapshot_server(
-    spark: SparkSession, data_dir: DataDir, history_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: DataDir, history_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Capture every server's role members and grants, and count each new snapshot's facts."""
-    added = snapshot.snapshot_server(_store(spark, data_dir, history_dir), Catalog.read(spark, data_dir), run_time)
+    store, run_time = _open_run(spark, data_dir, history_dir, run_time)
+    added = snapshot.snapshot_server(store, Catalog.read(spark, data_dir), run_time)
     return count_facts(added, SERVER_COUNTS)
 
 
 def snapshot_everything(
-    spark: SparkSession, data_dir: DataDir, history_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: DataDir, history_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Capture every server and online database in one run, and count each new snapshot's facts."""
-    store = _store(spark, data_dir, history_dir)
+    store, run_time = _open_run(spark, data_dir, history_dir, run_time)
     added = snapshot.snapshot_everything(store, Catalog.read(spark, data_dir), run_time)
     return count_facts(added, {**DATABASE_COUNTS, "n_server_facts": ("snapshot_server_permissions", "true")})
 
@@ -71,11 +75,11 @@ def purge_snapshots(
     spark: SparkSession,
     data_dir: DataDir,
     history_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     days_to_keep: int = DAYS_TO_KEEP,
 ) -> DataFrame:
     """Remove the snapshots that are older than ``days_to_keep``, and count what each table lost."""
-    store = _store(spark, data_dir, history_dir)
+    store, run_time = _open_run(spark, data_dir, history_dir, run_time)
     before = store.history()
     retention.purge_snapshots(store, run_time, days_to_keep)
     return retention.purge_summary(before, store.history())
@@ -85,11 +89,11 @@ def nightly_run(
     spark: SparkSession,
     data_dir: DataDir,
     history_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     days_to_keep: int = DAYS_TO_KEEP,
 ) -> DataFrame:
     """Capture the fleet, purge old snapshots and publish the access report. Safe to run again."""
-    store = _store(spark, data_dir, history_dir)
+    store, run_time = _open_run(spark, data_dir, history_dir, run_time)
     return nightly.nightly_run(store, Catalog.read(spark, data_dir), run_time, days_to_keep)
 
 
@@ -113,8 +117,12 @@ def validate_history(spark: SparkSession, data_dir: DataDir, quarantine_dir: str
     return validation.validate_history(History.read(spark, data_dir), quarantine_dir)
 
 
-def _store(spark: SparkSession, data_dir: DataDir, history_dir: str | None) -> HistoryStore:
-    if history_dir:
-        return HistoryStore(spark, history_dir)
-    log.info("no history folder was given, so this is a dry run on a scratch copy")
-    return HistoryStore(spark, scratch_path(spark), seed=data_dir)
+def _open_run(
+    spark: SparkSession, data_dir: DataDir, history_dir: str | None, run_time: datetime | None
+) -> tuple[HistoryStore, datetime]:
+    if not history_dir:
+        log.info("no history folder was given, so this is a dry run on a scratch copy")
+        return HistoryStore(spark, scratch_path(spark), seed=data_dir), run_time or RUN_TIME
+    if not run_time:
+        raise ValueError(f"a job on the history in {history_dir} needs a run_time")
+    return HistoryStore(spark, history_dir), run_time

@@ -20,12 +20,13 @@ log = logging.getLogger(__name__)
 def purge_snapshots(store: HistoryStore, run_time: datetime, days_to_keep: int) -> None:
     """Remove the expired snapshots from all six tables in one commit.
 
-    Only segments that hold an expired row are rewritten, so a nightly purge costs about one night's
-    capture. The replaced files remain until somebody removes ``store.unused_segments()``.
+    An expired capture leaves the tables unread, and a newer one is not opened. Only a segment with both kinds
+    of snapshots is rewritten. The replaced files remain until somebody removes ``store.unused_segments()``.
     """
     expired = store.stage(PURGED, expired_snapshots(store.history().headers, run_time, days_to_keep))
     ids = store.read(PURGED, [expired]).selectExpr("snapshot_id")
-    survivors = run_together(store.spark, lambda table: store.stage_without(table, ids), HISTORY_TABLES)
+    tables = [] if ids.isEmpty() else HISTORY_TABLES
+    survivors = run_together(store.spark, lambda table: store.stage_without(table, ids), tables)
     store.commit({**survivors, PURGED: [expired]}, {"purge": _purge_mark(store, run_time, days_to_keep)})
     log.info("purged the snapshots captured before %s", store.marks["purge"]["cutoff"])
 

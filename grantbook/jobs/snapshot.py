@@ -3,7 +3,8 @@
 A capture covers a table of *targets*: a ``server_name`` with a ``database_name``, or with null for the
 server level. It has two phases. :func:`stage_capture` does all the work and records it as pending;
 :func:`publish_capture` adds the headers and makes everything visible at once. Whichever capture runs
-next completes a pending one, and a finished one is not repeated, so a stopped job is simply run again.
+next completes a pending one, and no target is captured twice for one run time, so a stopped job is simply
+run again. The headers themselves are the record of what was captured, for as long as they are kept.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
 from grantbook.jobs.history import TARGETS, HistoryStore
 from grantbook.operators import capture
+from grantbook.operators.snapshots import fetch_snapshots
 from grantbook.plans.requests import DATABASE_KEY, of_type
+from grantbook.scratch import materialize
 from grantbook.session import run_together
-from grantbook.sources.schemas import DATABASE, FACT_TABLES, HEADER, HISTORY_TABLES, SERVER_SNAPSHOT
+from grantbook.sources.schemas import DATABASE, FACT_TABLES, HEADER, SERVER_SNAPSHOT
+from grantbook.sources.segments import Extent
 from grantbook.sources.tables import Catalog, History
 
 log = logging.getLogger(__name__)
@@ -49,7 +53,6 @@ _FACTS = {
 # The names under which a capture's facts wait until it is published.
 _PENDING = {table: f"pending_{table}" for table in FACT_TABLES}
 _NAMED_DATABASE = ("server_name", "database_key")
-_REMEMBERED_RUNS = 1000
 
 
 def server_targets(catalog: Catalog) -> DataFrame:
@@ -83,51 +86,53 @@ def unmatched_requests(catalog: Catalog, requests: DataFrame) -> DataFrame:
 def snapshot_database(store: HistoryStore, catalog: Catalog, requests: DataFrame, run_time: datetime) -> History:
     """Capture the databases that snapshot requests name, once each. Returns the new snapshots."""
     named = capture.of_databases(catalog, of_type(requests, "snapshot"))
-    return take_snapshots(store, named, requested_targets(catalog, requests), run_time, "requested")
+    return take_snapshots(store, named, requested_targets(catalog, requests), run_time)
 
 
 def snapshot_all_databases(
     store: HistoryStore, catalog: Catalog, run_time: datetime, include_system: bool = True
 ) -> History:
     """Capture every online database. Returns the new snapshots."""
-    scope = "all databases" if include_system else "user databases"
-    return take_snapshots(store, catalog, database_targets(catalog, include_system), run_time, scope)
+    return take_snapshots(store, catalog, database_targets(catalog, include_system), run_time)
 
 
 def snapshot_server(store: HistoryStore, catalog: Catalog, run_time: datetime) -> History:
     """Capture every server's roles and grants. Returns the new snapshots."""
-    return take_snapshots(store, catalog, server_targets(catalog), run_time, "servers")
+    return take_snapshots(store, catalog, server_targets(catalog), run_time)
 
 
 def snapshot_everything(store: HistoryStore, catalog: Catalog, run_time: datetime) -> History:
     """Capture every server and every online database in one run. Returns the new snapshots."""
-    return take_snapshots(store, catalog, fleet_targets(catalog), run_time, "everything")
+    return take_snapshots(store, catalog, fleet_targets(catalog), run_time)
 
 
-def take_snapshots(
-    store: HistoryStore, catalog: Catalog, targets: DataFrame, run_time: datetime, scope: str
-) -> History:
-    """Capture ``targets``, unless a run of this ``scope`` and ``run_time`` has done so.
+def take_snapshots(store: HistoryStore, catalog: Catalog, targets: DataFrame, run_time: datetime) -> History:
+    """Capture those ``targets`` that no job has captured at this ``run_time`` yet.
 
-    Returns the run's snapshots as read back from the history.
+    Returns the snapshots of all the targets at that time, as read back from the history.
     """
-    run = _run_name(scope, run_time)
     publish_capture(store)
-    if run in store.marks.get("captures", {}):
-        log.info("the capture of %s is complete and is not repeated", run)
+    if "highest id" not in store.marks or _captured_at(store, run_time).isEmpty():
+        ids = stage_capture(store, catalog, targets, run_time)
+        publish_capture(store)
+        return store.newest_segments(ids)
+
+    missing = join_on(targets, _captured_at(store, run_time), DATABASE, "anti")
+    if missing.isEmpty():
+        log.info("all targets were captured at %s already", run_time)
     else:
-        stage_capture(store, catalog, targets, run_time, scope)
+        stage_capture(store, catalog, missing, run_time)
         publish_capture(store)
-    first_id, last_id = store.marks["captures"][run]
-    return store.history().where(f"snapshot_id BETWEEN {first_id} AND {last_id}")
+    wanted = join_on(_captured_at(store, run_time), targets, DATABASE, "semi")
+    return fetch_snapshots(store.history(), materialize(wanted))
 
 
-def stage_capture(store: HistoryStore, catalog: Catalog, targets: DataFrame, run_time: datetime, scope: str) -> None:
+def stage_capture(store: HistoryStore, catalog: Catalog, targets: DataFrame, run_time: datetime) -> Extent:
     """Give the targets their ids and store their facts, without showing readers anything.
 
-    Server levels get the lower ids, and within each level ids follow the names.
+    Server levels get the lower ids, and within each level ids follow the names. Returns the range of the ids.
     """
-    base_id = _highest_id(store)
+    base_id = store.highest_id()
     targets = targets.selectExpr(*DATABASE, "database_name IS NOT NULL AS is_database")
     numbered = number_rows(targets, [], ["is_database", *DATABASE], "nth").selectExpr(
         f"{base_id}L + nth AS snapshot_id", *DATABASE, f"{time_literal(run_time)} AS capture_date"
@@ -135,6 +140,7 @@ def stage_capture(store: HistoryStore, catalog: Catalog, targets: DataFrame, run
     segment = store.stage(TARGETS, numbered)
     ids = store.read(TARGETS, [segment])
     n_targets, n_databases = ids.selectExpr("count(*)", "count(database_name)").first()
+    extent = Extent(base_id + 1, base_id + n_targets)
     # A level without targets is not captured at all.
     tables = [
         table
@@ -145,14 +151,18 @@ def stage_capture(store: HistoryStore, catalog: Catalog, targets: DataFrame, run
     def stage_facts(table: str) -> str:
         # A snapshot's rows are stored side by side, so that reading a few snapshots can skip most files.
         rows = join_on(_FACTS[table](catalog), ids, DATABASE)
-        return store.stage(table, rows.hint("rebalance", "snapshot_id").sortWithinPartitions("snapshot_id"))
+        return store.stage(table, rows.hint("rebalance", "snapshot_id").sortWithinPartitions("snapshot_id"), extent)
 
     facts = run_together(store.spark, stage_facts, tables)
-    pending = {"run": _run_name(scope, run_time), "ids": [base_id + 1, base_id + n_targets]}
     store.commit(
         {TARGETS: [segment], **{_PENDING[table]: [path] for table, path in facts.items()}},
-        {"pending capture": pending, "highest id": base_id + n_targets},
+        {
+            "pending capture": {"ids": [extent.low, extent.high]},
+            "first captured id": store.marks.get("first captured id", extent.low),
+            "highest id": extent.high,
+        },
     )
+    return extent
 
 
 def publish_capture(store: HistoryStore) -> None:
@@ -160,13 +170,13 @@ def publish_capture(store: HistoryStore) -> None:
     pending = store.marks.get("pending capture")
     if not pending:
         return
-    headers = store.stage("snapshot_headers", store.read(TARGETS).fillna(SERVER_SNAPSHOT, ["database_name"]))
+    named = store.read(TARGETS).fillna(SERVER_SNAPSHOT, ["database_name"])
+    headers = store.stage("snapshot_headers", named, Extent(*pending["ids"]))
     segments = {"snapshot_headers": [*store.segments("snapshot_headers"), headers]}
     for table, waiting in _PENDING.items():
         segments |= {table: store.segments(table) + store.segments(waiting), waiting: []}
-    captures = [*store.marks.get("captures", {}).items(), (pending["run"], pending["ids"])]
-    store.commit(segments, {"pending capture": None, "captures": dict(captures[-_REMEMBERED_RUNS:])})
-    log.info("published the capture of %s as snapshots %d to %d", pending["run"], *pending["ids"])
+    store.commit(segments, {"pending capture": None})
+    log.info("published snapshots %d to %d", *pending["ids"])
 
 
 def count_facts(snapshots: History, counts: dict[str, tuple[str, str]]) -> DataFrame:
@@ -178,16 +188,11 @@ def count_facts(snapshots: History, counts: dict[str, tuple[str, str]]) -> DataF
     return counted.selectExpr(*HEADER, *(f"coalesce({name}, 0) AS {name}" for name in counts))
 
 
-def _run_name(scope: str, run_time: datetime) -> str:
-    return f"{scope} at {run_time.isoformat()}"
-
-
-def _highest_id(store: HistoryStore) -> int:
-    """The last id in use. A seeded history is searched once, facts included, since some lack a header."""
-    if "highest id" in store.marks:
-        return store.marks["highest id"]
-    ids = union_all(store.read(table).selectExpr("snapshot_id") for table in HISTORY_TABLES)
-    return ids.selectExpr("coalesce(max(snapshot_id), 0)").first()[0]
+def _captured_at(store: HistoryStore, run_time: datetime) -> DataFrame:
+    """The targets that jobs have captured at a time, with their ids. Snapshots from before the store do not count."""
+    own = f"snapshot_id >= {store.marks.get('first captured id', store.marks['highest id'] + 1)}"
+    headers = store.history().headers.where(f"{own} AND capture_date = {time_literal(run_time)}")
+    return headers.replace(SERVER_SNAPSHOT, None, "database_name")
 
 
 def _snapshot_requests(requests: DataFrame) -> DataFrame:

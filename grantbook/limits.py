@@ -1,6 +1,7 @@
 """The sizes at which a job switches to its plan for large data. They affect speed, never results.
 
-Each is a Spark setting, so it can be changed with ``--conf`` or ``spark.conf.set``.
+Each is a Spark setting, so it can be changed with ``--conf`` or ``spark.conf.set``. The size of a
+broadcast is limited by Spark's own ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ class Limit(NamedTuple):
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# The most values, rows times columns, in a broadcast lookup table: about 200 MB of ids and names.
-BROADCAST_VALUES = Limit("spark.grantbook.maxBroadcastValues", 5_000_000)
 # The most snapshot ids that are handed to the Parquet reader as a list.
 LISTED_SNAPSHOTS = Limit("spark.grantbook.maxListedSnapshots", 1_000)
 # The most rows of one group that a single task sorts in order to number them.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import is_one_of, name_key, union_all
-from grantbook.functions.joins import join_on, lookup_join
+from grantbook.functions.joins import Lookup, join_on
 from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, SECURABLE
 from grantbook.sources.tables import Catalog
@@ -36,13 +36,15 @@ def of_databases(catalog: Catalog, databases: DataFrame) -> Catalog:
     # No name key ends in a space, so a space can stand for the server level.
     key = f"coalesce({name_key('database_name')}, ' ')"
     wanted = databases.selectExpr("server_name", f"explode(array({key}, ' ')) AS database_key")
-    wanted = materialize(wanted.distinct())
+    lookup = Lookup(materialize(wanted.distinct()))
 
     def load(table: str) -> DataFrame:
         if table == "sys_databases":
             return catalog.table(table)
         keyed = catalog.table(table).selectExpr("*", f"{key} AS database_key")
-        return lookup_join(keyed, wanted, wanted.columns, "semi").drop("database_key")
+        rows = lookup.join(keyed, wanted.columns, "semi").drop("database_key")
+        # Every name is looked up in this table, so the whole fleet's is scanned only once.
+        return materialize(rows) if table == "sys_principals" else rows
 
     return Catalog(load)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from grantbook import limits
 from grantbook.functions.expressions import aggregate, time_literal, union_all
-from grantbook.functions.joins import flag_matches, join_on, lookup_join
+from grantbook.functions.joins import Lookup, flag_matches, join_on, lookup_join
 from grantbook.functions.numbering import number_rows
 from grantbook.operators import capture
 from grantbook.scratch import materialize
@@ -31,10 +31,10 @@ def current_snapshots(headers: DataFrame) -> DataFrame:
 def within(history: History, headers: DataFrame) -> History:
     """The part of the history that belongs to ``headers``.
 
-    Files outside the range of their ids are skipped, and other snapshots' rows are dropped as they are scanned.
+    Segments without any of their ids are not opened, and other snapshots' rows are dropped as they are scanned.
     """
     headers = materialize(headers)
-    return _restricted(history, headers, max_listed=0).with_headers(headers)
+    return _restricted(history, headers.selectExpr("snapshot_id")).with_headers(headers)
 
 
 def usable(history: History) -> History:
@@ -50,20 +50,21 @@ def current(history: History) -> History:
 def fetch_snapshots(history: History, wanted: DataFrame) -> History:
     """The snapshots whose ``snapshot_id`` occurs in the stored table ``wanted``, without reading the rest.
 
-    A join alone would scan the whole history for a handful of snapshots. So the ids are handed to
-    Parquet, which skips the row groups that lack them: as a list if they are few, and otherwise as their range.
+    A join alone would scan the whole history for a handful of snapshots. So only the segments that can hold
+    one are opened, and Parquet gets the ids to skip row groups by: as a list if they are few, or else their range.
     """
-    ids = wanted.selectExpr("snapshot_id").distinct()
-    return _restricted(history, ids, limits.LISTED_SNAPSHOTS.for_session_of(wanted))
+    ids, max_listed = wanted.selectExpr("snapshot_id").distinct(), limits.LISTED_SNAPSHOTS.for_session_of(wanted)
+    listed = [str(row.snapshot_id) for row in ids.take(max_listed + 1)]
+    if len(listed) > max_listed:
+        return _restricted(history, ids)
+    return history.near(ids).where(f"snapshot_id IN ({', '.join(listed) or 'NULL'})")
 
 
-def _restricted(history: History, ids: DataFrame, max_listed: int) -> History:
+def _restricted(history: History, ids: DataFrame) -> History:
     count, lowest, highest = ids.selectExpr("count(*)", "min(snapshot_id)", "max(snapshot_id)").first()
-    if count <= max_listed:
-        listed = ids.selectExpr("concat_ws(', ', collect_list(snapshot_id))").first()[0]
-        return history.where(f"snapshot_id IN ({listed or 'NULL'})")
-    in_range = history.where(f"snapshot_id BETWEEN {lowest} AND {highest}")
-    return History(lambda table: lookup_join(in_range.table(table), ids, ["snapshot_id"], "semi", count))
+    lookup = Lookup(ids, n_bytes=16 * count)
+    in_range = history.near(ids).where(f"snapshot_id BETWEEN {lowest} AND {highest}" if count else "false")
+    return in_range.changed(lambda _, rows: lookup.join(rows, ["snapshot_id"], "semi"))
 
 
 def with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:

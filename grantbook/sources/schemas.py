@@ -19,6 +19,16 @@ CATALOG_TABLES = {
         name string, schema_id bigint, principal_id bigint""",
 }
 
+# What a server may export as well: the types and owners of objects, and its own rules of permissions.
+OPTIONAL_CATALOG_TABLES = {
+    "sys_object_details": """
+        server_name string, database_name string, object_id bigint, object_type string, principal_id bigint""",
+    "sys_permission_rules": """
+        server_name string, securable_type string, permission_name string, covering_permission string,
+        parent_permission string""",
+    "sys_fixed_role_permissions": "server_name string, role_name string, permission_name string, state string",
+}
+
 # What a snapshot holds. Facts carry names rather than catalog ids, so they can be applied elsewhere.
 FACT_TABLES = {
     "snapshot_users": """
@@ -45,7 +55,7 @@ REQUEST_SCHEMA = """
     create_logins boolean, copy_sid boolean, drop_login boolean, destination_database string,
     mapping_xml string"""
 
-INPUT_TABLES = {**CATALOG_TABLES, **HISTORY_TABLES, "access_requests": REQUEST_SCHEMA}
+INPUT_TABLES = {**CATALOG_TABLES, **OPTIONAL_CATALOG_TABLES, **HISTORY_TABLES, "access_requests": REQUEST_SCHEMA}
 
 # The database_name of a header whose snapshot covers the server level.
 SERVER_SNAPSHOT = "{Server-Permissions}"

@@ -4,6 +4,9 @@ Plain Parquet has no transactions, so nothing here is changed in place. A table
 each a folder that Spark wrote once. A change writes new segments and then publishes one small numbered
 file that lists the segments of every table. A job that stops earlier has changed nothing for readers.
 
+Every row has a *position*, and the file notes the range of positions in each segment. A lookup or an upsert
+thus opens only the segments that can hold its keys.
+
 The same file carries *marks*: notes on what has been done, such as the last stream batch. They are
 published with the data, which is what lets a restarted job neither skip nor repeat work.
 """
@@ -19,78 +22,96 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.files import Folder
+from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on
 from grantbook.scratch import write_unmarked
 from grantbook.session import run_together
 from grantbook.sources.schemas import column_names
+from grantbook.sources.segments import Extent, count_within, interval_of, read_segments
 
+# Files taken over from elsewhere have no segment name, and share the empty one.
 _SEGMENT_NAME = "/tables/[^/]+/([0-9a-z=-]+)/[^/]*$"
-
-
-def read_segments(spark: SparkSession, schema: str, segments: Sequence[str]) -> DataFrame:
-    """The rows of some Parquet paths, of which there may be none."""
-    if segments:
-        return spark.read.schema(schema).parquet(*segments)
-    return spark.sql(f"SELECT fields.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS fields) WHERE false")
+_NAME_OF_FILE = f"regexp_extract(file_path, '{_SEGMENT_NAME}')"
+# A large table is kept in about this many segments.
+_PARTS = 256
 
 
 class TableStore:
     """The tables in ``folder`` as last committed. One writer at a time; a second one's commit fails.
 
-    ``schemas`` declares the tables. A table that was never written is empty. A merge or upsert rewrites
-    a table as one segment once it has ``max_segments``.
+    ``schemas`` declares the tables; one that was never written is empty. A row's position comes from the
+    columns ``placed_by``, or else from its table's first: a single bigint is the position, and others are hashed.
+    Merges cut their rows into segments of ``segment_rows`` or more, and join up the small segments of a table
+    once it has ``max_segments`` of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str], max_segments: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, str],
+        placed_by: Sequence[str] = (),
+        max_segments: int = 64,
+        segment_rows: int = 10_000,
+    ):
         self.spark = spark
         self.schemas = schemas
         self.folder = Folder(spark, folder).uri
-        self._max_segments = max_segments
+        self._placed_by, self._max_segments, self._segment_rows = placed_by, max_segments, segment_rows
         self._commits = Folder(spark, f"{self.folder}/commits")
         newest = self._commits.last_name("*.json")
         state = json.loads(self._commits.read_text(newest)) if newest else {}
         self.version: int = state.get("version", 0)
         self.marks: dict[str, Any] = state.get("marks", {})
-        self._segments: dict[str, list[str]] = state.get("segments", {})
+        self._segments = {table: list(map(self._absolute, paths)) for table, paths in state.get("segments", {}).items()}
+        self._extents = {self._absolute(path): Extent(*extent) for path, extent in state.get("extents", {}).items()}
 
     def segments(self, table: str) -> list[str]:
         """The absolute paths of a table's committed segments."""
-        return [self.folder + path[1:] if path.startswith("./") else path for path in self._segments.get(table, [])]
+        return list(self._segments.get(table, []))
+
+    def extents(self, segments: Sequence[str]) -> dict[str, Extent]:
+        """The extents of those ``segments`` that have one. Any other may hold any row."""
+        return {segment: self._extents[segment] for segment in segments if segment in self._extents}
 
     def read(self, table: str, segments: Sequence[str] | None = None) -> DataFrame:
         """The committed rows of ``table``, or those of some segments. Later commits do not affect them."""
         return read_segments(self.spark, self.schemas[table], self.segments(table) if segments is None else segments)
 
-    def stage(self, table: str, rows: DataFrame) -> str:
+    def read_near(self, table: str, keys: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, but without the segments that can hold no row with the position of one of ``keys``."""
+        segments = self.segments(table) if segments is None else segments
+        hits = self._hits(table, keys, segments)
+        return self.read(table, [segment for segment in segments if hits.get(segment) != 0])
+
+    def stage(self, table: str, rows: DataFrame, extent: Extent | None = None) -> str:
         """Write ``rows`` as a new segment, which stays invisible until it is committed."""
         declared = rows.selectExpr(*column_names(self.schemas[table]))
-        return write_unmarked(declared, f"{self.folder}/tables/{table}/{uuid4().hex}")
+        segment = write_unmarked(declared, f"{self.folder}/tables/{table}/{uuid4().hex}")
+        if extent:
+            self._extents[segment] = extent
+        return segment
 
     def stage_by(self, table: str, rows: DataFrame, part: str) -> list[str]:
         """Write ``rows`` in one pass as a new segment for each of the few values of the expression ``part``."""
         folder, batch = f"{self.folder}/tables/{table}", uuid4().hex
         named = rows.selectExpr(*column_names(self.schemas[table]), f"concat_ws('-', '{batch}', {part}) AS segment")
-        named.write.partitionBy("segment").mode("append").parquet(folder)
-        return Folder(self.spark, folder).children(f"segment={batch}*")
+        named.hint("rebalance", "segment").write.partitionBy("segment").mode("append").parquet(folder)
+        return self._measured(table, Folder(self.spark, folder).children(f"segment={batch}*"))
 
     def stage_without(self, table: str, keys: DataFrame) -> list[str]:
         """The segments of ``table`` less the rows that match ``keys`` on all of its columns.
 
-        Only the key columns are scanned to find the segments with a match, and only those are rewritten.
+        A segment is left unread if its extent has no key, and dropped unread if all its positions are keys.
+        Of the others only the key columns are scanned, and only those with a match are rewritten.
         """
-        segments = self.segments(table)
-        if not segments:
-            return []
-        located = self.read(table).selectExpr(*keys.columns, "_metadata.file_path")
-        files = join_on(located, keys, keys.columns, "semi").selectExpr("file_path").distinct()
-        # Files taken over from elsewhere have no segment name, and share the empty one.
-        names = files.selectExpr(f"collect_set(regexp_extract(file_path, '{_SEGMENT_NAME}'))").first()[0]
-        touched = [segment for segment in segments if "".join(re.findall(_SEGMENT_NAME, f"{segment}/")) in names]
-        if not touched:
-            return segments
-        survivors = self.stage(table, join_on(self.read(table, touched), keys, keys.columns, "anti"))
-        untouched = [segment for segment in segments if segment not in touched]
-        return untouched if self.read(table, [survivors]).isEmpty() else [*untouched, survivors]
+        hits = self._hits(table, keys, self.segments(table))
+        spans = {segment: extent.high - extent.low + 1 for segment, extent in self.extents(list(hits)).items()}
+        emptied = dict(spans.items() & hits.items()) if keys.columns == [self._position(table)] else {}
+        segments = [segment for segment in self.segments(table) if segment not in emptied]
+        touched = self._with_match(table, keys, [segment for segment in segments if hits.get(segment) != 0])
+        survivors = join_on(self.read(table, touched), keys, keys.columns, "anti")
+        return self._replaced(table, segments, touched, survivors)
 
     def stage_merge(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> list[str]:
         """The segments of ``table`` with ``rows`` added, in place of the stored rows that share their ``key``."""
@@ -99,35 +120,101 @@ class TableStore:
 
     def commit(self, segments: Mapping[str, list[str]], marks: Mapping[str, Any] | None = None) -> None:
         """Publish new segment lists for some tables, and new values for some marks, in one step."""
+        listed = {**self._segments, **segments}
+        extents = self.extents([path for paths in listed.values() for path in paths])
         # The store's own segments are noted relative to it, so that the folder can be moved or copied.
-        listed = {table: list(map(self._relative, paths)) for table, paths in segments.items()}
         state = {
             "version": self.version + 1,
-            "segments": {**self._segments, **listed},
+            "segments": {table: list(map(self._relative, paths)) for table, paths in listed.items()},
+            "extents": {self._relative(path): extent for path, extent in extents.items()},
             "marks": {**self.marks, **(marks or {})},
         }
         self._commits.publish_text(f"{state['version']:012d}.json", json.dumps(state, indent=1))
-        self.version, self._segments, self.marks = state["version"], state["segments"], state["marks"]
+        self.version, self._segments, self.marks = state["version"], listed, state["marks"]
 
     def upsert(self, staged: Mapping[str, str], replacing: DataFrame) -> None:
         """Commit one staged segment per table, in place of the stored rows that match ``replacing``."""
         self.commit(run_together(self.spark, lambda table: self._merged(table, staged[table], replacing), staged))
 
     def unused_segments(self) -> list[str]:
-        """Segments that were replaced or never committed.
+        """Segments that were replaced or never committed, including any plain tables that the store began with.
 
         The store deletes nothing, because a running reader may still use them. They can be removed
-        once no job is running.
+        once no job is running. Nothing outside the store's folder is ever listed.
         """
-        in_use = {segment for table in self._segments for segment in self.segments(table)}
-        written = Folder(self.spark, self.folder).children("tables/*/[^_.]*")
-        return [segment for segment in written if segment not in in_use]
+        in_use = {segment for segments in self._segments.values() for segment in segments}
+        began_with = json.loads(self._commits.read_text(f"{1:012d}.json"))["segments"] if self.version else {}
+        adopted = {self._absolute(path) for paths in began_with.values() for path in paths}
+        root = Folder(self.spark, self.folder)
+        present = [*filter(adopted.__contains__, root.children("*.parquet")), *root.children("tables/*/[^_.]*")]
+        return [segment for segment in present if segment not in in_use]
 
     def _relative(self, path: str) -> str:
         return f".{path.removeprefix(self.folder)}" if path.startswith(f"{self.folder}/") else path
 
+    def _absolute(self, path: str) -> str:
+        return self.folder + path[1:] if path.startswith("./") else path
+
+    def _placing_columns(self, table: str) -> Sequence[str]:
+        return self._placed_by or column_names(self.schemas[table])[:1]
+
+    def _position(self, table: str) -> str:
+        columns = ", ".join(self._placing_columns(table))
+        return columns if re.search(rf"\b{columns} bigint", self.schemas[table]) else f"hash({columns})"
+
+    def _hits(self, table: str, keys: DataFrame, segments: Sequence[str]) -> dict[str, int]:
+        has_positions = set(self._placing_columns(table)) <= set(keys.columns)
+        return count_within(keys, self._position(table), self.extents(segments)) if has_positions else {}
+
+    def _with_match(self, table: str, keys: DataFrame, segments: list[str]) -> list[str]:
+        if not segments:
+            return []
+        located = self.read(table, segments).selectExpr(*keys.columns, "_metadata.file_path")
+        matches = join_on(located, keys, keys.columns, "semi")
+        if len(segments) == 1:
+            return [] if matches.isEmpty() else segments
+        names = matches.selectExpr("file_path").distinct().selectExpr(f"collect_set({_NAME_OF_FILE})").first()[0]
+        return [segment for segment in segments if _name_of(segment) in names]
+
+    def _measured(self, table: str, segments: list[str]) -> list[str]:
+        """Note the extents of new segments, and return those that have rows."""
+        if not segments:
+            return []
+        placed = self.read(table, segments).selectExpr(f"{self._position(table)} AS position", "_metadata.file_path")
+        files = aggregate(placed, ["file_path"], low="min(position)", high="max(position)", n="count(*)")
+        found = aggregate(files, [_NAME_OF_FILE], extent="struct(min(low), max(high), sum(n))").collect()
+        by_name = {name: Extent(*extent) for name, extent in found}
+        extents = {segment: by_name[_name_of(segment)] for segment in segments if _name_of(segment) in by_name}
+        self._extents.update(extents)
+        return list(extents)
+
+    def _n_rows(self, segments: Sequence[str]) -> int:
+        return sum(extent.n_rows for extent in self.extents(segments).values())
+
+    def _usual_rows(self, segments: Sequence[str]) -> int:
+        return max(self._segment_rows, self._n_rows(segments) // _PARTS)
+
+    def _replaced(self, table: str, segments: list[str], old: list[str], rows: DataFrame) -> list[str]:
+        """``segments`` with ``rows``, cut by position into segments of the usual size, in place of ``old``."""
+        if not old:
+            return segments
+        kept, position = [segment for segment in segments if segment not in old], self._position(table)
+        n_parts = self._n_rows(old) // self._usual_rows(segments)
+        if n_parts < 2:
+            return kept + self._measured(table, [self.stage(table, rows)])
+        fractions = ", ".join(f"{part / n_parts}D" for part in range(1, n_parts))
+        cuts = self.read(table, old).selectExpr(f"percentile_approx({position}, array({fractions}))").first()[0]
+        return kept + self.stage_by(table, rows, interval_of(position, sorted(set(cuts))))
+
     def _merged(self, table: str, segment: str, replacing: DataFrame | None) -> list[str]:
-        kept = self.segments(table) if replacing is None else self.stage_without(table, replacing)
-        if len(kept) >= self._max_segments:
-            kept = [self.stage(table, self.read(table, kept))]
-        return [*kept, segment]
+        added = self._measured(table, [segment])
+        segments = (self.segments(table) if replacing is None else self.stage_without(table, replacing)) + added
+        usual = self._usual_rows(segments)
+        small = [each for each, extent in self.extents(segments).items() if 0 < 2 * extent.n_rows < usual]
+        oversized = added if self._n_rows(added) >= 2 * usual else []
+        uneven = oversized + (small if len(small) > self._max_segments else [])
+        return self._replaced(table, segments, uneven, self.read(table, uneven))
+
+
+def _name_of(segment: str) -> str:
+    return "".join(re.findall(_SEGMENT_NAME, f"{segment}/"))

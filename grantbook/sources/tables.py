@@ -8,8 +8,10 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.sources.schemas import HISTORY_TABLES, INPUT_TABLES
-from grantbook.sources.store import TableStore, read_segments
+from grantbook.files import Folder
+from grantbook.sources.schemas import HISTORY_TABLES, INPUT_TABLES, OPTIONAL_CATALOG_TABLES
+from grantbook.sources.segments import count_within, read_segments
+from grantbook.sources.store import TableStore
 
 
 class DataFolders(NamedTuple):
@@ -33,8 +35,10 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(folder, table))
+    """Read an input table with its declared schema. An optional one is empty if it is not there."""
+    path = table_path(folder, table)
+    is_absent = table in OPTIONAL_CATALOG_TABLES and not Folder(spark, path).exists()
+    return read_segments(spark, INPUT_TABLES[table], [] if is_absent else [path])
 
 
 def read_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -42,9 +46,8 @@ def read_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, folders_of(data_dir).requests, "access_requests")
 
 
-def history_paths(spark: SparkSession, data_dir: DataDir) -> dict[str, list[str]]:
+def history_paths(store: TableStore) -> dict[str, list[str]]:
     """The Parquet paths of each history table: of the last commit if jobs keep the folder, or else plain."""
-    store = TableStore(spark, folders_of(data_dir).history, HISTORY_TABLES)
     if store.version:
         return {table: store.segments(table) for table in HISTORY_TABLES}
     return {table: [table_path(store.folder, table)] for table in HISTORY_TABLES}
@@ -105,16 +108,42 @@ class Catalog(Tables):
 
 
 class History(Tables):
-    """All stored snapshots: a header each, and a full copy of the access in five fact tables."""
+    """All stored snapshots: a header each, and a full copy of the access in five fact tables.
+
+    ``near(ids)`` gives the same history, less any files that are known to hold no ``snapshot_id`` of ``ids``.
+    """
+
+    def __init__(self, load: Callable[[str], DataFrame], near: Callable[[DataFrame], History] | None = None):
+        super().__init__(load)
+        self.near = near or (lambda ids: self)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: DataDir) -> Self:
-        paths = history_paths(spark, data_dir)
-        return cls(lambda table: read_segments(spark, HISTORY_TABLES[table], paths[table]))
+        return cls.of_store(TableStore(spark, folders_of(data_dir).history, HISTORY_TABLES))
+
+    @classmethod
+    def of_store(cls, store: TableStore) -> Self:
+        """The history in ``store`` as of now. Later commits do not affect it."""
+
+        def of_segments(segments: dict[str, list[str]]) -> Self:
+            def near(ids: DataFrame) -> Self:
+                hits = count_within(ids, "snapshot_id", store.extents(sum(segments.values(), [])))
+                return of_segments({table: [s for s in paths if hits.get(s) != 0] for table, paths in segments.items()})
+
+            return cls(lambda table: store.read(table, segments[table]), near)
+
+        return of_segments(history_paths(store))
+
+    def where(self, condition: str) -> Self:
+        return self.changed(lambda _, rows: rows.where(condition))
+
+    def changed(self, change: Callable[[str, DataFrame], DataFrame]) -> Self:
+        """The history with ``change`` applied to each table, given its name and its rows."""
+        return type(self)(lambda table: change(table, self.table(table)), lambda ids: self.near(ids).changed(change))
 
     def with_headers(self, headers: DataFrame) -> Self:
         """The same facts under other headers."""
-        return type(self)(lambda table: headers if table == "snapshot_headers" else self.table(table))
+        return self.changed(lambda table, rows: headers if table == "snapshot_headers" else rows)
 
     @property
     def headers(self) -> DataFrame:

@@ -65,7 +65,7 @@ def detect_request_bursts(
 
     def upsert(changed: DataFrame) -> dict[str, list[str]]:
         all_slots = store.stage_merge("slots", changed, ["server_name", "slot"])
-        affected = join_on(store.read("slots", all_slots), changed, ["server_name"], "semi")
+        affected = join_on(store.read_near("slots", changed, all_slots), changed, ["server_name"], "semi")
         bursts = store.stage_merge("bursts", _chain_slots(affected, gap_minutes), ["server_name"])
         return {"slots": all_slots, "bursts": bursts}
 
@@ -89,12 +89,12 @@ def _chain_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def open_request_confirmations(spark: SparkSession, folder: str) -> TableStore:
-    """The table ``confirmations``, and ``events``: the requests and headers that have arrived."""
+    """The table ``confirmations``, and ``events``: the requests and headers that have arrived, by day."""
     schemas = {
         "confirmations": """request_id bigint, server_name string, requested_at timestamp_ntz,
                             snapshot_id bigint, capture_date timestamp_ntz""",
-        "events": """server_name string, database_key string, happened_at timestamp_ntz, request_id bigint,
-                     snapshot_id bigint""",
+        "events": """day_number bigint, server_name string, database_key string, happened_at timestamp_ntz,
+                     request_id bigint, snapshot_id bigint""",
     }
     return TableStore(spark, folder, schemas)
 
@@ -118,7 +118,10 @@ def confirm_requests(
     )
 
     def upsert(arrived: DataFrame) -> dict[str, list[str]]:
+        arrived = arrived.selectExpr("*", "bigint(unix_date(to_date(happened_at))) AS day_number")
         events = store.stage_merge("events", arrived)
+        around = f"sequence(day_number - {within_days}, day_number + {within_days})"
+        days = arrived.select("day_number").distinct().selectExpr(f"explode({around}) AS day_number")
         reach = aggregate(
             arrived,
             _TARGET,
@@ -126,7 +129,7 @@ def confirm_requests(
             until=f"max(happened_at) + INTERVAL {within_days} DAYS",
             latest="max(happened_at)",
         )
-        nearby = join_on(store.read("events", events), reach, _TARGET).where(
+        nearby = join_on(store.read_near("events", days, events), reach, _TARGET).where(
             "happened_at BETWEEN since AND if(request_id IS NULL, until, latest)"
         )
         decided = store.stage_merge("confirmations", _first_snapshot_after(nearby, within_days), ["request_id"])

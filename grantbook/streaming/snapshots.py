@@ -22,7 +22,7 @@ def open_current_snapshots(spark: SparkSession, folder: str) -> TableStore:
     """The table ``current_snapshots``."""
     schema = """server_name string, database_name string, snapshot_id bigint, capture_date timestamp_ntz,
                 n_snapshots bigint"""
-    return TableStore(spark, folder, {"current_snapshots": schema})
+    return TableStore(spark, folder, {"current_snapshots": schema}, placed_by=DATABASE)
 
 
 def track_current_snapshots(store: TableStore, header_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -45,7 +45,7 @@ def open_membership_sightings(spark: SparkSession, folder: str) -> TableStore:
     """The table ``sightings``."""
     schema = """server_name string, database_name string, role_name string, user_name string,
                 first_seen timestamp_ntz, last_seen timestamp_ntz, is_gained boolean"""
-    return TableStore(spark, folder, {"sightings": schema})
+    return TableStore(spark, folder, {"sightings": schema}, placed_by=DATABASE)
 
 
 def track_membership_sightings(
@@ -63,7 +63,7 @@ def track_membership_sightings(
         arrived = with_header(memberships, headers).selectExpr(
             *_MEMBERSHIP, "capture_date AS first_seen", "capture_date AS last_seen"
         )
-        known = join_on(store.read("sightings"), arrived, _MEMBERSHIP, "semi")
+        known = join_on(store.read_near("sightings", arrived), arrived, _MEMBERSHIP, "semi")
         seen = aggregate(
             union_all([arrived, known]), _MEMBERSHIP, first_seen="min(first_seen)", last_seen="max(last_seen)"
         )

@@ -17,18 +17,18 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def sql_result(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
+def sql_result(data_dir: str, query: str, tables: Iterable[str] = INPUT_TABLES) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``query`` over a data folder."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for table in INPUT_TABLES:
+        for table in tables:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         result = database.sql(query)
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> int:
+def assert_matches_sql(result: DataFrame, data_dir: str, query: str, tables: Iterable[str] = INPUT_TABLES) -> int:
     """Check that ``result`` has just the columns and rows of ``query``; returns the number of rows."""
-    columns, expected = sql_result(data_dir, query)
+    columns, expected = sql_result(data_dir, query, tables)
     assert result.columns == columns
     found, wanted = Counter(rows(result)), Counter(expected)
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"

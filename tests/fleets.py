@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -35,7 +36,11 @@ def day(number: float) -> datetime:
 
 
 def write_table(path: Path, table: str, rows: list[tuple]) -> None:
-    fields = [field.split() for field in INPUT_TABLES[table].split(",")]
+    write_rows(path, INPUT_TABLES[table], rows)
+
+
+def write_rows(path: Path, columns: str, rows: list[tuple]) -> None:
+    fields = [field.split() for field in columns.split(",")]
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
@@ -48,6 +53,7 @@ class Fleet:
         self.rows = {table: [] for table in INPUT_TABLES}
         self._folder = folder
         self._versions = 0
+        self._request_ids = count(1)
 
     def write(self) -> str:
         """Write all tables as they are now to a new data folder."""
@@ -100,7 +106,7 @@ class Fleet:
         self.rows["snapshot_server_permissions"].append((snapshot_id, permission, kind, login))
 
     def request(self, kind, db=None, *, at=day(100), server="srv", **arguments) -> int:
-        request_id = len(self.rows["access_requests"]) + 1
+        request_id = next(self._request_ids)
         names = "snapshot user new_user login_type create_logins copy_sid drop_login destination xml".split()
         assert set(arguments) <= set(names)
         self.rows["access_requests"].append((request_id, at, kind, server, db, *map(arguments.get, names)))

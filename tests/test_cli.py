@@ -39,3 +39,33 @@ def test_a_stored_script_can_be_printed(spark, fleet, tmp_path, capsys):
     main(["print_script", "--scripts-dir", scripts, "--request-id", str(request_id)])
     lines = capsys.readouterr().out.split("\r\n")
     assert lines[:2] == ["-- Database: shop", "-- Snapshot ID: 7"] and len(lines) == 20
+
+
+def test_one_request_can_be_given_as_arguments_and_its_plan_is_shown_in_order(spark, fleet, capsys):
+    fleet.database()
+    fleet.header(7, day(1))
+    fleet.user(7, "ann")
+    fleet.member(7, "clerks", "ann")
+    fleet.request("clone", user="ann", new_user="somebody else")
+    request = ["--server-name", "srv", "--user-name", "Ann", "--new-user", "bob", "--no-create-logins"]
+    main(["clone_plan", "--data-dir", fleet.write(), *request])
+
+    shown = capsys.readouterr().out
+    assert [int(line.split("|")[4]) for line in shown.splitlines() if line.startswith("|1 ")] == list(range(1, 23))
+    assert "CREATE USER [bob]" in shown and "CREATE LOGIN" not in shown and "somebody else" not in shown
+
+
+def test_a_single_request_must_name_its_server(capsys):
+    with pytest.raises(SystemExit):
+        main(["remove_login_plan", "--user-name", "ann"])
+    assert "needs --server-name" in capsys.readouterr().err
+
+
+def test_the_report_is_shown_by_database_and_user(spark, fleet, capsys):
+    for snapshot_id, db in [(1, "b"), (2, "a")]:
+        fleet.header(snapshot_id, day(1), db)
+        for name in "yx":
+            fleet.user(snapshot_id, name)
+    main(["current_permissions", "--data-dir", fleet.write(), "--rows", "3"])
+    shown = [line.replace(" ", "").split("|")[4:6] for line in capsys.readouterr().out.splitlines() if "srv" in line]
+    assert shown == [["a", "x"], ["a", "y"], ["b", "x"]]

@@ -10,17 +10,11 @@ from tests.fleets import Fleet, fill_with_odd_rows
 
 DEFINITIONS = {name: name for name in commands() if name in defined_names()}
 DEFINITIONS["merge_current_grants"] = "current_grants"
-
-# Between them, these take every way that is meant for large data.
-WITH_LARGE_DATA_PLANS = [
-    "access_at_request_time",
-    "apply_plan",
-    "effective_permissions",
-    "nightly_run",
-    "role_drift_across_servers",
-    "snapshot_changes",
-    "snapshot_database",
-]
+# These neither count, broadcast, salt nor number anything, so no limit has a bearing on them.
+WITH_ONE_PLAN = """
+    select_databases current_snapshots expired_snapshots snapshot_coverage orphaned_users login_sid_mismatches
+    resolve_snapshot parse_user_mappings schema_ownership_resets droppable_users protected_users""".split()
+WITH_LARGE_DATA_PLANS = [name for name in DEFINITIONS if name not in WITH_ONE_PLAN and not name.startswith("capture_")]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +26,8 @@ def comparisons(request, spark, data_root, tmp_path_factory):
 
     folders["odd, as if large"] = folders["odd"]
     cramped = spark.newSession()
-    for limit in (limits.BROADCAST_VALUES, limits.LISTED_SNAPSHOTS, limits.WINDOW_ROWS, limits.UNSALTED_ROWS):
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", 2)
+    for limit in (limits.LISTED_SNAPSHOTS, limits.WINDOW_ROWS, limits.UNSALTED_ROWS):
         cramped.conf.set(limit.setting, 2)
 
     def compare(name, data):

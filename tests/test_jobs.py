@@ -1,19 +1,24 @@
 """What the batch jobs leave on disk, also when they are stopped halfway or run twice."""
 
+from pathlib import Path
+
 import pytest
 
 from grantbook import Catalog, History, read_requests
 from grantbook.definitions import with_definitions
-from grantbook.jobs import answer, current_grants, nightly, queries, retention, snapshot
+from grantbook.jobs import answer, commands, current_grants, nightly, queries, retention, snapshot
+from grantbook.jobs.deliveries import DELIVERY_TABLES, delivery_schema
 from grantbook.jobs.history import REPORT, HistoryStore
 from grantbook.jobs.ingest import load_catalog_exports
 from grantbook.operators import drift, reports
+from grantbook.plans.apply import apply_plan
 from grantbook.plans.impact import pending_changes
 from grantbook.sources.exports import EXPORT_FORMATS, write_export
 from grantbook.sources.schemas import CATALOG_TABLES, HISTORY_TABLES, SERVER_SNAPSHOT
+from grantbook.sources.store import TableStore
 from grantbook.sources.tables import read_table
 from tests.checks import assert_matches_sql, rows
-from tests.fleets import day, fill_with_odd_rows
+from tests.fleets import day, fill_with_odd_rows, write_rows
 
 
 class Stop(Exception):
@@ -68,7 +73,8 @@ def test_a_capture_stores_the_live_access_under_fresh_ids(spark, shop, tmp_path)
 
 
 def test_system_databases_can_be_left_out_of_a_new_history(spark, shop, tmp_path):
-    added = queries.snapshot_all_databases(spark, shop.write(), str(tmp_path / "history"), include_system=False)
+    folder = str(tmp_path / "history")
+    added = queries.snapshot_all_databases(spark, shop.write(), folder, day(120), include_system=False)
     assert rows(added, "snapshot_id", "database_name", "n_users") == [(1, "shop", 1)]
 
 
@@ -79,6 +85,81 @@ def test_a_folder_of_plain_history_tables_is_continued_in_place(spark, shop):
     assert rows(History.read(spark, data).headers, "snapshot_id") == [(1,), (2,), (10,), (11,)]
 
 
+def test_a_job_on_a_lasting_history_needs_a_run_time(spark, shop, tmp_path):
+    with pytest.raises(ValueError, match="run_time"):
+        queries.nightly_run(spark, shop.write(), str(tmp_path / "history"))
+
+
+def test_a_new_request_is_captured_even_at_a_time_that_was_used_before(spark, shop, tmp_path):
+    def capture(*names):
+        shop.rows["access_requests"].clear()
+        for name in names:
+            shop.request("snapshot", name)
+        added = queries.snapshot_database(spark, shop.write(), str(tmp_path / "history"), day(120))
+        return rows(added, "snapshot_id", "database_name", "n_users")
+
+    assert capture("shop") == [(1, "shop", 1)]
+    assert capture("master") == [(2, "master", 0)]
+    assert capture("master", "shop") == [(1, "shop", 1), (2, "master", 0)]
+
+
+def test_a_long_history_remembers_every_run_and_is_opened_only_where_needed(spark, shop, tmp_path, monkeypatch):
+    shop.request("apply", "shop", snapshot=6)
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    snapshot.snapshot_all_databases(store, Catalog.read(spark, shop.write()), day(1))
+    del shop.rows["sys_databases"][0]
+    data = shop.write()
+    for night in [*range(2, 11), 1]:
+        snapshot.snapshot_all_databases(store, Catalog.read(spark, data), day(night))
+    assert rows(store.history().headers, "count(*)", "max(snapshot_id)") == [(11, 11)]
+
+    nights, opened, read = store.segments("snapshot_permissions"), set(), TableStore.read
+
+    def noting_files(self, table, segments=None):
+        found = read(self, table, segments)
+        opened.update(Path(file).parent.name for file in found.inputFiles())
+        return found
+
+    def nights_opened_by(job):
+        opened.clear()
+        job(History.read(spark, store.folder))
+        return [night for night, segment in enumerate(nights, 1) if Path(segment).name in opened]
+
+    monkeypatch.setattr(TableStore, "read", noting_files)
+    assert nights_opened_by(reports.current_permissions) == [1, 10]
+    assert nights_opened_by(lambda history: apply_plan(history, read_requests(spark, data))) == [5]
+    assert nights_opened_by(lambda _: retention.purge_snapshots(store, day(10), 6)) == []
+    assert rows(store.history().permissions, "snapshot_id") == [(n,) for n in range(5, 12)]
+
+
+def test_plain_tables_are_listed_as_unused_once_a_purge_has_replaced_them(spark, shop, tmp_path):
+    data = shop.write()
+    seeded, in_place = HistoryStore(spark, str(tmp_path / "history"), seed=data), HistoryStore(spark, data)
+    for store, expected in [(seeded, []), (in_place, ["snapshot_headers.parquet", "snapshot_users.parquet"])]:
+        retention.purge_snapshots(store, day(120), 90)
+        assert [Path(segment).name for segment in store.unused_segments()] == expected
+
+
+def test_deliveries_with_colliding_ids_are_imported_once_and_whole(spark, tmp_path, monkeypatch):
+    def deliver(number, **tables):
+        for table in DELIVERY_TABLES:
+            write_rows(tmp_path / str(number) / f"{table}.parquet", delivery_schema(table), tables.get(table, []))
+        imported = commands.import_server_histories(spark, str(tmp_path / str(number)), number, folder)
+        return rows(imported, "snapshot_id", "server_name", "local_id", "delivery", "n_memberships")
+
+    folder = str(tmp_path / "history")
+    headers = [("b", 1, "shop", day(1)), ("a", 1, "shop", day(2)), ("a", 2, "shop", day(3))]
+    members = [("b", 1, "clerks", "ann"), ("b", 1, "clerks", "ann"), ("a", 2, "clerks", "bob"), ("a", 9, "lost", "x")]
+    assert deliver(1, headers=headers[:2], memberships=members[:2]) == [(1, "a", 1, 1, 0), (2, "b", 1, 1, 2)]
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(HistoryStore, "commit", stop)
+        deliver(2, headers=headers, memberships=members)
+    assert deliver(2, headers=headers, memberships=members)[1:] == [(2, "b", 1, 1, 2), (3, "a", 2, 2, 1)]
+    assert len(deliver(3, headers=headers, memberships=members)) == 3 and HistoryStore(spark, folder).version == 2
+    stored = rows(History.read(spark, folder).memberships)
+    assert stored == [(2, "clerks", "ann"), (2, "clerks", "ann"), (3, "clerks", "bob")]
+
+
 def test_requests_for_unknown_databases_are_reported(spark, shop, tmp_path):
     for name in ["SHOP", "shop ", "shed", None]:
         shop.request("snapshot", name)
@@ -90,7 +171,7 @@ def test_requests_for_unknown_databases_are_reported(spark, shop, tmp_path):
 def test_a_stopped_capture_is_invisible_and_is_finished_from_disk(spark, shop, tmp_path, monkeypatch):
     data, folder = shop.write(), str(tmp_path / "history")
     catalog, store = Catalog.read(spark, data), HistoryStore(spark, folder, seed=data)
-    snapshot.stage_capture(store, catalog, snapshot.fleet_targets(catalog), day(120), "everything")
+    snapshot.stage_capture(store, catalog, snapshot.fleet_targets(catalog), day(120))
     assert contents(History.read(spark, folder)) == contents(History.read(spark, data))
     assert store.unused_segments() == []
 

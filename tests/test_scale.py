@@ -5,6 +5,7 @@ import re
 import pytest
 
 from grantbook import History, limits
+from grantbook.functions import graphs
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on, lookup_join, salted_join
 from grantbook.functions.numbering import number_rows
@@ -53,16 +54,22 @@ def test_a_salted_join_spreads_its_output(spark, like_a_cluster, skewed):
     assert largest_task_share(salted_join(skewed, grants, ["key"])) < 0.3
 
 
+def test_a_role_with_many_members_and_many_parents_is_followed_in_many_tasks(spark, like_a_cluster):
+    members = spark.range(2_000).selectExpr("id + 100 AS member", "0L AS role", "1 AS depth")
+    parents = spark.range(1, 30).selectExpr("0L AS member", "id AS role", "1 AS depth")
+    assert largest_task_share(graphs._extend(members, parents, []).withColumnRenamed("member", "id")) < 0.4
+
+
 def test_a_large_group_is_numbered_in_many_tasks(like_a_cluster, skewed):
     numbered = number_rows(skewed, ["key"], ["id"], "n")
     assert numbered.where("n <> if(key = 0, id / 2 + 1, 1)").isEmpty()
     assert largest_task_share(numbered.where("n > 0")) < 0.3
 
 
-def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, configure, skewed, capsys):
-    lookup = spark.range(100).selectExpr("id AS key")
-    for limit, is_broadcast in [(100, True), (99, False)]:
-        configure(limits.BROADCAST_VALUES.setting, limit)
+def test_a_lookup_is_broadcast_only_if_its_bytes_are_within_the_limit(spark, configure, skewed, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    for name_length, is_broadcast in [(64, True), (128, False)]:
+        lookup = spark.range(100).selectExpr("id AS key", f"repeat('é', {name_length}) AS name")
         lookup_join(skewed, lookup, ["key"]).explain("extended")
         assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
 

@@ -53,12 +53,27 @@ def test_a_merge_rewrites_only_the_segments_that_it_touches(open_store, numbers)
     assert rows(earlier_reader) == [(0, "a"), (1, "a"), (2, "b"), (3, "b")]
 
 
-def test_segments_do_not_pile_up(open_store, numbers):
-    store = open_store(max_segments=3)
+def test_small_segments_are_joined_up_and_large_ones_left_alone(open_store, numbers):
+    store = open_store(max_segments=3, segment_rows=100)
+    merge(store, numbers(6, 100, "large"))
+    (large,) = store.segments("numbers")
     for start in range(6):
         merge(store, numbers(start, start + 1, "a"))
-        assert len(store.segments("numbers")) <= 3
-    assert rows(store.read("numbers"), "id") == [(n,) for n in range(6)]
+        assert large in store.segments("numbers") and len(store.segments("numbers")) <= 1 + 3
+    assert rows(store.read("numbers"), "id") == [(n,) for n in range(100)]
+
+
+@pytest.mark.parametrize("key", [["id"], ["id", "label"]])
+def test_an_upsert_reads_and_rewrites_a_small_share_of_a_large_table(open_store, numbers, key):
+    store = open_store(placed_by=key)
+    store.commit({"numbers": store.stage_merge("numbers", numbers(0, 200_000, "a"), key)})
+    for changed in (5, 77_777, 5, 199_999):
+        store, row = open_store(placed_by=key), numbers(changed, changed + 1, "a")
+        assert store.read_near("numbers", row).count() < 11_000
+        before, after = store.segments("numbers"), store.stage_merge("numbers", row, key)
+        assert store.read("numbers", [segment for segment in after if segment not in before]).count() < 11_000
+        store.commit({"numbers": after})
+    assert rows(store.read("numbers"), "count(*)", "count(DISTINCT id)") == [(200_000, 200_000)]
 
 
 def test_a_copied_store_uses_its_own_files(spark, open_store, numbers, tmp_path):
@@ -100,9 +115,6 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_local_session_without_a_checkpoint_folder_gets_one():
-    chosen = []
-    context = SimpleNamespace(master="local", getCheckpointDir=lambda: "".join(chosen), setCheckpointDir=chosen.append)
-    session = SimpleNamespace(sparkContext=context, conf={})
-    assert checkpoint_folder(session) == checkpoint_folder(session) == chosen[0]
-    assert Path(chosen[0]).is_dir()
+def test_a_local_session_needs_no_checkpoint_folder_and_is_not_given_one():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()

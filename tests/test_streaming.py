@@ -132,3 +132,19 @@ def test_a_request_is_confirmed_by_the_first_snapshot_within_a_week(spark, fleet
     fleet.header(4, day(12))
     fleet.header(3, day(12))
     assert confirmations() == [(1, 3), (2, 2), (3, None)]
+
+
+def test_a_batch_of_confirmations_reads_only_the_events_of_nearby_days(spark, fleet, deliver, store_dir, monkeypatch):
+    def confirm():
+        requests.confirm_requests(store, deliver("access_requests"), deliver("snapshot_headers")).awaitTermination()
+
+    store = requests.open_request_confirmations(spark, store_dir)
+    for at in (day(1), day(50)):
+        fleet.request("restore", "shop", at=at)
+        confirm()
+    (old, recent), opened, read = store.segments("events"), [], store.read
+    monkeypatch.setattr(store, "read", lambda table, segments: opened.extend(segments) or read(table, segments))
+    fleet.header(1, day(55))
+    confirm()
+    assert recent in opened and old not in opened
+    assert rows(read("confirmations"), "request_id", "snapshot_id") == [(1, None), (2, 1)]
