@@ -198,7 +198,7 @@ def object_readers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def implied_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """What the server would allow or deny each user, given wider grants, fixed roles and ownership."""
+    """What the server would allow or deny each user on each securable, given wider grants, roles and ownership."""
     return implied.implied_permissions(Catalog.read(spark, data_dir))
 
 

@@ -9,6 +9,8 @@ the pairs of user and object grow with the square of a database. The counts are
   count is the sum of the tallies of its database, its schema and itself.
 * Users that share the same large roles form a *cohort*. A large role's rule moves whole cohort tallies,
   so it is never handed out to the members.
+* Objects of a schema on which the large roles have the same rules, or none, follow one *model* object.
+  Cohorts are moved once for the model, and another object costs only what its own rules do.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, set_fingerprint, union_all
-from grantbook.functions.joins import join_on
+from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.privileges import with_sources
 from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, FIRST_ORDINARY_PRINCIPAL
@@ -28,7 +30,9 @@ _TARGET = (*DATABASE, "class_desc", "major_id")
 _SOURCE = (*DATABASE, "source")
 _USER = (*DATABASE, "principal_id")
 _OBJECT = (*DATABASE, "object_id", "object_name")
+_MODEL = (*DATABASE, "model")
 _WHOLE_DATABASE = ("'DATABASE' AS class_desc", "0L AS major_id")
+_TARGETS_ABOVE = "stack(2, 'DATABASE', 0L, 'SCHEMA', schema_id) AS (class_desc, major_id)"
 _COVERING_TARGETS = """stack(3, 'DATABASE', 0L, 'SCHEMA', schema_id, 'OBJECT_OR_COLUMN', object_id)
                        AS (class_desc, major_id)"""
 
@@ -51,14 +55,21 @@ def object_readers(catalog: Catalog, large_role_size: int = 64) -> DataFrame:
     tallies = materialize(_tallies(users, own, objects))
 
     cohorts = join_on(sources.where("is_large"), users, _USER).selectExpr(*_SOURCE, "cohort").distinct()
-    shared = aggregate(join_on(cohorts, narrow_rules, _SOURCE), [*_TARGET, "cohort"], bits="bit_or(bits)")
+    shared_rules = join_on(narrow_rules, sources.where("is_large"), _SOURCE, "semi")
+    objects = materialize(_with_models(objects, shared_rules))
     covered = objects.selectExpr("*", _COVERING_TARGETS)
-    shared = aggregate(join_on(covered, shared, _TARGET), [*_OBJECT, "schema_id", "cohort"], bits="bit_or(bits)")
-    cohort_moves = _moves(join_on(shared.selectExpr("*", _COVERING_TARGETS), tallies, [*_TARGET, "cohort"]))
+    model_rules = join_on(covered.where("object_id = model"), shared_rules, _TARGET)
+    reached = salted_join(cohorts, model_rules, _SOURCE)
+    shared = materialize(aggregate(reached, [*_MODEL, "schema_id", "cohort"], bits="bit_or(bits)"))
+
+    from_above = _moves(join_on(shared.selectExpr("*", _TARGETS_ABOVE), tallies, [*_TARGET, "cohort"]))
+    inherited_moves = join_on(objects, aggregate(from_above, [*_MODEL, "standing"], n="sum(n)"), _MODEL)
+    on_objects = join_on(covered.where("class_desc = 'OBJECT_OR_COLUMN'"), tallies, _TARGET)
+    own_moves = _moves(join_on(on_objects, shared.drop("schema_id"), [*_MODEL, "cohort"]))
 
     totals = aggregate(tallies, [*_TARGET, "standing"], n="sum(n)")
     return aggregate(
-        union_all([join_on(covered, totals, _TARGET, "left"), cohort_moves]),
+        union_all([join_on(covered, totals, _TARGET, "left"), inherited_moves, own_moves]),
         _OBJECT,
         n_readers=f"sum(if(standing = {_ALLOWED}, n, 0))",
         n_blocked=f"sum(if(standing = {_ALLOWED | _DENIED}, n, 0))",
@@ -102,6 +113,17 @@ def _sources(catalog: Catalog, rules: DataFrame, large_role_size: int) -> DataFr
     return join_on(sources, reach, _SOURCE)
 
 
+def _with_models(objects: DataFrame, shared_rules: DataFrame) -> DataFrame:
+    """Each object with its ``model``: the least object of its schema that has the same ``shared_rules``."""
+    patterns = aggregate(
+        shared_rules.where("class_desc = 'OBJECT_OR_COLUMN'"),
+        [*DATABASE, "major_id AS object_id"],
+        pattern=set_fingerprint(["source", "bits"]),
+    )
+    patterned, alike = join_on(objects, patterns, [*DATABASE, "object_id"], "left"), [*DATABASE, "schema_id", "pattern"]
+    return join_on(patterned, aggregate(patterned, alike, model="min(object_id)"), alike)
+
+
 def _tallies(users: DataFrame, own_rules: DataFrame, objects: DataFrame) -> DataFrame:
     """Per cohort, target and standing, the users there by database rules, and the moves by ``own_rules``."""
     own = aggregate(own_rules, [*_TARGET, "principal_id"], bits="bit_or(bits)")

@@ -1,16 +1,26 @@
 """What the live catalog lets users do."""
 
+import random
+
 import pytest
 
 from grantbook import Catalog
 from grantbook.definitions import sql_definition
-from grantbook.operators import capture
-from grantbook.operators.implied import check_permissions, implied_permissions, permissions_on_objects
+from grantbook.operators import capture, readers
+from grantbook.operators.implied import (
+    check_permissions,
+    implied_permissions,
+    permission_changes,
+    permissions_on_objects,
+)
 from grantbook.operators.readers import object_readers
+from grantbook.scratch import materialize
+from grantbook.sources.schemas import DATABASE, RIGHT
 from tests.checks import assert_matches_sql, rows
 from tests.fleets import Fleet, fill_with_odd_rows
 
 OBJECT = "OBJECT_OR_COLUMN"
+PATH = "concat_ws('.', coalesce(schema_name, ''), object_name, column_name)"
 # User, permission and securable; then whether it is allowed, and on what basis.
 DECISIONS = [
     ("reader", "SELECT", "sales.orders", True, "fixed_role"),
@@ -95,8 +105,49 @@ def test_questions_are_decided_as_a_server_would(spark, office):
     assert answers == sorted(DECISIONS, key=lambda decision: decision[:3])
 
 
-def test_a_permission_is_listed_where_it_starts_or_changes(office):
-    listed = implied_permissions(office).where("user_name = 'reader'")
+def test_every_decision_that_a_rule_reaches_is_listed_once(office):
+    listed = rows(implied_permissions(office), "user_name", "permission_name", PATH, "is_allowed", "basis")
+    answers = {row[:3]: row[3:] for row in listed}
+    assert len(answers) == len(listed)
+    assert [(*decision[:3], *answers.get(decision[:3], (False, None))) for decision in DECISIONS] == DECISIONS
+    everywhere = ["", "hr", "hr.pay", "hr.pay.amount", "hr.pay.name", "sales", "sales.orders"]
+    assert [row[2] for row in listed if row[:2] == ("dbo", "SELECT")] == everywhere
+
+
+def test_the_listing_answers_as_asking_every_question_would(spark, data_root):
+    catalog = Catalog.read(spark, str(data_root / "sf0.001"))
+    listed = materialize(implied_permissions(catalog))
+    users, rights = (listed.select(*DATABASE, *more).distinct() for more in (["user_name"], RIGHT[1:]))
+    asked = check_permissions(catalog, users.join(rights, list(DATABASE))).where("basis IS NOT NULL")
+    assert rows(asked, *listed.columns) == rows(listed)
+
+
+def test_exported_rules_types_and_owners_take_the_place_of_the_usual_ones(spark, fleet):
+    for principal_id, name in [(5, "ann"), (6, "bob")]:
+        fleet.principal(principal_id, name)
+    fleet.principal(7, "db_historian", "R", fixed=True)
+    fleet.live_member(7, 5)
+    fleet.securable("SCHEMA", 5, "sales")
+    for object_id, name, object_type, owner in [(50, "orders", "TABLE", None), (60, "refund", "PROCEDURE", 6)]:
+        fleet.securable("OBJECT", object_id, name, schema_id=5)
+        fleet.rows["sys_object_details"].append(("srv", "shop", object_id, object_type, owner))
+    fleet.rows["sys_fixed_role_permissions"].append(("srv", "db_historian", "AUDIT", "G"))
+    fleet.rows["sys_permission_rules"] += [
+        ("srv", "DATABASE", "VIEW ANYTHING", "AUDIT", None),
+        ("srv", "DATABASE", "VIEW ANY HISTORY", "VIEW ANYTHING", None),
+        ("srv", "SCHEMA", "VIEW HISTORY", None, "VIEW ANY HISTORY"),
+        ("srv", "TABLE", "VIEW HISTORY", None, "VIEW HISTORY"),
+        ("srv", "PROCEDURE", "EXECUTE", "CONTROL", "EXECUTE"),
+    ]
+    assert rows(implied_permissions(Catalog.read(spark, fleet.write())), "user_name", PATH, "permission_name") == [
+        *(("ann", "", permission) for permission in ["AUDIT", "VIEW ANY HISTORY", "VIEW ANYTHING"]),
+        *(("ann", path, "VIEW HISTORY") for path in ["sales", "sales.orders"]),
+        *(("bob", "sales.refund", permission) for permission in ["CONTROL", "EXECUTE"]),
+    ]
+
+
+def test_the_short_form_lists_a_permission_where_it_starts_or_changes(office):
+    listed = permission_changes(office).where("user_name = 'reader'")
     assert rows(listed, "schema_name", "object_name", "column_name", "permission_name", "is_allowed", "through") == [
         (None, None, None, "SELECT", True, "db_datareader"),
         ("hr", "pay", None, "SELECT", False, "staff"),
@@ -118,3 +169,32 @@ def test_reader_counts_do_not_depend_on_which_roles_count_as_large(spark, fleet,
     data = fill_with_odd_rows(fleet, seed=large_role_size).write()
     counted = object_readers(Catalog.read(spark, data), large_role_size)
     assert_matches_sql(counted, data, sql_definition("object_readers"))
+
+
+def test_counting_readers_takes_twice_the_rows_for_twice_the_users_and_objects(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def measured(join):
+        def join_and_count(*arguments):
+            joined = materialize(join(*arguments))
+            sizes.append(joined.count())
+            return joined
+
+        return join_and_count
+
+    def largest_join(n):
+        fleet, draw, roles = Fleet(tmp_path / str(n)), random.Random(n), range(10, 26)
+        for role_id in roles:
+            fleet.live_grant(role_id, "SELECT", "SCHEMA", 5)
+        for number in range(100, 100 + n):
+            fleet.principal(number, f"user {number}")
+            fleet.securable("OBJECT", number, f"table {number}", schema_id=5)
+            fleet.live_grant(0, "SELECT", OBJECT, number)
+            for role_id in draw.sample(roles, 6):
+                fleet.live_member(role_id, number)
+        assert set(rows(object_readers(Catalog.read(spark, fleet.write())), "n_readers")) == {(n,)}
+        return max(sizes)
+
+    for name in ("join_on", "salted_join"):
+        monkeypatch.setattr(readers, name, measured(getattr(readers, name)))
+    assert 2.2 * largest_join(500) > largest_join(1000)
