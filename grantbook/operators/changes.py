@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from grantbook.functions.expressions import aggregate, union_all
 from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
+from grantbook.operators.reports import holdings
 from grantbook.operators.snapshots import timeline, usable, with_header
 from grantbook.sources.schemas import DATABASE, FACT_TABLES, GRANT, HEADER, column_names
 from grantbook.sources.tables import History
@@ -65,15 +66,29 @@ def membership_changes(history: History) -> DataFrame:
     return _audit_trail(transitions(history.memberships, snapshots, membership), snapshots, membership)
 
 
+def change_counts(history: History) -> DataFrame:
+    """How many grants and roles each name had ``added`` or ``removed`` since the snapshot of ``previous_date``."""
+    snapshots = grant_timeline(history)
+    changes = transitions(holdings(history), snapshots, [*GRANT, "role_name"])
+    return aggregate(
+        _between_snapshots(changes, snapshots),
+        [*HEADER, "previous_date", "user_name", "change"],
+        n_grants="count(class_desc)",
+        n_roles="count(role_name)",
+    )
+
+
+def _between_snapshots(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    previous = snapshots.selectExpr(
+        *DATABASE, "position + 1 AS position", "snapshot_id AS previous_snapshot_id", "capture_date AS previous_date"
+    )
+    paired = join_on(changes, join_on(snapshots, previous, _POSITION), _POSITION)
+    return paired.selectExpr("*", "if(is_held, 'added', 'removed') AS change")
+
+
 def _audit_trail(changes: DataFrame, snapshots: DataFrame, item: Sequence[str]) -> DataFrame:
-    previous = snapshots.selectExpr(*DATABASE, "position + 1 AS position", "snapshot_id AS previous_snapshot_id")
-    return join_on(changes, join_on(snapshots, previous, _POSITION), _POSITION).selectExpr(
-        *DATABASE,
-        "previous_snapshot_id",
-        "snapshot_id",
-        "capture_date",
-        "if(is_held, 'added', 'removed') AS change",
-        *item,
+    return _between_snapshots(changes, snapshots).selectExpr(
+        *DATABASE, "previous_snapshot_id", "snapshot_id", "capture_date", "change", *item
     )
 
 

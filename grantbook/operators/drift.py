@@ -26,7 +26,7 @@ def live_holdings(catalog: Catalog) -> DataFrame:
 
 def surplus_access(catalog: Catalog, history: History) -> DataFrame:
     """Live memberships and grants that the newest snapshot lacks. Applying it would leave them in place."""
-    newest = _newest_of_live_databases(catalog, history)
+    newest = newest_of_live_databases(catalog, history)
     access = [*DATABASE, f"{ACCESS_KIND} AS kind", "user_name", "role_name", "state", "permission_name"]
     live = join_on(live_holdings(catalog), newest.headers, DATABASE).selectExpr(*access, *SECURABLE)
     recorded = with_header(holdings(newest), newest.headers).selectExpr(*access, *SECURABLE)
@@ -38,7 +38,7 @@ def unrestorable_grants(catalog: Catalog, history: History) -> DataFrame:
 
     Either no plan scripts the grantee (``unmapped_grantee``), or the schema, object or column is gone.
     """
-    newest = _newest_of_live_databases(catalog, history)
+    newest = newest_of_live_databases(catalog, history)
     scripted = newest.users.selectExpr(*USER).union(newest.roles.selectExpr("snapshot_id", "role_name"))
     objects = capture.objects(catalog)
     columns = join_on(capture.columns(catalog), objects, [*DATABASE, "major_id"])
@@ -57,6 +57,7 @@ def unrestorable_grants(catalog: Catalog, history: History) -> DataFrame:
     ).where("reason IS NOT NULL")
 
 
-def _newest_of_live_databases(catalog: Catalog, history: History) -> History:
+def newest_of_live_databases(catalog: Catalog, history: History) -> History:
+    """The newest snapshot of each database that is online now."""
     live = capture.select_databases(catalog).drop("is_system")
     return within(history, join_on(current_snapshots(history.headers), live, DATABASE))

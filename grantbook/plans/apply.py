@@ -42,12 +42,20 @@ def apply_batch(history: History, requests: DataFrame) -> TaskBatch:
 
 def apply_plan(history: History, requests: DataFrame) -> DataFrame:
     """Each apply request's plan for a person to read, with a header and titled sections."""
-    return in_order(readable_lines(apply_batch(history, requests)), "section")
+    batch = apply_batch(history, requests)
+    return in_order(readable_lines(batch), "section", census=line_census(batch))
 
 
 def executable_statements(history: History, requests: DataFrame) -> DataFrame:
     """Each apply request's plan for a tool to run, one self-contained statement at a time."""
-    return in_order(executable_lines(apply_batch(history, requests)), "section")
+    batch = apply_batch(history, requests)
+    return in_order(executable_lines(batch), "section", census=line_census(batch))
+
+
+def line_census(batch: TaskBatch) -> DataFrame:
+    """For each stored row of the batch, its ``request_id`` and the most lines, ``n_rows``, that it gives."""
+    most = [(batch.tasks, len(list(_layout()))), (batch.captured, 1), (batch.principal_map, 2), (batch.mapped_facts, 1)]
+    return union_all(rows.selectExpr("request_id", f"{n_lines} AS n_rows") for rows, n_lines in most)
 
 
 def readable_lines(batch: TaskBatch) -> DataFrame:

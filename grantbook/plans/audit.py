@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, name_key
-from grantbook.functions.joins import join_on, salted_join
+from grantbook.functions.expressions import aggregate, name_key, week_of
+from grantbook.functions.joins import flag_matches, join_on, salted_join
 from grantbook.operators.reports import count_holdings, holdings
 from grantbook.operators.snapshots import current, timeline, with_header
 from grantbook.plans.apply import apply_tasks
 from grantbook.plans.batch import TaskBatch
-from grantbook.plans.requests import USER_KEY, of_type
+from grantbook.plans.removal import login_removals
+from grantbook.plans.requests import DATABASE_KEY, USER_KEY, of_type
 from grantbook.plans.restore import restore_tasks
 from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, HEADER
-from grantbook.sources.tables import History
+from grantbook.sources.tables import Catalog, History
 
 _PERSON = ("server_name", "user_key")
 _EITHER_NAME = f"explode(array({name_key('user_name')}, {name_key('login_name')})) AS user_key"
@@ -41,9 +42,9 @@ def access_at_request_time(history: History, requests: DataFrame) -> DataFrame:
         held.where("needed_from <= needed_until"),
         [*HEADER, "user_key", "replaced_at", "needed_from", "needed_until"],
     )
-    weekly = counts.selectExpr("*", f"explode(sequence({_week('needed_from')}, {_week('needed_until')})) AS week")
+    weekly = counts.selectExpr("*", f"explode(sequence({week_of('needed_from')}, {week_of('needed_until')})) AS week")
     return (
-        salted_join(asked.selectExpr("*", f"{_week('requested_at')} AS week"), weekly, [*_PERSON, "week"])
+        salted_join(asked.selectExpr("*", f"{week_of('requested_at')} AS week"), weekly, [*_PERSON, "week"])
         .where("capture_date <= requested_at AND (replaced_at IS NULL OR requested_at < replaced_at)")
         .selectExpr("request_id", *DATABASE, "snapshot_id", "capture_date", "n_roles", "n_grants")
     )
@@ -68,27 +69,33 @@ def removal_follow_up(history: History, requests: DataFrame) -> DataFrame:
     )
 
 
-def revived_users(history: History, requests: DataFrame) -> DataFrame:
+def revived_users(catalog: Catalog, history: History, requests: DataFrame) -> DataFrame:
     """Accounts that an apply or restore request would create although their removal was requested before.
 
     A snapshot knows nothing of later offboarding, so restoring it quietly lets people back in. An account
-    counts if its user or login name was named in a removal request on the same server.
+    counts if a removal on the same server that would not be refused named its user or login, and if the plan
+    ``creates_user`` or ``creates_login`` because the catalog lacks it now.
     """
     batch = TaskBatch(history, apply_tasks(history, requests).union(restore_tasks(history, requests)))
     accounts = batch.principal_map.where("NOT is_role").withColumnRenamed("new_user", "user_name")
-    removals = aggregate(_people(of_type(requests, "remove_login")), _PERSON, removal_at="min(requested_at)")
+    accepted = login_removals(catalog, requests).where("status = 'ok'")
+    removals = aggregate(accepted, _PERSON, removal_at="min(requested_at)")
     suspects = join_on(accounts.selectExpr("*", _EITHER_NAME), removals, _PERSON)
     dated = join_on(suspects, requests.selectExpr("request_id", "requested_at"), ["request_id"])
+    dated = dated.where("removal_at < requested_at").selectExpr(
+        "* EXCEPT (user_key)", DATABASE_KEY, USER_KEY, f"{name_key('login_name')} AS login_key"
+    )
+
+    users = catalog.database_principals.selectExpr("server_name", DATABASE_KEY, f"{name_key('name')} AS user_key")
+    logins = catalog.server_principals.selectExpr("server_name", f"{name_key('name')} AS login_key")
+    checked = flag_matches(flag_matches(dated, users, users.columns, "has_user"), logins, logins.columns, "has_login")
+    created = ["NOT has_user AS creates_user", "create_logins AND NOT has_login AS creates_login"]
     return aggregate(
-        dated.where("removal_at < requested_at"),
-        ["request_id", *DATABASE, "snapshot_id", "user_name", "login_name"],
+        checked,
+        ["request_id", *DATABASE, "snapshot_id", "user_name", "login_name", *created],
         removal_requested_at="min(removal_at)",
-    )
+    ).where("creates_user OR creates_login")
 
 
 def _people(requests: DataFrame) -> DataFrame:
     return requests.where("user_name IS NOT NULL").selectExpr("request_id", "requested_at", "server_name", USER_KEY)
-
-
-def _week(moment: str) -> str:
-    return f"unix_date(to_date({moment})) div 7"

@@ -23,6 +23,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from grantbook import limits
 from grantbook.functions.expressions import aggregate, name_key, type_code, union_all
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.snapshots import fetch_snapshots
@@ -36,13 +37,19 @@ _ORIGINAL = ("snapshot_id", "original_key")
 
 
 class TaskBatch:
-    """The rows from which the statements of some tasks are written."""
+    """The rows from which the statements of some tasks are written. Each table is stored when first used."""
 
     def __init__(self, history: History, tasks: DataFrame):
         tasks = materialize(tasks)
         self.tasks = tasks.where("status = 'ok'")
         self.refused = tasks.where("status <> 'ok'")
         self._history = fetch_snapshots(history, self.tasks)
+        # Both joins of tasks with snapshots are crowded only where many tasks or renames share a snapshot.
+        originals = f"transform(renames, entry -> {name_key('entry.original_user')})"
+        readers = f"sum(1 + coalesce(size(renames) - size(array_distinct({originals})), 0))"
+        crowds = aggregate(self.tasks, ["snapshot_id"], n=readers)
+        is_even = crowds.where(f"n > {limits.UNSALTED_ROWS.for_session_of(tasks)}").isEmpty()
+        self._join = join_on if is_even else salted_join
 
     @cached_property
     def captured(self) -> DataFrame:
@@ -61,7 +68,7 @@ class TaskBatch:
             .selectExpr("*", "explode(array(original_key, NULL)) AS user_key")
         )
         asked = self.tasks.selectExpr(*_TASK, "user_key")
-        return salted_join(asked, offered, ["snapshot_id", "user_key"])
+        return materialize(self._join(asked, offered, ["snapshot_id", "user_key"]))
 
     @cached_property
     def principal_map(self) -> DataFrame:
@@ -80,7 +87,7 @@ class TaskBatch:
         """Each row of the map with everything that the snapshot says about its original.
 
         ``fact`` tells whether that is a ``credential``, a ``membership`` or a ``grant``. The three tables
-        go through one join; a filter on ``fact`` prunes the others from the plan.
+        go through one join.
         """
 
         def facts(rows: DataFrame, fact: str, *columns: str) -> DataFrame:
@@ -94,7 +101,7 @@ class TaskBatch:
                 facts(self._history.permissions, "grant", "state_desc", *ENTRY),
             ]
         )
-        return salted_join(self.principal_map, everything, _ORIGINAL)
+        return materialize(self._join(self.principal_map, everything, _ORIGINAL))
 
     def _renames(self) -> DataFrame:
         return (

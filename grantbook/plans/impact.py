@@ -31,11 +31,16 @@ def pending_changes(catalog: Catalog, history: History, requests: DataFrame) ->
     adds, so access that the destination has beyond the snapshot is not listed.
     """
     batch = apply_batch(history, requests)
+    return missing_items(batch, of_databases(catalog, batch.tasks))
+
+
+def missing_items(batch: TaskBatch, destinations: Catalog) -> DataFrame:
+    """What the tasks of a batch script and the catalog of their ``destinations`` lacks."""
     compared = ["if(kind = 'login', NULL, database_name)", "role_type", *_ITEM]
     keys = {f"key_{index}": name_key(text) for index, text in enumerate(compared)}
     scripted, live = (
         items.selectExpr("*", *(f"{key} AS {name}" for name, key in keys.items()))
-        for items in (_scripted_items(batch), _live_items(catalog, batch))
+        for items in (_scripted_items(batch), _live_items(destinations))
     )
     missing = join_on(scripted, live, ["server_name", "kind", *keys], "anti")
     return missing.selectExpr("request_id", *DATABASE, "kind", *_ITEM).distinct()
@@ -66,12 +71,11 @@ def _scripted_items(batch: TaskBatch) -> DataFrame:
     )
 
 
-def _live_items(catalog: Catalog, batch: TaskBatch) -> DataFrame:
-    destinations = of_databases(catalog, batch.tasks)
+def _live_items(destinations: Catalog) -> DataFrame:
     principals = destinations.database_principals.selectExpr(
         *DATABASE, "name AS principal", "stack(2, 'user', NULL, 'role', type) AS (kind, role_type)"
     )
-    logins = catalog.server_principals.selectExpr("server_name", "name AS principal", "'login' AS kind")
+    logins = destinations.server_principals.selectExpr("server_name", "name AS principal", "'login' AS kind")
     held = live_holdings(destinations).selectExpr("*", f"{ACCESS_KIND} AS kind", "user_name AS principal")
     return union_all([principals, logins, held])
 

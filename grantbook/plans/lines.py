@@ -62,9 +62,12 @@ def refusals(requests: DataFrame, status: str = "status", database_name: str = "
     )
 
 
-def in_order(lines: DataFrame, *labels: str) -> DataFrame:
-    """The finished plan: ``seq`` counts each request's lines from 1. ``labels`` are further columns to show."""
+def in_order(lines: DataFrame, *labels: str, census: DataFrame | None = None) -> DataFrame:
+    """The finished plan: ``seq`` counts each request's lines from 1. ``labels`` are further columns to show.
+
+    With a ``census`` of the lines, as for :func:`number_rows`, they are not stored on the way.
+    """
     order = ["stage", "place", "step", "subject", F.asc_nulls_last("statement")]
-    return number_rows(lines, ["request_id"], order, "seq").selectExpr(
+    return number_rows(lines, ["request_id"], order, "seq", census).selectExpr(
         "request_id", "server_name", "database_name", "seq", *labels, "statement", "status"
     )

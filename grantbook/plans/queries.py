@@ -8,7 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.plans import apply, audit, batch, clone, impact, mappings, reconcile, removal, requests, restore, scripts
+from grantbook.plans import (
+    apply,
+    audit,
+    batch,
+    clone,
+    impact,
+    mappings,
+    preflight,
+    reconcile,
+    removal,
+    requests,
+    restore,
+    scripts,
+    tracing,
+)
 from grantbook.plans import statements as kinds
 from grantbook.scratch import materialize
 from grantbook.sources.tables import Catalog, DataDir, History, read_requests
@@ -147,6 +161,11 @@ def pending_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return impact.pending_changes(*_all_inputs(spark, data_dir))
 
 
+def apply_preflight(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The changes of each apply request that its destination would refuse, and why."""
+    return preflight.apply_preflight(*_all_inputs(spark, data_dir))
+
+
 def restore_losses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The users and schema owners that each restore request would remove for good."""
     return impact.restore_losses(*_all_inputs(spark, data_dir))
@@ -167,9 +186,14 @@ def removal_follow_up(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return audit.removal_follow_up(*_history_and_requests(spark, data_dir))
 
 
+def trace_changes_to_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each recorded gain or loss of access with the request that explains it, if there is one."""
+    return tracing.trace_changes_to_requests(*_history_and_requests(spark, data_dir))
+
+
 def revived_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The offboarded accounts that each apply or restore request would bring back."""
-    return audit.revived_users(*_history_and_requests(spark, data_dir))
+    return audit.revived_users(*_all_inputs(spark, data_dir))
 
 
 def offboarding_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -7,52 +7,74 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, name_key
+from grantbook.functions.expressions import aggregate, is_one_of, name_key, union_all
 from grantbook.functions.joins import flag_matches, join_on
 from grantbook.functions.numbering import number_rows
 from grantbook.functions.tsql import optional, render
 from grantbook.operators import capture
-from grantbook.operators.drift import surplus_access
+from grantbook.operators.drift import live_holdings, newest_of_live_databases
 from grantbook.operators.logins import orphaned_users
+from grantbook.operators.reports import holdings
 from grantbook.operators.snapshots import current_snapshots, usable, with_header, within
 from grantbook.plans.requests import USER_KEY
 from grantbook.plans.statements import IN_DATABASE
-from grantbook.sources.schemas import DATABASE, SERVER_SNAPSHOT
+from grantbook.sources.schemas import DATABASE, RIGHT, SERVER_SNAPSHOT, USER
 from grantbook.sources.tables import Catalog, History
 
 _DROP_MEMBER = "ALTER ROLE [{role_name}] DROP MEMBER [{user_name}];"
-_REVOKE = "REVOKE {permission_name}{securable} FROM [{user_name}]{cascade};"
+_REVOKE = "REVOKE {only_option}{permission_name}{securable} FROM [{user_name}]{cascade};"
+_RESTATE = "{verb} {permission_name}{securable} TO [{user_name}]{option};"
 _ADD_SERVER_MEMBER = "ALTER SERVER ROLE [{permission_name}] ADD MEMBER [{login_name}];"
 _SERVER_GRANT = "USE [master]; {command} TO [{login_name}]{option};"
 _RELINK_USER = "USE [{database_name}]; ALTER USER [{user_name}] WITH LOGIN = [{login_name}];"
 
 _GRANTABLE = "GRANT_WITH_GRANT_OPTION "
+# At the server level these are held on an endpoint, a login or a role, and never on the server itself.
+_NEED_A_SECURABLE = ("CONNECT", "IMPERSONATE", "ALTER", "CONTROL", "TAKE OWNERSHIP", "VIEW DEFINITION")
+# Where two grantors disagree, the state that stands later here is in force.
+_STATES = "RGWD"
+_HELD = ("user_name", "role_name", *RIGHT)
+_HELD_KEYS = tuple(f"{column}_key" for column in _HELD)
 
 
 def revoke_surplus_plan(catalog: Catalog, history: History) -> DataFrame:
     """Take back the memberships and grants that a database has gained since its last usable snapshot.
 
     Followed by an apply plan, this has the effect of a restore on roles and grants, but drops no user and
-    does not interrupt the access that stays. A failed, empty capture is never taken to mean "revoke everything".
+    does not interrupt the access that stays:
+
+    - Names are compared as the server does, and a user is also recognised by its SID, so renaming one is no
+      gain. A schema, object or role whose name changed in more than case does look new.
+    - A grant that only gained the grant option loses only that.
+    - After any other change of state the recorded one is stated again, so no recorded deny is lifted.
+    - A failed, empty capture is never taken to mean "revoke everything".
     """
-    securable = f"""CASE kind
-        WHEN 'object' THEN {render(" ON [{schema_name}].[{object_name}]")} || {optional(" ([{column_name}])")}
-        WHEN 'schema' THEN {render(" ON SCHEMA :: [{schema_name}]")}
-        ELSE '' END"""
-    revoke = render(_REVOKE, securable=securable, cascade="if(state = 'W', ' CASCADE', '')")
-    statement = render(IN_DATABASE, statement=f"if(kind = 'membership', {render(_DROP_MEMBER)}, {revoke})")
-    lines = surplus_access(catalog, usable(history)).selectExpr(*DATABASE, "user_name", f"{statement} AS statement")
-    return number_rows(lines.distinct(), DATABASE, ["statement"], "seq").selectExpr(
-        *DATABASE, "seq", "user_name", "statement"
+    newest = newest_of_live_databases(catalog, usable(history))
+    live = aggregate(
+        _keyed(join_on(live_holdings(catalog), newest.headers, DATABASE)),
+        ["snapshot_id", *DATABASE, *_HELD, *_HELD_KEYS],
+        state=f"substr('{_STATES}', max(strength), 1)",
+        is_grantable="count_if(state = 'W') > 0",
     )
+    recorded = aggregate(
+        _keyed(_under_live_names_too(catalog, newest)),
+        ["snapshot_id", *_HELD_KEYS],
+        recorded=f"substr('{_STATES}', max(strength), 1)",
+    )
+    compared = join_on(live, recorded, ["snapshot_id", *_HELD_KEYS], "left").fillna("R", ["recorded"])
+    lines = compared.selectExpr(*DATABASE, "user_name", f"explode(array_compact({_corrections()})) AS statement")
+    lines = lines.selectExpr(*DATABASE, "user_name", f"{render(IN_DATABASE)} AS statement").distinct()
+    return number_rows(lines, DATABASE, ["statement"], "seq").selectExpr(*DATABASE, "seq", "user_name", "statement")
 
 
 def restore_server_plan(catalog: Catalog, history: History) -> DataFrame:
-    """Give back the server roles and server grants that a live server has lost since its newest snapshot.
+    """Give back the server roles and server grants that a live server has lost since its last usable snapshot.
 
-    Server snapshots hold no credentials, so a login that is gone gets a ``no_login`` line instead.
+    Server snapshots hold no credentials, so a login that is gone gets a ``no_login`` line instead. Nor do they
+    say on which endpoint or login a permission was held, so such a one gets an ``unknown_securable`` line.
     """
     headers = history.headers.where(f"database_name = '{SERVER_SNAPSHOT}'")
+    headers = join_on(headers, history.server_permissions, ["snapshot_id"], "semi")
     newest = within(history, join_on(current_snapshots(headers), catalog.server_principals, ["server_name"], "semi"))
     fact = ["server_name", "permission_type_desc", "permission_name", "login_name"]
     recorded = with_header(newest.server_permissions, newest.headers).selectExpr(*fact)
@@ -60,34 +82,85 @@ def restore_server_plan(catalog: Catalog, history: History) -> DataFrame:
     logins = catalog.server_principals.selectExpr("server_name", f"{name_key('name')} AS login_key")
     lost = lost.selectExpr("*", f"{name_key('login_name')} AS login_key")
 
+    is_grant = "permission_type_desc = 'SERVER_PERMISSION'"
+    needs_securable = is_one_of("substr(permission_name, instr(permission_name, ' ') + 1)", _NEED_A_SECURABLE)
     grant = render(
         _SERVER_GRANT,
         command=f"regexp_replace(permission_name, '^{_GRANTABLE}', 'GRANT ')",
         option=f"if(startswith(permission_name, '{_GRANTABLE}'), ' WITH GRANT OPTION', '')",
     )
-    statement = f"if(permission_type_desc = 'SERVER_PERMISSION', {grant}, {render(_ADD_SERVER_MEMBER)})"
-    lines = flag_matches(lost, logins, ["server_name", "login_key"], "has_login")
+    lines = flag_matches(lost, logins, ["server_name", "login_key"], "has_login").selectExpr(
+        "*",
+        f"""CASE WHEN NOT has_login THEN 'no_login' WHEN {is_grant} AND {needs_securable} THEN 'unknown_securable'
+                 ELSE 'ok' END AS status""",
+    )
     order = ["login_name", "permission_type_desc", "permission_name"]
     return number_rows(lines, ["server_name"], order, "seq").selectExpr(
         "server_name",
         "seq",
         "login_name",
         "permission_name",
-        f"if(has_login, {statement}, NULL) AS statement",
-        "if(has_login, 'ok', 'no_login') AS status",
+        f"if(status = 'ok', if({is_grant}, {grant}, {render(_ADD_SERVER_MEMBER)}), NULL) AS statement",
+        "status",
     )
 
 
 def repair_orphans_plan(catalog: Catalog) -> DataFrame:
-    """Tie each orphaned user to the password login of the same name, or give it a ``no_login`` line."""
+    """Tie each orphaned user to the password login of the same name, or say in ``status`` why not.
+
+    ``no_sid`` marks a user that never had a login, ``no_login`` one whose name no login has, and
+    ``login_has_user`` one whose login has, or is about to get, another user in that database.
+    """
     logins = aggregate(
-        catalog.logins.where("type = 'S'"), ["server_name", f"{name_key('name')} AS user_key"], login_name="min(name)"
+        catalog.logins.where("type = 'S'"),
+        ["server_name", f"{name_key('name')} AS user_key"],
+        login="min(struct(name AS login_name, principal_id, sid))",
+    ).selectExpr("server_name", "user_key", "login.login_name", "login.sid")
+    with_sid = catalog.database_principals.where("sid IS NOT NULL").withColumnRenamed("name", "user_name")
+    orphans = flag_matches(orphaned_users(catalog), with_sid, [*DATABASE, "user_name"], "has_sid")
+    orphans = join_on(orphans.selectExpr("*", USER_KEY), logins, ["server_name", "user_key"], "left")
+    first_namesake = "min(if(has_sid, user_name, NULL)) OVER (PARTITION BY server_name, database_name, user_key)"
+    lines = flag_matches(orphans, with_sid, [*DATABASE, "sid"], "is_taken").selectExpr(
+        "*",
+        f"""CASE WHEN NOT has_sid THEN 'no_sid' WHEN login_name IS NULL THEN 'no_login'
+                 WHEN is_taken OR user_name <> {first_namesake} THEN 'login_has_user' ELSE 'ok' END AS status""",
     )
-    lines = join_on(orphaned_users(catalog).selectExpr("*", USER_KEY), logins, ["server_name", "user_key"], "left")
     return number_rows(lines, DATABASE, ["user_name"], "seq").selectExpr(
-        *DATABASE,
-        "seq",
-        "user_name",
-        f"{render(_RELINK_USER)} AS statement",
-        "if(login_name IS NULL, 'no_login', 'ok') AS status",
+        *DATABASE, "seq", "user_name", f"if(status = 'ok', {render(_RELINK_USER)}, NULL) AS statement", "status"
+    )
+
+
+def _keyed(held: DataFrame) -> DataFrame:
+    """Memberships and grants with their names' keys and the ``strength`` of their state. A membership is a grant."""
+    keys = (f"{name_key(column)} AS {key}" for column, key in zip(_HELD, _HELD_KEYS))
+    return held.selectExpr("*", *keys, f"instr('{_STATES}', coalesce(state, 'G')) AS strength").where("strength > 0")
+
+
+def _under_live_names_too(catalog: Catalog, newest: History) -> DataFrame:
+    """What the snapshots hold, and the same again for the name that a user's SID has now."""
+    live = catalog.database_principals.where("sid IS NOT NULL").selectExpr(*DATABASE, "sid", "name")
+    users = with_header(newest.users.selectExpr(*USER, "sid"), newest.headers)
+    renamed = join_on(users, live, [*DATABASE, "sid"]).where("name <> user_name").selectExpr(*USER, "name").distinct()
+    moved = join_on(holdings(newest), renamed, USER).drop("user_name").withColumnRenamed("name", "user_name")
+    return union_all([holdings(newest), moved])
+
+
+def _corrections() -> str:
+    """Expression for the statements, or nulls, that lead from a live ``state`` to the ``recorded`` one in any order."""
+    securable = f"""CASE class_desc
+        WHEN 'OBJECT_OR_COLUMN' THEN {render(" ON [{schema_name}].[{object_name}]")} || {optional(" ([{column_name}])")}
+        WHEN 'SCHEMA' THEN {render(" ON SCHEMA :: [{schema_name}]")}
+        ELSE '' END"""
+    cascade = "if(is_grantable, ' CASCADE', '')"
+    only_option = "if(recorded = 'G', 'GRANT OPTION FOR ', '')"
+    revoke = render(_REVOKE, only_option=only_option, securable=securable, cascade=cascade)
+    restate = render(
+        _RESTATE,
+        verb="if(recorded = 'D', 'DENY', 'GRANT')",
+        securable=securable,
+        option=f"CASE recorded WHEN 'W' THEN ' WITH GRANT OPTION' WHEN 'D' THEN {cascade} ELSE '' END",
     )
+    return f"""array(
+        CASE WHEN recorded = 'R' AND role_name IS NOT NULL THEN {render(_DROP_MEMBER)}
+             WHEN (recorded = 'R' AND state <> 'R') OR (recorded = 'G' AND is_grantable) THEN {revoke} END,
+        CASE WHEN recorded NOT IN ('R', state) AND NOT (recorded = 'G' AND state = 'W') THEN {restate} END)"""

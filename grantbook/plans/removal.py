@@ -83,16 +83,20 @@ def login_footprint(catalog: Catalog, requests: DataFrame) -> DataFrame:
     return _footprint(catalog, asked).selectExpr("request_id", *DATABASE, "user_name")
 
 
-def remove_login_lines(catalog: Catalog, requests: DataFrame) -> DataFrame:
-    """The unordered lines of :func:`remove_login_plan`."""
-    asked = of_type(requests, "remove_login").selectExpr("request_id", "server_name", USER_KEY, "drop_login")
+def login_removals(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """The login removal requests with their ``user_key``, and a ``status`` that is ``ok`` unless one is refused."""
+    asked = of_type(requests, "remove_login")
+    asked = asked.selectExpr("request_id", "requested_at", "server_name", USER_KEY, "drop_login")
     # certificate_owner sorts first, and so wins where spellings of one name are protected differently.
     protected = aggregate(protected_users(catalog), ["server_name", USER_KEY], reason="min(reason)")
-    checked = materialize(
-        join_on(asked, protected, _NAME_ON_SERVER, "left").selectExpr(
-            "*", f"if({is_blank('user_key')}, 'invalid_request', coalesce(reason, 'ok')) AS status"
-        )
+    return join_on(asked, protected, _NAME_ON_SERVER, "left").selectExpr(
+        "*", f"if({is_blank('user_key')}, 'invalid_request', coalesce(reason, 'ok')) AS status"
     )
+
+
+def remove_login_lines(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """The unordered lines of :func:`remove_login_plan`."""
+    checked = materialize(login_removals(catalog, requests))
     accepted = checked.where("status = 'ok'")
     nowhere = join_on(accepted, _names(catalog), _NAME_ON_SERVER, "anti")
     logins = catalog.logins.selectExpr("server_name", f"{name_key('name')} AS user_key", "name AS login_name")

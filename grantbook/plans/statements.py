@@ -27,6 +27,7 @@ class Statement:
 
 # A text is null only if it needs a password hash or SID that the snapshot lacks.
 STATUS = "if(statement IS NULL, 'missing_credential', 'ok')"
+COPIES_SID = "copy_sid AND login_type = 'S'"
 
 _CAPTURED = attrgetter("captured")
 _MAP = attrgetter("principal_map")
@@ -41,7 +42,7 @@ CREATE_LOGIN = Statement(
         "BEGIN CREATE LOGIN [{login_name}]{authentication}{same_sid} END",
         authentication="if(login_type IN ('U', 'G'), ' FROM WINDOWS ', "
         "' WITH PASSWORD = 0x' || hex(password_hash) || ' HASHED')",
-        same_sid="if(copy_sid AND login_type = 'S', ', SID=0x' || hex(sid), '')",
+        same_sid=f"if({COPIES_SID}, ', SID=0x' || hex(sid), '')",
     ),
 )
 DISABLE_LOGIN = Statement(
