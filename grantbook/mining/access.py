@@ -15,10 +15,13 @@ ITEM = ("snapshot_id", "item")
 TEAM = ("snapshot_id", "team")
 
 
-def access_items(history: History) -> DataFrame:
-    """One row per user and ``item``, which stands for one direct membership (with ``role_name``) or grant."""
+def access_items(history: History, *details: str) -> DataFrame:
+    """One row per user and ``item``, which stands for one direct membership (with ``role_name``) or grant.
+
+    ``details`` are further expressions over the columns of a grant.
+    """
     held = join_on(holdings(history), history.users, USER, "semi")
-    return held.selectExpr(*USER, f"{row_hash(['role_name', *ENTRY])} AS item", "role_name").distinct()
+    return held.selectExpr(*USER, f"{row_hash(['role_name', *ENTRY])} AS item", "role_name", *details).distinct()
 
 
 def find_teams(items: DataFrame, min_fit: float = 0.3) -> DataFrame:

@@ -5,44 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.expressions import aggregate, union_all
+from grantbook.functions.expressions import aggregate, name_key, row_hash, union_all
 from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
-from grantbook.mining.access import TEAM, access_items, find_teams, item_counts
+from grantbook.mining.access import ITEM, access_items, find_teams
 from grantbook.operators.snapshots import current_snapshots, usable, with_header, within
 from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, USER
 from grantbook.sources.tables import History
 
+# An item's kind is its role, or else what it allows, on whichever securable.
+_DETAILS = (
+    f"{row_hash(['role_name', 'class_desc', 'state', 'permission_name'])} AS kind",
+    "concat_ws(' ', role_name, state, permission_name, schema_name, object_name, column_name) AS description",
+    """coalesce(role_name IN ('db_owner', 'db_securityadmin'),
+                class_desc = 'DATABASE' AND permission_name = 'CONTROL' AND state IN ('G', 'W')) AS gives_control""",
+    "if(object_name IS NULL, 1, 0.8D) AS reach",
+)
+# Who can be a user's peers, closest first, and by what they are compared. Namesakes have other securables.
+_CIRCLES = f"""stack(3, 1, xxhash64(1, snapshot_id, team), item,
+                        2, xxhash64(2, {name_key("user_name")}), kind,
+                        3, xxhash64(3, snapshot_id), item) AS (closeness, circle, trait)"""
+# How much an item counts if its user has no past, and if it was held before.
+_NEWCOMER, _SETTLED = 0.9, 0.7
+_SURPRISE_SHARE = 0.8
+
 
 def unusual_access_scores(history: History, lookback_days: int = 30) -> DataFrame:
     """Every user of the newest snapshots with a ``score`` from 0 to 1, and its ``rank`` in the fleet.
 
-    The score is the mean of two Jaccard distances between sets of direct roles and grants:
+    A user's ``n_peers`` are its ``team`` of similar users in the database, or else its ``namesakes`` in other
+    databases, or else the whole ``database``; ``peer_group`` says which. The score mostly follows
+
+    ``surprise``
+        A direct role or grant surprises by the share of peers that lack it, times its rarity in the fleet and
+        in the database. One that gives control of the database counts as the rarest, and one on a single
+        object for a little less. Gains add up, while of older items only the greatest counts, and less.
+        ``oddest_item`` is the one to look at first.
+
+    and for the rest the mean of two Jaccard distances between sets of direct roles and grants:
 
     ``peer_distance``
-        From the average of its ``n_peers``, the users of its database that it most resembles. It is 1
-        for a user who resembles nobody.
+        From the average of its peers, and 0 if it has none.
     ``history_distance``
         From its own access ``lookback_days`` earlier, since when it has ``n_gained`` and ``n_lost``. A user
         without such a past has none, and half its peer distance stands in.
     """
     newest = within(history, _with_baseline(history, lookback_days))
-    items = materialize(access_items(newest))
+    items = materialize(access_items(newest, *_DETAILS))
+    shares, peer_distances = _against_peers(items)
+    compared = materialize(_against_past(history, newest.headers, items))
+    past = aggregate(
+        compared, USER, n_gained="count_if(NOT was_held)", n_lost="count_if(NOT is_held)", n_ever="count(*)"
+    ).where("n_gained < n_ever")
+
     users = newest.users.selectExpr(*USER).distinct()
-    users = join_on(users, _peer_distances(items), USER, "left")
-    users = join_on(users, _history_distances(history, newest.headers, items), USER, "left")
-    users = users.fillna(0, ["n_items", "n_peers", "peer_distance"])
+    weighed = join_on(_weighed(items, users.count()), shares, [*USER, "item"])
+    surprises = _surprises(join_on(weighed, join_on(compared, past, USER, "semi"), [*USER, "item"], "left"))
+    for measures in (peer_distances, past, surprises):
+        users = join_on(users, measures, USER, "left")
+    users = users.fillna(0, ["n_items", "n_peers", "peer_distance", "surprise"])
+    distance = "(peer_distance + coalesce(history_distance, peer_distance / 2)) / 2"
     scored = with_header(users, newest.headers).selectExpr(
-        *DATABASE,
-        "user_name",
-        "n_items",
-        "n_peers",
-        "peer_distance",
-        "n_gained",
-        "n_lost",
-        "history_distance",
-        "(peer_distance + coalesce(history_distance, peer_distance / 2)) / 2 AS score",
+        *(*DATABASE, "user_name", "n_items", "peer_group", "n_peers", "peer_distance", "n_gained", "n_lost"),
+        "(n_gained + n_lost) / n_ever AS history_distance",
+        "oddest_item",
+        "surprise",
+        f"{_SURPRISE_SHARE} * surprise + (1 - {_SURPRISE_SHARE}) * {distance} AS score",
     )
     return number_rows(scored, [], [F.desc("score"), F.desc("n_items"), *DATABASE, "user_name"], "rank")
 
@@ -61,18 +90,54 @@ def _with_baseline(history: History, lookback_days: int) -> DataFrame:
     return join_on(newest, baselines, DATABASE, "left")
 
 
-def _peer_distances(items: DataFrame) -> DataFrame:
-    """Overlap and union are summed over all peers from the team's item counts, so no users are paired."""
-    teams = materialize(find_teams(items))
-    counted = join_on(join_on(items, teams, USER), item_counts(items, teams), [*TEAM, "item"])
-    users = aggregate(counted, [*USER, "team", "n_items", "n_members - 1 AS n_peers"], overlap="sum(n_holders - 1)")
-    users = join_on(users, aggregate(teams, TEAM, team_items="sum(n_items)"), TEAM)
-    union = "n_peers * n_items + (team_items - n_items) - overlap"
-    distance = f"if(n_peers = 0, 1D, 1 - overlap / ({union}))"
-    return users.selectExpr(*USER, "n_items", "n_peers", f"{distance} AS peer_distance")
+def _against_peers(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``peer_share`` of each user's items, and each user's distance from its peers.
+
+    Overlap and union are summed over all peers from their circle's counts, so no users are paired.
+    """
+    traits = materialize(join_on(items, find_teams(items), USER)).selectExpr(*USER, "item", _CIRCLES)
+    held = traits.drop("item").distinct()
+    holders = aggregate(held, ["circle", "trait"], n_others="count(*) - 1")
+    members = materialize(aggregate(held, [*USER, "closeness", "circle"], n_traits="count(*)"))
+    circles = aggregate(members, ["circle"], n_peers="count(*) - 1", circle_traits="sum(n_traits)")
+    candidates = join_on(members, circles.where("n_peers > 0"), ["circle"])
+    closest = aggregate(candidates, USER, chosen="min(struct(closeness, circle, n_traits, n_peers, circle_traits))")
+    closest = closest.selectExpr(*USER, "chosen.*")
 
+    counted = join_on(join_on(traits, closest, [*USER, "closeness", "circle"]), holders, ["circle", "trait"])
+    counted = materialize(counted)
+    overlaps = aggregate(counted.drop("item").distinct(), closest.columns, overlap="sum(n_others)")
+    shares = join_on(items.selectExpr(*USER, "item"), counted, [*USER, "item"], "left")
+    return shares.selectExpr(*USER, "item", "coalesce(n_others / n_peers, 0) AS peer_share"), overlaps.selectExpr(
+        *USER,
+        "elt(closeness, 'team', 'namesakes', 'database') AS peer_group",
+        "n_peers",
+        "1 - overlap / (n_peers * n_traits + (circle_traits - n_traits) - overlap) AS peer_distance",
+    )
 
-def _history_distances(history: History, snapshots: DataFrame, items: DataFrame) -> DataFrame:
+
+def _weighed(items: DataFrame, n_users: int) -> DataFrame:
+    """``items`` with a ``weight`` that nears 1 if nobody else has the item, nor anything of its kind."""
+    kinds = aggregate(items.selectExpr(*USER, "kind").distinct(), ["kind"], n_in_fleet="count(*)")
+    counted = join_on(join_on(items, kinds, ["kind"]), aggregate(items, ITEM, n_in_database="count(*)"), ITEM)
+    rarity = f"reach * (2 * (1 - log({n_users + 2}, n_in_fleet)) + 1 / n_in_database) / 3"
+    return counted.selectExpr(*USER, "item", "description", f"if(gives_control, 1, {rarity}) AS weight")
+
+
+def _surprises(items: DataFrame) -> DataFrame:
+    """``was_held`` is null for the items of a user without a past."""
+    age = f"CASE was_held WHEN false THEN 1 WHEN true THEN {_SETTLED} ELSE {_NEWCOMER} END"
+    return aggregate(
+        items.selectExpr("*", f"(1 - peer_share) * weight * {age} AS oddness"),
+        USER,
+        n_items="count(*)",
+        oddest_item="max(if(oddness > 0, struct(oddness, description), NULL)).description",
+        surprise="round(greatest(max(oddness), 1 - exp(sum(ln(1 - oddness)) FILTER (WHERE NOT was_held))), 9)",
+    )
+
+
+def _against_past(history: History, snapshots: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item that a user has or had at the baseline, with ``is_held`` and ``was_held``."""
     baselines = snapshots.where("baseline_id IS NOT NULL").selectExpr(
         "baseline_id AS snapshot_id", "snapshot_id AS newest_id"
     )
@@ -83,10 +148,4 @@ def _history_distances(history: History, snapshots: DataFrame, items: DataFrame)
             earlier.selectExpr("newest_id AS snapshot_id", "user_name", "item", "false AS is_held", "true AS was_held"),
         ]
     )
-    compared = aggregate(both, [*USER, "item"], is_held="bool_or(is_held)", was_held="bool_or(was_held)")
-    users = aggregate(
-        compared, USER, n_gained="count_if(NOT was_held)", n_lost="count_if(NOT is_held)", n_ever="count(*)"
-    )
-    return users.where("n_gained < n_ever").selectExpr(
-        *USER, "n_gained", "n_lost", "(n_gained + n_lost) / n_ever AS history_distance"
-    )
+    return aggregate(both, [*USER, "item"], is_held="bool_or(is_held)", was_held="bool_or(was_held)")

@@ -10,6 +10,7 @@ from grantbook import History
 from grantbook.defaults import REMOVAL_LEARNING_CUTOFF, ROLE_LEARNING_CUTOFF
 from grantbook.definitions import sql_definition, with_definitions
 from grantbook.mining import queries, recommendation, removal_risk, similarity
+from grantbook.mining.outliers import unusual_access_scores
 from grantbook.operators.snapshots import within
 from grantbook.sources.schemas import GRANT, RIGHT
 from tests.checks import assert_matches_sql, rows, sql_result
@@ -160,10 +161,34 @@ def test_a_user_who_outgrows_its_team_ranks_first(spark, fleet):
 
     scores = queries.unusual_access_scores(spark, fleet.write())
     ranked = rows(scores, "rank", "user_name", "n_peers", "peer_distance", "n_gained", "history_distance", "score")
-    assert ranked[0] == pytest.approx((1, "climber", 4, 0.2, 1, 0.2, 0.2))
-    assert ranked[1] == pytest.approx((2, "joiner", 4, 1 / 17, None, None, 0.75 / 17))
-    assert ranked[2] == pytest.approx((3, "a", 4, 1 / 17, 0, 0, 0.5 / 17))
+    assert ranked[0] == pytest.approx((1, "climber", 4, 0.2, 1, 0.2, 0.8 + 0.2 * 0.2))
+    assert ranked[1] == pytest.approx((2, "joiner", 4, 1 / 17, None, None, 0.2 * 0.75 / 17))
+    assert ranked[2] == pytest.approx((3, "a", 4, 1 / 17, 0, 0, 0.2 * 0.5 / 17))
     assert ranked[5] == (6, "idle", 0, 0, None, None, 0)
+    assert rows(scores.where("surprise > 0"), "user_name", "oddest_item") == [("climber", "db_owner")]
+
+
+def test_planted_outliers_reach_the_top_and_users_without_a_team_do_not_crowd_it(spark, data_root, fleet):
+    data = str(data_root / "sf0.01")
+    ordinary = """
+        SELECT DISTINCT snapshot_id, server_name, database_name, user_name
+        FROM snapshot_users JOIN current_snapshots USING (snapshot_id)
+        ANTI JOIN (FROM snapshot_memberships WHERE role_name = 'db_owner') USING (snapshot_id, user_name)"""
+    planted = random.Random(1).sample(sorted(sql_result(data, with_definitions(ordinary))[1]), 18)
+    for snapshot_id, *_, name in planted[:6]:
+        fleet.member(snapshot_id, "db_owner", name)
+    for snapshot_id, *_, name in planted[6:12]:
+        fleet.grant(snapshot_id, name, "ALTER ANY USER")
+    for snapshot_id, *_, name in planted[12:]:
+        for table in ["salaries", "cards", "keys"]:
+            fleet.grant(snapshot_id, name, "ALTER", "vault", f"{table} of {name}")
+    given, added = History.read(spark, data), History.read(spark, fleet.write())
+
+    scores = unusual_access_scores(given.changed(lambda table, facts: facts.union(added.table(table))))
+    ranked = rows(scores, "rank", "server_name", "database_name", "user_name", "peer_group <> 'team' AND n_gained = 0")
+    top = ranked[: len(ranked) // 20]
+    assert {user[1:] for user in planted} <= {user[1:4] for user in top}
+    assert sum(bool(user[-1]) for user in top) <= len(top) // 10
 
 
 def test_a_looser_similarity_still_finds_every_pair(spark, data_root):
