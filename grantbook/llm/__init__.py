@@ -8,6 +8,8 @@ Nothing else in the library imports this package. Its operators share these conv
   repeated, and an empty table gives an empty table with the same columns.
 - A null text counts as an empty one. Texts are processed whole, so a task needs memory in proportion
   to the longest one, but never in proportion to the table.
+- Some read their input more than once, so it should be a stored table. What they store themselves goes
+  to the shared checkpoint folder, and survives the loss of any executor.
 """
 
 import sys

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ from grantbook.llm.arrays import flat_bytes, in_batches, ranges
 from grantbook.llm.frames import column, text_of, unwrap, wrap
 from grantbook.llm.language.network import PADDING, ByteNetwork, Design
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # The bytes that may be part of a letter.
@@ -82,6 +85,8 @@ def fit_languages(
     network = ByteNetwork(len(languages), design)
     if sample:
         network.fit(*flat_bytes(pa.array([row.excerpt for row in sample], pa.binary())), classes)
+    else:
+        log.warning("no text has a value in %s, so every language will be undetermined", language_col)
     return LanguageModel(tuple(languages.tolist()), network)
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from grantbook.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, runs, slices_by_size
+from grantbook.llm.arrays import flat_bytes, ranges, runs, slices_by_size
 from grantbook.llm.repeats.routing import Sizes, substring_hashes
 from grantbook.llm.repeats.suffix_array import first_occurrences
 
@@ -66,7 +66,8 @@ def judge(passages: pa.RecordBatch, length: int, sizes: Sizes) -> pa.RecordBatch
     verdicts = np.full(len(data), FIRST, dtype=np.int8)
     verdicts[first < np.arange(len(data), dtype=np.int32)] = ECHO
     verdicts[first < np.repeat(doc_offsets[:-1], np.diff(doc_offsets))] = REPEAT
-    starts, n_windows = runs(verdicts, first < 0, np.repeat(np.arange(len(passages)) % 2 == 0, np.diff(offsets)))
+    in_odd_passage = np.repeat(np.arange(len(passages)) % 2 == 1, np.diff(offsets))
+    starts, n_windows = runs(verdicts, first < 0, in_odd_passage)
     starts, n_windows = starts[first[starts] >= 0], n_windows[first[starts] >= 0]
     return _parts_of(passages, starts, n_windows + length - 1).append_column("verdict", pa.array(verdicts[starts]))
 
@@ -87,7 +88,8 @@ def _in_parts(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Re
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, n_bytes: np.ndarray) -> pa.Array:
-    return binary_array(data[ranges(starts, n_bytes)], offsets_of(n_bytes)).cast(pa.binary())
+    whole = data.tobytes()
+    return pa.array([whole[start:end] for start, end in zip(starts.tolist(), (starts + n_bytes).tolist())], pa.binary())
 
 
 def _parts_of(passages: pa.RecordBatch, starts: np.ndarray, n_bytes: np.ndarray) -> pa.RecordBatch:

@@ -53,7 +53,7 @@ def route_passages(texts: DataFrame, length: int, sizes: Sizes) -> DataFrame:
     """The stretches of ``texts`` (``doc_id``, ``bytes``) whose windows may also occur in another document.
 
     Each has ``doc_id``, ``start``, ``n_windows`` and a ``route``, which is null if its anchors are crowded.
-    Pieces are shuffled in packed arrays, about one byte for each byte of text.
+    The pieces that a batch of texts has for one bucket are shuffled as one packed array, and the texts not at all.
     """
     text_bytes = texts.selectExpr("coalesce(sum(length(bytes)), 0)").first()[0]
     n_buckets = text_bytes // (4 * sizes.bucket_bytes) + 1
@@ -139,8 +139,8 @@ def _deal_pieces(
 def _route_bucket(batches: Iterator[pa.RecordBatch], sizes: Sizes) -> Iterator[pa.RecordBatch]:
     """Route the pieces of one bucket. A crowd is passed on as it arrives, and only one of it is held."""
     held = np.empty(0, dtype=_PIECE)
-    for batch in batches:
-        held = np.concatenate([held.view(np.uint8), flat_bytes(batch["pieces"])[0]]).view(_PIECE)
+    for arrived in _in_lots(batches, sizes.bucket_bytes):
+        held = np.concatenate([held.view(np.uint8), *arrived]).view(_PIECE)
         held = held.take(np.argsort(held["anchor"]))
         starts, counts = runs(held["anchor"])
         crowds = np.logical_or.reduceat(held["is_crowded"], starts) | (counts > sizes.crowd)
@@ -158,6 +158,18 @@ def _route_bucket(batches: Iterator[pa.RecordBatch], sizes: Sizes) -> Iterator[p
     yield _routed(held.compress(may_repeat), routes[may_repeat])
 
 
+def _in_lots(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[list[np.ndarray]]:
+    """Packed pieces, at least ``n_bytes`` at a time. In a large corpus a single batch holds very few."""
+    lot = []
+    for batch in batches:
+        lot.append(flat_bytes(batch["pieces"])[0])
+        if sum(map(len, lot)) >= n_bytes:
+            yield lot
+            lot = []
+    if lot:
+        yield lot
+
+
 def _routed(pieces: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
         {

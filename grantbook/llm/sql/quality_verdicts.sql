@@ -21,7 +21,8 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
             OR n_dup_lines > greatest(1, 0.3 * len(lines))
             OR 5 * len([word FOR word IN words IF NOT regexp_matches(word, '\pL')]) > n_words
             OR 2 * len(regexp_extract_all(body, '\p{Lu}')) > word_chars
-            OR len([line FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•‣◦▪][\s\v]')]) > 0.9 * len(lines)
+            OR len([line FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•‣◦▪][\s\v]')])
+               > 0.9 * len(lines)
             OR len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[ \t\r]*$')])
                > greatest(1, 0.3 * len(lines))) AS kept
 FROM texts LEFT JOIN repeats USING (doc_id)

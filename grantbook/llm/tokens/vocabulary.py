@@ -94,10 +94,10 @@ def _unspell(token: str) -> bytes:
 
 
 def _long_settled_characters() -> str:
-    """The characters of the basic plane that Unicode 3.2 had, as ranges for a character class."""
+    """The characters of the basic plane that Unicode 3.2 had, and the emoji, as ranges for a character class."""
     stretches = groupby(range(0x10000), lambda code: unicodedata.ucd_3_2_0.category(chr(code)) != "Cn")
     assigned = [list(codes) for is_assigned, codes in stretches if is_assigned]
-    return "".join(rf"\u{codes[0]:04x}-\u{codes[-1]:04x}" for codes in assigned)
+    return "".join(rf"\u{codes[0]:04x}-\u{codes[-1]:04x}" for codes in assigned) + r"\U0001f300-\U0001faff"
 
 
 def _check_support(spec: dict) -> None:

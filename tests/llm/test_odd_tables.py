@@ -44,7 +44,7 @@ OPERATORS = {
     "quality": lambda docs: judge_quality(docs, report=["n_words"]).drop("rejected_by"),
 }
 STAGES = {
-    name: lambda docs, stage=stage: stage(docs.sparkSession, docs, "no folder") for name, stage in corpus_pipeline.STAGES
+    name: lambda docs, stage=stage: stage(docs.sparkSession, docs, "unused") for name, stage in corpus_pipeline.STAGES
 }
 STEPS = OPERATORS | STAGES
 

@@ -76,8 +76,8 @@ def test_ids_and_decoded_texts_are_those_of_the_tokenizers_library(spark, data):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_every_character_of_the_basic_plane_is_encoded_as_the_library_does(spark, name):
-    characters = [chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000]
+def test_the_whole_basic_plane_and_all_emoji_are_encoded_as_the_library_does(spark, name):
+    characters = [chr(code) for code in [*range(0xD800), *range(0xE000, 0x10000), *range(0x1F000, 0x1FC00)]]
     texts = [f"a{character}b {character}{character}̣́ 1{character}." for character in characters]
     path = queries.tokenizer_path(name)
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
