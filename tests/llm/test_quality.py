@@ -2,14 +2,13 @@
 
 import re
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from grantbook.definitions import sql_definition
 from grantbook.llm import quality, queries
 from grantbook.llm.quality import RULES, TOO_SHORT, Rule, apply_cascade, plan_cascade
-from tests.checks import rows
+from tests.checks import assert_matches_sql, rows
 from tests.llm.corpora import ODD_TEXTS, data_folder, documents, prose, read_rows
 
 LINES = [prose(n, 12) for n in range(10)]
@@ -31,11 +30,8 @@ JUNK = {
 def test_verdicts_match_their_definition(spark, data_root, tmp_path, corpus):
     odd = enumerate([*ODD_TEXTS, *JUNK.values(), prose(1, 100_000), "ha " * 100_000, "x\n" * 100_000, "!" * 10**6])
     data = str(data_root / "sf0.01") if corpus == "sample" else data_folder(tmp_path, odd)
-    with duckdb.connect() as database:
-        database.read_parquet(f"{data}/documents.parquet").create_view("documents")
-        expected = database.sql(sql_definition("quality_verdicts"))
-        found = queries.quality_verdicts(spark, data)
-        assert (found.columns, rows(found)) == (expected.columns, sorted(expected.fetchall()))
+    verdicts = queries.quality_verdicts(spark, data)
+    assert_matches_sql(verdicts, data, sql_definition("quality_verdicts"), ["documents"])
 
 
 def test_counts_of_small_texts(spark):
