@@ -34,16 +34,19 @@ def words_of(text: Column) -> Column:
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
-    """Put each row into the struct ``row``, out of the way of the ``working`` columns beside it."""
-    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
+    """Add ``working`` columns, and put the others out of their way by naming them after their places."""
+    return rows.select("*", *working.values()).toDF(*(f"input_{at}" for at in range(len(rows.columns))), *working)
 
 
-def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
-    """Undo :func:`wrap`, and add ``results`` in place of any columns with their names."""
-    kept = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in results]
-    return wrapped.select(
-        *(F.col("row")[name].alias(name) for name in kept), *(value.alias(name) for name, value in results.items())
-    )
+def wrapped_name(rows: DataFrame, name: str) -> str:
+    """What :func:`wrap` calls a column of ``rows``."""
+    return f"input_{rows.columns.index(name)}"
+
+
+def unwrap(wrapped: DataFrame, rows: DataFrame, **results: Column) -> DataFrame:
+    """Give ``wrapped`` the columns of ``rows`` again, and add ``results`` in place of any with their names."""
+    kept = [F.col(f"input_{at}").alias(name) for at, name in enumerate(rows.columns) if name.lower() not in results]
+    return wrapped.select(*kept, *(value.alias(name) for name, value in results.items()))
 
 
 def look_up(rows: DataFrame, found: DataFrame, *keys: str) -> DataFrame:

@@ -99,13 +99,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     and nulls elsewhere do not matter. Input columns named like the results are replaced.
     """
     guessed = wrap(docs, guess=_guess(model, text_col))
-    return unwrap(guessed, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
+    return unwrap(guessed, docs, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows, unchanged, for which :func:`identify_languages` finds a language with at least ``min_score``."""
     guessed = wrap(docs, guess=_guess(model, text_col))
-    return unwrap(guessed.where((F.col("guess.language") != UNDETERMINED) & (F.col("guess.score") >= min_score)))
+    return unwrap(guessed.where((F.col("guess.language") != UNDETERMINED) & (F.col("guess.score") >= min_score)), docs)
 
 
 def _guess(model: LanguageModel, text_col: str) -> Column:

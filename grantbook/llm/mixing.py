@@ -86,7 +86,7 @@ def plan_mix(
     reached = _with_prefix_sums(sliced)
     copies = F.expr("CAST(floor(offset + reached) - floor(offset + reached - expected) AS long)")
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unwrap(reached, **results, copies=copies, taken=copies * F.col("size"))
+    return unwrap(reached, docs, **results, copies=copies, taken=copies * F.col("size"))
 
 
 def mix_sources(
@@ -102,7 +102,7 @@ def mix_sources(
     """Each row of ``docs``, unchanged, as many times as :func:`plan_mix` takes it."""
     rows = wrap(docs, doc_id=column(id_col), source=column(source_col), text=column(text_col))
     planned = plan_mix(rows, weigh, scale, max_repeats, seed)
-    return unwrap(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
+    return unwrap(planned.selectExpr("*", "explode(array_repeat(0, int(copies)))"), docs)
 
 
 def _targets(sources: DataFrame, scale: float, max_repeats: float) -> Column:

@@ -100,6 +100,7 @@ def link_near_vectors(
     component_id = F.coalesce("component_id", "id")
     return unwrap(
         look_up(keyed, linked, "label", "vector"),
+        rows,
         n_links=F.expr("coalesce(n_links, 0) + coalesce(n_rows - 1, 0)"),
         component_id=component_id,
         kept=F.coalesce(F.col("id") == component_id, F.lit(False)),

@@ -80,7 +80,7 @@ def drop_near_copies(
     winners = store(winners.select("winner.id", "winner.text_hash", "winner.n_rows"))
     keys = ["id", "text_hash"]
     kept = join_on(wrap(docs, id=column(id_col), text_hash=F.xxhash64(bytes_of(text_col))), winners, keys, "semi")
-    return unwrap(kept if winners.where("n_rows > 1").isEmpty() else kept.dropDuplicates(keys))
+    return unwrap(kept if winners.where("n_rows > 1").isEmpty() else kept.dropDuplicates(keys), docs)
 
 
 def fingerprint_of(text_bytes: Column, shingle_words: int) -> Column:

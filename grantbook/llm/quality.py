@@ -97,7 +97,7 @@ def plan_cascade(
     measures in ``report`` are computed for every document anyway, and cost a rule nothing.
     """
     share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = store(_measured(docs.sample(share, seed=0), report, text_col).drop("row"))
+    sample = store(_measured(docs.sample(share, seed=0), report, text_col).select("text", *report))
     known = _known_measures(report)
     conditions = [F.coalesce(rule.rejects(known), F.lit(False)) for rule in rules]
     # One row for each combination of verdicts in the sample. This also warms up the code that is timed.
@@ -131,7 +131,7 @@ def apply_cascade(
         first_broken = first_broken.when(rule.rejects(known), rule.name)
     judged = _measured(docs, report, text_col).withColumn("rejected_by", first_broken)
     results = {name: F.col(name) for name in [*report, "rejected_by"]}
-    return unwrap(judged, **results, kept=F.isnull("rejected_by"))
+    return unwrap(judged, docs, **results, kept=F.isnull("rejected_by"))
 
 
 def judge_quality(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate, union_all
 from grantbook.functions.joins import join_on
-from grantbook.llm.frames import WORD, bytes_of, column, look_up, store, unwrap, wrap
+from grantbook.llm.frames import WORD, bytes_of, column, look_up, store, unwrap, wrap, wrapped_name
 from grantbook.llm.repeats import passages as tasks
 from grantbook.llm.repeats.passages import ECHO, FIRST, JUDGED, PASSAGE, REPEAT, repeats_in_bucket
 from grantbook.llm.repeats.routing import Sizes, route_passages
@@ -39,11 +39,9 @@ def remove_repeats(
     integers. Rows with equal ids are not earlier than each other, and a row with a null id neither loses
     nor causes anything. Input columns named like the results are replaced.
     """
-    return unwrap(
-        _with_spans(docs, length, id_col, text_col, sizes),
-        removed_spans=F.coalesce("spans", F.array()),
-        kept_bytes=F.coalesce(_without(F.col("row")[text_col], F.col("spans"), whole_characters=False), F.lit(b"")),
-    )
+    kept = _without(F.col(wrapped_name(docs, text_col)), F.col("spans"), whole_characters=False)
+    marked = _with_spans(docs, length, id_col, text_col, sizes)
+    return unwrap(marked, docs, removed_spans=F.coalesce("spans", F.array()), kept_bytes=F.coalesce(kept, F.lit(b"")))
 
 
 def cut_repeats(
@@ -53,11 +51,10 @@ def cut_repeats(
 
     A character goes if any of its bytes does, so texts stay valid. A row goes if cutting leaves it no word.
     """
-    kept = _without(F.col("row")[text_col], F.col("spans"), whole_characters=True).cast("string")
-    cut = _with_spans(docs, length, id_col, text_col, sizes).withColumn("kept", kept)
-    remaining = cut.where(F.isnull("spans") | F.col("kept").rlike(WORD))
-    values = {name: F.col("row")[name] for name in docs.columns} | {text_col: F.col("kept")}
-    return remaining.select(*(value.alias(name) for name, value in values.items()))
+    text = wrapped_name(docs, text_col)
+    kept = _without(F.col(text), F.col("spans"), whole_characters=True).cast("string")
+    cut = _with_spans(docs, length, id_col, text_col, sizes).withColumn(text, kept)
+    return unwrap(cut.where(F.isnull("spans") | F.col(text).rlike(WORD)), docs)
 
 
 def _with_spans(docs: DataFrame, length: int, id_col: str, text_col: str, sizes: Sizes) -> DataFrame:

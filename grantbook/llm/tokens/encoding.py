@@ -62,15 +62,16 @@ def encode_and_decode(
     ``decoded`` shows what a model will see of each text, and what the normaliser has taken away.
     """
     rows = wrap(docs, text=text_of(text_col))
-    schema = StructType([rows.schema["row"], *StructType.fromDDL("token_ids array<int>, decoded string")])
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL("token_ids array<int>, decoded string")])
 
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_size(flat_bytes(batch["text"])[1], batch_bytes):
                 ids = _encode_batch(batch["text"][part], vocabulary)
-                yield pa.record_batch([batch["row"][part], ids, _decode_batch(ids, vocabulary)], schema.names)
+                passed_on = batch[part].drop_columns("text").columns
+                yield pa.record_batch([*passed_on, ids, _decode_batch(ids, vocabulary)], schema.names)
 
-    return unwrap(rows.mapInArrow(round_trip, schema), token_ids=F.col("token_ids"), decoded=F.col("decoded"))
+    return unwrap(rows.mapInArrow(round_trip, schema), docs, token_ids=F.col("token_ids"), decoded=F.col("decoded"))
 
 
 def _encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
