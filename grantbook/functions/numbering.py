@@ -13,27 +13,34 @@ from grantbook.functions.joins import join_on
 from grantbook.scratch import materialize
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str, census: DataFrame | None = None
-) -> DataFrame:
-    """Add column ``name``, which counts the rows of each ``group`` from 1 in ``order``.
-
-    A window sorts each group in a single task, so it gets only the groups that were counted and found to
-    be small. Larger ones are spread over the cluster. ``rows`` are stored to be counted, unless there is a
-    ``census``: a cheaper table with the ``group`` columns whose rows stand for up to ``n_rows`` each.
+class Numbering:
+    """Numbers the rows of each ``group``, whose sizes it learns beforehand from a ``census``.
+
+    A window sorts each group in a single task, so it gets only the groups that are known to be small. Larger
+    ones are spread over the cluster. Each row of the census stands for up to ``n_rows`` rows of its group.
     """
-    if census is None:
-        rows = materialize(rows)
-        census = rows.selectExpr(*group, "1 AS n_rows")
-    in_window = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
-    large = aggregate(census, group, _size="sum(n_rows)").where(f"_size > {limits.WINDOW_ROWS.for_session_of(rows)}")
-    if large.isEmpty():
-        return rows.withColumn(name, in_window)
-    if not group:
-        return _number_in_slices(rows, group, order, name)
-    large = materialize(large)
-    spread = _number_in_slices(join_on(rows, large, group, "semi"), group, order, name)
-    return join_on(rows, large, group, "anti").withColumn(name, in_window).union(spread)
+
+    def __init__(self, census: DataFrame, group: Sequence[str]):
+        sizes = aggregate(census, group, _size="sum(n_rows)")
+        large = sizes.where(f"_size > {limits.WINDOW_ROWS.for_session_of(census)}")
+        self._group, self._large = group, None if large.isEmpty() else materialize(large)
+
+    def apply(self, rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+        """Add column ``name``, which counts the rows of each group from 1 in ``order``."""
+        group, large = self._group, self._large
+        in_window = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+        if large is None:
+            return rows.withColumn(name, in_window)
+        if not group:
+            return _number_in_slices(rows, group, order, name)
+        spread = _number_in_slices(join_on(rows, large, group, "semi"), group, order, name)
+        return join_on(rows, large, group, "anti").withColumn(name, in_window).union(spread)
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """Apply a :class:`Numbering` to rows that have no cheaper census than themselves. They are computed once."""
+    rows = materialize(rows)
+    return Numbering(rows.selectExpr(*group, "1 AS n_rows"), group).apply(rows, order, name)
 
 
 def _number_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:

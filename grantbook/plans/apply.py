@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import union_all
+from grantbook.functions.numbering import Numbering
 from grantbook.functions.tsql import render
 from grantbook.plans import statements
 from grantbook.plans.batch import TaskBatch
@@ -15,6 +16,7 @@ from grantbook.plans.lines import Stage, as_lines, in_order, refusals
 from grantbook.plans.mappings import with_renames
 from grantbook.plans.requests import USER_KEY, of_type, with_snapshot
 from grantbook.plans.statements import Statement
+from grantbook.session import side_by_side
 from grantbook.sources.tables import History
 
 
@@ -42,20 +44,22 @@ def apply_batch(history: History, requests: DataFrame) -> TaskBatch:
 
 def apply_plan(history: History, requests: DataFrame) -> DataFrame:
     """Each apply request's plan for a person to read, with a header and titled sections."""
-    batch = apply_batch(history, requests)
-    return in_order(readable_lines(batch), "section", census=line_census(batch))
+    return finished_plan(apply_batch(history, requests), readable_lines)
 
 
 def executable_statements(history: History, requests: DataFrame) -> DataFrame:
     """Each apply request's plan for a tool to run, one self-contained statement at a time."""
-    batch = apply_batch(history, requests)
-    return in_order(executable_lines(batch), "section", census=line_census(batch))
+    return finished_plan(apply_batch(history, requests), executable_lines)
 
 
-def line_census(batch: TaskBatch) -> DataFrame:
-    """For each stored row of the batch, its ``request_id`` and the most lines, ``n_rows``, that it gives."""
-    most = [(batch.tasks, len(list(_layout()))), (batch.captured, 1), (batch.principal_map, 2), (batch.mapped_facts, 1)]
-    return union_all(rows.selectExpr("request_id", f"{n_lines} AS n_rows") for rows, n_lines in most)
+def finished_plan(batch: TaskBatch, lines_of: Callable[[TaskBatch], DataFrame]) -> DataFrame:
+    """The numbered lines of a batch. The length of each plan is bounded without them, so they are not stored."""
+    lines, numbering = side_by_side(
+        batch.tasks.sparkSession,
+        lambda: lines_of(batch),
+        lambda: Numbering(batch.census(fixed_lines=len(list(_layout()))), ["request_id"]),
+    )
+    return in_order(lines, "section", numbering=numbering)
 
 
 def readable_lines(batch: TaskBatch) -> DataFrame:

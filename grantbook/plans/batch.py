@@ -34,10 +34,13 @@ from grantbook.sources.tables import History
 _TASK = ("request_id", "request_type", "server_name", "database_name", "snapshot_id", "create_logins", "copy_sid")
 _MAPPING = ("original_user", "new_user", "default_schema", "login_name", "login_type")
 _ORIGINAL = ("snapshot_id", "original_key")
+# No principal gets more names than this from one task.
+_MOST_NAMES = f"""1 + coalesce(size(renames) - size(array_distinct(
+    transform(renames, entry -> {name_key("entry.original_user")}))), 0)"""
 
 
 class TaskBatch:
-    """The rows from which the statements of some tasks are written. Each table is stored when first used."""
+    """The rows from which the statements of some tasks are written."""
 
     def __init__(self, history: History, tasks: DataFrame):
         tasks = materialize(tasks)
@@ -45,9 +48,7 @@ class TaskBatch:
         self.refused = tasks.where("status <> 'ok'")
         self._history = fetch_snapshots(history, self.tasks)
         # Both joins of tasks with snapshots are crowded only where many tasks or renames share a snapshot.
-        originals = f"transform(renames, entry -> {name_key('entry.original_user')})"
-        readers = f"sum(1 + coalesce(size(renames) - size(array_distinct({originals})), 0))"
-        crowds = aggregate(self.tasks, ["snapshot_id"], n=readers)
+        crowds = aggregate(self.tasks, ["snapshot_id"], n=f"sum({_MOST_NAMES})")
         is_even = crowds.where(f"n > {limits.UNSALTED_ROWS.for_session_of(tasks)}").isEmpty()
         self._join = join_on if is_even else salted_join
 
@@ -101,7 +102,16 @@ class TaskBatch:
                 facts(self._history.permissions, "grant", "state_desc", *ENTRY),
             ]
         )
-        return materialize(self._join(self.principal_map, everything, _ORIGINAL))
+        return self._join(self.principal_map, everything, _ORIGINAL)
+
+    def census(self, fixed_lines: int) -> DataFrame:
+        """For each task, its ``request_id`` and a bound ``n_rows`` on its lines, from the size of its snapshot."""
+        history = self._history
+        lines_per_row = [(history.users, 4), (history.roles, 1), (history.memberships, 1), (history.permissions, 1)]
+        lines = union_all(rows.selectExpr("snapshot_id", f"{n} AS n") for rows, n in lines_per_row)
+        sized = join_on(self.tasks, aggregate(lines, ["snapshot_id"], n="sum(n)"), ["snapshot_id"], "left")
+        own_lines = f"{fixed_lines} + 2 * greatest(size(renames), 0)"
+        return sized.selectExpr("request_id", f"({_MOST_NAMES}) * coalesce(n, 0) + {own_lines} AS n_rows")
 
     def _renames(self) -> DataFrame:
         return (

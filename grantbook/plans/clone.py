@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from grantbook.functions.expressions import is_blank
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.snapshots import current_snapshots, with_header, within
-from grantbook.plans.apply import line_census, readable_lines
+from grantbook.plans.apply import finished_plan, readable_lines
 from grantbook.plans.batch import TaskBatch
-from grantbook.plans.lines import in_order, refusals
+from grantbook.plans.lines import refusals
 from grantbook.plans.mappings import RENAMES_TYPE
 from grantbook.plans.requests import USER_KEY, of_type
 from grantbook.sources.schemas import DATABASE, HEADER
@@ -58,7 +58,7 @@ def clone_refusals(requests: DataFrame) -> DataFrame:
 def clone_plan(catalog: Catalog, history: History, requests: DataFrame) -> DataFrame:
     """Each clone request's plan: one readable block per target database, in the order of their names."""
     batch = TaskBatch(history, clone_tasks(catalog, history, requests))
-    return in_order(readable_lines(batch).union(clone_refusals(requests)), "section", census=line_census(batch))
+    return finished_plan(batch, lambda tasks: readable_lines(tasks).union(clone_refusals(requests)))
 
 
 def _targets(catalog: Catalog, history: History, clones: DataFrame) -> DataFrame:

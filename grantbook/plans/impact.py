@@ -18,6 +18,7 @@ from grantbook.plans.clone import clone_targets, online_databases
 from grantbook.plans.removal import droppable_users, schema_ownership_resets
 from grantbook.plans.requests import USER_KEY, of_type, resolve_snapshot
 from grantbook.scratch import materialize
+from grantbook.session import side_by_side
 from grantbook.sources.schemas import DATABASE, SECURABLE
 from grantbook.sources.tables import Catalog, History
 
@@ -38,10 +39,10 @@ def missing_items(batch: TaskBatch, destinations: Catalog) -> DataFrame:
     """What the tasks of a batch script and the catalog of their ``destinations`` lacks."""
     compared = ["if(kind = 'login', NULL, database_name)", "role_type", *_ITEM]
     keys = {f"key_{index}": name_key(text) for index, text in enumerate(compared)}
-    scripted, live = (
-        items.selectExpr("*", *(f"{key} AS {name}" for name, key in keys.items()))
-        for items in (_scripted_items(batch), _live_items(destinations))
+    sides = side_by_side(
+        batch.tasks.sparkSession, lambda: _scripted_items(batch), lambda: materialize(_live_items(destinations))
     )
+    scripted, live = (items.selectExpr("*", *(f"{key} AS {name}" for name, key in keys.items())) for items in sides)
     missing = join_on(scripted, live, ["server_name", "kind", *keys], "anti")
     return missing.selectExpr("request_id", *DATABASE, "kind", *_ITEM).distinct()
 

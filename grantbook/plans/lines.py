@@ -12,7 +12,7 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.numbering import number_rows
+from grantbook.functions.numbering import Numbering, number_rows
 
 
 class Stage(IntEnum):
@@ -62,12 +62,11 @@ def refusals(requests: DataFrame, status: str = "status", database_name: str = "
     )
 
 
-def in_order(lines: DataFrame, *labels: str, census: DataFrame | None = None) -> DataFrame:
+def in_order(lines: DataFrame, *labels: str, numbering: Numbering | None = None) -> DataFrame:
     """The finished plan: ``seq`` counts each request's lines from 1. ``labels`` are further columns to show.
 
-    With a ``census`` of the lines, as for :func:`number_rows`, they are not stored on the way.
+    Without a ``numbering`` by request, the lines are stored on the way in order to be counted.
     """
     order = ["stage", "place", "step", "subject", F.asc_nulls_last("statement")]
-    return number_rows(lines, ["request_id"], order, "seq", census).selectExpr(
-        "request_id", "server_name", "database_name", "seq", *labels, "statement", "status"
-    )
+    numbered = numbering.apply(lines, order, "seq") if numbering else number_rows(lines, ["request_id"], order, "seq")
+    return numbered.selectExpr("request_id", "server_name", "database_name", "seq", *labels, "statement", "status")

@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 # No job depends on these for its result, so the library also runs in a session of the caller's own.
@@ -35,9 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
+def run_together(spark: SparkSession, action: Callable[[Name], Result], names: Iterable[Name]) -> dict[Name, Result]:
     """Run ``action`` for each of a few names at once, so that small tables do not queue behind large ones.
 
     The threads inherit the caller's job group and tags. The first failure is raised once all have ended.
@@ -48,3 +47,8 @@ def run_together(
             for name in names
         }
     return {name: future.result() for name, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of a few different ``actions``, run as by :func:`run_together`."""
+    return list(run_together(spark, lambda action: action(), actions).values())
