@@ -180,11 +180,15 @@ class TableStore:
         """Note the extents of new segments, and return those that have rows."""
         if not segments:
             return []
-        placed = self.read(table, segments).selectExpr(f"{self._position(table)} AS position", "_metadata.file_path")
-        files = aggregate(placed, ["file_path"], low="min(position)", high="max(position)", n="count(*)")
-        found = aggregate(files, [_NAME_OF_FILE], extent="struct(min(low), max(high), sum(n))").collect()
-        by_name = {name: Extent(*extent) for name, extent in found}
-        extents = {segment: by_name[_name_of(segment)] for segment in segments if _name_of(segment) in by_name}
+        position = self._position(table)
+        measures = {"low": f"min({position})", "high": f"max({position})", "n": "count(*)"}
+        if len(segments) == 1:
+            by_name = {_name_of(segments[0]): aggregate(self.read(table, segments), [], **measures).first()}
+        else:
+            files = aggregate(self.read(table, segments), ["_metadata.file_path"], **measures)
+            by_name = dict(aggregate(files, [_NAME_OF_FILE], extent="struct(min(low), max(high), sum(n))").collect())
+        found = {segment: Extent(*by_name[_name_of(segment)]) for segment in segments}
+        extents = {segment: extent for segment, extent in found.items() if extent.n_rows}
         self._extents.update(extents)
         return list(extents)
 

@@ -14,6 +14,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
