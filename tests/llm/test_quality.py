@@ -35,7 +35,8 @@ def test_verdicts_match_their_definition(spark, data_root, tmp_path, corpus):
 
 
 def test_counts_of_small_texts(spark):
-    texts = [None, "a b c a b c", "a a a a", "a b c d a b e", "A b c x a b c", "é𝒳 <b>\n \n \né𝒳 <b>\né𝒳 <b>\r\n"]
+    texts = [None, "a b c a b c", "a a a a", "a b c d a b e", "A b c x a b c"]
+    texts += ["é𝒳 <b>\n \n \né𝒳 <b>\né𝒳 <b>\r\n"]
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     assert rows(apply_cascade(documents(spark, enumerate(texts)), [], names), "doc_id", *names, "kept") == [
         (0, 0, 0, 0, 0, 0, True),
