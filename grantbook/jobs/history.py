@@ -49,7 +49,7 @@ class HistoryStore(TableStore):
 
     def history(self) -> History:
         """The history as of now. Later commits do not affect it."""
-        return History.of_store(self)
+        return History.of_segments(self, {table: self.segments(table) for table in HISTORY_TABLES})
 
     def newest_segments(self, ids: Extent) -> History:
         """The snapshots that were just added under the range of ``ids``."""

@@ -119,20 +119,19 @@ class History(Tables):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: DataDir) -> Self:
-        return cls.of_store(TableStore(spark, folders_of(data_dir).history, HISTORY_TABLES))
+        store = TableStore(spark, folders_of(data_dir).history, HISTORY_TABLES)
+        return cls.of_segments(store, history_paths(store))
 
     @classmethod
-    def of_store(cls, store: TableStore) -> Self:
-        """The history in ``store`` as of now. Later commits do not affect it."""
+    def of_segments(cls, store: TableStore, segments: dict[str, list[str]]) -> Self:
+        """The history whose tables are these segments of ``store``."""
 
-        def of_segments(segments: dict[str, list[str]]) -> Self:
-            def near(ids: DataFrame) -> Self:
-                hits = count_within(ids, "snapshot_id", store.extents(sum(segments.values(), [])))
-                return of_segments({table: [s for s in paths if hits.get(s) != 0] for table, paths in segments.items()})
+        def near(ids: DataFrame) -> Self:
+            hits = count_within(ids, "snapshot_id", store.extents(sum(segments.values(), [])))
+            wanted = {table: [path for path in paths if hits.get(path) != 0] for table, paths in segments.items()}
+            return cls.of_segments(store, wanted)
 
-            return cls(lambda table: store.read(table, segments[table]), near)
-
-        return of_segments(history_paths(store))
+        return cls(lambda table: store.read(table, segments[table]), near)
 
     def where(self, condition: str) -> Self:
         return self.changed(lambda _, rows: rows.where(condition))

@@ -150,6 +150,7 @@ def test_deliveries_with_colliding_ids_are_imported_once_and_whole(spark, tmp_pa
     folder = str(tmp_path / "history")
     headers = [("b", 1, "shop", day(1)), ("a", 1, "shop", day(2)), ("a", 2, "shop", day(3))]
     members = [("b", 1, "clerks", "ann"), ("b", 1, "clerks", "ann"), ("a", 2, "clerks", "bob"), ("a", 9, "lost", "x")]
+    assert deliver(0) == []
     assert deliver(1, headers=headers[:2], memberships=members[:2]) == [(1, "a", 1, 1, 0), (2, "b", 1, 1, 2)]
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(HistoryStore, "commit", stop)
