@@ -24,22 +24,34 @@ from grantbook.llm.tokens.encoding import encode_and_decode
 from grantbook.llm.tokens.vocabulary import Vocabulary
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    Both sides keep their largest buffers, which over several stages would crowd an executor's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, "8m"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the documents that have a ``lang``, and drop those that are not mostly in one of these.
 
     Texts without a letter go. A missing or wrong ``lang`` is no reason to go, but if no document has one
     there is no known language, and none stays.
     """
+    _in_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies, and one of any repeated rows."""
+    _in_small_batches(spark)
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what an earlier document already says and count ``n_chars`` anew. A text with nothing left goes."""
+    _in_small_batches(spark)
     return cut_repeats(docs, queries.REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -50,6 +62,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, with checksums of the ids and of their decoded text. A null text has none."""
+    _in_small_batches(spark)
     vocabulary = Vocabulary(queries.tokenizer_path(queries.ENCODING_VOCABULARY))
     return queries.token_checksums(encode_and_decode(docs.select("doc_id", "text"), vocabulary))
 
