@@ -4,6 +4,9 @@ For unit vectors a high cosine is a short Euclidean distance. A hash projects a
 direction, shifts it at random and rounds it down to a multiple of a width, so near vectors mostly agree.
 Several hashes name a bucket, several tables give a pair several chances, and every pair that shares a
 bucket has its cosine checked exactly.
+
+A crowd of near copies is checked against its centre first. Vectors within half the linking angle of one
+centre are all linked to each other by the triangle inequality, so their pairs are counted and not compared.
 """
 
 from __future__ import annotations
@@ -22,13 +25,15 @@ from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on
 from grantbook.llm.arrays import offsets_of, ranges
 from grantbook.llm.frames import column, look_up, store, unwrap, wrap
-from grantbook.llm.near_copies.tiles import assign_tiles, link_tiles, with_components
+from grantbook.llm.near_copies.tiles import Buckets, link_tiles, with_components
 
 # The width of a hash's cells, as a multiple of the greatest distance that links.
 _WIDTH_IN_RADII = 6
 _LEAST_HASHES = 8
 # How many unrelated vectors a bucket may hold on average.
 _STRANGERS = 4
+# Far more than the rounding error of a cosine, so that no pair of a core can lie below the threshold.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -91,10 +96,11 @@ def link_near_vectors(
     tables = HashTables.plan(min_cosine, recall, n_vectors, seed)
     nodes = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "keys": _keys_of("vector", tables)}))
 
-    members = nodes.selectExpr("node", "label", "size(vector) AS size", "posexplode(keys)")
-    tiles = assign_tiles(members.selectExpr("node", "xxhash64(label, size, pos, col) AS bucket", "pos"), block_rows)
-    filled = join_on(tiles, nodes.select("node", "n_rows", "vector", "keys"), ["node"])
-    links = link_tiles(filled, partial(_cosine_matcher, min_cosine))
+    names = "transform(keys, (key, pos) -> xxhash64(label, size(vector), pos, key))"
+    buckets = Buckets(nodes.selectExpr("node", "xxhash64(vector) AS lot", f"{names} AS buckets"), block_rows)
+    cores = buckets.cores(partial(_tight_cores, nodes, min_cosine))
+    filled = join_on(buckets.tiles(cores).drop("lot"), nodes.select("node", "n_rows", "vector", "keys"), ["node"])
+    links = link_tiles(filled, partial(_cosine_matcher, min_cosine)).unionByName(cores, allowMissingColumns=True)
 
     linked = look_up(with_components(nodes, links), aggregate(links, ["node"], n_links="sum(n_links)"), "node")
     component_id = F.coalesce("component_id", "id")
@@ -140,15 +146,43 @@ def _keys_of(vector: str, tables: HashTables) -> Column:
     return table_keys(vector)
 
 
+def _tight_cores(nodes: DataFrame, min_cosine: float, crowd: DataFrame) -> DataFrame:
+    """The vectors within half the linking angle of their crowd's centre, with their ``n_links`` among each other.
+
+    Each vector follows the one with the least ``lot`` that it meets in any crowded bucket. Near copies almost
+    all follow the same one, however the cells of single tables divide them.
+    """
+
+    @F.arrow_udf("array<double>")
+    def unit(vectors: pa.Array) -> pa.Array:
+        components, offsets = _unit_vectors(vectors)
+        return pa.ListArray.from_arrays(offsets, components)
+
+    leaders = aggregate(crowd, ["bucket"], first="min(struct(lot, node))")
+    followers = aggregate(join_on(crowd, leaders, ["bucket"]), ["node"], leader="min(first).node")
+    units = store(join_on(nodes, followers, ["node"]).select("node", "n_rows", "leader", unit("vector").alias("unit")))
+    sums = aggregate(units.selectExpr("leader", "posexplode(unit)"), ["leader", "pos"], total="sum(col)")
+    centres = aggregate(
+        sums, ["leader"], centre="sort_array(collect_list(struct(pos, total))).total", norm="sqrt(sum(total * total))"
+    )
+    dot = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (so_far, term) -> so_far + term)")
+    is_tight = dot > F.col("norm") * (math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN)
+    tight = store(join_on(units, centres, ["leader"]).where(is_tight).select("node", "n_rows", "leader"))
+    totals = aggregate(tight, ["leader"], root="min(node)", core_rows="sum(n_rows)")
+    return store(join_on(tight, totals, ["leader"]).selectExpr("node", "root", "core_rows - n_rows AS n_links"))
+
+
 def _cosine_matcher(min_cosine: float, items: pa.RecordBatch) -> Callable:
     components, offsets = _unit_vectors(items["vector"])
     keys, tables = items["keys"].flatten().to_numpy().reshape(len(items), -1), items["pos"].to_numpy()
+    cores = items["core"].fill_null(items["node"]).to_numpy()
 
     def linked_between(first: slice, second: slice) -> np.ndarray:
         size = offsets[first.start + 1] - offsets[first.start]
         left, right = (components[offsets[side.start] : offsets[side.stop]] for side in (first, second))
         linked = left.reshape(-1, size) @ right.reshape(-1, size).T >= min_cosine
-        # A pair belongs to the first table in which it shares a bucket, so that it is counted once.
+        # A pair is counted once: by its core, or else by the first table in which it shares a bucket.
+        linked &= cores[first, None] != cores[second]
         for earlier in range(tables[first.start] if linked.any() else 0):
             linked &= keys[first, earlier, None] != keys[second, earlier]
         return linked

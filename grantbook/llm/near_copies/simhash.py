@@ -6,6 +6,7 @@ A pair whose greatest such difference is too large is discarded, and the few sur
 
 To keep the tables small, fingerprints are first dealt to buckets by blocks of their bits. Few differing
 bits leave some blocks untouched (Manku et al., 2007), so every link lies within a bucket and none is lost.
+In a crowded bucket, sorted neighbours are compared first. What that connects is not compared with itself again.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate
+from grantbook.functions.graphs import connected_components
 from grantbook.functions.joins import join_on
 from grantbook.llm.frames import bytes_of, column, store, unwrap, wrap
-from grantbook.llm.near_copies.tiles import assign_tiles, link_tiles, with_components
+from grantbook.llm.near_copies.tiles import Buckets, Matcher, link_neighbours, link_tiles, with_components
 
 # A long text is split into words this much at a time.
 _STRETCH = re.compile(rb".{1,1000000}\S*", re.DOTALL)
@@ -59,11 +61,13 @@ def group_near_copies(
     )
     nodes = store(aggregate(prints, ["node"], least_id="min(id)", n_rows="count(*)"))
     masks = _bucket_masks(nodes.count(), max_distance, block_rows)
-    buckets = F.transform(F.lit(masks), lambda mask: F.xxhash64(mask, F.col("node").bitwiseAND(mask)))
-    tiles = assign_tiles(nodes.select("node", "n_rows", F.explode(buckets).alias("bucket")), block_rows)
+    names = F.transform(F.lit(masks), lambda mask: F.xxhash64(mask, F.col("node").bitwiseAND(mask)))
+    buckets = Buckets(nodes.select("node", "n_rows", names.alias("buckets")), block_rows)
     pivots = np.random.default_rng(0).integers(2**64, size=n_pivots, dtype=np.uint64)
-    groups = with_components(nodes, link_tiles(tiles, partial(_pivot_matcher, pivots, max_distance)))
-    grouped = join_on(prints, groups, ["node"])
+    matcher = partial(_pivot_matcher, pivots, max_distance)
+    cores = buckets.cores(partial(_connected_cores, block_rows, matcher))
+    links = link_tiles(buckets.tiles(cores).drop("core"), matcher).select("node", "root").unionByName(cores)
+    grouped = join_on(prints, with_components(nodes, links), ["node"])
     return grouped.selectExpr("id", "text_hash", "node AS fingerprint", "root", "component_id")
 
 
@@ -129,6 +133,11 @@ def _bucket_masks(n_fingerprints: int, max_distance: int, block_rows: int) -> np
     return np.fromiter(masks, np.uint64).view(np.int64)
 
 
+def _connected_cores(block_rows: int, matcher: Matcher, crowd: DataFrame) -> DataFrame:
+    """The groups that links between neighbours already make. A further link within one could change nothing."""
+    return connected_components(link_neighbours(crowd, block_rows, matcher).selectExpr("node AS a", "root AS b"))
+
+
 def _pivot_matcher(pivots: np.ndarray, max_distance: int, items: pa.RecordBatch) -> Callable:
     prints = items["node"].to_numpy().view(np.uint64)
     distances = np.bitwise_count(pivots[:, None] ^ prints).astype(np.int8)

@@ -3,6 +3,9 @@
 A bucket of any size is dealt into blocks of a bounded size. A *tile* is one block against itself, or two
 against each other, and the tiles of a large bucket go to different tasks. A tile reports one row for each
 item that it linked: how many links it found, and the least item that these lead to within the tile.
+
+The tiles of a bucket grow with the square of its size, so crowded buckets are first searched for *cores*:
+sets of items that are proven to be linked without comparing their pairs. A core meets only what lies outside it.
 """
 
 from __future__ import annotations
@@ -24,26 +27,63 @@ from grantbook.llm.frames import look_up, store
 Matcher = Callable[[pa.RecordBatch], Callable[[slice, slice], np.ndarray]]
 
 _NO_NODE = np.iinfo(np.int64).max
-
-
-def assign_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Repeat each ``node`` of a ``bucket`` for every ``tile`` that it is in. A bucket of one has no tile."""
-    sizes = aggregate(members, ["bucket"], size="count(*)").where("size > 1")
-    blocks = join_on(members, sizes.selectExpr("bucket", f"ceil(size / {block_rows}) AS n_blocks"), ["bucket"])
-    return blocks.selectExpr(
-        "*", "pmod(xxhash64(node), n_blocks) AS block", "explode(sequence(0L, n_blocks - 1)) AS other"
-    ).selectExpr(
-        *members.columns,
-        "least(block, other) * n_blocks + greatest(block, other) AS tile",
-        "block = other AS is_diagonal",
-        "block > other AS is_second",
-    )
+# A bucket of more blocks than this is crowded.
+_CROWD_BLOCKS = 2
+
+
+class Buckets:
+    """The hash buckets of ``items``, each of which has a ``node`` and the list of its ``buckets``."""
+
+    def __init__(self, items: DataFrame, block_rows: int):
+        self._items, self._block_rows = items, block_rows
+        self._sizes = store(aggregate(_members(items), ["bucket"], size="count(*)").where("size > 1"))
+
+    def cores(self, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each ``node`` of a core with the core's ``root``, as ``find`` gets them from the crowded buckets' members."""
+        crowded = self._sizes.where(f"size > {_CROWD_BLOCKS * self._block_rows}")
+        if crowded.isEmpty():
+            return self._items.selectExpr("node", "node AS root").limit(0)
+        return find(join_on(_members(self._items), crowded, ["bucket"], "semi"))
+
+    def tiles(self, cores: DataFrame) -> DataFrame:
+        """Repeat each member of a ``bucket``, with its ``core``, for every ``tile`` that it is in.
+
+        The bucket's largest core fills *inner* blocks, which meet the *outer* blocks of the rest but not each
+        other. A bucket of one item or of one core has no tile.
+        """
+        members = _members(look_up(self._items, cores.selectExpr("node", "root AS core"), "node"))
+        shares = aggregate(members.where("core IS NOT NULL"), ["bucket", "core"], n="count(*)")
+        largest = aggregate(shares, ["bucket"], largest="max(struct(n, core))")
+        layout = look_up(self._sizes, largest, "bucket").selectExpr(
+            "bucket",
+            "largest.core AS inner_core",
+            f"ceil(coalesce(largest.n, 0) / {self._block_rows}) AS n_inner",
+            f"ceil((size - coalesce(largest.n, 0)) / {self._block_rows}) AS n_outer",
+        )
+        blocks = join_on(members, layout.where("n_outer > 0"), ["bucket"]).selectExpr(
+            "*",
+            "if(core = inner_core, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer)) AS block",
+            "explode(sequence(0L, n_outer + if(core = inner_core, 0, n_inner) - 1)) AS other",
+        )
+        return blocks.selectExpr(
+            *members.columns,
+            "least(block, other) * (n_outer + n_inner) + greatest(block, other) AS tile",
+            "block = other AS is_diagonal",
+            "block > other AS is_second",
+        )
 
 
 def link_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
     """For each tile, its linked nodes with their ``root`` and ``n_links``. A node counts ``n_rows`` times."""
     in_order = tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "is_second")
-    return store(in_order.mapInArrow(partial(_link_batches, matcher), "node long, root long, n_links long"))
+    return _link_in_order(in_order, matcher)
+
+
+def link_neighbours(members: DataFrame, block_rows: int, matcher: Matcher) -> DataFrame:
+    """Some of the links of :func:`link_tiles`, in linear time: those within blocks of consecutive nodes."""
+    in_order = members.repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node")
+    tile = f"monotonically_increasing_id() div {block_rows} AS tile"
+    return _link_in_order(in_order.selectExpr("*", tile, "true AS is_diagonal", "false AS is_second"), matcher)
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -53,6 +93,15 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return join_on(rooted, aggregate(rooted, ["root"], component_id="min(least_id)"), ["root"])
 
 
+def _members(items: DataFrame) -> DataFrame:
+    """An item once for each ``bucket``, with that bucket's place ``pos`` in its list."""
+    return items.selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (pos, bucket)")
+
+
+def _link_in_order(tiles: DataFrame, matcher: Matcher) -> DataFrame:
+    return store(tiles.mapInArrow(partial(_link_batches, matcher), "node long, root long, n_links long"))
+
+
 def _link_batches(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for items in _whole_tiles(batches):
         linked_between = matcher(items)

@@ -14,7 +14,7 @@ import xxhash
 from grantbook.llm import queries
 from grantbook.llm.near_copies.embeddings import HashTables, link_near_vectors
 from grantbook.llm.near_copies.simhash import drop_near_copies, group_near_copies
-from grantbook.llm.near_copies.tiles import assign_tiles
+from grantbook.llm.near_copies.tiles import Buckets
 from tests.checks import rows
 from tests.llm.corpora import ODD_TEXTS, data_folder, documents, least_reachable, prose, read_rows
 
@@ -81,12 +81,45 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert rows(kept, "doc_id", "text") == [(None, "alone"), (3, f"{text} more"), (7, other), (8, "")]
 
 
-def test_a_large_bucket_is_cut_into_small_tiles_that_hold_each_pair_once(spark):
-    tiles = assign_tiles(spark.range(300).selectExpr("id AS node", "if(id = 0, 1L, 2L) AS bucket"), 20)
+@pytest.mark.parametrize("core_from", [300, 100, 1])
+def test_a_large_bucket_is_cut_into_small_tiles_that_hold_each_pair_outside_its_core_once(spark, core_from):
+    buckets = Buckets(spark.range(300).selectExpr("id AS node", "array(if(id = 0, 1L, 2L)) AS buckets"), 20)
+    tiles = buckets.tiles(spark.range(core_from, 300).selectExpr("id AS node", f"{core_from}L AS root"))
     members = rows(tiles, "tile", "is_diagonal", "is_second", "node")
     pairs = [{a[3], b[3]} for a, b in combinations(members, 2) if a[0] == b[0] and (a[1] or a[2] != b[2])]
-    assert sorted(map(sorted, pairs)) == list(map(list, combinations(range(1, 300), 2)))
-    assert max(Counter(tile for tile, *_ in members).values()) < 70
+    assert sorted(map(sorted, pairs)) == [[a, b] for a, b in combinations(range(1, 300), 2) if a < core_from]
+    assert all(size < 70 for size in Counter(tile for tile, *_ in members).values())
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The rows in the tiles of an operator's run, and how many they would be without its cores."""
+    counts, tiles = {}, Buckets.tiles
+
+    def counting(buckets, cores):
+        counts.update(made=tiles(buckets, cores).count(), without_cores=tiles(buckets, cores.limit(0)).count())
+        return tiles(buckets, cores)
+
+    monkeypatch.setattr(Buckets, "tiles", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, tile_rows):
+    text = prose(1, 150)
+    docs = [(n, f"{text} {prose(n, 3)}" if n % 10 else prose(n, 20)) for n in range(2000)]
+    grouped = group_near_copies(documents(spark, docs), block_rows=16)
+    assert rows(grouped, "id", "component_id") == [row[::2] for row in text_groups(docs, 4)]
+    assert tile_rows["made"] < tile_rows["without_cores"] / 2
+
+
+def test_a_crowd_of_near_vectors_is_counted_and_only_its_fringe_compared(spark, tile_rows):
+    random = np.random.default_rng(3)
+    noise = np.repeat([0.03, 0.18, 9], [1500, 10, 90])[:, None] * random.standard_normal((1600, 32))
+    points = (np.ones(32) + noise)[random.integers(1600, size=2400)]
+    entries = list(zip(range(2400), points.tolist(), (random.random(2400) < 0.2).astype(int).tolist()))
+    linked = link_near_vectors(vectors(spark, entries), label_col="label", recall=1 - 1e-7, block_rows=16)
+    assert rows(linked, "vec_id", "n_links", "component_id", "kept") == vector_groups(entries, 0.98)
+    assert tile_rows["made"] < tile_rows["without_cores"] / 20
 
 
 @pytest.mark.parametrize("block_rows", [512, 16])
