@@ -8,7 +8,6 @@ from grantbook.functions.expressions import aggregate, is_one_of, union_all
 from grantbook.functions.joins import join_on
 from grantbook.plans import apply, clone, removal, restore
 from grantbook.plans.batch import TaskBatch
-from grantbook.plans.lines import in_order
 from grantbook.plans.requests import of_type
 from grantbook.sources.schemas import REQUEST_SCHEMA
 from grantbook.sources.store import TableStore
@@ -59,15 +58,18 @@ def plan_requests(catalog: Catalog, history: History, requests: DataFrame) -> Da
         restore.restore_tasks(history, requests),
     ]
     batch = TaskBatch(history, union_all(tasks))
-    lines = [
-        apply.statement_lines(batch, self_contained_if="request_type <> 'clone'"),
-        apply.layout_lines(of_type(batch.tasks, "clone")),
+    other_lines = [
         clone.clone_refusals(requests),
         removal.emptying_lines(catalog, of_type(batch.tasks, "restore"), "requested_name"),
         removal.remove_all_users_lines(catalog, requests),
         removal.remove_login_lines(catalog, requests),
     ]
-    return in_order(union_all(lines), restore.PHASE, "section")
+    return apply.finished_plan(batch, _task_lines, other_lines, [restore.PHASE, "section"])
+
+
+def _task_lines(batch: TaskBatch) -> DataFrame:
+    statements = apply.statement_lines(batch, self_contained_if="request_type <> 'clone'")
+    return statements.union(apply.layout_lines(of_type(batch.tasks, "clone")))
 
 
 def _outcomes(requests: DataFrame, plans: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ from grantbook.functions.numbering import Numbering
 from grantbook.functions.tsql import render
 from grantbook.plans import statements
 from grantbook.plans.batch import TaskBatch
-from grantbook.plans.lines import Stage, as_lines, in_order, refusals
+from grantbook.plans.lines import Stage, as_lines, census_of, in_order, refusals
 from grantbook.plans.mappings import with_renames
 from grantbook.plans.requests import USER_KEY, of_type, with_snapshot
 from grantbook.plans.statements import Statement
@@ -52,14 +52,23 @@ def executable_statements(history: History, requests: DataFrame) -> DataFrame:
     return finished_plan(apply_batch(history, requests), executable_lines)
 
 
-def finished_plan(batch: TaskBatch, lines_of: Callable[[TaskBatch], DataFrame]) -> DataFrame:
-    """The numbered lines of a batch. The length of each plan is bounded without them, so they are not stored."""
-    lines, numbering = side_by_side(
-        batch.tasks.sparkSession,
-        lambda: lines_of(batch),
-        lambda: Numbering(batch.census(fixed_lines=len(list(_layout()))), ["request_id"]),
-    )
-    return in_order(lines, "section", numbering=numbering)
+def finished_plan(
+    batch: TaskBatch,
+    lines_of: Callable[[TaskBatch], DataFrame],
+    other_lines: Sequence[DataFrame] = (),
+    labels: Sequence[str] = ("section",),
+) -> DataFrame:
+    """The lines of a batch, numbered together with ``other_lines`` and shown with ``labels``.
+
+    The length of each plan is bounded without rendering it, so no line is stored on the way.
+    """
+
+    def count_lines() -> Numbering:
+        census = batch.census(fixed_lines=len(list(_layout())))
+        return Numbering(union_all([census, *map(census_of, other_lines)]), ["request_id"])
+
+    lines, numbering = side_by_side(batch.tasks.sparkSession, lambda: lines_of(batch), count_lines)
+    return in_order(union_all([lines, *other_lines]), *labels, numbering=numbering)
 
 
 def readable_lines(batch: TaskBatch) -> DataFrame:

@@ -12,7 +12,7 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.numbering import Numbering, number_rows
+from grantbook.functions.numbering import Numbering
 
 
 class Stage(IntEnum):
@@ -62,11 +62,16 @@ def refusals(requests: DataFrame, status: str = "status", database_name: str = "
     )
 
 
+def census_of(lines: DataFrame) -> DataFrame:
+    """A census of lines that are cheap to list. It asks for no statement, so Spark renders none."""
+    return lines.selectExpr("request_id", "1L AS n_rows")
+
+
 def in_order(lines: DataFrame, *labels: str, numbering: Numbering | None = None) -> DataFrame:
     """The finished plan: ``seq`` counts each request's lines from 1. ``labels`` are further columns to show.
 
-    Without a ``numbering`` by request, the lines are stored on the way in order to be counted.
+    Without a ``numbering`` by request, the lines are listed twice, first without their text to be counted.
     """
     order = ["stage", "place", "step", "subject", F.asc_nulls_last("statement")]
-    numbered = numbering.apply(lines, order, "seq") if numbering else number_rows(lines, ["request_id"], order, "seq")
+    numbered = (numbering or Numbering(census_of(lines), ["request_id"])).apply(lines, order, "seq")
     return numbered.selectExpr("request_id", "server_name", "database_name", "seq", *labels, "statement", "status")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import is_blank
-from grantbook.plans.apply import executable_lines
+from grantbook.plans.apply import executable_lines, finished_plan
 from grantbook.plans.batch import TaskBatch
-from grantbook.plans.lines import Stage, in_order
+from grantbook.plans.lines import Stage
 from grantbook.plans.mappings import RENAMES_TYPE
 from grantbook.plans.removal import emptying_lines
 from grantbook.plans.requests import of_type, with_snapshot
@@ -37,4 +37,4 @@ def restore_tasks(history: History, requests: DataFrame) -> DataFrame:
 def restore_plan(catalog: Catalog, history: History, requests: DataFrame) -> DataFrame:
     """Each restore request's plan. Without a snapshot to restore from, nothing is removed either."""
     batch = TaskBatch(history, restore_tasks(history, requests))
-    return in_order(emptying_lines(catalog, batch.tasks, "requested_name").union(executable_lines(batch)), PHASE)
+    return finished_plan(batch, executable_lines, [emptying_lines(catalog, batch.tasks, "requested_name")], [PHASE])

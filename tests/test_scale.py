@@ -5,7 +5,8 @@ import re
 import pytest
 
 from grantbook import History, limits
-from grantbook.functions import graphs
+from grantbook.cli import commands
+from grantbook.functions import graphs, numbering
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on, lookup_join, salted_join
 from grantbook.functions.numbering import number_rows
@@ -66,6 +67,12 @@ def test_a_large_group_is_numbered_in_many_tasks(like_a_cluster, skewed):
     assert largest_task_share(numbered.where("n > 0")) < 0.3
 
 
+@pytest.mark.parametrize("name", ["restore_plan", "remove_all_users_plan", "remove_login_plan", "answer_requests"])
+def test_plans_of_ordinary_length_are_numbered_without_being_stored(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(numbering, "materialize", lambda lines: pytest.fail(f"stored {lines.columns}"))
+    assert not commands()[name](spark, str(data_root / "sf0.001")).isEmpty()
+
+
 def test_a_lookup_is_broadcast_only_if_its_bytes_are_within_the_limit(spark, configure, skewed, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "20k")
     for name_length, is_broadcast in [(64, True), (128, False)]:
