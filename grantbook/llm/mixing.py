@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate
-from grantbook.functions.joins import lookup_join
+from grantbook.functions.joins import join_on, lookup_join
 from grantbook.functions.numbering import number_rows
 from grantbook.llm.frames import WORD, bytes_of, column, store, text_of, unwrap, wrap
 
@@ -22,6 +22,9 @@ Weigher = Callable[[DataFrame], DataFrame]
 
 # Sums of these are exact, so no rounding can give a document an extra copy.
 _COPIES = "decimal(20, 14)"
+_SLICE = ["key", "slice"]
+# A slice is overfull if it has more than this many times the intended rows.
+_OVERFULL = 4
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weigher:
@@ -63,8 +66,9 @@ def plan_mix(
     positive weight gets nothing. Repeated rows and rows with a null id are documents of their own. The draw
     depends only on ``seed``, ids, sources and texts. Input columns named like the results are replaced.
 
-    A source is dealt by hash into slices of about ``slice_rows`` rows, so none is summed in one task. A slice
-    is ordered by size, which makes long and short documents get their fair share of copies.
+    A source is dealt by hash into slices of about ``slice_rows`` rows, so none is summed in one task, and a
+    slice that the repeats of one row overfill is cut up further. A slice is ordered by size, which makes long
+    and short documents get their fair share of copies.
     """
     if scale < 0 or max_repeats < 0:
         raise ValueError("scale and max_repeats must not be negative")
@@ -83,7 +87,7 @@ def plan_mix(
         f"CAST(pmod(xxhash64({seed}, key), 1000000000) / 1000000000 AS {_COPIES}) AS offset",
     )
     sliced = lookup_join(rows, sources, ["key"]).withColumn("slice", F.pmod("lot", "n_slices"))
-    reached = _with_prefix_sums(sliced)
+    reached = _with_prefix_sums(sliced, slice_rows)
     copies = F.expr("CAST(floor(offset + reached) - floor(offset + reached - expected) AS long)")
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
     return unwrap(reached, docs, **results, copies=copies, taken=copies * F.col("size"))
@@ -119,14 +123,29 @@ def _targets(sources: DataFrame, scale: float, max_repeats: float) -> Column:
         level, n_full = max(level, raised), now_full
 
 
-def _with_prefix_sums(sliced: DataFrame) -> DataFrame:
+def _with_prefix_sums(sliced: DataFrame, slice_rows: int) -> DataFrame:
     """Add ``reached``: the ``expected`` copies of a source's documents up to and including each one."""
-    so_far = "ROWS UNBOUNDED PRECEDING"
-    exact = "decimal(32, 14)"
-    starts = aggregate(sliced, ["key", "slice"], total="sum(expected)").selectExpr(
-        "key", "slice", f"CAST(sum(total) OVER (PARTITION BY key ORDER BY slice {so_far}) AS {exact}) - total AS start"
-    )
+    starts = _slice_starts(sliced)
+    overfull = starts.where(f"n_rows > {_OVERFULL * slice_rows}")
+    if not overfull.isEmpty():
+        pieces = _cut_up(join_on(sliced, overfull, _SLICE, "semi"), slice_rows)
+        sliced = join_on(sliced, overfull, _SLICE, "anti").unionByName(pieces)
+        starts = _slice_starts(sliced)
     # Slices are even, so the join and the window can safely share one shuffle.
-    return sliced.join(store(starts), ["key", "slice"]).selectExpr(
-        "*", f"start + sum(expected) OVER (PARTITION BY key, slice ORDER BY size, lot {so_far}) AS reached"
-    )
+    so_far = "PARTITION BY key, slice ORDER BY size, lot ROWS UNBOUNDED PRECEDING"
+    return sliced.join(starts, _SLICE).selectExpr("*", f"start + sum(expected) OVER ({so_far}) AS reached")
+
+
+def _slice_starts(sliced: DataFrame) -> DataFrame:
+    """Each slice with its ``n_rows``, and the expected copies of its source's earlier slices as ``start``."""
+    so_far = "CAST(sum(total) OVER (PARTITION BY key ORDER BY slice ROWS UNBOUNDED PRECEDING) AS decimal(32, 14))"
+    totals = aggregate(sliced, _SLICE, n_rows="count(*)", total="sum(expected)")
+    return store(totals.selectExpr(*_SLICE, "n_rows", f"{so_far} - total AS start"))
+
+
+def _cut_up(sliced: DataFrame, slice_rows: int) -> DataFrame:
+    """Make a slice of every ``slice_rows`` rows. No hash can part equal rows, so they are counted off."""
+    distinguishable = sliced.withColumn("tie", F.monotonically_increasing_id())
+    numbered = number_rows(distinguishable, _SLICE, ["size", "lot", "tie"], "place")
+    unused_slice = F.expr(f"slice + n_slices * ((place - 1) div {slice_rows})")
+    return numbered.withColumn("slice", unused_slice).drop("tie", "place")

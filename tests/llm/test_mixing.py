@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from grantbook import limits
 from grantbook.llm import queries
 from grantbook.llm.mixing import cycling_weights, fixed_weights, mix_sources, plan_mix
 from tests.checks import rows
@@ -68,6 +69,17 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(spark):
     assert draw(docs, 1) == draw(docs.repartition(7), 1) != draw(docs, 2)
 
 
+def test_the_repeats_of_one_row_are_not_summed_in_one_task(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure(limits.WINDOW_ROWS.setting, 100)
+    docs = documents(spark, [(7, "a b")] * 1500 + [(n, "c d") for n in range(10, 510)])
+    first, second = (plan_mix(each, cycling_weights([1]), 1.3, slice_rows=16) for each in (docs, docs.repartition(7)))
+    planned = rows(first, "doc_id", "copies", "spark_partition_id()")
+    assert max(Counter(task for *_, task in planned).values()) < 500
+    assert Counter(copies for _, copies, _ in planned) == {1: 1400, 2: 600}
+    assert [row[:2] for row in planned] == rows(second, "doc_id", "copies")
+
+
 def test_rows_are_emitted_as_often_as_planned(spark):
     small = [(1, "a b", "aa", None), (1, "a b", "aa", None), (None, "c d", None, None)]
     large = [(n, "w w", "aa", "large") for n in range(10, 34)]
