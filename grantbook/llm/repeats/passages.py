@@ -30,7 +30,7 @@ def cut_out(length: int, sizes: Sizes, batches: Iterator[pa.RecordBatch]) -> Ite
         stretches = texts["stretches"].flatten()
         owners = np.repeat(np.arange(len(texts)), texts["stretches"].value_lengths())
         starts = offsets[owners] + stretches.field("start").to_numpy()
-        # Texts that share an id get each other's stretches too, which may reach beyond their ends.
+        # Texts whose names collide get each other's stretches too, which may reach beyond their ends.
         n_bytes = np.clip(offsets[owners + 1] - starts, 0, stretches.field("n_windows").to_numpy() + length - 1)
         yield pa.record_batch(
             {

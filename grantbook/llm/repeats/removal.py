@@ -61,17 +61,32 @@ def _with_spans(docs: DataFrame, length: int, id_col: str, text_col: str, sizes:
     if length < 1:
         raise ValueError(f"length must be at least 1, got {length}")
     doc_id = column(id_col).cast("long")
-    texts = docs.select(doc_id.alias("doc_id"), bytes_of(text_col).alias("bytes"))
-    passages = _candidate_passages(texts.where(f"doc_id IS NOT NULL AND length(bytes) >= {length}"), length, sizes)
+    texts = docs.select(doc_id.alias("doc_id"), bytes_of(text_col).alias("bytes")).where("doc_id IS NOT NULL")
+    passages = candidate_passages(texts, length, sizes)
     spans = store(_maximal_spans(_repeated_runs(passages, length, sizes)))
     return look_up(wrap(docs, doc_id=doc_id, text_hash=F.xxhash64(bytes_of(text_col))), spans, *_TEXT)
 
 
-def _candidate_passages(texts: DataFrame, length: int, sizes: Sizes) -> DataFrame:
-    routed = route_passages(texts, length, sizes)
-    stretches = store(aggregate(routed, ["doc_id"], stretches="collect_list(struct(start, n_windows, route))"))
-    named = join_on(texts, stretches, ["doc_id"]).withColumn("text_hash", F.xxhash64("bytes"))
-    return store(named.mapInArrow(partial(tasks.cut_out, length, sizes), PASSAGE))
+def candidate_passages(texts: DataFrame, length: int, sizes: Sizes) -> DataFrame:
+    """The passages of ``texts`` (``doc_id``, ``bytes``) that may occur elsewhere. Equal rows count as one."""
+    named = _named_once(texts).where(f"length(bytes) >= {length}")
+    routed = route_passages(named.selectExpr("name AS doc_id", "bytes"), length, sizes)
+    stretches = store(aggregate(routed, ["doc_id AS name"], stretches="collect_list(struct(start, n_windows, route))"))
+    marked = join_on(named, stretches, ["name"]).withColumn("text_hash", F.xxhash64("bytes"))
+    return store(marked.mapInArrow(partial(tasks.cut_out, length, sizes), PASSAGE))
+
+
+def _named_once(texts: DataFrame) -> DataFrame:
+    """Each distinct row under a ``name`` of its own, so that what is gathered by name stems from a single text.
+
+    An id that occurs once is such a name already. Only the rows that share theirs are shuffled and hashed.
+    """
+    named = texts.withColumn("name", F.col("doc_id"))
+    shared = store(aggregate(texts, ["doc_id"], n_rows="count(*)").where("n_rows > 1"))
+    if shared.isEmpty():
+        return named
+    sharing = join_on(texts, shared, ["doc_id"], "semi").distinct().withColumn("name", F.xxhash64("doc_id", "bytes"))
+    return join_on(named, shared, ["doc_id"], "anti").unionByName(store(sharing))
 
 
 def _repeated_runs(passages: DataFrame, length: int, sizes: Sizes) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from grantbook.llm import queries
 from grantbook.llm.arrays import offsets_of
-from grantbook.llm.repeats.removal import cut_repeats, remove_repeats
+from grantbook.llm.repeats.removal import candidate_passages, cut_repeats, remove_repeats
 from grantbook.llm.repeats.routing import Sizes, route_passages
 from grantbook.llm.repeats.suffix_array import common_prefixes, first_occurrences, suffix_array
 from tests.checks import rows
@@ -119,6 +119,14 @@ def test_cutting_leaves_whole_characters_and_drops_emptied_documents(spark):
     assert rows(cut_repeats(documents(spark, docs)), "doc_id", "text") == [docs[0], (2, "xy"), (4, None), (5, " ")]
 
 
+def test_rows_that_share_an_id_do_not_multiply_each_others_passages(spark):
+    originals = [(n, prose(n, 40, "bb")) for n in range(100)]
+    docs = originals + [(500, text) for _, text in originals] + [(600, originals[0][1])] * 300
+    texts = documents(spark, docs).selectExpr("doc_id", "binary(text) AS bytes")
+    [(n_windows,)] = rows(candidate_passages(texts, 100, Sizes()), "sum(length(bytes) - 99)")
+    assert n_windows == sum(len(text.encode()) - 99 for _, text in set(docs))
+
+
 def test_only_text_that_may_repeat_is_shuffled_and_copies_travel_whole(spark):
     docs = [(n, prose(n, 100, "bb")) for n in range(20)] + [(20, prose(0, 100, "bb"))]
     texts = documents(spark, docs).selectExpr("doc_id", "binary(text) AS bytes")
