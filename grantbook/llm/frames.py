@@ -54,8 +54,8 @@ def look_up(rows: DataFrame, found: DataFrame, *keys: str) -> DataFrame:
     return join_on(rows, found, keys, "left")
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder, and let Spark free the shuffles that led to them.
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new ``path`` or the checkpoint folder, and let Spark free the shuffles that led to them.
 
     Otherwise these stay on disk until a garbage collection, and a job needs room for all its steps at once.
     """
@@ -63,6 +63,6 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, path)
     finally:
         settings.set(_FREE_SHUFFLES, before)
