@@ -1,6 +1,6 @@
 """From raw documents to token ids: identify languages, drop near copies, cut repeats, mix sources, encode.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir DIR]
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given.
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from grantbook import build_session
 from grantbook.llm import queries
-from grantbook.llm.frames import store
 from grantbook.llm.language.identification import fit_languages, keep_identified
 from grantbook.llm.mixing import cycling_weights, mix_sources
 from grantbook.llm.near_copies.simhash import drop_near_copies
 from grantbook.llm.repeats.removal import cut_repeats
+from grantbook.llm.stages import run_stages
 from grantbook.llm.tokens.encoding import encode_and_decode
 from grantbook.llm.tokens.vocabulary import Vocabulary
 
@@ -76,17 +76,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder. Each result is written as Parquet and read back."""
-    docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder. Each result is written as Parquet and read back.
+
+    A run that is given the ``work_dir`` of an earlier one goes on after the last stage that this finished.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the token ids")
+    parser.add_argument("--work-dir", help="keeps the result of each stage, so that a stopped run can be continued")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    run(build_session(), arguments.data_dir, arguments.work_dir).write.parquet(arguments.output_dir)
