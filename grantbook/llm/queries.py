@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.llm.frames import bytes_of
+from grantbook.llm.infilling.transformation import fill_in_middle, restored_text
 from grantbook.llm.language.identification import fit_languages, identify_languages
 from grantbook.llm.mixing import cycling_weights, plan_mix
 from grantbook.llm.near_copies.embeddings import link_near_vectors
 from grantbook.llm.near_copies.simhash import group_near_copies
 from grantbook.llm.quality import REPEATED_PHRASES, TOO_SHORT, judge_quality
 from grantbook.llm.repeats.removal import remove_repeats
+from grantbook.llm.scoring.likelihood import fit_text_model, score_texts
 from grantbook.llm.tokens.counting import count_tokens
 from grantbook.llm.tokens.encoding import encode_and_decode
 from grantbook.llm.tokens.vocabulary import Vocabulary
@@ -24,6 +26,8 @@ MIN_COSINE = 0.98
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 4, 4
 REPEAT_BYTES = 50
 CONTEXT_TOKENS = 4096
+INFILLED_PERCENT, SUFFIX_FIRST_PERCENT, INFILLING_SEED = 90, 20, 1
+CONTEXT_BYTES = 4
 COUNTING_MODEL, ENCODING_VOCABULARY = "piece_bpe_32k.model", "word_bpe_49k.json"
 
 
@@ -113,3 +117,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_documents(spark, data_dir), report=counts)
     base_failed = TOO_SHORT.rejects(judged) | REPEATED_PHRASES.rejects(judged)
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for filling in, with checksums of its example and of the text restored from it."""
+    examples = fill_in_middle(
+        read_documents(spark, data_dir), "code_point", INFILLED_PERCENT, SUFFIX_FIRST_PERCENT, INFILLING_SEED
+    )
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, under a model that has not seen the fifth of them that is held out."""
+    docs, held_out = read_documents(spark, data_dir), F.expr("crc32(CAST(doc_id AS string)) % 5 <=> 1")
+    model = fit_text_model(docs.where(~held_out), CONTEXT_BYTES)
+    scores = score_texts(docs, model).withColumnRenamed("id", "doc_id")
+    return scores.select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.words.n_items).cast("long").alias("train_tokens"),
+        *("base_score", "score", "bits_per_byte"),
+    )
