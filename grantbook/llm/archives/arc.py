@@ -9,12 +9,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
-from grantbook.llm.archives.streams import MAX_LINE_BYTES, Damage, read_block
+from grantbook.llm.archives.records import MALFORMED_HEADER, UNKNOWN_VERSION, Damage, Reader, read_records
+from grantbook.llm.archives.streams import reading
 
+_SCHEME = re.compile(rb"[A-Za-z][\w+.-]*:")
 # Old crawlers left spaces in URLs and content types, and wrote dates without seconds or without a time.
-_LEADING_FIELDS = rb"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>[0-9A-Fa-f.:-]+) (?P<date>\d{8}(?:\d\d){0,3}) (?P<type>.*?)"
+_LEADING_FIELDS = (
+    rb"(?>(?P<url>%b.*?) (?P<ip>[0-9A-Fa-f.:-]+) (?P<date>\d{8}(?:\d\d){0,3}) )(?P<type>.*?)" % _SCHEME.pattern
+)
 _VERSION_2_FIELDS = rb"(?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+|-) (?P<file>\S+)"
 _HEADER_LINES = {
     1: re.compile(_LEADING_FIELDS + rb" (?P<length>\d{1,18})\r?\n"),
@@ -24,7 +28,7 @@ _DESCRIPTION = "filedesc:"
 
 
 class ArcRecord(NamedTuple):
-    """``offset`` counts uncompressed bytes. ``checksum`` and ``location`` exist in version 2 only."""
+    """``offset`` counts sound, uncompressed bytes. ``checksum`` and ``location`` exist in version 2 only."""
 
     offset: int
     header_line: bytes
@@ -41,40 +45,47 @@ class ArcRecord(NamedTuple):
         return self.url.startswith(_DESCRIPTION)
 
 
-def parse_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
+def arc_records(location: str) -> Iterator[ArcRecord | Damage]:
+    """The records of a plain or gzipped file."""
+    with reading(location, _SCHEME) as reader:
+        yield from parse_arc(reader)
+
+
+def parse_arc(reader: Reader) -> Iterator[ArcRecord | Damage]:
     """The records of an uncompressed stream, which may be several ARC files end to end.
 
-    A record is delimited by its declared length alone, so its content may look like anything. Each damaged
-    stretch is reported once, and reading resumes at the next line that is a valid header.
+    A header line may have any length, and a record is delimited by its declared length alone, so its content
+    may look like anything. Each damaged stretch is reported once, and reading resumes at the next line that is
+    a valid header. If a file's description was lost, each line shows its version by its fields.
     """
-    version, position, is_lost = None, 0, False
-    while line := stream.readline(MAX_LINE_BYTES):
-        offset, position = position, position + len(line)
-        if not line.strip():
-            continue
-        fields = _header_fields(line, version)
+    declared: tuple[int, ...] | None = None
+
+    def read_rest(offset: int, line: bytes) -> ArcRecord | Damage:
+        nonlocal declared
+        is_either = line.startswith(_DESCRIPTION.encode()) or (declared is None and reader.n_gaps > 0)
+        versions = (2, 1) if is_either else declared or ()
+        fields = _header_fields(line, versions)
         if not fields:
-            if not is_lost:
-                yield Damage(offset, "malformed_header" if version else "unknown_version")
-            is_lost = True
-            continue
+            return Damage(offset, MALFORMED_HEADER if versions else UNKNOWN_VERSION)
         length = int(fields["length"])
-        content = read_block(stream, length)
+        content = reader.block(length)
         record = ArcRecord(
             offset, line, *map(fields.get, ("url", "ip", "date", "type", "checksum", "location")), content
         )
-        # Writers disagree on whether the length of the first record includes the line feeds after it.
-        separator = b"" if record.describes_file else stream.readline(MAX_LINE_BYTES)
-        position += len(content) + len(separator)
         if record.describes_file:
-            version = {b"1 ": 1, b"2 ": 2}.get(content[:2])
-        is_lost = len(content) < length or bool(separator.strip())
-        yield Damage(offset, "truncated" if len(content) < length else "wrong_length") if is_lost else record
+            declared = {b"1 ": (1,), b"2 ": (2,)}.get(content[:2], ())
+        # Writers disagree on whether the length of the first record includes the line feeds after it.
+        separator = b"" if record.describes_file else reader.line()
+        if len(content) == length and not separator.strip():
+            return record
+        reader.unread(content + separator)
+        return Damage(offset, "truncated" if len(content) < length else "wrong_length")
+
+    return read_records(reader, _SCHEME, read_rest)
 
 
-def _header_fields(line: bytes, version: int | None) -> dict | None:
-    """The fields of a valid header line, with None for ``-``. A file's first line may be of either version."""
-    versions = (2, 1) if line.startswith(_DESCRIPTION.encode()) else (version,) if version else ()
+def _header_fields(line: bytes, versions: tuple[int, ...]) -> dict | None:
+    """The fields of a header line that is valid in one of ``versions``, with None for ``-``."""
     for found in filter(None, (_HEADER_LINES[each].fullmatch(line) for each in versions)):
         fields = {name: None if value in (b"", b"-") else _text(value) for name, value in found.groupdict().items()}
         digits = fields["date"].ljust(14, "0")

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from grantbook.files import Folder
 from grantbook.functions.joins import join_on
-from grantbook.llm.archives.arc import ArcRecord, parse_arc
-from grantbook.llm.archives.streams import Damage, absolute, list_archives, make_folder, publishing, records_in, scan
+from grantbook.llm.archives.arc import ArcRecord, arc_records
+from grantbook.llm.archives.records import Damage
+from grantbook.llm.archives.streams import absolute, list_archives, make_folder, publishing, scan
 from grantbook.llm.archives.warc import HTTP_RESPONSE, digest, format_record, split_http
 from grantbook.llm.frames import store
 
@@ -57,7 +58,10 @@ def convert_arcs(
     Of the HTTP responses with equal payloads of at least ``min_revisit_bytes``, empty ones too, the first by
     ``first_by`` stays and the others become ``revisit`` records that refer to it. ``first_by`` ranges over
     the columns of :func:`index_arcs`; nulls come last, and ties go by archive and offset. A field that a header
-    leaves blank is left out. Damaged records are skipped and counted, and no archives give an empty folder.
+    leaves blank is left out, and URLs and payloads may have any length. No archives give an empty folder.
+
+    A damaged record or gzip member is skipped and counted in ``n_damaged``, and all sound ones around it are
+    converted. :func:`~grantbook.llm.archives.verification.convert_and_verify` accepts no damage at all.
     """
     arc_folder, warc_folder = absolute(spark, arc_folder), absolute(spark, warc_folder)
     if Folder(spark, warc_folder).exists():
@@ -130,7 +134,7 @@ class _Equivalent:
 
 
 def _index_rows(folder: str, archive: str) -> Iterator[dict]:
-    for found in records_in(f"{folder}/{archive}", parse_arc):
+    for found in arc_records(f"{folder}/{archive}"):
         if isinstance(found, Damage):
             yield found._asdict()
             continue
@@ -150,7 +154,7 @@ def _index_rows(folder: str, archive: str) -> Iterator[dict]:
 def _convert_file(arc_folder: str, warc_folder: str, archive: str, originals: dict[int, dict]) -> dict:
     warc, counts = f"{archive}.warc.gz", Counter(n_records=0, n_revisits=0, n_damaged=0)
     with publishing(f"{warc_folder}/{warc}") as stream:
-        for found in records_in(f"{arc_folder}/{archive}", parse_arc):
+        for found in arc_records(f"{arc_folder}/{archive}"):
             if isinstance(found, Damage):
                 counts.update(n_damaged=1)
                 continue

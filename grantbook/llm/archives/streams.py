@@ -5,13 +5,12 @@ Any file system that both Spark and PyArrow know will do, such as HDFS, S3 or a
 
 from __future__ import annotations
 
-import gzip
 import re
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from io import BufferedReader
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -23,20 +22,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grantbook.files import Folder
+from grantbook.llm.archives.members import SIGNATURE, unzipped
+from grantbook.llm.archives.records import Reader
 
-MAX_LINE_BYTES = 2**20
-
-_GZIP_MAGIC = b"\x1f\x8b"
+_READ_AT_ONCE = 2**20
 _BATCH_BYTES = 2**23
 
 
-class Damage(NamedTuple):
-    """A place where a file breaks its format. The offset is unknown if the compression is broken."""
-
-    offset: int | None
-    problem: str
-
-
 def list_archives(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Each ``archive`` below the absolute ``folder``, plain or gzipped, by its relative path.
 
@@ -68,23 +60,17 @@ def scan(archives: DataFrame, rows_of: Callable[[str], Iterable[dict]], schema:
     return archives.mapInArrow(read, schema)
 
 
-def records_in(location: str, parse: Callable[[BinaryIO], Iterator]) -> Iterator:
-    """What ``parse`` finds in a file, which is unzipped if it begins like gzip."""
+@contextmanager
+def reading(location: str, opening: re.Pattern[bytes]) -> Iterator[Reader]:
+    """Open a file whose records begin with ``opening``.
+
+    It is unzipped if it begins like gzip, or is named so and does not begin like a record.
+    """
     file_system, path = _locate(location)
-    with BufferedReader(file_system.open_input_stream(path, compression=None)) as stream:
-        try:
-            yield from parse(gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield Damage(None, "broken_compression")
-
-
-def read_block(stream: BinaryIO, length: int) -> bytes:
-    """Up to ``length`` bytes. A damaged length takes no more memory than the stream has left."""
-    parts = []
-    while length and (part := stream.read(min(length, _BATCH_BYTES))):
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)
+    with BufferedReader(file_system.open_input_file(path), _READ_AT_ONCE) as file:
+        beginning = file.peek()
+        is_zipped = beginning.startswith(SIGNATURE) or (path.endswith(".gz") and not opening.match(beginning))
+        yield Reader(unzipped(file, opening) if is_zipped else iter(partial(file.read, _READ_AT_ONCE), b""))
 
 
 def make_folder(location: str) -> None:

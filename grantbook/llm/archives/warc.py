@@ -7,13 +7,14 @@ import hashlib
 import re
 from collections.abc import Iterator, Mapping
 from functools import partial
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.functions.joins import join_on
-from grantbook.llm.archives.streams import MAX_LINE_BYTES, Damage, absolute, list_archives, read_block, records_in, scan
+from grantbook.llm.archives.records import MALFORMED_HEADER, Damage, Reader, read_records
+from grantbook.llm.archives.streams import absolute, list_archives, reading, scan
 from grantbook.llm.frames import look_up
 
 HTTP_RESPONSE = "application/http;msgtype=response"
@@ -21,6 +22,7 @@ HTTP_RESPONSE = "application/http;msgtype=response"
 _RECORDS = """
     archive string, offset long, record_id string, record_type string, url string, date string, refers_to string,
     http_headers string, payload_digest string, payload_bytes long, payload binary, problem string"""
+_VERSION_LINE = re.compile(rb"WARC/")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
@@ -49,25 +51,10 @@ def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
 
 
-def parse_warc(stream: BinaryIO) -> Iterator[WarcRecord | Damage]:
-    """The records of an uncompressed stream. After damage, reading resumes at the next version line."""
-    position, is_lost = 0, False
-    while line := stream.readline(MAX_LINE_BYTES):
-        offset, position = position, position + len(line)
-        if not line.strip():
-            continue
-        header = _read_header(stream) if line.startswith(b"WARC/") else b""
-        position += len(header)
-        unfolded = re.sub(r"\r?\n[ \t]+", " ", header.decode(errors="replace"))
-        fields = {name.lower(): value.strip() for name, value in re.findall(r"(?m)^([\w-]+):(.*)", unfolded)}
-        if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
-            if not is_lost:
-                yield Damage(offset, "malformed_header")
-            is_lost = True
-            continue
-        block = read_block(stream, int(fields["content-length"]))
-        position, is_lost = position + len(block), len(block) < int(fields["content-length"])
-        yield Damage(offset, "truncated") if is_lost else WarcRecord(offset, fields, block)
+def warc_records(location: str) -> Iterator[WarcRecord | Damage]:
+    """The records of a plain or gzipped file. After damage, reading resumes at the next version line."""
+    with reading(location, _VERSION_LINE) as reader:
+        yield from read_records(reader, _VERSION_LINE, partial(_read_rest, reader))
 
 
 def read_warcs(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
@@ -92,15 +79,23 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return resolved.unionByName(records.where("refers_to IS NULL").drop("original"), allowMissingColumns=True)
 
 
-def _read_header(stream: BinaryIO) -> bytes:
-    lines = [stream.readline(MAX_LINE_BYTES)]
+def _read_rest(reader: Reader, offset: int, first_line: bytes) -> WarcRecord | Damage:
+    lines = [first_line if _VERSION_LINE.match(first_line) else b""]
     while lines[-1].strip():
-        lines.append(stream.readline(MAX_LINE_BYTES))
-    return b"".join(lines)
+        lines.append(reader.line())
+    unfolded = re.sub(r"\r?\n[ \t]+", " ", b"".join(lines).decode(errors="replace"))
+    fields = {name.lower(): value.strip() for name, value in re.findall(r"(?m)^([\w-]+):(.*)", unfolded)}
+    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+        return Damage(offset, MALFORMED_HEADER)
+    block = reader.block(int(fields["content-length"]))
+    if len(block) == int(fields["content-length"]):
+        return WarcRecord(offset, fields, block)
+    reader.unread(block)
+    return Damage(offset, "truncated")
 
 
 def _rows_of(folder: str, with_payloads: bool, archive: str) -> Iterator[dict]:
-    for record in records_in(f"{folder}/{archive}", parse_warc):
+    for record in warc_records(f"{folder}/{archive}"):
         if isinstance(record, Damage):
             yield record._asdict()
             continue

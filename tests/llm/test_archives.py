@@ -1,16 +1,21 @@
 """Converting ARC files to WARC. The crawls, their addresses and the damage to them are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import random
 import re
+import tracemalloc
 from datetime import UTC, datetime
-from io import BytesIO
+from itertools import chain, repeat
 
 import pytest
+from pyspark.sql import functions as F
 
-from grantbook.llm.archives.arc import parse_arc
+from grantbook.llm.archives.arc import arc_records, parse_arc
 from grantbook.llm.archives.conversion import convert_arcs, index_arcs
-from grantbook.llm.archives.streams import Damage
+from grantbook.llm.archives.records import Damage, Reader
+from grantbook.llm.archives.verification import LostRecords, convert_and_verify, verify_conversion
 from grantbook.llm.archives.warc import format_record, read_warcs, with_originals
 from tests.checks import rows
 
@@ -28,7 +33,16 @@ def description(version=1):
 
 
 def parsed(*parts):
-    return [found.problem if isinstance(found, Damage) else found for found in parse_arc(BytesIO(b"".join(parts)))]
+    return [found.problem if isinstance(found, Damage) else found for found in parse_arc(Reader(parts))]
+
+
+def contents(tmp_path, *members):
+    (tmp_path / "a.arc.gz").write_bytes(b"".join(members))
+    return [getattr(found, "content", None) for found in arc_records(str(tmp_path / "a.arc.gz"))]
+
+
+def flipped(data, at):
+    return data[:at] + bytes([data[at] ^ 0x55]) + data[at + 1 :]
 
 
 @pytest.fixture
@@ -54,8 +68,8 @@ def test_each_version_has_its_own_header_fields():
 
 
 def test_only_the_declared_length_ends_a_record():
-    contents = [b"", b"\n\n", record(b"a record inside a record"), description(2)]
-    assert [found.content for found in parsed(description(), *map(record, contents))[1:]] == contents
+    inside = [b"", b"\n\n", record(b"a record inside a record"), description(2)]
+    assert [found.content for found in parsed(description(), *map(record, inside))[1:]] == inside
 
 
 @pytest.mark.parametrize(
@@ -65,6 +79,8 @@ def test_only_the_declared_length_ends_a_record():
         (record(b"x", date="19961304142103"), "malformed_header"),
         (record(b"x").replace(b" 1\n", b" -1\n"), "malformed_header"),
         (record(b"longer\nthan said").replace(b" 16\n", b" 3\n"), "wrong_length"),
+        (record(b"shorter").replace(b" 7\n", b" 30\n"), "wrong_length"),
+        (record(b"shorter").replace(b" 7\n", b" 3000\n"), "truncated"),
     ],
 )
 def test_reading_resumes_after_damage(damaged, problem):
@@ -143,6 +159,74 @@ def test_a_broken_archive_gives_what_it_can(spark, write, tmp_path):
     assert rows(convert_arcs(spark, folder, str(tmp_path / "warc")), "n_records", "n_damaged") == [(2, 1)]
 
 
+def test_any_damaged_byte_of_a_member_costs_that_record_and_no_other(tmp_path):
+    texts = [b"page %d " % n * 9 for n in range(100)]
+    members = [gzip.compress(each, mtime=0) for each in (description(2), *(record(text, version=2) for text in texts))]
+    sound = contents(tmp_path, *members)
+    assert sound[1:] == texts
+    # The time and the two bytes after it are the only ones of a member that nothing vouches for.
+    for victim, at in ((n, at) for n in (0, 4, 99) for at in [*range(3), *range(10, len(members[n]))]):
+        found = contents(tmp_path, *members[:victim], flipped(members[victim], at), *members[victim + 1 :])
+        assert found in (sound, [*sound[:victim], None, *sound[victim + 1 :]])
+    several = [flipped(member, len(member) - 5) if n in (7, 8, 9, 100) else member for n, member in enumerate(members)]
+    assert contents(tmp_path, *several) == [None if n in (7, 8, 9, 100) else each for n, each in enumerate(sound)]
+
+
+def test_a_zipped_payload_in_a_broken_member_is_not_taken_for_a_member(tmp_path):
+    bare = gzip.compress(record(gzip.compress(b"<html>no line feed")), compresslevel=0)
+    members = gzip.compress(description()), flipped(bare, len(bare) - 5), gzip.compress(record(b"sound"))
+    assert contents(tmp_path, *members)[1:] == [None, b"sound"]
+
+
+def test_members_need_not_end_with_records(tmp_path):
+    texts = [random.Random(n).randbytes(99_000).hex().encode() for n in range(50)]
+    plain = b"".join([description(), *map(record, texts)])
+    whole = gzip.compress(plain, compresslevel=1)
+    assert contents(tmp_path, whole)[1:] == texts
+    assert contents(tmp_path, whole[:-200])[1:] == [*texts[:-1], None]
+    blocks = [gzip.compress(plain[at : at + 50_000], compresslevel=1) for at in range(0, len(plain), 50_000)]
+    assert contents(tmp_path, *blocks[:5], flipped(blocks[5], 99), *blocks[6:])[1:] == [texts[0], None, *texts[2:]]
+
+
+def test_a_long_line_of_rubbish_is_skipped_in_pieces():
+    pieces = chain([description()], repeat(bytes(2**20), 100), [b"\n", record(b"sound")])
+    tracemalloc.start()
+    _, damage, following = parse_arc(Reader(pieces))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (damage.problem, following.content) == ("malformed_header", b"sound") and peak < 10 * 2**20
+
+
+def test_the_verified_listing_equals_grouping_the_pages_by_payload(spark, write, tmp_path):
+    pages = [(5, b"x"), (3, b"x"), (3, b"x"), (None, b"x"), (None, b"y"), (None, b"y"), (3, b""), (-1, b"")]
+    urls = ["http://example.org/", "http://example.org/" + "a b/" * 1_250_000, *["http://example.org/"] * 6]
+    crawl = [record(b"HTTP/1.1 200 OK\r\nId: %r\r\n\r\n%b" % page, url) for page, url in zip(pages, urls)]
+    key = F.regexp_extract("http_headers", r"Id: (\S+)", 1).try_cast("long")
+    listing = convert_and_verify(spark, write("a.arc.gz", description(), *crawl), str(tmp_path / "warc"), key)
+
+    expected, originals = [], {}
+    for page_id, payload in sorted(pages, key=lambda page: (page[0] is None, page[0] or 0)):
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = "revisit" if payload in originals else "response"
+        expected.append((page_id, len(payload), digest, kind, originals.get(payload)))
+        originals.setdefault(payload, page_id)
+    assert sorted(map(repr, rows(listing))) == sorted(map(repr, expected))
+    assert rows(read_warcs(spark, str(tmp_path / "warc")), "max(url)") == [(urls[1].replace(" ", "%20"),)]
+
+
+def test_damage_before_or_after_the_conversion_fails_its_verification(spark, write, tmp_path):
+    folder = write("a.arc", description(), record(HTTP + b"sound"))
+    summary = convert_arcs(spark, folder, str(tmp_path / "warc"))
+    verify_conversion(summary, read_warcs(spark, str(tmp_path / "warc")))
+    path = tmp_path / "warc" / "a.arc.warc.gz"
+    for changed in (flipped(path.read_bytes(), 50), b""):
+        path.write_bytes(changed)
+        with pytest.raises(LostRecords, match="a.arc.warc.gz"):
+            verify_conversion(summary, read_warcs(spark, str(tmp_path / "warc")))
+    with pytest.raises(LostRecords, match="b.arc"):
+        convert_and_verify(spark, write("b.arc", description(), b"rubbish\n"), str(tmp_path / "new"), F.col("url"))
+
+
 def test_the_reader_verifies_lengths_and_digests(spark, write):
     sound = format_record({"WARC-Type": "resource", "WARC-Target-URI": "urn:a\r\n  b"}, b"content")
     folder = write("a.warc", sound.replace(b"content", b"changed"), b"rubbish\r\nand more\r\n", sound, sound[:-8])
