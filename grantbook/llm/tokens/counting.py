@@ -3,6 +3,10 @@
 The distinct pre-tokens of a batch of texts lie end to end in one array. In each pass every one of them
 merges its own lowest-ranked pair, and those that have none left drop out. No token ids are kept: the
 count is the number of symbols that survive. It is one scan of the table, without a shuffle.
+
+Two things keep the passes few even for a megabyte without a space. A pass merges its pair at all the places
+that would come next one by one. And a sequence falls apart wherever no token can span a pair, after which
+its parts merge side by side.
 """
 
 from __future__ import annotations
@@ -12,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.arrays import binary_array, changes, flat_bytes, in_batches, offsets_of
+from grantbook.llm.arrays import binary_array, changes, flat_bytes, in_batches, offsets_of, ranges, runs
 from grantbook.llm.frames import text_of
-from grantbook.llm.tokens.merges import GAP, NO_MERGE, PLACE_MASK, MergeTable, merge_sequences
+from grantbook.llm.tokens.merges import GAP, NO_MERGE
+from grantbook.llm.tokens.pairs import LATER, PairTable
 from grantbook.llm.tokens.piece_model import SPACE, PieceModel
 
 # The least code points that take two, three and four bytes of UTF-8.
@@ -25,8 +30,9 @@ def count_tokens(docs: DataFrame, model_path: str, text_col: str = "text", batch
     """Add ``n_tokens``: how many tokens the SentencePiece model at ``model_path`` makes of each whole text.
 
     No begin or end token is counted, and a string such as ``<s>`` is ordinary text. A null or empty text
-    has 0 tokens. Of pairs with equal rank the leftmost merges first. Rows are counted independently, so
-    repeated rows and nulls in other columns do not matter, and an input column ``n_tokens`` is replaced.
+    has 0 tokens, and words may have any length. Of pairs with equal rank the leftmost merges first. Rows are
+    counted independently, so repeated rows and nulls in other columns do not matter, an empty table gives an
+    empty one, and an input column ``n_tokens`` is replaced.
     The model file is read where this is called, and need not exist on the executors.
     """
     model = PieceModel(model_path)
@@ -58,7 +64,7 @@ def _count_batch(texts: pa.Array, model: PieceModel) -> pa.Array:
 
 def _count_pre_tokens(code_points: np.ndarray, offsets: np.ndarray, model: PieceModel) -> np.ndarray:
     symbols = model.symbol_of_code_point[code_points]
-    counts = surviving_symbols(symbols, np.diff(offsets), model.merges)
+    counts = surviving_symbols(symbols, np.diff(offsets), model.pairs)
     # A character outside the vocabulary survives as one symbol, but is spelt with a token for each byte.
     unknown = np.flatnonzero(symbols == GAP)
     further_bytes = np.searchsorted(_UTF8_STEPS, code_points[unknown], side="right")
@@ -66,34 +72,65 @@ def _count_pre_tokens(code_points: np.ndarray, offsets: np.ndarray, model: Piece
     return counts
 
 
-def surviving_symbols(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable, passes: int = 128) -> np.ndarray:
-    """How many symbols remain of each sequence, none of which is empty, when no pair in it can merge.
+def surviving_symbols(symbols: np.ndarray, lengths: np.ndarray, pairs: PairTable) -> np.ndarray:
+    """How many symbols remain of each sequence, none of which is empty, when no pair in it can merge."""
+    symbols, counts, owners = symbols.copy(), lengths.copy(), np.repeat(np.arange(len(lengths)), lengths)
+    # The pair that begins at each place. A sequence ends wherever its rank says that there will be no merge.
+    ranks, results = pairs.find(symbols, np.roll(symbols, -1))
+    ranks[offsets_of(lengths)[1:] - 1] = NO_MERGE
+    while len(symbols):
+        offsets = np.append(0, np.flatnonzero(ranks == NO_MERGE) + 1)
+        lowest = np.repeat(np.minimum.reduceat(ranks, offsets[:-1]), np.diff(offsets))
+        stays = lowest < LATER
+        is_lowest = stays & (ranks == lowest)
+        if len(cuts := _cuts_in_runs(symbols, offsets, is_lowest, pairs)):
+            ranks[cuts] = NO_MERGE
+            continue
+        left = _next_merges(np.flatnonzero(is_lowest), symbols, ranks, results, offsets, pairs)
+        np.subtract.at(counts, owners[left], 1)
+        symbols[left], ranks[left], stays[left + 1] = results[left], ranks[left + 1], False
+
+        kept = np.flatnonzero(stays)
+        changed = np.concatenate([left - 1, left])
+        changed = np.searchsorted(kept, changed[stays[changed] & (ranks[changed] != NO_MERGE)])
+        symbols, ranks, results, owners = (values.take(kept) for values in (symbols, ranks, results, owners))
+        ranks[changed], results[changed] = pairs.find(symbols[changed], symbols[changed + 1])
+    return counts
+
 
-    A pass costs a sequence's length and makes one merge, which is quadratic for something like a
-    megabyte without a space. What is unfinished after ``passes`` is therefore finished in a segment tree,
-    which continues the same order of merges.
+def _next_merges(
+    places: np.ndarray,
+    symbols: np.ndarray,
+    ranks: np.ndarray,
+    results: np.ndarray,
+    offsets: np.ndarray,
+    pairs: PairTable,
+) -> np.ndarray:
+    """Those ``places`` of each sequence's lowest rank that merging one by one would take next.
+
+    Of overlapping places every other one is taken. A merge that makes a pair of no higher rank is the last of
+    its sequence in this pass, since that pair comes before the places further right.
     """
-    symbols, counts, unfinished = symbols.copy(), lengths.copy(), np.arange(len(lengths))
-    offsets = offsets_of(lengths)
-    ranks, results = table.find(symbols, np.roll(symbols, -1))
-    ranks[offsets[1:] - 1] = NO_MERGE
-    for _ in range(passes):
-        if not len(unfinished):
-            return counts
-        best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), offsets[:-1])
-        merges = best >> 32 != NO_MERGE
-        left = best[merges] & PLACE_MASK
-        place_in_sequence = left - offsets[:-1][merges]
-        symbols[left], ranks[left] = results[left], NO_MERGE
-
-        stays = np.repeat(merges, lengths)
-        stays[left + 1] = False
-        symbols, ranks, results = symbols[stays], ranks[stays], results[stays]
-        unfinished, lengths = unfinished[merges], lengths[merges] - 1
-        counts[unfinished], offsets = lengths, offsets_of(lengths)
-
-        made = offsets[:-1] + place_in_sequence
-        new_pairs = np.concatenate([made[place_in_sequence > 0] - 1, made[place_in_sequence < lengths - 1]])
-        ranks[new_pairs], results[new_pairs] = table.find(symbols[new_pairs], symbols[new_pairs + 1])
-    counts[unfinished] = merge_sequences(symbols, lengths, table)[1]
-    return counts
+    _, n_overlapping = runs(places - np.arange(len(places)))
+    left = places[ranges(np.zeros_like(n_overlapping), n_overlapping) % 2 == 0]
+    sequences = np.searchsorted(offsets, left, side="right")
+    followed = np.flatnonzero(sequences[:-1] == sequences[1:])
+    at = left[followed]
+    before = np.where(left[followed - 1] == at - 2, results[at - 2], symbols[at - 1])
+    with_before = np.where(ranks[at - 1] == NO_MERGE, NO_MERGE, pairs.find(before, results[at])[0])
+    is_urgent = np.minimum(with_before, pairs.find(results[at], symbols[at + 2])[0]) <= ranks[at]
+    last = offsets.copy()
+    np.minimum.at(last, sequences[followed[is_urgent]], at[is_urgent])
+    return left[left <= last[sequences]]
+
+
+def _cuts_in_runs(symbols: np.ndarray, offsets: np.ndarray, is_lowest: np.ndarray, pairs: PairTable) -> np.ndarray:
+    """Where the tokens will end in a run that opens its sequence and is about to be swallowed from the left."""
+    starts, strides = offsets[:-1], pairs.strides.take(symbols[offsets[:-1]], mode="clip")
+    due = np.flatnonzero(is_lowest[starts] & (strides > 0) & (np.diff(offsets) > strides))
+    if not len(due):
+        return due
+    run_ends = np.cumsum(runs(symbols)[1])
+    ends = np.minimum(run_ends[np.searchsorted(run_ends, starts[due], side="right")], offsets[due + 1])
+    n_cuts = (ends - starts[due] - 1) // strides[due]
+    return np.repeat(starts[due] - 1, n_cuts) + np.repeat(strides[due], n_cuts) * ranges(np.ones_like(n_cuts), n_cuts)

@@ -12,7 +12,8 @@ from pathlib import Path
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from grantbook.llm.tokens.merges import GAP, MergeTable
+from grantbook.llm.tokens.merges import GAP
+from grantbook.llm.tokens.pairs import PairTable
 
 # What a space is turned into.
 SPACE = "▁"
@@ -51,7 +52,7 @@ class PieceModel:
         symbols = {piece: symbol for symbol, piece in enumerate(scores)}
         ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         # Any two pieces merge if together they spell a third, and the higher its score the sooner.
-        self.merges = MergeTable(
+        self.pairs = PairTable(
             {
                 (symbols[piece[:cut]], symbols[piece[cut:]]): (ranks[score], symbols[piece])
                 for piece, score in scores.items()

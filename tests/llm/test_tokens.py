@@ -1,7 +1,9 @@
 """Token counts and encodings, held against the libraries that the vocabularies come from."""
 
+import base64
 import hashlib
 import json
+import random
 from pathlib import Path
 
 import numpy as np
@@ -12,9 +14,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from grantbook.llm import queries
+from grantbook.llm.tokens import counting
 from grantbook.llm.tokens.counting import count_tokens, surviving_symbols
 from grantbook.llm.tokens.encoding import decode, encode
 from grantbook.llm.tokens.merges import MergeTable, merge_sequences
+from grantbook.llm.tokens.pairs import PairTable
+from grantbook.llm.tokens.piece_model import PieceModel
 from grantbook.llm.tokens.vocabulary import Vocabulary
 from tests.checks import rows
 from tests.llm.corpora import ODD_TEXTS, data_folder, documents, prose, read_rows
@@ -50,8 +55,42 @@ def test_trees_and_arrays_merge_the_leftmost_lowest_pair_first(rules, sequences,
 
     merged, merged_lengths = merge_sequences(flat, lengths, MergeTable(rules))
     assert merged.tolist() == sum(expected, []) and merged_lengths.tolist() == list(map(len, expected))
-    for passes in (3, 100):
-        assert surviving_symbols(flat, lengths, MergeTable(rules), passes).tolist() == list(map(len, expected))
+    assert surviving_symbols(flat, lengths, PairTable(rules)).tolist() == list(map(len, expected))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.dictionaries(st.text("aab", min_size=2, max_size=4), st.integers(0, 3), min_size=3),
+    st.lists(st.lists(st.sampled_from(["a", "b", "ab", "a" * 9]), min_size=1).map("".join), min_size=1),
+)
+def test_arrays_keep_the_order_of_merges_whatever_the_ranks_of_the_pieces(ranks, texts):
+    ids = {piece: symbol for symbol, piece in enumerate(["a", "b", *ranks])}
+    rules = {(ids[a], ids[b]): (ranks[a + b], ids[a + b]) for a in ids for b in ids if a + b in ranks}
+    sequences = [list(map(ids.get, text)) for text in texts]
+    counts = surviving_symbols(np.concatenate(sequences), np.array(list(map(len, texts))), PairTable(rules))
+    assert counts.tolist() == [len(merged_one_pair_at_a_time(sequence, rules)) for sequence in sequences]
+
+
+@pytest.fixture(scope="module")
+def piece_model():
+    return PieceModel(queries.tokenizer_path(queries.COUNTING_MODEL))
+
+
+@pytest.mark.parametrize("kind", ["base64", "prose", "rule", "spaces", "period"])
+def test_a_megabyte_in_one_pre_token_takes_few_passes(piece_model, monkeypatch, kind):
+    text = {
+        "base64": base64.b64encode(random.Random(1).randbytes(750_000)).decode(),
+        "prose": prose(1, 170_000).replace(" ", ""),
+        "rule": "x" + "=" * 1_000_003,
+        "spaces": " " * 1_000_003 + "word",
+        "period": "=-" * 250_000 + "the" * 170_000,
+    }[kind]
+    passes, next_merges = [], counting._next_merges
+    monkeypatch.setattr(counting, "_next_merges", lambda *state: passes.append(len(state[1])) or next_merges(*state))
+    flat = piece_model.symbol_of_code_point[list(map(ord, piece_model.normalise(text)))]
+    library = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.COUNTING_MODEL))
+    assert surviving_symbols(flat, np.array([len(flat)]), piece_model.pairs).tolist() == [len(library.encode(text))]
+    assert len(passes) < 200 and sum(passes) < 40 * len(flat)
 
 
 def test_counts_are_those_of_sentencepiece(spark, data):
