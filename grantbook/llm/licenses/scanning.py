@@ -1,36 +1,35 @@
-"""Find licences by their likeness to templates, and hand them down the directory tree.
+"""Find the licences that files state, and hand them down the directory tree. Only built-in functions are used.
 
-Notices and templates are sparse TF-IDF vectors over words and pairs of words. Their dot products come from a
-join on the term, so a notice meets only the templates with which it shares one. Only built-in functions are used.
+The scan errs on the side of caution: terms that it does not recognise are never taken for known ones, and never
+give way to a licence further up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate
-from grantbook.functions.joins import join_on, lookup_join
+from grantbook.functions.joins import join_on
 from grantbook.llm.frames import column, look_up, store, text_of
+from grantbook.llm.licenses.matching import TemplateIndex
+from grantbook.llm.licenses.notices import NoticeFinder
 from grantbook.llm.licenses.templates import PROPRIETARY, common_templates
 
-# The SPDX term for a licence file whose terms are not recognised.
+# The SPDX term for terms that are stated but not recognised.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
-# A notice has one of the first words. A comment line, or a line with one of the second, continues it.
-_NOTICE_WORDS = r"licen[sc]|copyright|rights reserved|public domain|released under|hereby granted|redistribut"
-_LEGAL_WORDS = r"permi[st]|warrant|liab|software|conditions|disclaim|distribut|version"
-_COMMENT = r"^\s*+(#|//|/\*|\*|--|;|%|<!--)"
-# Who holds the copyright says nothing about the terms.
-_HOLDER = r"(copyright|©)(\s*+(\(c\)|©))?\s*+\d{4}.{0,200}?(?=all rights|licen[sc]|released|\. |\r|\n|\z)"
-_TERM = r"\d++(?:\.\d++)?|\p{L}[\p{L}\d]*+"
+_LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib|apache|bsd|gpl|mit))?$"
+_EXPRESSION = f"""CASE WHEN array_contains(terms.licenses, '{UNRECOGNISED}') THEN '{UNRECOGNISED}'
+                       WHEN terms.licenses = array('{PROPRIETARY}') THEN '{PROPRIETARY}'
+                       ELSE array_join(array_remove(terms.licenses, '{PROPRIETARY}'), ' AND ') END"""
 
 
 def scan_licenses(
     files: DataFrame,
     templates: DataFrame | None = None,
     min_score: float = 0.5,
+    min_margin: float = 0.2,
     id_col: str = "doc_id",
     repo_col: str = "repo",
     path_col: str = "path",
@@ -38,19 +37,19 @@ def scan_licenses(
 ) -> DataFrame:
     """One row for each row of ``files``: its ``id``, ``repo`` and ``path``, and no other input column, with
 
-    - ``license``: that of the most similar template, if the cosine ``score`` is at least ``min_score``;
-    - ``origin``: ``header``, ``license_file``, ``inherited``, or null like the others if there is no licence;
-    - ``stated_in``: the path of the file that states it.
+    - ``license``: the licences that apply, sorted and joined by `` AND ``, and their least cosine as ``score``;
+    - ``origin``: ``header``, ``license_file``, ``inherited``, or null like the others if nothing is stated;
+    - ``stated_in``: the path of the file that states it, or the first of several.
 
-    A header is a block of comment lines or legal wording anywhere in a text. A file such as LICENSE or
-    COPYING is also compared as a whole. A file without a licence of its own takes that of the nearest
-    directory above it, in its repository, with a licence file. An unrecognised licence file gives
-    ``NOASSERTION`` rather than let one further up apply.
+    A file such as LICENSE or COPYING is judged as a whole, and any other by the notices anywhere in it, however
+    long it is. A file that states nothing takes what the licence files of the nearest directory above it state,
+    within its repository. If any notice fails the tests of :mod:`~grantbook.llm.licenses.matching`, or a licence
+    file has none, the result is ``NOASSERTION`` with score 0. A bare "all rights reserved" counts only by itself.
 
-    Any licence beats a bare "all rights reserved". Then the higher score wins, and then the name and the
-    path that sort first. A null or empty text states nothing, a file with a null path inherits nothing, and
-    null is a repository like any other. Ids are only passed on, so they may repeat or be null.
+    A null or empty text states nothing, a file with a null path inherits nothing, and null is a repository like
+    any other. Ids are only passed on, so they may repeat or be null. An empty table gives an empty one.
     """
+    index = TemplateIndex(common_templates(files.sparkSession) if templates is None else templates)
     parts = F.array_remove(F.array_remove(F.split(F.col("path"), "/"), ""), ".")
     named = files.select(
         column(id_col).alias("id"),
@@ -62,89 +61,43 @@ def scan_licenses(
         named.select(
             *("id", "repo", "path", "is_license_file"),
             F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/").alias("directory"),
-            _notices(F.col("text"), F.col("is_license_file")).alias("notices"),
-        ).selectExpr("*", "if(size(notices) > 0, unhex(md5(to_json(notices))), NULL) AS wording")
+            NoticeFinder(index.texts).notices(F.col("text"), F.col("is_license_file")).alias("notices"),
+        ).selectExpr("*", "if(size(notices) > 0, unhex(sha2(to_json(notices), 256)), NULL) AS wording")
     )
-    templates = common_templates(files.sparkSession) if templates is None else templates
-    matches = _best_matches(located, templates, min_score)
-
-    unrecognised = f"named_struct('is_fallback', true, 'distance', 1D, 'license', '{UNRECOGNISED}')"
-    worded = look_up(located.where("wording IS NOT NULL"), matches, "wording")
+    worded = look_up(located.where("wording IS NOT NULL"), _terms(located, index, min_score, min_margin), "wording")
+    unrecognised = f"named_struct('licenses', array('{UNRECOGNISED}'), 'score', 0D)"
     stating = worded.unionByName(located.where("wording IS NULL"), allowMissingColumns=True).selectExpr(
         *("id", "repo", "path", "directory", "is_license_file"),
-        f"coalesce(best, if(is_license_file, {unrecognised}, NULL)) AS own",
+        f"coalesce(terms, if(is_license_file, {unrecognised}, NULL)) AS own",
     )
-    return look_up(stating, _inherited(located, stating), "repo", "directory").selectExpr(
+    placed = look_up(stating, _inherited(located, stating), "repo", "directory")
+    return placed.withColumn("terms", F.coalesce("own", "above.terms")).selectExpr(
         *("id", "repo", "path"),
-        "coalesce(own, above.own).license AS license",
-        "round(1 - coalesce(own, above.own).distance, 6) AS score",
+        f"{_EXPRESSION} AS license",
+        "terms.score",
         """CASE WHEN is_license_file THEN 'license_file' WHEN own IS NOT NULL THEN 'header'
                 WHEN above IS NOT NULL THEN 'inherited' END AS origin""",
         "if(own IS NULL, above.path, path) AS stated_in",
     )
 
 
-def cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """The ``score`` of each ``notice`` (a key, beside its ``text``) against each template that shares a term.
-
-    A term that occurs ``n`` times weighs ``1 + ln n`` times its smoothed inverse frequency among the templates,
-    so the verdict on a file does not depend on the other files. A term of no template counts like the rarest.
-    """
-    keyed = templates.where("license IS NOT NULL").select("license", F.lower(text_of("text")).alias("text")).distinct()
-    counts = store(_term_counts(keyed.selectExpr("*", "xxhash64(license, text) AS template"), "template", "license"))
-    n_templates = counts.select("template").distinct().count()
-    rarities = store(aggregate(counts, ["term"], idf=f"1 + ln({1 + n_templates} / (1 + count(*)))"))
-    weighted = counts.join(rarities, "term").selectExpr("*", "tf * idf AS weight")
-    postings = store(
-        weighted.selectExpr(
-            "term", "template", "license", "weight / sqrt(sum(weight * weight) OVER (PARTITION BY template)) AS unit"
-        )
-    )
-
-    vectors = store(
-        lookup_join(_term_counts(notices, "notice"), rarities, ["term"], "left").selectExpr(
-            "notice", "term", f"tf * coalesce(idf, 1 + ln({1 + n_templates} / 2)) AS weight"
-        )
-    )
-    products = lookup_join(vectors, postings, ["term"])
-    dots = aggregate(products, ["notice", "template", "license"], dot="sum(weight * unit)")
-    norms = aggregate(vectors, ["notice"], norm="sqrt(sum(weight * weight))")
-    return join_on(dots, norms, ["notice"]).selectExpr("notice", "license", "round(dot / norm, 6) AS score")
-
-
-def _notices(text: Column, is_license_file: Column) -> Column:
-    """The parts of a lower-case text that may state a licence."""
-    continues = "|".join([_COMMENT, _NOTICE_WORDS, _LEGAL_WORDS])
-    marked = F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(continues), line).otherwise(""))
-    blocks = F.filter(F.split(F.array_join(marked, "\n"), "\n\n+"), lambda block: block.rlike(_NOTICE_WORDS))
-    # A one-line notice would be lost in a long comment, so it is also looked at alone.
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("spdx-license|(licen[sc]ed|released) under"))
-    headers = F.when(text.rlike(_NOTICE_WORDS), F.concat(blocks, lines)).otherwise(F.array())
-    found = F.when(is_license_file, F.array_append(headers, text)).otherwise(headers)
-    return F.array_distinct(F.transform(found, lambda notice: F.regexp_replace(notice, rf"{_HOLDER}|^\n|\n\z", "")))
-
-
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    words = texts.select(*keys, F.regexp_extract_all("text", F.lit(_TERM), 0).alias("words"))
-    pairs = "zip_with(words, slice(words, 2, size(words)), (first, second) -> concat(first, ' ', second))"
-    terms = words.selectExpr(*keys, f"explode(concat(words, {pairs})) AS term").where("term IS NOT NULL")
-    return aggregate(terms, [*keys, "term"], tf="1 + ln(count(*))")
-
-
-def _best_matches(located: DataFrame, templates: DataFrame, min_score: float) -> DataFrame:
-    """The ``best`` match for each ``wording``. However many files share a notice, it is scored once."""
-    parts = located.selectExpr("wording", "explode(notices) AS text").selectExpr("*", "unhex(md5(text)) AS notice")
-    scores = cosines(parts.select("notice", "text").distinct(), templates).where(F.col("score") >= min_score)
-    rank = f"struct(license = '{PROPRIETARY}' AS is_fallback, 1 - score AS distance, license)"
-    by_notice = aggregate(scores, ["notice"], best=f"min({rank})")
-    matched = join_on(parts.select("wording", "notice").distinct(), by_notice, ["notice"])
-    return store(aggregate(matched, ["wording"], best="min(best)"))
+def _terms(located: DataFrame, index: TemplateIndex, min_score: float, min_margin: float) -> DataFrame:
+    """The ``terms`` that each ``wording`` states. However many files share a notice, it is scored once."""
+    parts = located.selectExpr("wording", "explode(notices) AS text").distinct()
+    parts = store(parts.selectExpr("*", "unhex(sha2(text, 256)) AS notice"))
+    recognised = index.recognise(parts.select("notice", "text").distinct(), min_score, min_margin)
+    judged = look_up(parts.drop("text"), recognised, "notice").fillna({"license": UNRECOGNISED, "score": 0.0})
+    terms = "struct(sort_array(collect_set(license)) AS licenses, min(score) AS score)"
+    return store(aggregate(judged, ["wording"], terms=terms))
 
 
 def _inherited(located: DataFrame, stating: DataFrame) -> DataFrame:
-    """For each directory with files, the licence file that is nearest ``above`` them."""
+    """For each directory with files, the terms of the licence files that are nearest ``above`` them."""
+    licenses = "sort_array(array_distinct(flatten(collect_set(own.licenses)))) AS licenses"
     declared = aggregate(
-        stating.where("is_license_file"), ["repo", "directory AS ancestor"], above="min(struct(own, path))"
+        stating.where("is_license_file"),
+        ["repo", "directory AS ancestor"],
+        above=f"struct(struct({licenses}, min(own.score) AS score) AS terms, min(path) AS path)",
     )
     directories = located.where("directory IS NOT NULL").select("repo", "directory").distinct()
     ancestors = directories.selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ PROPRIETARY = "LicenseRef-Proprietary"
 
 # SPDX identifiers, and the names that people write for them.
 _NAMES = {
+    "0BSD": ["the BSD Zero Clause License"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "AGPLv3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "Apache 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
@@ -30,13 +33,18 @@ _NAMES = {
     "GPL-2.0": ["the GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "GPLv3"],
     "ISC": ["the ISC License"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "LGPLv3"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
+    "MIT": ["the MIT License", "MIT License"],
+    "MPL-2.0": ["the Mozilla Public License, Version 2.0", "MPL 2.0"],
     "Unlicense": ["the Unlicense"],
 }
-_SENTENCES = ("{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
+_SENTENCES = (
+    *("{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}."),
+    "Distributed under the terms of {}. See the LICENSE file for details.",
+    "This source code is licensed under {} found in the LICENSE file in the root directory of this source tree.",
+)
+_LABELS = ("SPDX-License-Identifier: {}", "License: {}")
 
 # The standard headers and short licence texts, as their stewards publish them.
 _GNU_HEADER = """
@@ -45,7 +53,37 @@ _GNU_HEADER = """
     your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
     ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
     the GNU {kind} Public License for more details. You should have received a copy of the GNU {kind} Public
-    License along with this program."""
+    License along with this program. If not, {where}."""
+_GNU_SOURCES = (
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+)
+_GNU_LICENSES = (
+    *(("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3")),
+    *(("LGPL-2.0", "Library General", "2"), ("LGPL-2.0", "Lesser General", "2")),
+    *(("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")),
+)
+_APACHE_HEADER = """
+    {opening} under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    compliance with the License. You may obtain a copy of the License at
+    http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
+    software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
+    CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
+    permissions and limitations under the License."""
+_APACHE_OPENINGS = (
+    "Licensed",
+    """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the
+    NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF
+    licenses this file to You""",
+)
+_ISC_TEXT = """
+    Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted{condition}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
+    TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
+    BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+    LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT
+    OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
 _BSD_TEXT = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that
     the following conditions are met: Redistributions of source code must retain the above copyright notice, this
@@ -55,30 +93,18 @@ _BSD_TEXT = """
     AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
     WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
     COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
-    CONSEQUENTIAL DAMAGES."""
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+    DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+    STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+    SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _BSD_THIRD_CLAUSE = """
     Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
     products derived from this software without specific prior written permission."""
 _TEXTS = {
-    "AGPL-3.0": _GNU_HEADER.format(kind="Affero General", version="3"),
-    "Apache-2.0": """
-        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-        compliance with the License. You may obtain a copy of the License at
-        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
-        software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
-        CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
-        permissions and limitations under the License.""",
+    "0BSD": _ISC_TEXT.format(condition=""),
     "BSD-2-Clause": _BSD_TEXT.format(third_clause=""),
     "BSD-3-Clause": _BSD_TEXT.format(third_clause=_BSD_THIRD_CLAUSE),
-    "GPL-2.0": _GNU_HEADER.format(kind="General", version="2"),
-    "GPL-3.0": _GNU_HEADER.format(kind="General", version="3"),
-    "ISC": """
-        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
-    "LGPL-2.1": _GNU_HEADER.format(kind="Lesser General", version="2.1"),
-    "LGPL-3.0": _GNU_HEADER.format(kind="Lesser General", version="3"),
+    "ISC": _ISC_TEXT.format(condition=_ISC_CONDITION),
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -96,15 +122,40 @@ _TEXTS = {
     "Unlicense": """
         This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
         publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
-        binary, for any purpose, commercial or non-commercial, and by any means.""",
+        binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize
+        copyright laws, the author or authors of this software dedicate any and all copyright interest in the
+        software to the public domain. We make this dedication for the benefit of the public at large and to the
+        detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in
+        perpetuity of all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED
+        "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+        LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+        ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For
+        more information, please refer to <https://unlicense.org>""",
     PROPRIETARY: "All rights reserved.",
 }
+# Long licences lie in this folder, verbatim and each under its identifier.
+_FULL_TEXTS = Path(__file__).with_name("texts")
+# What follows this line is advice on applying a licence, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def template_texts() -> list[tuple[str, str]]:
-    """Each licence with each of its wordings: standard text, one-line notices and SPDX tag."""
-    notices = [(key, form.format(name)) for key, names in _NAMES.items() for name in names for form in _SENTENCES]
-    return [*_TEXTS.items(), *notices, *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES)]
+    """Each licence with each of its wordings: standard header or text, full text, one-line notices and SPDX tag."""
+    full = {path.stem: path.read_text("utf-8") for path in sorted(_FULL_TEXTS.glob("*.txt"))}
+    return [
+        *_TEXTS.items(),
+        *(("Apache-2.0", _APACHE_HEADER.format(opening=opening)) for opening in _APACHE_OPENINGS),
+        *(
+            (key, _GNU_HEADER.format(kind=kind, version=version, where=where))
+            for key, kind, version in _GNU_LICENSES
+            for where in _GNU_SOURCES
+        ),
+        *full.items(),
+        *((key, text.partition(_END_OF_TERMS)[0]) for key, text in full.items() if _END_OF_TERMS in text),
+        *((key, form.format(name)) for key, names in _NAMES.items() for name in names for form in _SENTENCES),
+        *((key, form.format(key)) for key in _NAMES | full for form in _LABELS),
+    ]
 
 
 def common_templates(spark: SparkSession) -> DataFrame:

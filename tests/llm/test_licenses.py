@@ -1,21 +1,71 @@
-"""Licence scans of made-up repositories, whose owners and files do not exist."""
+"""Licence scans of made-up repositories, whose owners, files and home-made terms do not exist."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
+from itertools import pairwise
+from pathlib import PurePosixPath
 
 import pytest
 
-from grantbook.llm.licenses.scanning import cosines, scan_licenses
-from grantbook.llm.licenses.templates import PROPRIETARY, template_texts
+from grantbook.llm.licenses.matching import TemplateIndex
+from grantbook.llm.licenses.notices import QUALIFIERS
+from grantbook.llm.licenses.scanning import UNRECOGNISED, scan_licenses
+from grantbook.llm.licenses.templates import PROPRIETARY, common_templates, template_texts
 from grantbook.llm.queries import read_documents
 from tests.checks import rows
 from tests.llm.corpora import prose
 
-TEXTS = {name: textwrap.fill(" ".join(text.split()), 72) for name, text in reversed(template_texts())}
+
+def wrapped(text, width=72):
+    return textwrap.fill(" ".join(text.split()), width)
+
+
+TEXTS = {name: wrapped(text) for name, text in reversed(template_texts()) if len(text) < 2_000}
+FULL = {name: wrapped(text, 55) for name, text in reversed(template_texts()) if len(text) > 5_000}
 HOLDER = "Copyright (c) 2021-2024 Example Widgets Ltd. All rights reserved.\n"
 CODE = "\ndef main():\n    return 1\n"
+MIT, BSD = (" ".join(TEXTS[name].split()) for name in ("MIT", "BSD-3-Clause"))
+
+# What stands in a file below an MIT licence, and what then applies to it.
+MARKED_FILES = [
+    ("// SPDX-License-Identifier: BUSL-1.1", UNRECOGNISED),
+    ("/* SPDX-License-Identifier: MIT-0 */", UNRECOGNISED),
+    ("# SPDX-License-Identifier: Apache-2.0 WITH Commons-Clause", UNRECOGNISED),
+    ("<!-- SPDX-License-Identifier: LGPL-2.1-or-later -->", "LGPL-2.1"),
+    ("# GPLv3", "GPL-3.0"),
+    ("# Copyright 2020 Nobody - GPL v3", "GPL-3.0"),
+    ("Photo: CC BY-NC 4.0", "CC-BY-NC-4.0"),
+    ("Photo: CC BY-NC 3.0", UNRECOGNISED),
+    ("This file is not licensed under the MIT License.", UNRECOGNISED),
+    ("# This file isn't released under the MIT licence any more.", UNRECOGNISED),
+    ("# Licensed under the MIT License, for non-commercial use.", UNRECOGNISED),
+    ("# Licensed under the MIT License.\n# Commercial use is prohibited.", UNRECOGNISED),
+    ("# Copyright 2020 Nobody, for internal use only", UNRECOGNISED),
+    ("# Licensed under the MIT License or the GNU General Public License, version 2.", UNRECOGNISED),
+    ("# Licensed under the Widget Source License 1.0.", UNRECOGNISED),
+    (TEXTS["Apache-2.0"].replace("Apache", "Widget").replace("apache", "example"), UNRECOGNISED),
+    (TEXTS["GPL-2.0"].replace("2 of", "4 of"), UNRECOGNISED),
+    ("# A parser that does not backtrack.\n#\n# It is released under the MIT licence", "MIT"),
+    (f"# SPDX-License-Identifier: MIT{CODE}# The next part is licensed under GPLv2.{CODE}", "GPL-2.0 AND MIT"),
+    (FULL["GPL-2.0"], "GPL-2.0"),
+]
+# What a licence file says, and what it is taken for.
+LICENSE_FILES = [
+    *((f"Widgets\n=======\n{HOLDER}\n{text.replace('http:', 'https:')}", name) for name, text in FULL.items()),
+    (FULL["Apache-2.0"].partition("APPENDIX")[0], "Apache-2.0"),
+    (f"The MIT Licence (MIT)\n\nCopyright (c) Nobody and friends\n\n{wrapped(MIT, 40)}", "MIT"),
+    (wrapped(re.sub("(?i)the copyright holders?", "Example Widgets", BSD)), "BSD-3-Clause"),
+    (MIT.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. THE SOFTWARE IS"), UNRECOGNISED),
+    (BSD.replace("Neither", "All advertising materials must mention Example Widgets. Neither"), UNRECOGNISED),
+    (f"This does not grant the right to sell the software.\n\n{FULL['Apache-2.0']}", UNRECOGNISED),
+    (f"Widgets is for paying customers. Its logo is licensed under the MIT License. {prose(1, 60)}", UNRECOGNISED),
+    (f"{MIT}\n\n{FULL['GPL-3.0'][:9_000]}", UNRECOGNISED),
+    (re.sub(r"GNU\s+General", "GNU Affero General", FULL["GPL-3.0"]), UNRECOGNISED),
+    ("", UNRECOGNISED),
+]
 
 
 def files(spark, entries):
@@ -23,32 +73,80 @@ def files(spark, entries):
     return spark.createDataFrame(numbered, "doc_id long, repo string, path string, text string").coalesce(2)
 
 
-def test_cosines_are_those_of_dense_vectors(spark):
-    templates = {"A": "one two two three", "B": "Two, four 2.0", "C": "five"}
-    notices = {1: "two two two three six", 2: "five", 3: "seven", 4: ""}
+class DenseIndex:
+    """The same vectors as dictionaries, with one template for each licence."""
 
-    def terms(text):
-        words = re.findall(r"[\w.]+", text.lower())
-        return Counter([*words, *zip(words, words[1:])])
+    def __init__(self, templates):
+        self.templates = templates
+        self.held_by = Counter(term for text in templates.values() for term in self.terms(text))
 
-    def unit(text):
-        held_by = Counter(term for template in templates.values() for term in terms(template))
-        weights = {t: (1 + math.log(n)) * (1 + math.log(4 / (1 + max(held_by[t], 1)))) for t, n in terms(text).items()}
+    def terms(self, text):
+        words = re.findall(r"\w+", text.lower())
+        return Counter([*words, *pairwise(words)])
+
+    def unit(self, text):
+        rarity = {term: (1 + len(self.templates)) / (1 + max(self.held_by[term], 1)) for term in self.terms(text)}
+        weights = {term: (1 + math.log(n)) * (1 + math.log(rarity[term])) for term, n in self.terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    dense = {
-        (key, name): sum(weight * unit(template).get(term, 0) for term, weight in unit(notice).items())
-        for key, notice in notices.items()
-        for name, template in templates.items()
-    }
-    found = cosines(
-        spark.createDataFrame(notices.items(), "notice int, text string"),
-        spark.createDataFrame(templates.items(), "license string, text string"),
-    )
-    expected = {pair: score for pair, score in dense.items() if score}
+    def cosine(self, text, name):
+        return sum(weight * self.unit(self.templates[name]).get(term, 0) for term, weight in self.unit(text).items())
+
+    def verdict(self, text):
+        best, rival, *_ = sorted(self.templates, key=lambda name: -self.cosine(text, name))
+        score, said, meant = self.cosine(text, best), self.terms(text), self.terms(self.templates[best])
+        margin = (score - self.cosine(text, rival)) / (1 - self.cosine(self.templates[best], rival))
+        telling = {*QUALIFIERS, *self.templates} - {best}
+        is_safe = score >= 0.5 and margin > 0.2 and best in said and all(said[word] <= meant[word] for word in telling)
+        return best if is_safe else UNRECOGNISED
+
+
+def test_cosines_are_those_of_dense_vectors(spark):
+    dense = DenseIndex({"A": "one two two three", "B": "Two, four 2", "C": "five"})
+    notices = {1: "two two two three six", 2: "five", 3: "seven", 4: ""}
+    index = TemplateIndex(spark.createDataFrame(dense.templates.items(), "license string, text string"))
+    found = index.cosines(spark.createDataFrame(notices.items(), "notice int, text string"))
+    expected = {(key, name): dense.cosine(text, name) for key, text in notices.items() for name in dense.templates}
+    expected = {pair: score for pair, score in expected.items() if score}
     assert {row[:2]: row[2] for row in rows(found)} == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_whole_scan_with_other_templates_equals_walking_up_from_every_file(spark):
+    dense = DenseIndex(
+        {
+            "beer": "take this and buy me a beer some day",
+            "tea": "take this and buy me a tea some day",
+            "cards": "whoever likes it sends cards to all friends",
+        }
+    )
+    draw, vocabulary = random.Random(1), [*" ".join(dense.templates.values()).split(), "not", "only", "soon"]
+
+    def garbled():
+        words = draw.choice(list(dense.templates.values())).split()
+        return " ".join(words[:3] + [word if draw.random() < 0.8 else draw.choice(vocabulary) for word in words[3:]])
+
+    tree = {}
+    for n in range(400):
+        name = draw.choice([f"{n}.py"] * 8 + ["LICENSE", "COPYING"])
+        place = draw.choice(["r", "s", None]), PurePosixPath(*draw.choices("abc", k=draw.randint(0, 4)), name)
+        tree[place] = garbled() if name.isupper() or draw.random() < 0.2 else None
+
+    def stated(repo, path):
+        if tree[repo, path]:
+            return dense.verdict(tree[repo, path]), str(path)
+        for folder in path.parents:
+            if above := [folder / name for name in ("COPYING", "LICENSE") if (repo, folder / name) in tree]:
+                names = sorted({dense.verdict(tree[repo, each]) for each in above})
+                return UNRECOGNISED if UNRECOGNISED in names else " AND ".join(names), str(above[0])
+        return None, None
+
+    entries = [(repo, str(path), f"# {text or ''}{CODE * bool(path.suffix)}") for (repo, path), text in tree.items()]
+    templates = spark.createDataFrame(dense.templates.items(), "license string, text string")
+    expected = [(n, *stated(*place)) for n, place in enumerate(tree)]
+    assert rows(scan_licenses(files(spark, entries), templates), "id", "license", "stated_in") == expected
+    assert {row[1] for row in expected} > {*dense.templates, UNRECOGNISED}
+
+
 def test_headers_are_recognised_in_any_comment_style_and_anywhere(spark):
     marks = ("# ", " * ")
     cases = [(name, textwrap.indent(HOLDER + text, mark) + CODE) for name, text in TEXTS.items() for mark in marks]
@@ -65,6 +163,23 @@ def test_headers_are_recognised_in_any_comment_style_and_anywhere(spark):
     assert rows(scanned, "id", "license") == [(n, name) for n, (name, _) in enumerate(cases)]
 
 
+def test_other_terms_are_never_taken_for_known_ones_nor_give_way_to_those_above(spark):
+    entries = [("r", f"{n}.py", text) for n, (text, _) in enumerate(MARKED_FILES)]
+    entries += [("r", f"{n}/LICENSE", text) for n, (text, _) in enumerate(LICENSE_FILES)]
+    *found, _ = rows(scan_licenses(files(spark, [*entries, ("r", "LICENSE", MIT)])), "id", "license", "origin")
+    cases = [(text[:70], name) for text, name in MARKED_FILES + LICENSE_FILES]
+    wrong = [(*case, *row) for case, row in zip(cases, found, strict=True) if row[1] != case[1]]
+    assert not wrong, "\n".join(map(str, wrong))
+    assert "inherited" not in {origin for *_, origin in found}
+
+
+@pytest.mark.parametrize("unknown", [("MPL-1.1", "LGPL-2.0", "GPL-1.0", "GFDL-1.2"), ("GPL-2.0", "LGPL-2.1")])
+def test_a_full_text_without_a_template_is_not_taken_for_its_nearest_relative(spark, unknown):
+    known = common_templates(spark).where(f"license NOT IN {unknown}")
+    scanned = scan_licenses(files(spark, [(name, "COPYING", FULL[name]) for name in unknown]), known)
+    assert rows(scanned, "repo", "license") == [(name, UNRECOGNISED) for name in sorted(unknown)]
+
+
 def test_a_file_inherits_from_the_nearest_license_file_of_its_repository(spark):
     cases = [
         ("r", "LICENSE", f"MIT License\n\n{HOLDER}\n{TEXTS['MIT']}", "MIT", "license_file", "LICENSE"),
@@ -81,7 +196,7 @@ def test_a_file_inherits_from_the_nearest_license_file_of_its_repository(spark):
         ("other", "lib/e.py", CODE, None, None, None),
         (None, "LICENSE-MIT", TEXTS["MIT"], "MIT", "license_file", "LICENSE-MIT"),
         (None, "LICENSE-ISC", TEXTS["ISC"], "ISC", "license_file", "LICENSE-ISC"),
-        (None, "f.py", CODE, "ISC", "inherited", "LICENSE-ISC"),
+        (None, "f.py", CODE, "ISC AND MIT", "inherited", "LICENSE-ISC"),
     ]
     scanned = scan_licenses(files(spark, [case[:3] for case in cases]))
     assert rows(scanned, "id", "license", "origin", "stated_in") == [(n, *case[3:]) for n, case in enumerate(cases)]
