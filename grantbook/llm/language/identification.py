@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantbook.files import Folder
 from grantbook.functions.expressions import aggregate
 from grantbook.llm.arrays import flat_bytes, in_batches, ranges
 from grantbook.llm.frames import column, text_of, unwrap, wrap
@@ -23,14 +25,29 @@ UNDETERMINED = "und"
 _IS_WORDY = np.array([bytes([byte]).isalpha() or 0x80 <= byte < PADDING for byte in range(256)])
 # So many windows keep their filter responses within the processor's cache.
 _WINDOWS_AT_ONCE = 32
+_MODEL_FILE = "languages.json"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the language of each of its outputs. It can be pickled and used again."""
+    """A trained network, the language of each of its outputs, and its ``accuracy`` on windows it has not seen."""
 
     languages: tuple[str, ...]
     network: ByteNetwork
+    accuracy: float
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as JSON into a ``folder`` that holds none yet."""
+        weights = {name: values.tolist() for name, values in self.network.weights.items()}
+        parts = {"languages": self.languages, "accuracy": self.accuracy, "design": asdict(self.network.design)}
+        Folder(spark, folder).publish_text(_MODEL_FILE, json.dumps(parts | {"weights": weights}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        parts = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+        network = ByteNetwork(len(parts["languages"]), Design(**parts["design"]))
+        network.weights = {name: np.array(values, dtype=np.float32) for name, values in parts["weights"].items()}
+        return cls(tuple(parts["languages"]), network, parts["accuracy"])
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest ``language`` of each text and its ``score``; undetermined for a text without bytes."""
@@ -67,7 +84,8 @@ def fit_languages(
     The sample holds one excerpt of ``excerpt_bytes``, from anywhere in the text, of at most
     ``rows_per_language`` rows of each language and ``max_rows`` in all. Only this reaches the caller's
     process. Texts compete for its places by their hashes, so it depends neither on ids nor on partitioning,
-    and any number of copies take one place. Without such rows the model knows no language.
+    and any number of copies take one place. How common each language is, is counted over all rows. An eighth
+    of the sample decides how long to train. Without labelled rows the model knows no language.
     """
     labelled = docs.select(
         column(language_col).cast("string").alias("language"), _lettered_bytes(text_col).alias("text")
@@ -78,16 +96,18 @@ def fit_languages(
         f"pmod(hash, {rows_per_language}) AS place",
         f"struct(hash, substring(text, {start}, {excerpt_bytes}) AS excerpt) AS entry",
     )
-    winners = aggregate(excerpts, ["language", "place"], excerpt="min(entry).excerpt")
-    sample = winners.orderBy("place", "language").limit(max_rows).collect()
+    winners = aggregate(excerpts, ["language", "place"], excerpt="min(entry).excerpt", n_rows="count(*)")
+    counted = winners.selectExpr("*", "sum(n_rows) OVER (PARTITION BY language) AS support")
+    sample = counted.orderBy("place", F.desc("support"), "language").limit(max_rows).collect()
+    if not sample:
+        log.warning("no text has a value in %s, so every language will be undetermined", language_col)
+        return LanguageModel((), ByteNetwork(0, design), 0.0)
 
-    languages, classes = np.unique([row.language for row in sample], return_inverse=True)
+    languages, firsts, classes = np.unique([row.language for row in sample], return_index=True, return_inverse=True)
+    support = np.array([sample[first].support for first in firsts])
     network = ByteNetwork(len(languages), design)
-    if sample:
-        network.fit(*flat_bytes(pa.array([row.excerpt for row in sample], pa.binary())), classes)
-    else:
-        log.warning("no text has a value in %s, so every language will be undetermined", language_col)
-    return LanguageModel(tuple(languages.tolist()), network)
+    accuracy = network.fit(*flat_bytes(pa.array([row.excerpt for row in sample], pa.binary())), classes, support)
+    return LanguageModel(tuple(languages.tolist()), network, accuracy)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -102,8 +122,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return unwrap(guessed, docs, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows, unchanged, for which :func:`identify_languages` finds a language with at least ``min_score``."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_accuracy: float = 0.8, text_col: str = "text"
+) -> DataFrame:
+    """The rows, unchanged, for which :func:`identify_languages` finds a language with at least ``min_score``.
+
+    A model that had too few labels to prove ``min_accuracy`` rejects nothing: every text with a letter stays.
+    """
+    if model.accuracy < min_accuracy:
+        log.warning("the language model's accuracy is %.2f, so every text with a letter is kept", model.accuracy)
+        return docs.where(F.length(_lettered_bytes(text_col)) > 0)
     guessed = wrap(docs, guess=_guess(model, text_col))
     return unwrap(guessed.where((F.col("guess.language") != UNDETERMINED) & (F.col("guess.score") >= min_score)), docs)
 

@@ -4,26 +4,42 @@ Classification" (2014): byte embeddings, filters of several widths, max pooling
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from grantbook.llm.arrays import ranges
+
 # Fills a window beyond the end of its text. UTF-8 never has this byte.
 PADDING = 0xFF
 
+# One in so many texts of a class is set aside for validation, and so many windows are taken from these.
+_VALIDATION_SHARE, _VALIDATION_WINDOWS = 8, 1024
+# A check counts as a gain if it lowers the loss by this many nats.
+_LEAST_GAIN = 0.002
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 
 
 @dataclass(frozen=True)
 class Design:
-    """The shape of a network and how it is trained. Many languages need more filters and steps."""
+    """The shape of a network and how it is trained. Many languages need more filters.
+
+    A class is drawn as often as its support to the power of ``tempering``. Whenever ``steps_per_check`` steps
+    bring no gain on the validation texts the learning rate is halved, and the ``patience``-th time training ends.
+    """
 
     window_bytes: int = 128
     embedding_size: int = 8
     filter_widths: tuple[int, ...] = (2, 3, 5)
     filters_per_width: int = 16
-    steps: int = 400
+    tempering: float = 0.5
+    steps_per_check: int = 50
+    patience: int = 5
+    max_steps: int = 4000
     windows_per_step: int = 64
     learning_rate: float = 0.02
     seed: int = 0
@@ -59,24 +75,56 @@ class ByteNetwork:
         """The probability of each class for each window."""
         return self._classify(self._convolve(windows)[1].max(axis=0))[1]
 
-    def fit(self, data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> None:
+    def fit(self, data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, support: np.ndarray) -> float:
         """Minimise the cross-entropy with Adam, on windows at random places of the texts in ``data``.
 
-        Classes are drawn equally often, and half the windows are cut short so that short texts are learnt too.
+        ``support`` counts each class in the whole corpus. Tempered draws let a rare language be learnt, and the
+        output bias then takes back that favour, so a stray label cannot outvote the language that it misspells.
+        Returns the share of validation windows that are named rightly, or 0 if no class can spare a text.
         """
         design, random = self.design, np.random.default_rng(self.design.seed)
-        chances = 1 / np.bincount(classes)[classes]
-        draws = random.choice(len(classes), (design.steps, design.windows_per_step), p=chances / chances.sum())
-        means, squares = ({name: np.zeros_like(values) for name, values in self.weights.items()} for _ in range(2))
-        for step, texts in enumerate(draws, start=1):
-            n_bytes = np.minimum(random.integers(4, 2 * design.window_bytes, len(texts)), np.diff(offsets)[texts])
+        n_texts, is_held_out = np.bincount(classes), np.empty(len(classes), dtype=bool)
+        place_in_class = ranges(np.zeros_like(n_texts), n_texts)
+        is_held_out[np.argsort(classes, kind="stable")] = place_in_class % _VALIDATION_SHARE == _VALIDATION_SHARE // 2
+        tempered = support**design.tempering
+
+        def draw(among: np.ndarray, weights: np.ndarray, n_windows: int) -> tuple[np.ndarray, np.ndarray]:
+            """Half the windows are cut short, so that short texts are learnt too."""
+            chances = among * (weights / n_texts)[classes]
+            texts = random.choice(len(classes), n_windows, p=chances / chances.sum())
+            n_bytes = np.minimum(random.integers(4, 2 * design.window_bytes, n_windows), np.diff(offsets)[texts])
             starts = random.integers(offsets[texts], offsets[texts + 1] - n_bytes, endpoint=True)
-            rate = design.learning_rate * (1 - (step - 1) / design.steps)
-            for name, gradient in self.gradients(self.windows(data, starts, starts + n_bytes), classes[texts]).items():
+            return self.windows(data, starts, starts + n_bytes), classes[texts]
+
+        validation = draw(is_held_out if is_held_out.any() else ~is_held_out, tempered, _VALIDATION_WINDOWS)
+        self._descend(lambda: draw(~is_held_out, tempered, design.windows_per_step), validation)
+        self.weights["output_bias"] += np.log(support / tempered)
+        if not is_held_out.any():
+            return 0.0
+        windows, truth = draw(is_held_out, support, _VALIDATION_WINDOWS)
+        return float(np.mean(self.probabilities(windows).argmax(axis=1) == truth))
+
+    def loss(self, windows: np.ndarray, classes: np.ndarray) -> float:
+        return -np.log(self.probabilities(windows)[np.arange(len(windows)), classes] + 1e-30).mean()
+
+    def _descend(self, draw: Callable[[], tuple[np.ndarray, np.ndarray]], validation: tuple[np.ndarray, ...]) -> None:
+        """Take steps for as long as they help on ``validation``, and keep the weights that did best there."""
+        design, best_loss, best_weights, n_setbacks = self.design, math.inf, self.weights, 0
+        means, squares = ({name: np.zeros_like(values) for name, values in self.weights.items()} for _ in range(2))
+        for step in range(1, design.max_steps + 1):
+            for name, gradient in self.gradients(*draw()).items():
                 means[name] += 0.1 * (gradient - means[name])
                 squares[name] += 0.001 * (gradient**2 - squares[name])
                 spread = np.sqrt(squares[name] / (1 - 0.999**step)) + 1e-8
-                self.weights[name] -= rate * means[name] / (1 - 0.9**step) / spread
+                self.weights[name] -= design.learning_rate / 2**n_setbacks * means[name] / (1 - 0.9**step) / spread
+            if step % design.steps_per_check == 0:
+                loss = self.loss(*validation)
+                n_setbacks += int(loss > best_loss - _LEAST_GAIN)
+                if loss < best_loss:
+                    best_loss, best_weights = loss, deepcopy(self.weights)
+                if n_setbacks == design.patience:
+                    break
+        self.weights = best_weights
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross-entropy. It reaches a window only where a filter responded most."""

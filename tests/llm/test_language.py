@@ -1,13 +1,15 @@
 """The language network: its gradients, and its accuracy on texts that it has not seen."""
 
+import math
 import pickle
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from grantbook.llm import queries
-from grantbook.llm.language.identification import fit_languages, identify_languages, keep_identified
+from grantbook.llm.language.identification import LanguageModel, fit_languages, identify_languages, keep_identified
 from grantbook.llm.language.network import ByteNetwork, Design
 from tests.checks import rows
 from tests.llm.corpora import SYLLABLES, data_folder, documents, prose, read_rows
@@ -37,6 +39,69 @@ def test_gradients_agree_with_finite_differences():
         assert (loss_after(name, step) - loss_after(name, -step)) / 2 == pytest.approx((gradient * step).sum(), 1e-4)
 
 
+def predicted_by_loops(model, text):
+    design, weights = model.network.design, {name: each.tolist() for name, each in model.network.weights.items()}
+    widths = [width for width in design.filter_widths for _ in range(design.filters_per_width)]
+    data, totals = text.encode().lower(), [0.0] * len(model.languages)
+    for start in range(0, len(data), design.window_bytes):
+        seen = data[start : start + design.window_bytes + max(widths) - 1]
+        window, logits = seen.ljust(design.window_bytes + max(widths), b"\xff"), list(weights["output_bias"])
+        for number, width in enumerate(widths):
+            responses = []
+            for at in range(design.window_bytes):
+                inputs = [value for byte in window[at : at + width] for value in weights["embedding"][byte]]
+                responses.append(sum(value * row[number] for value, row in zip(inputs, weights["filters"])))
+            feature = max(0, max(responses) + weights["filter_bias"][number])
+            logits = [logit + feature * weight for logit, weight in zip(logits, weights["output"][number])]
+        n_letters, odds = sum(chr(byte).isalpha() or byte > 127 for byte in seen), list(map(math.exp, logits))
+        totals = [total + n_letters * each / sum(odds) for total, each in zip(totals, odds)]
+    return model.languages[totals.index(max(totals))], pytest.approx(max(totals) / sum(totals), abs=1e-4)
+
+
+def test_predictions_are_those_of_plain_loops(spark, model):
+    texts = ["k", "Ka ber", f"{prose(1, 30)} 1234 {prose(2, 25, 'bb')}", f"{prose(3, 12, 'cc')} {prose(4, 20)}"]
+    found = rows(identify_languages(documents(spark, enumerate(texts)), model), "doc_id", "lang_pred", "score")
+    assert [row[1:] for row in found] == [predicted_by_loops(model, text) for text in texts]
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    network = ByteNetwork(3, Design())
+    network.weights["output"][:], network.weights["output_bias"][:] = 0, [-50, 0, 0]
+    (guess,) = LanguageModel(("aa", "bb", "cc"), network, 1.0).predict(pa.array([b"any text"])).to_pylist()
+    assert guess == {"language": "bb", "score": pytest.approx(0.5)}
+
+
+def test_stray_labels_cost_neither_accuracy_nor_documents(spark, data_root):
+    docs = queries.read_documents(spark, str(data_root / "sf0.1")).selectExpr("*", "lang AS truth")
+    strays = ", ".join(str(n) for n, in rows(docs.where("lang = 'en' AND doc_id % 4 > 0"), "doc_id")[::200][:20])
+    respelt = f"if(doc_id IN ({strays}), if(doc_id % 2 = 0, 'EN', 'en-US'), truth) AS lang"
+    docs = docs.drop("lang").selectExpr("*", respelt).where(r"text RLIKE '\\p{L}'")
+    model = fit_languages(docs.where("doc_id % 4 > 0"))
+    assert {"EN", "en-US"} < set(model.languages)
+    assert rows(identify_languages(docs.where("doc_id % 4 = 0"), model), "avg(int(lang_pred = truth))") > [(0.995,)]
+    assert keep_identified(docs, model).count() > 0.998 * docs.count()
+
+
+def test_a_language_with_one_text_in_two_hundred_is_still_learnt(spark):
+    languages = ["aa"] * 1500 + ["cc"] * 490 + ["bb"] * 10
+    model = fit_languages(documents(spark, [(n, prose(n, 40, each), each) for n, each in enumerate(languages)]))
+    unseen = documents(spark, [(n, prose(-n, 20, "bb")) for n in range(1, 50)])
+    assert set(rows(identify_languages(unseen, model), "lang_pred", "score > 0.5")) == {("bb", True)}
+
+
+def test_training_stops_when_validation_stops_gaining(spark, monkeypatch):
+    steps, gradients = [], ByteNetwork.gradients
+    monkeypatch.setattr(ByteNetwork, "gradients", lambda *batch: steps.append(1) or gradients(*batch))
+    assert fit_languages(documents(spark, LABELLED)).accuracy > 0.98
+    assert Design().patience * Design().steps_per_check < len(steps) < Design().max_steps / 4
+
+
+def test_a_saved_model_predicts_as_before(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded, texts = LanguageModel.load(spark, str(tmp_path)), pa.array([text for _, text, _ in LABELLED])
+    assert loaded.accuracy == model.accuracy and loaded.predict(texts) == model.predict(texts)
+
+
 def test_held_out_documents_are_named_correctly(spark, data_root):
     data = str(data_root / "sf0.01")
     truth = dict(read_rows(data, "documents", "doc_id", "lang"))
@@ -74,10 +139,10 @@ def test_mixed_and_letterless_documents_are_rejected(spark, model):
 
 def test_the_sample_is_bounded_but_keeps_a_rare_language(spark, monkeypatch):
     seen = []
-    monkeypatch.setattr(ByteNetwork, "fit", lambda _, data, offsets, classes: seen.extend([len(data), classes]))
+    monkeypatch.setattr(ByteNetwork, "fit", lambda _, data, offsets, *labels: seen.extend([len(data), *labels]))
     docs = documents(spark, [(n, prose(n, 50), "aa") for n in range(300)] + [(300, prose(0, 50, "cc"), "cc")])
     fit_languages(docs, rows_per_language=20, excerpt_bytes=100)
-    assert seen[0] == 21 * 100 and np.bincount(seen[1]).tolist() == [20, 1]
+    assert seen[0] == 21 * 100 and np.bincount(seen[1]).tolist() == [20, 1] and seen[2].tolist() == [300, 1]
 
 
 def test_without_labels_no_language_is_known(spark):
