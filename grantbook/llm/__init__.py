@@ -10,6 +10,7 @@ Nothing else in the library imports this package. Its operators share these conv
   to the longest one, but never in proportion to the table.
 - Some read their input more than once, so it should be a stored table. What they store themselves goes
   to the shared checkpoint folder, and survives the loss of any executor.
+- None changes a setting of the caller's session.
 """
 
 import sys

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.joins import join_on
-from grantbook.scratch import materialize
+from grantbook.llm.sessions import in_working_session
+from grantbook.scratch import scratch_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def column(name: str) -> Column:
     """The column called just ``name``, even if that has dots or backticks in it."""
@@ -55,14 +54,13 @@ def look_up(rows: DataFrame, found: DataFrame, *keys: str) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to a new ``path`` or the checkpoint folder, and let Spark free the shuffles that led to them.
-
-    Otherwise these stay on disk until a garbage collection, and a job needs room for all its steps at once.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows, path)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    """Write ``rows`` to a new ``path`` or the checkpoint folder, free the shuffles that led there, and read them."""
+    path = path or scratch_path(rows.sparkSession)
+    in_working_session(rows).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def spread(rows: DataFrame, least_tasks: int, *keys: str) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` to as many tasks as the session likes, but to ``least_tasks`` at least."""
+    is_enough = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= least_tasks
+    return rows.repartition(*keys) if is_enough else rows.repartition(least_tasks, *keys)
