@@ -59,7 +59,8 @@ def encode_and_decode(
 ) -> DataFrame:
     """:func:`encode` and then :func:`decode` in one visit to Python, handing rows back a batch at a time.
 
-    ``decoded`` shows what a model will see of each text, and what the normaliser has taken away.
+    ``decoded`` shows what a model will see of each text, and what the normaliser has taken away. Copies of
+    a text that lie close together, as those of a mix do, are encoded once.
     """
     rows = wrap(docs, text=text_of(text_col))
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL("token_ids array<int>, decoded string")])
@@ -67,9 +68,10 @@ def encode_and_decode(
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_size(flat_bytes(batch["text"])[1], batch_bytes):
-                ids = _encode_batch(batch["text"][part], vocabulary)
-                passed_on = batch[part].drop_columns("text").columns
-                yield pa.record_batch([*passed_on, ids, _decode_batch(ids, vocabulary)], schema.names)
+                texts = batch["text"][part].dictionary_encode()
+                ids = _encode_batch(texts.dictionary, vocabulary)
+                results = [values.take(texts.indices) for values in (ids, _decode_batch(ids, vocabulary))]
+                yield pa.record_batch([*batch[part].drop_columns("text").columns, *results], schema.names)
 
     return unwrap(rows.mapInArrow(round_trip, schema), docs, token_ids=F.col("token_ids"), decoded=F.col("decoded"))
 

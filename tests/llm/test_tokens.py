@@ -14,9 +14,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from grantbook.llm import queries
-from grantbook.llm.tokens import counting
+from grantbook.llm.tokens import counting, encoding
 from grantbook.llm.tokens.counting import count_tokens, surviving_symbols
-from grantbook.llm.tokens.encoding import decode, encode
+from grantbook.llm.tokens.encoding import decode, encode, encode_and_decode
 from grantbook.llm.tokens.merges import MergeTable, merge_sequences
 from grantbook.llm.tokens.pairs import PairTable
 from grantbook.llm.tokens.piece_model import PieceModel
@@ -130,6 +130,18 @@ def test_a_byte_level_vocabulary_gives_every_text_back(spark):
     assert rows(decoded, "doc_id", "decoded") == [(doc_id, text or "") for doc_id, text in enumerate(TEXTS)]
 
 
+def test_copies_of_a_text_are_encoded_once(spark, monkeypatch):
+    def once_each(texts, vocabulary, encode_batch=encoding._encode_batch):
+        if len(texts.unique()) < len(texts):
+            raise ValueError("a text is encoded twice")
+        return encode_batch(texts, vocabulary)
+
+    vocabulary = Vocabulary(queries.tokenizer_path("byte_bpe_50k.json"))
+    monkeypatch.setattr(encoding, "_encode_batch", once_each)
+    docs = [(n, prose(n // 3, 20)) for n in range(30)]
+    assert rows(encode_and_decode(documents(spark, docs), vocabulary), "doc_id", "decoded") == docs
+
+
 def test_decoding_skips_what_is_no_token_and_replaces_half_characters(spark):
     vocabulary = Vocabulary(queries.tokenizer_path("byte_bpe_50k.json"))
     letter, half = int(vocabulary.inner_symbol[ord("a")]), int(vocabulary.inner_symbol[0xC3])
