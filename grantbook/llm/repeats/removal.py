@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate, union_all
 from grantbook.functions.joins import join_on
-from grantbook.llm.frames import WORD, bytes_of, column, look_up, store, unwrap, wrap, wrapped_name
+from grantbook.llm.frames import WORD, bytes_of, column, look_up, spread, store, unwrap, wrap, wrapped_name
 from grantbook.llm.repeats import passages as tasks
 from grantbook.llm.repeats.passages import ECHO, FIRST, JUDGED, PASSAGE, REPEAT, repeats_in_bucket
 from grantbook.llm.repeats.routing import Sizes, route_passages
@@ -121,7 +121,8 @@ def _repeats_by_bucket(passages: DataFrame, length: int, sizes: Sizes) -> DataFr
     dealt = passages.mapInArrow(
         partial(tasks.deal, length, n_buckets, sizes), f"bucket long, passages array<struct<{PASSAGE}>>"
     )
-    return store(dealt.groupBy("bucket").applyInArrow(find_repeats, JUDGED).drop("verdict"))
+    by_bucket = spread(dealt, n_buckets * sizes.bucket_bytes // sizes.task_bytes, "bucket")
+    return store(by_bucket.groupBy("bucket").applyInArrow(find_repeats, JUDGED).drop("verdict"))
 
 
 def _maximal_spans(runs: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from grantbook.llm.arrays import binary_array, changes, flat_bytes, runs, slices_by_size
+from grantbook.llm.frames import spread
 from grantbook.llm.repeats.suffix_array import overlapping
 
 _PIECE = np.dtype([("anchor", "u4"), ("doc_id", "i8"), ("start", "i4"), ("n_windows", "i2"), ("is_crowded", "?")])
@@ -44,6 +45,8 @@ class Sizes:
     shard_bytes: int = 2**18
     # What a task takes up at a time; the shards of one bucket are merged with each other.
     bucket_bytes: int = 2**21
+    # The most text that one task deals with, if the session's shuffle partitions would give it more.
+    task_bytes: int = 2**27
     # An anchor is crowded if it has more pieces than this in one batch of texts, or than that in all.
     crowd_in_batch: int = 64
     crowd: int = 2048
@@ -61,14 +64,11 @@ def route_passages(texts: DataFrame, length: int, sizes: Sizes) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _route_bucket(batches, sizes)
 
-    return (
-        texts.mapInArrow(partial(_deal_pieces, length, n_buckets, sizes), "bucket long, pieces binary")
-        .groupBy("bucket")
-        .applyInArrow(route, _ROUTED)
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id", "start")
-        .mapInArrow(partial(map, _join_neighbours), _ROUTED)
-    )
+    pieces = texts.mapInArrow(partial(_deal_pieces, length, n_buckets, sizes), "bucket long, pieces binary")
+    n_tasks = text_bytes // sizes.task_bytes
+    routed = spread(pieces, n_tasks, "bucket").groupBy("bucket").applyInArrow(route, _ROUTED)
+    in_order = spread(routed, n_tasks, "doc_id").sortWithinPartitions("doc_id", "start")
+    return in_order.mapInArrow(partial(map, _join_neighbours), _ROUTED)
 
 
 def substring_hashes(text: np.ndarray, length: int) -> np.ndarray:

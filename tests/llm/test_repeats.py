@@ -133,3 +133,11 @@ def test_only_text_that_may_repeat_is_shuffled_and_copies_travel_whole(spark):
     n_windows = len(docs[0][1].encode()) - 99
     routed = route_passages(texts, 100, Sizes())
     assert rows(routed, "doc_id", "start", "n_windows") == [(0, 0, n_windows), (20, 0, n_windows)]
+
+
+def test_the_number_of_tasks_grows_with_the_text(spark):
+    def n_tasks(n_docs):
+        texts = documents(spark, [(n, prose(n, 200)) for n in range(n_docs)]).selectExpr("doc_id", "binary(text) bytes")
+        return route_passages(texts, 50, Sizes(task_bytes=10_000)).rdd.getNumPartitions()
+
+    assert 8 < n_tasks(100) < n_tasks(400) / 3
