@@ -1,9 +1,10 @@
 """From raw documents to token ids: identify languages, drop near copies, cut repeats, mix sources, encode.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir DIR]
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
+        [--work-dir DIR] [--language-model DIR]
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return just the columns that they were given. None changes a setting of the session.
 """
 
 from __future__ import annotations
@@ -15,56 +16,72 @@ from pyspark.sql import functions as F
 
 from grantbook import build_session
 from grantbook.llm import queries
-from grantbook.llm.language.identification import fit_languages, keep_identified
+from grantbook.llm.language.identification import LanguageModel, fit_languages, keep_identified
 from grantbook.llm.mixing import cycling_weights, mix_sources
 from grantbook.llm.near_copies.simhash import drop_near_copies
 from grantbook.llm.repeats.removal import cut_repeats
+from grantbook.llm.sessions import in_working_session
 from grantbook.llm.stages import run_stages
 from grantbook.llm.tokens.encoding import encode_and_decode
 from grantbook.llm.tokens.vocabulary import Vocabulary
 
-
-def _in_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python a few megabytes at a time, unless the session has chosen a size of its own.
-
-    Both sides keep their largest buffers, which over several stages would crowd an executor's memory.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, "8m"))
+# The setting that names the folder of a saved language model, for a corpus without labels of its own.
+LANGUAGE_MODEL = "spark.grantbook.languageModel"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that have a ``lang``, and drop those that are not mostly in one of these.
+    """Drop the documents that are not mostly in a known language, and those whose text is null or has no letter.
 
-    Texts without a letter go. A missing or wrong ``lang`` is no reason to go, but if no document has one
-    there is no known language, and none stays.
+    Languages are known from the saved model that the session names, or else learnt from ``lang``. A null or
+    wrong ``lang`` is no reason to go, and with too few labels or no such column every text with a letter stays.
+    A long text is judged whole, a tie goes to the language that sorts first, and repeated rows share their fate.
+    An empty table stays empty, and further columns pass through whatever their names.
     """
-    _in_small_batches(spark)
-    return keep_identified(docs, fit_languages(docs))
+    docs, saved = in_working_session(docs), spark.conf.get(LANGUAGE_MODEL, None)
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None))
+    return keep_identified(docs, LanguageModel.load(spark, saved) if saved else fit_languages(labelled))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies, and one of any repeated rows."""
-    _in_small_batches(spark)
-    return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
+    """Keep the document with the least id of each group of near copies, and one of any repeated rows.
+
+    A null id comes last, and texts under one id are ranked by their hashes. Null, empty and blank texts are copies
+    of each other, and a long text is fingerprinted whole. An empty table stays empty, and further columns pass
+    through whatever their names.
+    """
+    return drop_near_copies(in_working_session(docs), queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what an earlier document already says and count ``n_chars`` anew. A text with nothing left goes."""
-    _in_small_batches(spark)
-    return cut_repeats(docs, queries.REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut what a document with a smaller id already says, anywhere in a text. A text with nothing left goes.
+
+    Null and empty texts stay as they are, and so does a row with a null id. Rows with equal ids, repeated ones
+    too, cut nothing from each other. An empty table stays empty. ``n_chars`` is counted anew if it is there, and
+    further columns pass through whatever their names.
+    """
+    cut = cut_repeats(in_working_session(docs), queries.REPEAT_BYTES)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words. Copies keep their ``doc_id``."""
-    return mix_sources(docs, cycling_weights(queries.SOURCE_WEIGHTS), queries.MIX_SCALE, queries.MAX_REPEATS)
+    """Drop and repeat documents until each source has its share of the words. Copies keep their ``doc_id``.
+
+    Null is a source like any other, a null or empty text has no words, and a long one is taken whole or not at
+    all. Repeated rows and rows with a null id are drawn on their own, and equal sizes are ordered by a hash.
+    An empty table stays empty, and further columns pass through whatever their names.
+    """
+    weights = cycling_weights(queries.SOURCE_WEIGHTS)
+    return mix_sources(in_working_session(docs), weights, queries.MIX_SCALE, queries.MAX_REPEATS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, with checksums of the ids and of their decoded text. A null text has none."""
-    _in_small_batches(spark)
+    """The ``doc_id`` and token ids of each row, with checksums of the ids and of their decoded text.
+
+    A null or empty text has no ids, a long one is not truncated, and of equal ranks the leftmost merges first.
+    Repeated rows and null ids come back as they are. An empty table stays empty, and all other columns are left out.
+    """
     vocabulary = Vocabulary(queries.tokenizer_path(queries.ENCODING_VOCABULARY))
-    return queries.token_checksums(encode_and_decode(docs.select("doc_id", "text"), vocabulary))
+    return queries.token_checksums(encode_and_decode(in_working_session(docs.select("doc_id", "text")), vocabulary))
 
 
 STAGES = [
@@ -89,5 +106,7 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the token ids")
     parser.add_argument("--work-dir", help="keeps the result of each stage, so that a stopped run can be continued")
+    parser.add_argument("--language-model", help="the folder of a saved language model, if the documents lack labels")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.work_dir).write.parquet(arguments.output_dir)
+    settings = {LANGUAGE_MODEL: arguments.language_model} if arguments.language_model else {}
+    run(build_session(settings=settings), arguments.data_dir, arguments.work_dir).write.parquet(arguments.output_dir)
