@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -52,6 +53,24 @@ def test_each_source_comes_near_its_target(spark, data_root, tmp_path, corpus):
         assert abs(sum(row.taken for row in members) - targets[source]) <= max(row.size for row in members)
 
 
+@pytest.mark.parametrize("slice_rows", [10_000, 40])
+def test_the_draw_is_that_of_one_sequential_prefix_sum(spark, slice_rows):
+    docs, by_source = documents(spark, uneven_sources()), defaultdict(list)
+    hashes = "pmod(xxhash64(7, struct(source)), 1000000000)", "xxhash64(7, doc_id, binary(text))"
+    for source, offset, lot, doc_id, text in rows(docs, "source", *hashes, "doc_id", "text"):
+        by_source[source, offset].append((len(text.split()), lot, doc_id))
+    sizes = {source: sum(size for size, *_ in members) for (source, _), members in by_source.items()}
+
+    expected = {}
+    for (source, offset), members in by_source.items():
+        reached, n_slices = Fraction(offset, 10**9), math.ceil(len(members) / slice_rows)
+        for *_, doc_id in sorted(members, key=lambda member: (member[1] % n_slices, member)):
+            before, reached = reached, reached + Fraction(targets_by_resharing(sizes)[source]) / sizes[source]
+            expected[doc_id] = math.floor(reached) - math.floor(before)
+    planned = plan_mix(docs, cycling_weights([3, 1, 2]), 1.5, 2, seed=7, slice_rows=slice_rows)
+    assert dict(rows(planned, "doc_id", "copies")) == expected
+
+
 def test_the_prefix_sum_runs_on_across_slices(spark):
     docs = documents(spark, uneven_sources())
     planned, by_source = plan_mix(docs, cycling_weights([1, 2]), 0.9, 3, slice_rows=16), defaultdict(list)

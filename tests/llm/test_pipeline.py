@@ -5,8 +5,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from grantbook.llm import queries
+from grantbook.llm.language.identification import fit_languages
 from tests.checks import rows
-from tests.llm.corpora import DOCUMENTS, data_folder, prose
+from tests.llm.corpora import DOCUMENTS, SYLLABLES, data_folder, documents, prose
 
 PASSAGE, ORIGINAL = prose(100, 60), prose(101, 3000)
 CLEAN = [(n, prose(n, 100, language), language, f"s{n % 2}") for n, language in enumerate(["aa", "bb"] * 15)]
@@ -49,6 +50,28 @@ def test_each_filter_takes_out_what_was_planted_for_it_and_nothing_else(outputs)
     assert cut == [(doc_id, text, len(text)) for doc_id, text in texts.items()]
 
 
+def test_no_text_with_a_letter_is_lost_for_lack_of_labels(spark):
+    texts = [prose(n, 30, language) for n, language in enumerate([*SYLLABLES] * 5)] + ["404", None]
+    unlabelled = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    barely_labelled = documents(spark, [(n, text, f"label {n}" if n < 9 else None) for n, text in enumerate(texts)])
+    for docs in (unlabelled, unlabelled.drop("lang"), barely_labelled):
+        assert rows(corpus_pipeline.keep_known_languages(spark, docs, "unused")) == rows(docs.where("doc_id < 15"))
+
+
+def test_a_model_fitted_elsewhere_judges_a_corpus_without_labels(spark, configure, tmp_path):
+    labelled = [(n, prose(n, 80, language), language) for n, language in enumerate([*SYLLABLES] * 8)]
+    fit_languages(documents(spark, labelled)).save(spark, str(tmp_path))
+    configure(corpus_pipeline.LANGUAGE_MODEL, str(tmp_path))
+    mixed = " ".join(prose(5, 400, language).encode()[:1500].decode(errors="ignore") for language in SYLLABLES)
+    docs = documents(spark, [(1, prose(1, 50, "bb")), (2, mixed)]).drop("lang")
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, "unused"), "doc_id") == [(1,)]
+
+
+def test_no_stage_adds_a_column(spark):
+    docs = documents(spark, CLEAN[:2]).select("doc_id", "text")
+    assert corpus_pipeline.cut_repeated_passages(spark, docs, "unused").columns == docs.columns
+
+
 def test_the_mix_repeats_documents_of_the_stage_before(outputs):
     before, mixed = rows(outputs["suffix_array_dedup"]), rows(outputs["source_mixing"])
     assert set(mixed) <= set(before) and max(map(mixed.count, mixed)) == 2
@@ -58,4 +81,7 @@ def test_the_whole_run_encodes_every_row_of_the_mix(spark, data, outputs):
     library = Tokenizer.from_file(queries.tokenizer_path(queries.ENCODING_VOCABULARY))
     expected = [(doc_id, library.encode(text).ids) for doc_id, text in rows(outputs["source_mixing"], "doc_id", "text")]
     assert rows(outputs["bpe_encoding"], "doc_id", "token_ids") == expected
-    assert rows(corpus_pipeline.run(spark, data)) == rows(outputs["bpe_encoding"])
+    session = spark.newSession()
+    settings = session.conf.getAll
+    assert rows(corpus_pipeline.run(session, data)) == rows(outputs["bpe_encoding"])
+    assert session.conf.getAll == settings and not session.catalog.listTables("global_temp")
