@@ -2,8 +2,8 @@
 
 Spark orders the rows and marks their faults; the search gets one letter a row and no text. A conversation is
 handled in *parts* of a bounded number of rows. Nearly all have one part, and cost one shuffle. The parts of a
-long one are searched in different tasks, once for each state at their two ends, and only the costs of these
-routes meet to decide which of them are taken. The result does not depend on the size of the parts.
+long one are searched in different tasks, once for each state at their two ends, and the costs of these
+routes are combined in a tree to decide which are taken. The result does not depend on the size of the parts.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import Lookup, join_on
 from grantbook.functions.numbering import Numbering
-from grantbook.llm.conversations.search import DELETE, MUST_GO, Search, all_routes, choose_routes, steps_of
+from grantbook.llm.conversations.search import DELETE, MUST_GO, Search, all_routes, chain_routes, steps_of
 from grantbook.llm.frames import column, store
 
 _STEP = pa.struct({"edit": pa.string(), "row": pa.int32(), "role": pa.string(), "cost": pa.int32()})
-_ROUTE = pa.struct({"entry": pa.int32(), "exit": pa.int32(), "cost": pa.int32(), "edits": pa.string()})
+_ROUTE = pa.struct({"entry": pa.int32(), "exit": pa.int32(), "cost": pa.int64(), "edits": pa.string()})
+_CHAIN = pa.struct([*_ROUTE.fields[:3], ("taken", pa.list_(pa.int32()))])
 _PART = ["conversation", "part"]
 
 _TRIMMED = r"trim(TRAILING ' \t\n\u000B\u000C\r' FROM text)"
@@ -65,8 +66,8 @@ def plan_repairs(
     A null role or text counts as one space, and a null id names a conversation like any other. A repeated row is
     a duplicate. Texts may have any length, and an empty table gives an empty one.
     """
-    if part_rows < 1:
-        raise ValueError(f"part_rows must be at least 1, got {part_rows}")
+    if part_rows < 2:
+        raise ValueError(f"part_rows must be at least 2, got {part_rows}")
     rows = turns.select(
         # A struct is never null, so it joins even where the id is.
         F.struct(column(id_col).alias("id")).alias("conversation"),
@@ -118,18 +119,31 @@ def _plan_in_parts(rows: DataFrame, sizes: DataFrame, part_rows: int) -> DataFra
     )
     parts = store(_gathered(marked).withColumn("routes", _routes("pattern", F.col("part") == 0, "is_last")))
 
-    outline = "struct(part, transform(routes, route -> array(route.entry, route.exit, route.cost)) AS costs)"
-    outlines = aggregate(parts, ["conversation"], costs=f"sort_array(collect_list({outline})).costs")
-    choices = outlines.select("conversation", F.posexplode(_choices("costs")).alias("part", "choice"))
+    most_parts = sizes.selectExpr(f"ceil(max(n_rows) / {part_rows})").first()[0]
     last = "element_at(given, -1)"
     borders = parts.selectExpr(
         "conversation", "part + 1 AS part", f"named_struct('turn', {last}.turn, 'old_role', {last}.role) AS before"
     )
-    decided = join_on(choices.withColumn("part", F.col("part").cast("long")), borders, _PART, "left")
+    decided = join_on(_choices(parts, most_parts, part_rows), borders, _PART, "left")
     chosen = join_on(parts, decided, _PART)
     return store(_finished(chosen.withColumn("steps", _steps_along("pattern", F.expr("routes[choice]")))))
 
 
+def _choices(parts: DataFrame, most_parts: int, fan_in: int) -> DataFrame:
+    """Which of its ``routes`` each part takes. Every ``fan_in`` parts count as one on the next level up."""
+    if most_parts == 1:
+        return parts.selectExpr(*_PART, "int(array_position(routes.cost, array_min(routes.cost)) - 1) AS choice")
+    outline = "struct(part, transform(routes, route -> array(route.entry, route.exit, route.cost)) AS costs)"
+    outlines = parts.selectExpr("conversation", f"{outline} AS outline", f"part div {fan_in} AS part")
+    groups = aggregate(outlines, _PART, costs="sort_array(collect_list(outline)).costs")
+    groups = store(groups.select(*_PART, _chained("costs").alias("routes")))
+    return (
+        join_on(groups, _choices(groups, -(-most_parts // fan_in), fan_in), _PART)
+        .selectExpr(*_PART, "posexplode(routes[choice].taken)")
+        .selectExpr("conversation", f"part * {fan_in} + pos AS part", "col AS choice")
+    )
+
+
 def _gathered(marked: DataFrame) -> DataFrame:
     """Each part with its ``given`` rows in order, and their ``pattern``."""
     row = f"struct(turn, role, text, is_repeat, {_FAULT} AS fault)"
@@ -161,12 +175,12 @@ def _routes(pattern: str, begins: Column, ends: str) -> Column:
     return routes(pattern, begins, ends)
 
 
-def _choices(costs: str) -> Column:
-    @F.arrow_udf("array<int>")
-    def choices(conversations: pa.Array) -> pa.Array:
-        return pa.array((choose_routes(parts.as_py()) for parts in conversations), pa.list_(pa.int32()))
+def _chained(costs: str) -> Column:
+    @F.arrow_udf(from_arrow_type(pa.list_(_CHAIN)))
+    def chained(groups: pa.Array) -> pa.Array:
+        return pa.array((chain_routes(parts.as_py()) for parts in groups), pa.list_(_CHAIN))
 
-    return choices(costs)
+    return chained(costs)
 
 
 def _steps_along(pattern: str, route: Column) -> Column:

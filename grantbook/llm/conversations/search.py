@@ -10,7 +10,8 @@ round's bound. Edits are tried in ASCII order, so the first accepting path is th
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 DELETE, INSERT, KEEP, REROLE = "D", "I", "K", "R"
@@ -118,22 +119,23 @@ def all_routes(pattern: str, begins: bool, ends: bool) -> list[Route]:
     return sorted(filter(None, routes), key=lambda route: route.edits)
 
 
-def choose_routes(parts: Sequence[Sequence[tuple[int, int, int]]]) -> list[int]:
-    """Which of its :func:`all_routes`, given as entry, exit and cost, each of the consecutive ``parts`` takes.
+def chain_routes(parts: Iterable[Sequence[Sequence[int]]]) -> list[tuple[int, int, int, list[int]]]:
+    """The best routes through consecutive ``parts``, whose own routes each begin with an entry, an exit and a cost.
 
-    No route through a part begins with another, so the first that allows the least total is also the ASCII-least.
+    Each result has these three as well, and then the number of the route that it takes through each part. No
+    route through a part begins with another, so these numbers compare as the edits do. The results come in that
+    order, and can thus be chained in turn.
     """
-    remaining, best = dict.fromkeys(ACCEPTING, 0), []
-    for routes in reversed(parts):
-        totals = [(cost + remaining.get(exit, math.inf), at, entry) for at, (entry, exit, cost) in enumerate(routes)]
-        totals.sort(reverse=True)
-        remaining = {entry: total for total, _, entry in totals}
-        best.append({entry: at for _, at, entry in totals})
-    state, chosen = START, []
-    for routes, by_entry in zip(parts, reversed(best)):
-        chosen.append(by_entry[state])
-        state = routes[chosen[-1]][1]
-    return chosen
+    best = {(state, state): (0, []) for state in STATES}
+    for routes in parts:
+        longer = [
+            ((spent + cost, [*taken, number]), (start, exit))
+            for (start, reached), (spent, taken) in best.items()
+            for number, (entry, exit, cost, *_) in enumerate(routes)
+            if entry == reached
+        ]
+        best = {ends: route for route, ends in sorted(longer, reverse=True)}
+    return sorted(((*ends, *route) for ends, route in best.items()), key=itemgetter(3))
 
 
 def steps_of(pattern: str, entry: int, edits: str) -> Iterator[tuple[str, int | None, str | None, int]]:

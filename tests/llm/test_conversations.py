@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from grantbook import limits
 from grantbook.llm.conversations.audit import audit_repairs
 from grantbook.llm.conversations.repair import plan_repairs, repaired_turns
-from grantbook.llm.conversations.search import Search, all_routes, choose_routes
+from grantbook.llm.conversations.search import Search, all_routes, chain_routes
 from tests.checks import rows
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -104,7 +104,7 @@ def test_the_first_accepting_path_is_the_least_of_the_cheapest(pattern):
 def test_routes_through_parts_add_up_to_the_route_through_the_whole(pattern, size):
     starts = range(0, len(pattern), size)
     parts = [all_routes(pattern[start : start + size], start == 0, start == starts[-1]) for start in starts]
-    choices = choose_routes([[route[:3] for route in routes] for routes in parts])
+    *_, choices = min(chain_routes(parts), key=lambda route: route[2])
     assert "".join(routes[choice].edits for routes, choice in zip(parts, choices)) == Search(pattern).route().edits
 
 
