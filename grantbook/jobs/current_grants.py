@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from grantbook.functions.joins import join_on
 from grantbook.operators.reports import distinct_grants
 from grantbook.operators.snapshots import current_snapshots, fetch_snapshots
+from grantbook.scratch import materialize
+from grantbook.session import side_by_side
 from grantbook.sources.batches import id_ranges
+from grantbook.sources.keyed import KeyedStore
 from grantbook.sources.schemas import DATABASE, HEADER_SCHEMA
-from grantbook.sources.store import TableStore
 from grantbook.sources.tables import History
 
 _SCHEMAS = {
@@ -20,30 +22,34 @@ _SCHEMAS = {
 }
 
 
-def open_current_grants(spark: SparkSession, folder: str) -> TableStore:
+def open_current_grants(spark: SparkSession, folder: str) -> KeyedStore:
     """The tables ``grants`` and ``merged_snapshots``."""
-    return TableStore(spark, folder, _SCHEMAS, placed_by=DATABASE)
+    return KeyedStore(spark, folder, _SCHEMAS, dict.fromkeys(_SCHEMAS, DATABASE), placed_by=DATABASE)
 
 
-def merge_snapshots(store: TableStore, arrived: History) -> None:
+def merge_snapshots(store: KeyedStore, arrived: History) -> None:
     """Replace the grants of each database for which ``arrived`` has a newer snapshot than any merged so far.
 
     Late snapshots and repeated batches therefore change nothing.
     """
-    merged = store.read_near("merged_snapshots", arrived.headers)
+    merged = store.look_up("merged_snapshots", arrived.headers.selectExpr(*DATABASE))
     merged = merged.selectExpr(*DATABASE, "struct(capture_date, snapshot_id) AS merged")
     newer = join_on(current_snapshots(arrived.headers), merged, DATABASE, "left").where(
         "merged IS NULL OR struct(capture_date, snapshot_id) > merged"
     )
-    staged = {"merged_snapshots": store.stage("merged_snapshots", newer)}
-    winners = store.read("merged_snapshots", [staged["merged_snapshots"]])
+    winners = materialize(newer.drop("merged"))
     if winners.isEmpty():
         return
-    staged["grants"] = store.stage("grants", distinct_grants(fetch_snapshots(arrived, winners).with_headers(winners)))
-    store.upsert(staged, replacing=winners.selectExpr(*DATABASE))
+    grants = distinct_grants(fetch_snapshots(arrived, winners).with_headers(winners))
+    noted, replaced = side_by_side(
+        store.spark,
+        lambda: store.stage_changes("merged_snapshots", winners),
+        lambda: store.stage_changes("grants", grants, removed=winners),
+    )
+    store.commit(noted | replaced)
 
 
-def backfill(store: TableStore, history: History, batches: int) -> DataFrame:
+def backfill(store: KeyedStore, history: History, batches: int) -> DataFrame:
     """Merge a whole history in order of arrival, in ``batches`` commits, and return the table of grants."""
     for ids in id_ranges(history.headers, "snapshot_id", batches):
         merge_snapshots(store, history.where(ids))

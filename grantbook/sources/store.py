@@ -212,7 +212,11 @@ class TableStore:
 
     def _merged(self, table: str, segment: str, replacing: DataFrame | None) -> list[str]:
         added = self._measured(table, [segment])
-        segments = (self.segments(table) if replacing is None else self.stage_without(table, replacing)) + added
+        kept = self.segments(table) if replacing is None else self.stage_without(table, replacing)
+        return self._evened(table, kept + added, added)
+
+    def _evened(self, table: str, segments: list[str], added: list[str]) -> list[str]:
+        """``segments``, with the newly ``added`` ones cut up if they are large, and too many small ones joined up."""
         usual = self._usual_rows(segments)
         small = [each for each, extent in self.extents(segments).items() if 0 < 2 * extent.n_rows < usual]
         oversized = added if self._n_rows(added) >= 2 * usual else []

@@ -11,11 +11,14 @@ from grantbook.functions.expressions import aggregate, name_key, union_all
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.plans.apply import executable_statements
 from grantbook.plans.requests import DATABASE_KEY, of_type
+from grantbook.scratch import materialize
+from grantbook.sources.keyed import KeyedStore
 from grantbook.sources.store import TableStore
 from grantbook.sources.tables import History
 from grantbook.streaming.runner import Pace, read_arrivals, start
 
 _REMOVALS = "('remove_login', 'remove_all_users', 'restore')"
+_SLOT, _BURST = ("server_name", "slot"), ("server_name", "first_at")
 _TARGET = ("server_name", "database_key")
 
 
@@ -38,20 +41,22 @@ def answer_apply_requests(
     return start(of_type(requests, "apply"), store, append, pace)
 
 
-def open_request_bursts(spark: SparkSession, folder: str) -> TableStore:
+def open_request_bursts(spark: SparkSession, folder: str) -> KeyedStore:
     """The table ``bursts``, and ``slots``, from which it is made."""
     burst = "server_name string, first_at timestamp_ntz, last_at timestamp_ntz, n_requests bigint, n_removals bigint"
-    return TableStore(spark, folder, {"bursts": burst, "slots": f"{burst}, slot bigint"})
+    schemas = {"bursts": burst, "slots": f"{burst}, slot bigint"}
+    return KeyedStore(spark, folder, schemas, {"bursts": _BURST, "slots": _SLOT})
 
 
 def detect_request_bursts(
-    store: TableStore, request_inbox: str, pace: Pace = Pace(), gap_minutes: int = 30
+    store: KeyedStore, request_inbox: str, pace: Pace = Pace(), gap_minutes: int = 30
 ) -> StreamingQuery:
     """Keep each server's bursts: two or more requests that follow each other within ``gap_minutes``.
 
     The stream counts requests per server and slot of that length. All requests of a slot share a burst,
     so bursts are chained from slots, whose number the calendar bounds however busy a server is. A late
     request can thus still join two bursts, which a session window closed by a watermark would not allow.
+    Only the slots and bursts that a batch changes are written.
     """
     slot = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', requested_at) div {gap_minutes} AS slot"
     slots = aggregate(
@@ -64,10 +69,12 @@ def detect_request_bursts(
     )
 
     def upsert(changed: DataFrame) -> dict[str, list[str]]:
-        all_slots = store.stage_merge("slots", changed, ["server_name", "slot"])
-        affected = join_on(store.read_near("slots", changed, all_slots), changed, ["server_name"], "semi")
-        bursts = store.stage_merge("bursts", _chain_slots(affected, gap_minutes), ["server_name"])
-        return {"slots": all_slots, "bursts": bursts}
+        servers = changed.select("server_name")
+        unchanged = join_on(store.look_up("slots", servers), changed, _SLOT, "anti")
+        before = store.look_up("bursts", servers)
+        after = materialize(_chain_slots(unchanged.unionByName(changed), gap_minutes).select(before.columns))
+        bursts = store.stage_changes("bursts", after.subtract(before), removed=join_on(before, after, _BURST, "anti"))
+        return bursts | store.stage_changes("slots", changed)
 
     return start(slots, store, upsert, pace)
 

@@ -10,22 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 from grantbook.functions.expressions import aggregate, union_all
 from grantbook.functions.joins import join_on
 from grantbook.operators.snapshots import NEWEST_ID, with_header
+from grantbook.sources.keyed import KeyedStore
 from grantbook.sources.schemas import DATABASE
-from grantbook.sources.store import TableStore
 from grantbook.sources.tables import History
 from grantbook.streaming.runner import Pace, read_arrivals, start
 
 _MEMBERSHIP = (*DATABASE, "role_name", "user_name")
 
 
-def open_current_snapshots(spark: SparkSession, folder: str) -> TableStore:
+def open_current_snapshots(spark: SparkSession, folder: str) -> KeyedStore:
     """The table ``current_snapshots``."""
     schema = """server_name string, database_name string, snapshot_id bigint, capture_date timestamp_ntz,
                 n_snapshots bigint"""
-    return TableStore(spark, folder, {"current_snapshots": schema}, placed_by=DATABASE)
+    return KeyedStore(spark, folder, {"current_snapshots": schema}, {"current_snapshots": DATABASE}, placed_by=DATABASE)
 
 
-def track_current_snapshots(store: TableStore, header_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
+def track_current_snapshots(store: KeyedStore, header_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep one row per database with its newest snapshot and the number of all that have arrived."""
     newest = aggregate(
         read_arrivals(store.spark, header_inbox, "snapshot_headers", pace),
@@ -36,20 +36,20 @@ def track_current_snapshots(store: TableStore, header_inbox: str, pace: Pace = P
     )
 
     def upsert(changed: DataFrame) -> dict[str, list[str]]:
-        return {"current_snapshots": store.stage_merge("current_snapshots", changed, DATABASE)}
+        return store.stage_changes("current_snapshots", changed)
 
     return start(newest, store, upsert, pace)
 
 
-def open_membership_sightings(spark: SparkSession, folder: str) -> TableStore:
+def open_membership_sightings(spark: SparkSession, folder: str) -> KeyedStore:
     """The table ``sightings``."""
     schema = """server_name string, database_name string, role_name string, user_name string,
                 first_seen timestamp_ntz, last_seen timestamp_ntz, is_gained boolean"""
-    return TableStore(spark, folder, {"sightings": schema}, placed_by=DATABASE)
+    return KeyedStore(spark, folder, {"sightings": schema}, {"sightings": _MEMBERSHIP}, placed_by=DATABASE)
 
 
 def track_membership_sightings(
-    store: TableStore, membership_inbox: str, read_history: Callable[[], History], pace: Pace = Pace()
+    store: KeyedStore, membership_inbox: str, read_history: Callable[[], History], pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep one row per role membership with the times it was first and last captured.
 
@@ -63,12 +63,12 @@ def track_membership_sightings(
         arrived = with_header(memberships, headers).selectExpr(
             *_MEMBERSHIP, "capture_date AS first_seen", "capture_date AS last_seen"
         )
-        known = join_on(store.read_near("sightings", arrived), arrived, _MEMBERSHIP, "semi")
+        known = store.look_up("sightings", arrived.selectExpr(*_MEMBERSHIP))
         seen = aggregate(
             union_all([arrived, known]), _MEMBERSHIP, first_seen="min(first_seen)", last_seen="max(last_seen)"
         )
         beginnings = aggregate(headers, DATABASE, beginning="min(capture_date)")
         changed = join_on(seen, beginnings, DATABASE).selectExpr("*", "first_seen > beginning AS is_gained")
-        return {"sightings": store.stage_merge("sightings", changed, _MEMBERSHIP)}
+        return store.stage_changes("sightings", changed)
 
     return start(read_arrivals(store.spark, membership_inbox, "snapshot_memberships", pace), store, upsert, pace)
