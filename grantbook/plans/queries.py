@@ -15,6 +15,7 @@ from grantbook.plans import (
     clone,
     impact,
     mappings,
+    ownership,
     preflight,
     reconcile,
     removal,
@@ -171,6 +172,11 @@ def restore_losses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return impact.restore_losses(*_all_inputs(spark, data_dir))
 
 
+def blocked_removals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The schemas and objects whose owners a removal or restore could not drop, and how to hand them to dbo."""
+    return ownership.blocked_removals(*_all_inputs(spark, data_dir))
+
+
 def clone_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The databases whose access each clone request would leave out."""
     return impact.clone_gaps(*_all_inputs(spark, data_dir))

@@ -14,7 +14,7 @@ from grantbook.sources.schemas import DATABASE, DBO_ID, FIRST_ORDINARY_PRINCIPAL
 from grantbook.sources.tables import Catalog
 
 # The T-SQL formats of removal plans.
-_RESET_SCHEMA = "ALTER AUTHORIZATION ON SCHEMA:: [{name}] TO dbo;"
+RESET_SCHEMA = "ALTER AUTHORIZATION ON SCHEMA:: [{name}] TO dbo;"
 _REVOKE_ACCESS = "exec sp_revokedbaccess '{name}'"
 _DROP_USER = "USE [{database_name}]; DROP USER [{user_name}];"
 _DROP_LOGIN = "DROP LOGIN [{login_name}]"
@@ -28,7 +28,7 @@ _NAME_ON_SERVER = ("server_name", "user_key")
 def schema_ownership_resets(catalog: Catalog) -> DataFrame:
     """The schemas to hand back to dbo first, since a user that owns a schema cannot be dropped."""
     owned = catalog.securables("SCHEMA").where(f"{_USER_SCHEMAS} AND principal_id <> {DBO_ID}")
-    return _with_statement(owned, _RESET_SCHEMA)
+    return _with_statement(owned, RESET_SCHEMA)
 
 
 def droppable_users(catalog: Catalog) -> DataFrame:
