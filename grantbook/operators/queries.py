@@ -17,6 +17,7 @@ from grantbook.operators import (
     privileges,
     readers,
     reports,
+    role_removal,
     roles,
     snapshots,
     statistics,
@@ -177,6 +178,11 @@ def redundant_grants(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return inheritance.redundant_grants(History.read(spark, data_dir))
 
 
+def role_drop_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """What the users of each database role would lose or gain if it were dropped."""
+    return role_removal.role_drop_impact(History.read(spark, data_dir))
+
+
 def surplus_access(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The live memberships and grants that the newest snapshot does not have."""
     return drift.surplus_access(Catalog.read(spark, data_dir), History.read(spark, data_dir))
@@ -197,9 +203,15 @@ def object_readers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return readers.object_readers(Catalog.read(spark, data_dir))
 
 
-def implied_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def implied_permissions(spark: SparkSession, data_dir: DataDir, assume_usual: bool = False) -> DataFrame:
     """What the server would allow or deny each user on each securable, given wider grants, roles and ownership."""
-    return implied.implied_permissions(Catalog.read(spark, data_dir))
+    decided = implied.implied_permissions(Catalog.read(spark, data_dir), assume_usual)
+    return decided.selectExpr(*implied.QUESTION, "if(is_allowed, 'G', 'D') AS effective_state")
+
+
+def permission_changes(spark: SparkSession, data_dir: DataDir, assume_usual: bool = False) -> DataFrame:
+    """Where each user's implied permissions begin or change, by name, and which grant, role or ownership decides."""
+    return implied.permission_changes(Catalog.read(spark, data_dir), assume_usual)
 
 
 def approx_distinct_access(spark: SparkSession, data_dir: DataDir) -> DataFrame:

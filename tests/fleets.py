@@ -2,7 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -141,9 +141,25 @@ def fill_with_odd_rows(fleet: Fleet, seed: int) -> Fleet:
         if table not in ("snapshot_headers", "access_requests"):
             rows += draw.sample(rows, len(rows) // 8)
         draw.shuffle(rows)
+    _odd_rules_and_owners(fleet, draw)
     return fleet
 
 
+def _odd_rules_and_owners(fleet, draw):
+    """The last server exports no rules, and the others' have gaps, chains and rings."""
+    pick, permissions = draw.choice, ["SELECT", "UPDATE", "CONTROL", "ALTER"]
+    for server in SERVERS[:-1]:
+        for kind in ["DATABASE", "SCHEMA", "CERTIFICATE", "OBJECT", "TABLE", "PROCEDURE", "COLUMN"]:
+            for name in draw.sample(permissions, pick([3, 4, 4])):
+                covering, parent = pick([None, "CONTROL", *permissions]), pick([None, *[name] * 6, *permissions])
+                fleet.rows["sys_permission_rules"] += [(server, kind, name, covering, parent)] * pick([1, 2])
+        for role in ROLES[:6]:
+            fleet.rows["sys_fixed_role_permissions"].append((server, role, pick(permissions), pick("GGD")))
+    for server, db, object_id in product(SERVERS, DATABASES, [4, 5, 6, 1000]):
+        details = (server, db, object_id, pick(["TABLE", "TABLE", "PROCEDURE"]), pick([None, 1, 6, 7, 8, 10, 99]))
+        fleet.rows["sys_object_details"] += [details] * pick([0, 1, 1, 2])
+
+
 def _odd_server_level(fleet, draw, server):
     pick = draw.choice
     for role_id, name in [(3, "sysadmin"), (4, "securityadmin"), (5, "operators")]:

@@ -6,7 +6,7 @@ import pytest
 
 from grantbook import Catalog
 from grantbook.definitions import sql_definition
-from grantbook.operators import capture, readers
+from grantbook.operators import capture, queries, readers
 from grantbook.operators.implied import (
     check_permissions,
     implied_permissions,
@@ -101,12 +101,14 @@ def test_questions_are_decided_as_a_server_would(spark, office):
             for part, name in enumerate(["schema", "object", "column"], 1)
         ),
     )
-    answers = rows(check_permissions(office, questions), "user_name", "permission_name", "path", "is_allowed", "basis")
+    checked = check_permissions(office, questions, assume_usual=True)
+    answers = rows(checked, "user_name", "permission_name", "path", "is_allowed", "basis")
     assert answers == sorted(DECISIONS, key=lambda decision: decision[:3])
 
 
 def test_every_decision_that_a_rule_reaches_is_listed_once(office):
-    listed = rows(implied_permissions(office), "user_name", "permission_name", PATH, "is_allowed", "basis")
+    decided = implied_permissions(office, assume_usual=True)
+    listed = rows(decided, "user_name", "permission_name", PATH, "is_allowed", "basis")
     answers = {row[:3]: row[3:] for row in listed}
     assert len(answers) == len(listed)
     assert [(*decision[:3], *answers.get(decision[:3], (False, None))) for decision in DECISIONS] == DECISIONS
@@ -119,7 +121,7 @@ def test_the_listing_answers_as_asking_every_question_would(spark, data_root):
     listed = materialize(implied_permissions(catalog))
     users, rights = (listed.select(*DATABASE, *more).distinct() for more in (["user_name"], RIGHT[1:]))
     asked = check_permissions(catalog, users.join(rights, list(DATABASE))).where("basis IS NOT NULL")
-    assert rows(asked, *listed.columns) == rows(listed)
+    assert rows(asked) == rows(listed, *asked.columns)
 
 
 def test_exported_rules_types_and_owners_take_the_place_of_the_usual_ones(spark, fleet):
@@ -128,11 +130,14 @@ def test_exported_rules_types_and_owners_take_the_place_of_the_usual_ones(spark,
     fleet.principal(7, "db_historian", "R", fixed=True)
     fleet.live_member(7, 5)
     fleet.securable("SCHEMA", 5, "sales")
+    fleet.live_grant(5, "SELECT", OBJECT, 60)
     for object_id, name, object_type, owner in [(50, "orders", "TABLE", None), (60, "refund", "PROCEDURE", 6)]:
         fleet.securable("OBJECT", object_id, name, schema_id=5)
         fleet.rows["sys_object_details"].append(("srv", "shop", object_id, object_type, owner))
     fleet.rows["sys_fixed_role_permissions"].append(("srv", "db_historian", "AUDIT", "G"))
     fleet.rows["sys_permission_rules"] += [
+        ("srv", "DATABASE", "AUDIT", None, None),
+        ("srv", "PROCEDURE", "CONTROL", None, None),
         ("srv", "DATABASE", "VIEW ANYTHING", "AUDIT", None),
         ("srv", "DATABASE", "VIEW ANY HISTORY", "VIEW ANYTHING", None),
         ("srv", "SCHEMA", "VIEW HISTORY", None, "VIEW ANY HISTORY"),
@@ -146,8 +151,33 @@ def test_exported_rules_types_and_owners_take_the_place_of_the_usual_ones(spark,
     ]
 
 
+def test_nothing_is_assumed_unless_asked_for(office):
+    assert rows(implied_permissions(office)) == []
+
+
+def test_parents_that_the_export_lacks_hand_permissions_on_but_get_no_row(spark, fleet):
+    for principal_id, name, kind in [(2, "guest", "S"), (5, "twin", "U"), (6, "twin", "U"), (7, "app", "A")]:
+        fleet.principal(principal_id, name, kind)
+    for kind in ["DATABASE", "SCHEMA", "OBJECT", "COLUMN"]:
+        fleet.rows["sys_permission_rules"].append(("srv", kind, "SELECT", None, "SELECT"))
+    fleet.securable("OBJECT", 50, "in a lost schema", schema_id=77)
+    fleet.securable("OBJECT", 60, "in no schema")
+    fleet.securable("COLUMN", 70, "of a lost object", minor=1)
+    for grantee in (2, 7):
+        fleet.live_grant(grantee, "SELECT")
+    fleet.live_grant(5, "SELECT", "SCHEMA", 77)
+    fleet.live_grant(6, "SELECT", OBJECT, 70, state="D")
+    data = fleet.write()
+    decided = materialize(queries.implied_permissions(spark, data))
+    assert rows(decided, "principal_id", "major_id", "kind", "effective_state") == [
+        *((2, 0, "DATABASE", "G"), (2, 50, "OBJECT", "G"), (2, 60, "OBJECT", "G"), (2, 70, "COLUMN", "G")),
+        *((5, 50, "OBJECT", "G"), (6, 70, "COLUMN", "D")),
+    ]
+    assert_matches_sql(decided, data, sql_definition("implied_permissions"))
+
+
 def test_the_short_form_lists_a_permission_where_it_starts_or_changes(office):
-    listed = permission_changes(office).where("user_name = 'reader'")
+    listed = permission_changes(office, assume_usual=True).where("user_name = 'reader'")
     assert rows(listed, "schema_name", "object_name", "column_name", "permission_name", "is_allowed", "through") == [
         (None, None, None, "SELECT", True, "db_datareader"),
         ("hr", "pay", None, "SELECT", False, "staff"),
@@ -157,7 +187,8 @@ def test_the_short_form_lists_a_permission_where_it_starts_or_changes(office):
 
 
 def test_decisions_can_be_spelled_out_for_each_object(office):
-    allowed = permissions_on_objects(office, capture.objects(office)).where("permission_name = 'SELECT' AND is_allowed")
+    decided = permissions_on_objects(office, capture.objects(office), assume_usual=True)
+    allowed = decided.where("permission_name = 'SELECT' AND is_allowed")
     assert rows(allowed, "object_name", "user_name") == [
         *(("orders", name) for name in ["admin", "dbo", "manager", "reader"]),
         *(("pay", name) for name in ["admin", "dbo", "owner"]),
