@@ -1,19 +1,17 @@
-"""Near copies among embeddings, by the p-stable hashing of Datar et al. (2004).
-
-For unit vectors a high cosine is a short Euclidean distance. A hash projects a vector on a Gaussian
-direction, shifts it at random and rounds it down to a multiple of a width, so near vectors mostly agree.
-Several hashes name a bucket, several tables give a pair several chances, and every pair that shares a
-bucket has its cosine checked exactly.
-
-A crowd of near copies is checked against its centre first. Vectors within half the linking angle of one
-centre are all linked to each other by the triangle inequality, so their pairs are counted and not compared.
+"""Near copies among embeddings. For unit vectors a high cosine is a short Euclidean distance.
+
+1. Equal vectors become one *node*, with its buckets and its sketch (:mod:`~grantbook.llm.near_copies.hashing`).
+2. A crowd of near copies becomes one item in each of its buckets. Those within half the linking angle of its
+   centre are its *core*: all linked to each other by the triangle inequality, so they are counted, not compared.
+3. Items that share a bucket and have close sketches are *candidates*. So far no vector has gone to a bucket.
+4. The vectors of the candidates are fetched, and their cosines checked exactly, each pair once
+   (:mod:`~grantbook.llm.near_copies.homes`).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,45 +19,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.expressions import aggregate
-from grantbook.functions.joins import join_on
+from grantbook.functions.expressions import aggregate, union_all
+from grantbook.functions.joins import join_on, lookup_join
 from grantbook.llm.arrays import offsets_of, ranges
 from grantbook.llm.frames import column, look_up, store, unwrap, wrap
+from grantbook.llm.near_copies.hashing import HashTables
+from grantbook.llm.near_copies.homes import home_tiles
 from grantbook.llm.near_copies.tiles import Buckets, link_tiles, with_components
 
-# The width of a hash's cells, as a multiple of the greatest distance that links.
-_WIDTH_IN_RADII = 6
-_LEAST_HASHES = 8
-# How many unrelated vectors a bucket may hold on average.
-_STRANGERS = 4
+# Two hashes of a vector and its label, which stand for them in every join.
+_NAME = ("name_high", "name_low")
+# Distances are measured in this many of the largest groups of comparable vectors.
+_SAMPLED_GROUPS = 4
 # Far more than the rounding error of a cosine, so that no pair of a core can lie below the threshold.
 _CORE_MARGIN = 1e-9
-
-
-@dataclass(frozen=True)
-class HashTables:
-    """``n_tables`` tables, each of ``n_hashes`` quantised projections with cells of this ``width``."""
-
-    width: float
-    n_hashes: int
-    n_tables: int
-    seed: int
-
-    @classmethod
-    def plan(cls, min_cosine: float, recall: float, n_vectors: int, seed: int) -> HashTables:
-        """Enough hashes to keep orthogonal vectors apart, and enough tables for ``recall`` at the threshold."""
-        width = _WIDTH_IN_RADII * max(math.sqrt(2 - 2 * min_cosine), 0.01)
-        apart = -math.log(_collision_chance(width / math.sqrt(2)))
-        n_hashes = max(_LEAST_HASHES, math.ceil(math.log(max(n_vectors, 1) / _STRANGERS) / apart))
-        missed = 1 - _collision_chance(_WIDTH_IN_RADII) ** n_hashes
-        return cls(width, n_hashes, math.ceil(math.log(1 - recall) / math.log(missed)), seed)
-
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        """For each unit vector, a 64-bit name of its cell in each table."""
-        random, shape = np.random.default_rng(self.seed), (self.n_tables, self.n_hashes)
-        shifts, multipliers = random.random(shape), random.integers(2**63, size=shape)
-        projected = np.tensordot(units, random.standard_normal((units.shape[1], *shape)), axes=1)
-        return (np.floor(projected / self.width + shifts).astype(np.int64) * multipliers).sum(axis=2)
+# A crowd reaches this many linking angles from its centre.
+_CROWD_ANGLES = 1.5
+# The search for crowds ends when so many attempts have each gathered less than a block.
+_VAIN_ATTEMPTS = 2
 
 
 def link_near_vectors(
@@ -70,7 +47,8 @@ def link_near_vectors(
     label_col: str | None = None,
     recall: float = 0.999,
     seed: int = 0,
-    block_rows: int = 512,
+    block_rows: int = 256,
+    sample_rows: int = 1024,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``min_cosine``. Adds:
 
@@ -79,33 +57,35 @@ def link_near_vectors(
     - ``kept``: whether that is the row's own id.
 
     No pair below the threshold is linked. One at the threshold is found with probability ``recall`` at any
-    table size, a closer one more surely, and equal vectors always; these are compared as one.
+    table size, a closer one more surely, and equal vectors always; these are compared as one. Every row is
+    hashed. The number of hashes is fitted to the distances among at most ``sample_rows`` vectors.
 
     Vectors are compared only if they have the same length and, with ``label_col``, the same label. A row
     links with nothing if that label is null, or its vector is null, empty or zero, or has a null or
     non-finite component. Repeated rows are linked to each other, and a row with a null id is never kept.
-    Input columns named like the results are replaced.
+    An empty table gives an empty one, and input columns named like the results are replaced.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must be in (0, 1] and recall in (0, 1)")
-    label = column(label_col) if label_col else F.lit(0)
-    is_comparable = label.isNotNull() & _has_direction(column(vector_col))
-    keyed = wrap(rows, id=column(id_col), label=label, vector=F.when(is_comparable, column(vector_col)))
-    distinct = aggregate(keyed.where("vector IS NOT NULL"), ["label", "vector"], least_id="min(id)", n_rows="count(*)")
-    n_vectors = aggregate(keyed, ["label"], n="count(*)").selectExpr("coalesce(max(n), 0)").first()[0]
-    tables = HashTables.plan(min_cosine, recall, n_vectors, seed)
-    nodes = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "keys": _keys_of("vector", tables)}))
-
-    names = "transform(keys, (key, pos) -> xxhash64(label, size(vector), pos, key))"
-    buckets = Buckets(nodes.selectExpr("node", "xxhash64(vector) AS lot", f"{names} AS buckets"), block_rows)
-    cores = buckets.cores(partial(_tight_cores, nodes, min_cosine))
-    filled = join_on(buckets.tiles(cores).drop("lot"), nodes.select("node", "n_rows", "vector", "keys"), ["node"])
-    links = link_tiles(filled, partial(_cosine_matcher, min_cosine)).unionByName(cores, allowMissingColumns=True)
-
-    linked = look_up(with_components(nodes, links), aggregate(links, ["node"], n_links="sum(n_links)"), "node")
+    label, vector = column(label_col) if label_col else F.lit(0), column(vector_col)
+    is_comparable = label.isNotNull() & _has_direction(vector)
+    keyed = wrap(rows, id=column(id_col), group=F.xxhash64(label, F.size(vector)), vector=F.when(is_comparable, vector))
+    keyed = keyed.withColumns({half: _half_name(half) for half in _NAME})
+    vectors = keyed.where("vector IS NOT NULL").select("id", "group", "vector", *_NAME)
+
+    n_vectors, distances = sample_distances(vectors, sample_rows)
+    tables = HashTables.plan(min_cosine, recall, n_vectors, seed, distances)
+    nodes = _hashed_nodes(vectors, tables)
+    residents, sightings = _candidates(nodes, vectors, tables, min_cosine, block_rows)
+    residents = store(_with_vectors(join_on(nodes.select("node", "n_rows", *_NAME), residents, ["node"]), vectors))
+    checked = link_tiles(home_tiles(residents, sightings, block_rows), partial(_cosine_matcher, min_cosine))
+    links = checked.unionByName(_links_within_cores(residents))
+
+    weights = nodes.select("node", "least_id", "n_rows", *_NAME)
+    linked = look_up(with_components(weights, links), aggregate(links, ["node"], n_links="sum(n_links)"), "node")
     component_id = F.coalesce("component_id", "id")
     return unwrap(
-        look_up(keyed, linked, "label", "vector"),
+        look_up(keyed, linked, *_NAME),
         rows,
         n_links=F.expr("coalesce(n_links, 0) + coalesce(n_rows - 1, 0)"),
         component_id=component_id,
@@ -113,9 +93,118 @@ def link_near_vectors(
     )
 
 
-def _collision_chance(ratio: float) -> float:
-    """The chance that one hash agrees on two vectors, if its width is ``ratio`` times their distance."""
-    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
+def sample_distances(vectors: DataFrame, sample_rows: int) -> tuple[int, np.ndarray]:
+    """The size of the largest ``group``, and the distances within a few large ones among ``sample_rows`` at most."""
+    sizes = aggregate(vectors, ["group"], n=f"approx_count_distinct({_NAME[0]})").orderBy(F.desc("n"), "group")
+    largest, per_group = dict(sizes.take(_SAMPLED_GROUPS)), max(1, sample_rows // _SAMPLED_GROUPS)
+    drawn = [f"group = {group}L AND pmod({_NAME[0]}, {n // per_group + 1}) = 0" for group, n in largest.items()]
+    sample = vectors.where(" OR ".join(drawn) or "false").select("group", _NAME[1], "vector").distinct()
+    sample = sample.orderBy(_NAME[1]).limit(sample_rows).toArrow()
+    distances = [np.empty(0)]
+    for group in sample["group"].unique().to_pylist():
+        members = sample["vector"].filter(sample["group"].to_numpy() == group).combine_chunks()
+        units = _unit_vectors(members)[0].reshape(len(members), -1)
+        distances.append(np.sqrt((2 - 2 * units @ units.T)[np.triu_indices(len(units), 1)].clip(0)))
+    return max(largest.values(), default=0), np.concatenate(distances)
+
+
+def _hashed_nodes(vectors: DataFrame, tables: HashTables) -> DataFrame:
+    """A stored row without the vector for each distinct one: ``node``, ``least_id``, ``n_rows`` and its hashes."""
+    distinct = aggregate(vectors, ["group", *_NAME], least_id="min(id)", n_rows="count(*)", vector="first(vector)")
+    return store(
+        distinct.withColumn("hashes", _hashes_of("vector", tables)).selectExpr(
+            *("monotonically_increasing_id() AS node", "least_id", "n_rows", *_NAME, "hashes.sketch"),
+            "transform(hashes.keys, (key, pos) -> xxhash64(group, pos, key)) AS buckets",
+        )
+    )
+
+
+def _with_vectors(nodes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Fetch the ``vector`` of each of ``nodes`` by its name."""
+    fetched = lookup_join(vectors.select(*_NAME, "vector"), store(nodes), _NAME)
+    return fetched.drop(*_NAME).dropDuplicates(["node"])
+
+
+def _candidates(
+    nodes: DataFrame, vectors: DataFrame, tables: HashTables, min_cosine: float, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` that may have a link, with its ``home`` and ``is_core``; and the sightings of these homes."""
+    items = nodes.selectExpr("node", "n_rows", "sketch", "0F AS reach", "buckets")
+    buckets, crowds, n_in_vain = Buckets(items, block_rows), [], 0
+    # Each attempt gathers one crowd of every crowded bucket.
+    while n_in_vain < _VAIN_ATTEMPTS and (members := buckets.crowded_members()) is not None:
+        crowds.append(_crowds(_followers(nodes, members, len(crowds)), vectors, tables, min_cosine))
+        n_in_vain += crowds[-1].count() < block_rows
+        items = store(_one_item_for_each_crowd(items, crowds[-1]))
+        buckets = Buckets(items, block_rows)
+    seen = link_tiles(buckets.tiles().drop("pos", "core"), partial(_sketch_matcher, tables.sketch_distance))
+
+    # Crowds have negative names, and are homes of their own. Others move in with the least node that they saw.
+    homes = aggregate(seen, ["node"], home="if(node < 0, node, min(if(root < 0, node, root)))")
+    residents = union_all([homes.where("node >= 0").selectExpr("*", "false AS is_core"), *crowds]).drop("centre")
+    return residents, join_on(seen, homes, ["node"]).select("root", "home")
+
+
+def _followers(nodes: DataFrame, members: DataFrame, attempt: int) -> DataFrame:
+    """Each member of a crowded bucket with its ``leader``: the one with the least lot that it meets in any of them.
+
+    Near copies almost all follow the same one, however the cells of single tables divide them.
+    """
+    named = nodes.select("node", *_NAME)
+    members = store(join_on(members.select("node", "bucket"), named, ["node"]))
+    leaders = aggregate(members, ["bucket"], first=f"min(struct(xxhash64({attempt}, {_NAME[0]}), node))")
+    return aggregate(join_on(members, leaders, ["bucket"]), named.columns, leader="min(first).node")
+
+
+def _crowds(followers: DataFrame, vectors: DataFrame, tables: HashTables, min_cosine: float) -> DataFrame:
+    """The ``followers`` that are near their leader, with the sketch of their ``centre``. A core is a home apart."""
+
+    @F.arrow_udf("array<double>")
+    def unit(vectors: pa.Array) -> pa.Array:
+        components, offsets = _unit_vectors(vectors)
+        return pa.ListArray.from_arrays(offsets, components)
+
+    angle = math.acos(min_cosine)
+    units = store(_with_vectors(followers, vectors).select("node", "leader", unit("vector").alias("unit")))
+    dot = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (total, term) -> total + term)")
+    led = join_on(units, units.selectExpr("node AS leader", "unit AS centre"), ["leader"])
+    near = store(led.where(dot > max(math.cos(_CROWD_ANGLES * angle), 0)).drop("centre"))
+    centres = _centres(near)
+    is_core = dot > F.col("norm") * (math.cos(angle / 2) + _CORE_MARGIN)
+    home = -1 - 2 * F.col("leader") - is_core.cast("int")
+    sketches = centres.select("leader", _hashes_of("centre", tables).sketch.alias("centre"))
+    housed = join_on(near, centres, ["leader"]).select("node", "leader", home.alias("home"), is_core.alias("is_core"))
+    return store(join_on(housed, sketches, ["leader"]).drop("leader"))
+
+
+def _centres(followers: DataFrame) -> DataFrame:
+    """The sum of each leader's followers and its length. A follower by itself is no crowd."""
+    components = followers.selectExpr("leader", "posexplode(unit)")
+    sums = aggregate(components, ["leader", "pos"], total="sum(col)", n="count(*)").where("n > 1")
+    centre = "sort_array(collect_list(struct(pos, total))).total"
+    return store(aggregate(sums, ["leader"], centre=centre, norm="sqrt(sum(total * total))"))
+
+
+def _one_item_for_each_crowd(items: DataFrame, crowds: DataFrame) -> DataFrame:
+    """A crowd stands in every bucket of its members, with its centre's sketch and a ``reach`` that covers theirs."""
+    members = join_on(items, crowds, ["node"])
+    squares = "aggregate(zip_with(sketch, centre, (a, b) -> pow(int(a) - b, 2)), 0D, (total, term) -> total + term)"
+    stand_ins = aggregate(members, ["home", "centre AS sketch"], reach=f"float(sqrt(max({squares})))")
+    places = members.selectExpr("home", "explode(buckets) AS bucket").distinct()
+    standing = join_on(places, stand_ins, ["home"]).selectExpr(
+        "home AS node", "1L AS n_rows", "sketch", "reach", "array(bucket) AS buckets"
+    )
+    return join_on(items, crowds, ["node"], "anti").unionByName(standing)
+
+
+def _links_within_cores(residents: DataFrame) -> DataFrame:
+    cores = residents.where("is_core").select("node", "n_rows", "home")
+    totals = aggregate(cores, ["home"], root="min(node)", core_rows="sum(n_rows)")
+    return join_on(cores, totals, ["home"]).selectExpr("node", "root", "core_rows - n_rows AS n_links")
+
+
+def _half_name(salt: str) -> Column:
+    return F.when(F.isnotnull("vector"), F.xxhash64(F.lit(salt), "group", "vector"))
 
 
 def _has_direction(vector: Column) -> Column:
@@ -133,58 +222,42 @@ def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return components, offsets
 
 
-def _keys_of(vector: str, tables: HashTables) -> Column:
-    @F.arrow_udf("array<long>")
-    def table_keys(vectors: pa.Array) -> pa.Array:
+def _hashes_of(vector: str, tables: HashTables) -> Column:
+    @F.arrow_udf("keys array<long>, sketch array<tinyint>")
+    def hashes(vectors: pa.Array) -> pa.Array:
         components, offsets = _unit_vectors(vectors)
         sizes, keys = np.diff(offsets), np.empty((len(vectors), tables.n_tables), dtype=np.int64)
+        sketches = np.empty((len(vectors), tables.sketch_bytes), dtype=np.int8)
         for size in np.unique(sizes):
             alike = np.flatnonzero(sizes == size)
-            keys[alike] = tables.keys(components[ranges(offsets[alike], sizes[alike])].reshape(-1, size))
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * tables.n_tables, keys.ravel())
+            units = components[ranges(offsets[alike], sizes[alike])].reshape(-1, size)
+            keys[alike], sketches[alike] = tables.keys(units), tables.sketches(units)
+        return pa.StructArray.from_arrays([_as_lists(keys), _as_lists(sketches)], ["keys", "sketch"])
 
-    return table_keys(vector)
+    return hashes(vector)
 
 
-def _tight_cores(nodes: DataFrame, min_cosine: float, crowd: DataFrame) -> DataFrame:
-    """The vectors within half the linking angle of their crowd's centre, with their ``n_links`` among each other.
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
-    Each vector follows the one with the least ``lot`` that it meets in any crowded bucket. Near copies almost
-    all follow the same one, however the cells of single tables divide them.
-    """
 
-    @F.arrow_udf("array<double>")
-    def unit(vectors: pa.Array) -> pa.Array:
-        components, offsets = _unit_vectors(vectors)
-        return pa.ListArray.from_arrays(offsets, components)
+def _sketch_matcher(max_distance: float, items: pa.RecordBatch) -> Callable:
+    sketches = items["sketch"].flatten().to_numpy().reshape(len(items), -1).astype(np.float32)
+    squares, reaches = (sketches**2).sum(axis=1), items["reach"].to_numpy() + max_distance / 2
 
-    leaders = aggregate(crowd, ["bucket"], first="min(struct(lot, node))")
-    followers = aggregate(join_on(crowd, leaders, ["bucket"]), ["node"], leader="min(first).node")
-    units = store(join_on(nodes, followers, ["node"]).select("node", "n_rows", "leader", unit("vector").alias("unit")))
-    sums = aggregate(units.selectExpr("leader", "posexplode(unit)"), ["leader", "pos"], total="sum(col)")
-    centres = aggregate(
-        sums, ["leader"], centre="sort_array(collect_list(struct(pos, total))).total", norm="sqrt(sum(total * total))"
-    )
-    dot = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (so_far, term) -> so_far + term)")
-    is_tight = dot > F.col("norm") * (math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN)
-    tight = store(join_on(units, centres, ["leader"]).where(is_tight).select("node", "n_rows", "leader"))
-    totals = aggregate(tight, ["leader"], root="min(node)", core_rows="sum(n_rows)")
-    return store(join_on(tight, totals, ["leader"]).selectExpr("node", "root", "core_rows - n_rows AS n_links"))
+    def close_between(first: slice, second: slice) -> np.ndarray:
+        distances = squares[first, None] + squares[second] - 2 * sketches[first] @ sketches[second].T
+        return distances <= (reaches[first, None] + reaches[second]) ** 2
+
+    return close_between
 
 
 def _cosine_matcher(min_cosine: float, items: pa.RecordBatch) -> Callable:
     components, offsets = _unit_vectors(items["vector"])
-    keys, tables = items["keys"].flatten().to_numpy().reshape(len(items), -1), items["pos"].to_numpy()
-    cores = items["core"].fill_null(items["node"]).to_numpy()
 
     def linked_between(first: slice, second: slice) -> np.ndarray:
         size = offsets[first.start + 1] - offsets[first.start]
         left, right = (components[offsets[side.start] : offsets[side.stop]] for side in (first, second))
-        linked = left.reshape(-1, size) @ right.reshape(-1, size).T >= min_cosine
-        # A pair is counted once: by its core, or else by the first table in which it shares a bucket.
-        linked &= cores[first, None] != cores[second]
-        for earlier in range(tables[first.start] if linked.any() else 0):
-            linked &= keys[first, earlier, None] != keys[second, earlier]
-        return linked
+        return left.reshape(-1, size) @ right.reshape(-1, size).T >= min_cosine
 
     return linked_between

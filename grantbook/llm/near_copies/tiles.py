@@ -38,19 +38,23 @@ class Buckets:
         self._items, self._block_rows = items, block_rows
         self._sizes = store(aggregate(_members(items), ["bucket"], size="count(*)").where("size > 1"))
 
+    def crowded_members(self) -> DataFrame | None:
+        """The members of the crowded buckets, each with its ``bucket``; None if there are none."""
+        crowded = self._sizes.where(f"size > {_CROWD_BLOCKS * self._block_rows}")
+        return None if crowded.isEmpty() else join_on(_members(self._items), crowded, ["bucket"], "semi")
+
     def cores(self, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Each ``node`` of a core with the core's ``root``, as ``find`` gets them from the crowded buckets' members."""
-        crowded = self._sizes.where(f"size > {_CROWD_BLOCKS * self._block_rows}")
-        if crowded.isEmpty():
-            return self._items.selectExpr("node", "node AS root").limit(0)
-        return find(join_on(_members(self._items), crowded, ["bucket"], "semi"))
+        members = self.crowded_members()
+        return self._no_cores() if members is None else find(members)
 
-    def tiles(self, cores: DataFrame) -> DataFrame:
+    def tiles(self, cores: DataFrame | None = None) -> DataFrame:
         """Repeat each member of a ``bucket``, with its ``core``, for every ``tile`` that it is in.
 
         The bucket's largest core fills *inner* blocks, which meet the *outer* blocks of the rest but not each
         other. A bucket of one item or of one core has no tile.
         """
+        cores = self._no_cores() if cores is None else cores
         members = _members(look_up(self._items, cores.selectExpr("node", "root AS core"), "node"))
         shares = aggregate(members.where("core IS NOT NULL"), ["bucket", "core"], n="count(*)")
         largest = aggregate(shares, ["bucket"], largest="max(struct(n, core))")
@@ -72,6 +76,9 @@ class Buckets:
             "block > other AS is_second",
         )
 
+    def _no_cores(self) -> DataFrame:
+        return self._items.selectExpr("node", "node AS root").limit(0)
+
 
 def link_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
     """For each tile, its linked nodes with their ``root`` and ``n_links``. A node counts ``n_rows`` times."""

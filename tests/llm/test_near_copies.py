@@ -12,7 +12,9 @@ import pytest
 import xxhash
 
 from grantbook.llm import queries
-from grantbook.llm.near_copies.embeddings import HashTables, link_near_vectors
+from grantbook.llm.near_copies import embeddings
+from grantbook.llm.near_copies.embeddings import link_near_vectors, sample_distances
+from grantbook.llm.near_copies.hashing import HashTables
 from grantbook.llm.near_copies.simhash import drop_near_copies, group_near_copies
 from grantbook.llm.near_copies.tiles import Buckets
 from tests.checks import rows
@@ -50,8 +52,8 @@ def vectors(spark, entries):
 
 
 def vector_groups(entries, min_cosine):
-    ids, embeddings, labels = map(np.array, zip(*entries))
-    units = embeddings / np.linalg.norm(embeddings, axis=1, keepdims=True)
+    ids, points, labels = map(np.array, zip(*entries))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
     linked = (units @ units.T >= min_cosine) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     roots = least_reachable(ids.tolist(), zip(*np.nonzero(linked)))
     return sorted((own, n, root, own == root) for own, n, root in zip(ids.tolist(), linked.sum(axis=1), roots))
@@ -112,14 +114,69 @@ def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, tile_rows):
     assert tile_rows["made"] < tile_rows["without_cores"] / 2
 
 
-def test_a_crowd_of_near_vectors_is_counted_and_only_its_fringe_compared(spark, tile_rows):
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many sketches and how many vectors a run sends to tiles."""
+    counts, link_tiles = {}, embeddings.link_tiles
+
+    def counting(tiles, matcher):
+        counts["vectors" if "vector" in tiles.columns else "sketches"] = tiles.count()
+        return link_tiles(tiles, matcher)
+
+    monkeypatch.setattr(embeddings, "link_tiles", counting)
+    return counts
+
+
+def leaning_units(n_vectors, mean_cosine, seed):
+    """Unit vectors that all lean the same way, as those of real encoders do."""
+    noise = np.random.default_rng(seed).standard_normal((n_vectors, 64)) * math.sqrt((1 - mean_cosine) / 64)
+    points = noise + math.sqrt(mean_cosine / 64)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_a_crowd_of_near_vectors_is_counted_and_only_its_fringe_compared(spark, shipped):
     random = np.random.default_rng(3)
     noise = np.repeat([0.03, 0.18, 9], [1500, 10, 90])[:, None] * random.standard_normal((1600, 32))
     points = (np.ones(32) + noise)[random.integers(1600, size=2400)]
     entries = list(zip(range(2400), points.tolist(), (random.random(2400) < 0.2).astype(int).tolist()))
     linked = link_near_vectors(vectors(spark, entries), label_col="label", recall=1 - 1e-7, block_rows=16)
     assert rows(linked, "vec_id", "n_links", "component_id", "kept") == vector_groups(entries, 0.98)
-    assert tile_rows["made"] < tile_rows["without_cores"] / 20
+    # In tiles of 16, the larger label's 1,100 vectors would meet in 70 tiles each, and that in every table.
+    assert shipped["sketches"] < 10 * 2400 and shipped["vectors"] < 2400
+
+
+def test_loose_crowds_and_neighbouring_cores_are_compared_once_and_not_in_every_table(spark, shipped):
+    random, centres = np.random.default_rng(4), leaning_units(3, 0.9, seed=4)
+    points = np.repeat(centres, 600, axis=0) + np.repeat([3, 3, 19], 600)[:, None] * random.normal(0, 1e-3, (1800, 64))
+    entries = [(n, point, 0) for n, point in enumerate(points.tolist())]
+    linked = link_near_vectors(vectors(spark, entries), recall=1 - 1e-7, block_rows=50)
+    assert rows(linked, "vec_id", "n_links", "component_id", "kept") == vector_groups(entries, 0.98)
+    assert shipped["sketches"] < 10 * 1800 and shipped["vectors"] < 1800 * 1800 / 50
+
+
+def test_among_leaning_vectors_only_near_copies_travel_and_all_are_found(spark, shipped):
+    units = leaning_units(4000, 0.7, seed=5)
+    points = np.vstack([units, units[:200] + np.random.default_rng(5).normal(0, 0.021, (200, 64))[::-1]])
+    entries = [(n, point, 0) for n, point in enumerate(points.tolist())]
+    found = rows(link_near_vectors(vectors(spark, entries)), "vec_id", "n_links", "component_id", "kept")
+    assert found == vector_groups(entries, 0.98) and sum(row[1] for row in found) > 300
+    assert shipped["vectors"] < 1000
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.7, 0.8])
+def test_four_times_the_vectors_meet_in_fewer_than_six_times_the_pairs(spark, mean_cosine):
+    def pairs_in_buckets(n_vectors):
+        units = leaning_units(n_vectors, mean_cosine, seed=6)
+        named = vectors(spark, [(n, unit, 0) for n, unit in enumerate(units[:1000].tolist())]).selectExpr(
+            "0L AS group", "embedding AS vector", "xxhash64(vec_id) AS name_high", "vec_id AS name_low"
+        )
+        _, distances = sample_distances(named, 1024)
+        plans = [HashTables.plan(0.98, 0.999, n_vectors, seed, distances) for seed in range(3)]
+        sizes = [np.unique(keys, return_counts=True)[1] for plan in plans for keys in plan.keys(units).T]
+        return sum((each * (each - 1)).sum() for each in sizes) / 2 / len(plans)
+
+    few, many = pairs_in_buckets(10_000), pairs_in_buckets(40_000)
+    assert many < 6 * few and many < 200 * 40_000
 
 
 @pytest.mark.parametrize("block_rows", [512, 16])
