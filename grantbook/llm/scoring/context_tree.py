@@ -29,17 +29,15 @@ EDGE = 0xFF
 MAX_DEPTH = 4
 
 
-def fit_context_tree(
-    docs: DataFrame, depth: int = 4, text_col: str = "text", common_items: int = 2**18, shard_grams: int = 2**16
-) -> ItemModel:
-    """A model of each byte, with A to Z lowered, given the ``depth`` bytes before it, and of each text's end.
-
-    Branches are weighed about ``shard_grams`` at a time. Like ``common_items``, this affects only speed.
-    """
+def count_grams(docs: DataFrame, depth: int, text_col: str = "text") -> DataFrame:
+    """How often (``n``) each ``item`` occurs: a byte, or a text's end, after ``depth`` others. A to Z are lowered."""
     if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {BRANCH_DEPTH} to {MAX_DEPTH}, got {depth}")
-    split = partial(grams_of, depth)
-    counts = count_items(docs, text_col, split, "long")
+    return count_items(docs, text_col, partial(grams_of, depth), "long")
+
+
+def context_tree(counts: DataFrame, depth: int, common_items: int, shard_grams: int = 2**16) -> ItemModel:
+    """The model of the stored result of :func:`count_grams`. Branches are weighed about ``shard_grams`` at a time."""
     n_bytes, n_grams = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     crown = _crown(_in_shards(counts, depth, n_grams // shard_grams), depth)
 
@@ -50,8 +48,8 @@ def fit_context_tree(
     def rate(rows: DataFrame) -> DataFrame:
         return join_on(rows, store(rate_distinct(store(rows.select("item").distinct()))), ["item"])
 
-    common = rate_distinct(most_common(counts, common_items)).drop("n")
-    return ItemModel(split, rate, common.toArrow().combine_chunks(), n_bytes)
+    common = store(rate_distinct(most_common(counts, common_items)).drop("n"))
+    return ItemModel(partial(grams_of, depth), rate, common.toArrow().combine_chunks(), n_bytes)
 
 
 def grams_of(depth: int, texts: pa.Array) -> pa.LargeListArray:
@@ -88,7 +86,7 @@ def _crown(shards: GroupedData, depth: int) -> list[np.ndarray]:
 
     parts = shards.applyInArrow(shares, "key long, zeros long, ones long, below double")
     nodes = aggregate(parts, ["key"], zeros="sum(zeros)", ones="sum(ones)", below="sum(below)")
-    return [values.to_numpy() for values in nodes.toArrow().columns]
+    return [values.to_numpy() for values in store(nodes).toArrow().columns]
 
 
 def _rated(shards: GroupedData, depth: int, crown: list[np.ndarray]) -> DataFrame:

@@ -45,7 +45,7 @@ class ItemModel:
 
 
 def count_items(docs: DataFrame, text_col: str, split: Splitter, item_type: str) -> DataFrame:
-    """A stored table of every ``item`` of all texts, with its count ``n``. Tasks add up before they shuffle."""
+    """Every ``item`` of all texts, with its count ``n``. Tasks add up before they shuffle."""
 
     def added_up(tallies: list[pa.Table]) -> pa.Table:
         sums = pa.concat_tables(tallies).group_by("item", use_threads=False).aggregate([("n", "sum")])
@@ -62,7 +62,7 @@ def count_items(docs: DataFrame, text_col: str, split: Splitter, item_type: str)
             yield from added_up(tallies).to_batches(2**16)
 
     partial_counts = docs.select(text_of(text_col).alias("text")).mapInArrow(count, f"item {item_type}, n long")
-    return store(aggregate(partial_counts, ["item"], n="sum(n)"))
+    return aggregate(partial_counts, ["item"], n="sum(n)")
 
 
 def most_common(counts: DataFrame, max_items: int) -> DataFrame:

@@ -5,28 +5,48 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.llm.scoring.context_tree import fit_context_tree
+from grantbook.files import Folder
+from grantbook.llm.frames import store
+from grantbook.llm.scoring.context_tree import context_tree, count_grams
 from grantbook.llm.scoring.items import ItemModel, score_items
-from grantbook.llm.scoring.words import fit_words
+from grantbook.llm.scoring.words import count_words, word_model
+from grantbook.scratch import scratch_path
+
+# Written last, so a folder that has it holds a whole model.
+_DEPTH_FILE = "depth.txt"
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """What was learnt from a corpus. Its tables lie in the checkpoint folder until the application ends."""
+    """What was learnt from a corpus."""
 
     tree: ItemModel
     words: ItemModel
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, common_items: int = 2**18) -> TextModel:
+        """The model whose counts lie in ``folder``. Tasks carry ``common_items`` entries of each table at most."""
+        depth = int(Folder(spark, folder).read_text(_DEPTH_FILE))
+        grams, words = (spark.read.parquet(f"{folder}/{table}") for table in ("grams", "words"))
+        return cls(context_tree(grams, depth, common_items), word_model(words, common_items))
+
 
-def fit_text_model(docs: DataFrame, depth: int = 4, text_col: str = "text", common_items: int = 2**18) -> TextModel:
+def fit_text_model(
+    docs: DataFrame, depth: int = 4, text_col: str = "text", folder: str | None = None, common_items: int = 2**18
+) -> TextModel:
     """Learn from every byte of every text, with contexts of up to ``depth`` bytes. Nothing is sampled or pruned.
 
-    A null text counts as an empty one, which has just its end, and a repeated row counts again. With no texts
-    at all, each of the 256 symbols is as likely as any other. Tasks carry ``common_items`` entries of each table.
+    The counts go to a new ``folder``, from which later jobs can load the model, or else last as long as the
+    application. A null text counts as an empty one, which has just its end, and a repeated row counts again.
+    With no texts at all, each of the 256 symbols is as likely as any other.
     """
-    return TextModel(fit_context_tree(docs, depth, text_col, common_items), fit_words(docs, text_col, common_items))
+    folder = folder or scratch_path(docs.sparkSession)
+    store(count_grams(docs, depth, text_col), f"{folder}/grams")
+    store(count_words(docs, text_col), f"{folder}/words")
+    Folder(docs.sparkSession, folder).publish_text(_DEPTH_FILE, f"{depth}\n")
+    return TextModel.load(docs.sparkSession, folder, common_items)
 
 
 def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -38,7 +58,8 @@ def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_
     - ``base_score``: the log10 probability of these tokens by their counts alone.
 
     The model does not adapt to a text, so rows are scored independently and ids may repeat or be null. A null
-    text counts as empty, bytes that are not UTF-8 as U+FFFD, and an empty table gives an empty one.
+    text counts as empty, and bytes that are not UTF-8 as U+FFFD. A text of any length is scored whole, and an
+    empty table gives an empty one.
     """
     return score_items(docs, {"tree": model.tree, "words": model.words}, id_col, text_col).selectExpr(
         "id",

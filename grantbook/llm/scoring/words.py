@@ -14,12 +14,16 @@ from grantbook.llm.scoring.items import ItemModel, count_items, most_common
 _LONGEST_COMMON = 32
 
 
-def fit_words(docs: DataFrame, text_col: str = "text", common_items: int = 2**18) -> ItemModel:
-    """Count the tokens of all texts: their words with A to Z lowered, and then one end each.
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The count ``n`` of each ``item`` among the tokens of all texts: their words, lowered, and one end each."""
+    return count_items(docs, text_col, tokens_of, "string")
+
+
+def word_model(counts: DataFrame, common_items: int) -> ItemModel:
+    """The model of the stored result of :func:`count_words`.
 
     With ``N`` tokens of ``V`` kinds, one seen ``c`` times has the probability ``(c + 0.5) / (N + 0.5 * (V + 1))``.
     """
-    counts = count_items(docs, text_col, tokens_of, "string")
     n_tokens, n_kinds = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     log10_p = f"log10((n + 0.5D) / {n_tokens + 0.5 * (n_kinds + 1)}D) AS log10_p"
 
@@ -31,7 +35,7 @@ def fit_words(docs: DataFrame, text_col: str = "text", common_items: int = 2**18
 
 
 def tokens_of(texts: pa.Array) -> pa.LargeListArray:
-    """The words of each text, followed by the empty string for its end."""
+    """The words of each text with A to Z lowered, followed by the empty string for its end."""
     # With a space appended, the last piece of every text is empty. Any other empty piece is no word.
     pieces = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
     flat, offsets = pieces.flatten(), pieces.offsets.to_numpy()

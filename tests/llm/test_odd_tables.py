@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from grantbook.llm import queries
+from grantbook.llm.infilling.transformation import fill_in_middle
 from grantbook.llm.language.identification import fit_languages, identify_languages
 from grantbook.llm.licenses.scanning import scan_licenses
 from grantbook.llm.mixing import cycling_weights, plan_mix
@@ -14,6 +15,7 @@ from grantbook.llm.near_copies.embeddings import link_near_vectors
 from grantbook.llm.near_copies.simhash import group_near_copies
 from grantbook.llm.quality import judge_quality
 from grantbook.llm.repeats.removal import remove_repeats
+from grantbook.llm.scoring.likelihood import fit_text_model, score_texts
 from grantbook.llm.tokens.counting import count_tokens
 from grantbook.llm.tokens.encoding import encode_and_decode
 from grantbook.llm.tokens.vocabulary import Vocabulary
@@ -22,7 +24,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 # Names that the operators give to their results or use along the way.
 CLASHING = """row id key text_hash node bucket size copies target n_tokens token_ids decoded kept kept_bytes spans
-    removed_spans score guess lang_pred rejected_by n_words n_links component_id vector license col""".split()
+    removed_spans score guess lang_pred rejected_by n_words n_links component_id vector license col
+    form example digest cuts item n tree words group name_high""".split()
 CLASHING += ["Taken", "dotted.name", "back`tick"]
 
 
@@ -42,6 +45,8 @@ OPERATORS = {
     "repeats": remove_repeats,
     "language": lambda docs: identify_languages(docs, fit_languages(docs)),
     "quality": lambda docs: judge_quality(docs, report=["n_words"]).drop("rejected_by"),
+    "infilling": fill_in_middle,
+    "scoring": lambda docs: score_texts(docs, fit_text_model(docs)),
 }
 STAGES = {
     name: lambda docs, stage=stage: stage(docs.sparkSession, docs, "unused") for name, stage in corpus_pipeline.STAGES

@@ -137,7 +137,8 @@ def test_only_text_that_may_repeat_is_shuffled_and_copies_travel_whole(spark):
 
 def test_the_number_of_tasks_grows_with_the_text(spark):
     def n_tasks(n_docs):
-        texts = documents(spark, [(n, prose(n, 200)) for n in range(n_docs)]).selectExpr("doc_id", "binary(text) bytes")
+        docs = documents(spark, [(n, prose(n // 2, 200)) for n in range(n_docs)])
+        texts = docs.selectExpr("doc_id", "binary(text) AS bytes")
         return route_passages(texts, 50, Sizes(task_bytes=10_000)).rdd.getNumPartitions()
 
     assert 8 < n_tasks(100) < n_tasks(400) / 3

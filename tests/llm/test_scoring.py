@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 
 from grantbook.llm import queries
-from grantbook.llm.scoring.context_tree import fit_context_tree, grams_of
+from grantbook.llm.frames import store
+from grantbook.llm.scoring.context_tree import context_tree, count_grams, grams_of
 from grantbook.llm.scoring.items import score_items
-from grantbook.llm.scoring.likelihood import fit_text_model, score_texts
+from grantbook.llm.scoring.likelihood import TextModel, fit_text_model, score_texts
 from grantbook.llm.scoring.words import tokens_of
 from tests.checks import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read_rows
@@ -71,7 +72,8 @@ def test_tokens_are_runs_between_ascii_white_space():
 
 @pytest.mark.parametrize("depth, common_items, shard_grams", [(2, 0, 10**6), (3, 10**6, 10**6), (4, 20, 30)])
 def test_scores_are_those_of_the_exact_recursion(spark, depth, common_items, shard_grams):
-    tree = fit_context_tree(documents(spark, enumerate(TRAINING)), depth, "text", common_items, shard_grams)
+    counts = store(count_grams(documents(spark, enumerate(TRAINING)), depth))
+    tree = context_tree(counts, depth, common_items, shard_grams)
     scored = score_items(documents(spark, enumerate(TRAINING + UNSEEN)), {"tree": tree}, "doc_id", "text")
     exact = ExactTree(TRAINING, depth)
     assert len(tree.common) <= common_items
@@ -81,7 +83,7 @@ def test_scores_are_those_of_the_exact_recursion(spark, depth, common_items, sha
 
 
 def test_the_bytes_after_any_context_share_a_probability_of_one(spark):
-    tree = fit_context_tree(documents(spark, [(1, prose(1, 100_000))]))
+    tree = fit_text_model(documents(spark, [(1, prose(1, 100_000))])).tree
     contexts = np.unique(grams_of(4, pa.array([prose(2, 3) + "?!"])).flatten().to_numpy() >> 8)
     asked = spark.createDataFrame(pa.table({"item": (contexts[:, None] << 8 | np.arange(256)).ravel()}))
     totals = tree.rate(asked).selectExpr("shiftright(item, 8) AS context", "pow(10, log10_p) AS p").groupBy("context")
@@ -108,11 +110,11 @@ def test_the_query_counts_words_plainly_and_predicts_held_out_texts(spark, data_
     assert -sum(row[6] for row in unseen) / math.log10(256) < 0.85 * len(packed)
 
 
-def test_rare_and_common_items_score_alike_and_junk_scores_worst(spark):
+def test_rare_and_common_items_score_alike_and_junk_scores_worst(spark, tmp_path):
     training = documents(spark, enumerate([*ODD_TEXTS, prose(1, 20_000), "x" * 100_000]))
     fluent = prose(2, 300)
     docs = [(1, fluent), (1, fluent), (None, re.sub("(.)(.)", r"\2\1", fluent)), *enumerate(ODD_TEXTS, 10)]
-    models = [fit_text_model(training, common_items=common_items) for common_items in (5, 10**6)]
+    models = fit_text_model(training, folder=str(tmp_path), common_items=5), TextModel.load(spark, str(tmp_path), 10**6)
     shuffled, carried = (rows(score_texts(documents(spark, docs), model)) for model in models)
     assert sum(shuffled, ()) == pytest.approx(sum(carried, ())) and len(carried) == len(docs)
     assert carried[0][2] > 2 * carried[1][2] and carried[1] == carried[2]
