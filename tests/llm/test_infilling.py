@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from grantbook.definitions import sql_definition
 from grantbook.llm import queries
 from grantbook.llm.arrays import flat_bytes
 from grantbook.llm.infilling.chunks import ChunkedTexts, SummaryCache, chunk_edges
 from grantbook.llm.infilling.transformation import Markers, fill_in_middle, restored_text
-from tests.checks import rows
+from tests.checks import assert_matches_sql, rows
 from tests.llm.corpora import ODD_TEXTS, data_folder, documents, prose, read_rows
 
 PATTERNS = {"code_point": r"(?s).", "word": r"(?a)\S+\s*|\s+", "line": r"[^\n]*\n|[^\n]+"}
@@ -76,7 +77,9 @@ def test_the_query_equals_plain_cutting(spark, data_root, tmp_path, source):
     for doc_id, text in read_rows(data, "documents", "doc_id", "text"):
         *measures, example = cut_plainly(doc_id, text or "")
         expected.append((doc_id, *measures, sha256(example), sha256(text or "")))
-    assert rows(queries.infilling_examples(spark, data)) == sorted(expected)
+    examples = queries.infilling_examples(spark, data)
+    assert rows(examples) == sorted(expected)
+    assert_matches_sql(examples, data, sql_definition("infilling_examples"), ["documents"])
     assert {row[2] for row in expected} == {"plain", "psm", "spm"}
 
 
