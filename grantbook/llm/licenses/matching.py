@@ -50,13 +50,18 @@ class TemplateIndex:
                 is_family="bool_or(term <=> family)",
             )
         )
-        of_template = "OVER (PARTITION BY template)"
+        weighted = lookup_join(marked, self._terms, ["term"]).withColumn("weight", F.expr("tf * idf"))
+        totals = aggregate(
+            weighted,
+            ["template"],
+            norm="sqrt(sum(weight * weight))",
+            n_names="count_if(is_name)",
+            n_words="sum(if(contains(term, ' '), 0, n))",
+        )
         self._vectors = store(
-            marked.join(self._terms, "term").selectExpr(
-                *("term", "template", "license", "n AS n_in_template", "is_name"),
-                f"tf * idf / sqrt(sum(pow(tf * idf, 2)) {of_template}) AS unit",
-                f"count_if(is_name) {of_template} AS n_names",
-                f"sum(if(contains(term, ' '), 0, n)) {of_template} AS n_words",
+            lookup_join(weighted, store(totals), ["template"]).selectExpr(
+                *("term", "template", "license", "n_names", "n_words"),
+                *("is_name", "n AS n_in_template", "weight / norm AS unit"),
             )
         )
         self._postings = Lookup(self._vectors)
