@@ -16,11 +16,15 @@ TAG = "spdx-license-identifier:"
 # Phrases by which a text claims terms, whether these are known or not. A space stands for anything between words.
 _CLAIMS = (
     *("licen[sc]ed (under|to|for|as)", "under the terms", "hereby granted", "redistribution and use"),
-    r"(under|governed by|covered by|subject to) [^.]{0,80}licen[sc]e",
-    *("(public|source|software|commercial) licen[sc]e", "licen[sc]e(?=:)", "(?<=@)licen[sc]e"),
-    *("public domain", "creative commons", "cc-by", "cc by (nc|nd|sa|[1-4])", r"[al]?gpl(v\d)?", "busl", "sspl"),
+    *(r"(under|governed by|covered by|subject to) [^.]{0,80}licen[sc]e", "permission (is granted )?to (use|copy)"),
+    *("(public|source|software|commercial|apache|bsd|mit|isc|artistic|zlib) (style )?licen[sc]ed?", "unlicensed?"),
+    *("licen[sc]e(?=:)", "(?<=@)licen[sc]e", r"licen[sc]e (agreement|(v|version )?\d++\.\d)"),
+    *("public domain", "creative commons", "cc-by", "cc by (nc|nd|sa|[1-4])"),
+    *(r"[al]?gpl(v\d)?", r"([em]pl|bsd) \d", "busl", "sspl", "eupl", "cddl", "gfdl", "wtfpl"),
     *("non-?commercial", "(no|not for) commercial", "(internal|personal|research|evaluation) (use|purposes) only"),
-    *("proprietary and confidential", "confidential and proprietary", "(do|may) not (be )?(re)?distributed?"),
+    *(r"(proprietary|confidential)(?=\.?\h*+(\n|\z))", "(proprietary|confidential) and (proprietary|confidential)"),
+    *("(file|code|software) is proprietary", "unauthori[sz]ed (copying|distribution)"),
+    "(do|may) not (be )?(re)?distributed?",
 )
 # Words by which a sentence continues a notice.
 _LEGAL_WORDS = r"licen[sc]|copyright|permi[st]|warrant|liab|conditions|disclaim|distribut|commercial|prohibit|forbid"
@@ -74,7 +78,7 @@ class NoticeFinder:
 
     def wording(self, text: Column) -> Column:
         """A text without its tags and reservations, and without who holds the copyright, which sets no terms."""
-        holder = rf"({_COPYRIGHT}).{{0,200}}?(?={self._claim}|licen[sc]|\. |\n|\z)"
+        holder = rf"({_COPYRIGHT}).{{0,200}}?(?={self._claim}|{_any_phrase(QUALIFIERS)}|licen[sc]|\. |\n|\z)"
         return F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), f"{_TAG_LINE}|{_RESERVATION}|{holder}", " ")
 
 

@@ -46,6 +46,12 @@ MARKED_FILES = [
     ("# Copyright 2020 Nobody, for internal use only", UNRECOGNISED),
     ("# Licensed under the MIT License or the GNU General Public License, version 2.", UNRECOGNISED),
     ("# Licensed under the Widget Source License 1.0.", UNRECOGNISED),
+    ("# Copyright 2020 Nobody, formerly licensed under the MIT License.", UNRECOGNISED),
+    ("# BSD-3-Clause", "BSD-3-Clause"),
+    ("// Widget License 2.0", UNRECOGNISED),
+    ("# Copyright 2020 Nobody. Proprietary.", UNRECOGNISED),
+    ("/* Unauthorized copying of this file is strictly prohibited */", UNRECOGNISED),
+    ("-- Made available under EUPL-1.2", UNRECOGNISED),
     (TEXTS["Apache-2.0"].replace("Apache", "Widget").replace("apache", "example"), UNRECOGNISED),
     (TEXTS["GPL-2.0"].replace("2 of", "4 of"), UNRECOGNISED),
     ("# A parser that does not backtrack.\n#\n# It is released under the MIT licence", "MIT"),
