@@ -22,12 +22,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantbook import limits
 from grantbook.functions.expressions import aggregate, name_key, type_code, union_all
 from grantbook.functions.joins import join_on, salted_join
 from grantbook.operators.snapshots import fetch_snapshots
 from grantbook.scratch import materialize
+from grantbook.session import side_by_side
 from grantbook.sources.schemas import ENTRY
 from grantbook.sources.tables import History
 
@@ -46,10 +48,12 @@ class TaskBatch:
         tasks = materialize(tasks)
         self.tasks = tasks.where("status = 'ok'")
         self.refused = tasks.where("status <> 'ok'")
-        self._history = fetch_snapshots(history, self.tasks)
         # Both joins of tasks with snapshots are crowded only where many tasks or renames share a snapshot.
         crowds = aggregate(self.tasks, ["snapshot_id"], n=f"sum({_MOST_NAMES})")
-        is_even = crowds.where(f"n > {limits.UNSALTED_ROWS.for_session_of(tasks)}").isEmpty()
+        crowded = crowds.where(f"n > {limits.UNSALTED_ROWS.for_session_of(tasks)}")
+        self._history, is_even = side_by_side(
+            tasks.sparkSession, lambda: fetch_snapshots(history, self.tasks), lambda: crowded.isEmpty()
+        )
         self._join = join_on if is_even else salted_join
 
     @cached_property
@@ -105,11 +109,15 @@ class TaskBatch:
         return self._join(self.principal_map, everything, _ORIGINAL)
 
     def census(self, fixed_lines: int) -> DataFrame:
-        """For each task, its ``request_id`` and a bound ``n_rows`` on its lines, from the size of its snapshot."""
+        """For each task, its ``request_id`` and a bound ``n_rows`` on its lines, from the rows that it covers."""
         history = self._history
-        lines_per_row = [(history.users, 4), (history.roles, 1), (history.memberships, 1), (history.permissions, 1)]
-        lines = union_all(rows.selectExpr("snapshot_id", f"{n} AS n") for rows, n in lines_per_row)
-        sized = join_on(self.tasks, aggregate(lines, ["snapshot_id"], n="sum(n)"), ["snapshot_id"], "left")
+        roles = history.roles.withColumnRenamed("role_name", "user_name")
+        lines_per_row = [(history.users, 4), (roles, 1), (history.memberships, 1), (history.permissions, 1)]
+        key = f"{name_key('user_name')} AS user_key"
+        lines = union_all(rows.selectExpr("snapshot_id", key, f"{n} AS n") for rows, n in lines_per_row)
+        # The subtotal of a whole snapshot has a null key, which is what a task for everybody asks for.
+        sizes = lines.rollup("snapshot_id", "user_key").agg(F.sum("n").alias("n"))
+        sized = join_on(self.tasks, sizes, ["snapshot_id", "user_key"], "left")
         own_lines = f"{fixed_lines} + 2 * greatest(size(renames), 0)"
         return sized.selectExpr("request_id", f"({_MOST_NAMES}) * coalesce(n, 0) + {own_lines} AS n_rows")
 

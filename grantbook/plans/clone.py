@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import is_blank
+from grantbook.functions.expressions import aggregate, is_blank, union_all
 from grantbook.functions.joins import join_on, salted_join
-from grantbook.operators.snapshots import current_snapshots, with_header, within
+from grantbook.operators.snapshots import NEWEST_ID, within
 from grantbook.plans.apply import finished_plan, readable_lines
 from grantbook.plans.batch import TaskBatch
 from grantbook.plans.lines import refusals
@@ -62,11 +62,21 @@ def clone_plan(catalog: Catalog, history: History, requests: DataFrame) -> DataF
 
 
 def _targets(catalog: Catalog, history: History, clones: DataFrame) -> DataFrame:
-    """Snapshots that share the latest time all count; ``newest_id`` is the one that wins the tie."""
-    newest = current_snapshots(history.headers).withColumnRenamed("snapshot_id", "newest_id")
-    newest = join_on(newest, online_databases(catalog), DATABASE, "semi")
-    latest = within(history, join_on(history.headers, newest, [*DATABASE, "capture_date"]))
-    members = with_header(latest.memberships, latest.headers).selectExpr(*HEADER, "newest_id", USER_KEY)
+    """Snapshots that share the latest time all count; ``newest_id`` is the one that wins the tie.
+
+    Only the snapshots of the requests' servers are read.
+    """
+    headers = join_on(history.headers, clones, ["server_name"], "semi")
+    online = online_databases(catalog).selectExpr(*DATABASE, "true AS is_online")
+    newest = aggregate(
+        union_all([headers, online]),
+        DATABASE,
+        newest_id=NEWEST_ID,
+        capture_date="max(capture_date)",
+        is_online="bool_or(is_online)",
+    )
+    latest = within(history, join_on(history.headers, newest.where("is_online"), [*DATABASE, "capture_date"]))
+    members = join_on(latest.memberships, latest.headers, ["snapshot_id"]).selectExpr(*HEADER, "newest_id", USER_KEY)
     arguments = ["user_name", "new_user", "login_type", "create_logins", "copy_sid"]
     asked = clones.selectExpr("request_id", "request_type", "server_name", USER_KEY, *arguments)
     return salted_join(asked, members.distinct(), ["server_name", "user_key"])

@@ -39,9 +39,7 @@ def missing_items(batch: TaskBatch, destinations: Catalog) -> DataFrame:
     """What the tasks of a batch script and the catalog of their ``destinations`` lacks."""
     compared = ["if(kind = 'login', NULL, database_name)", "role_type", *_ITEM]
     keys = {f"key_{index}": name_key(text) for index, text in enumerate(compared)}
-    sides = side_by_side(
-        batch.tasks.sparkSession, lambda: _scripted_items(batch), lambda: materialize(_live_items(destinations))
-    )
+    sides = side_by_side(batch.tasks.sparkSession, lambda: _scripted_items(batch), lambda: _live_items(destinations))
     scripted, live = (items.selectExpr("*", *(f"{key} AS {name}" for name, key in keys.items())) for items in sides)
     missing = join_on(scripted, live, ["server_name", "kind", *keys], "anti")
     return missing.selectExpr("request_id", *DATABASE, "kind", *_ITEM).distinct()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from grantbook import History, limits
+from grantbook import Catalog, History, limits
 from grantbook.cli import commands
 from grantbook.functions import graphs, numbering
 from grantbook.functions.expressions import aggregate
@@ -12,7 +12,10 @@ from grantbook.functions.joins import join_on, lookup_join, salted_join
 from grantbook.functions.numbering import number_rows
 from grantbook.operators import queries
 from grantbook.operators.snapshots import fetch_snapshots
+from grantbook.plans import clone
+from grantbook.sources.tables import read_requests
 from tests.checks import rows
+from tests.fleets import day
 
 
 @pytest.fixture
@@ -73,6 +76,29 @@ def test_plans_of_ordinary_length_are_numbered_without_being_stored(spark, data_
     assert not commands()[name](spark, str(data_root / "sf0.001")).isEmpty()
 
 
+def test_a_plan_for_one_user_of_a_large_snapshot_is_of_ordinary_length(spark, fleet, like_a_cluster, monkeypatch):
+    fleet.header(1, day(1))
+    for n in range(2_000):
+        fleet.user(1, f"user {n}")
+        fleet.grant(1, f"user {n}", "CONNECT")
+    fleet.request("apply", "shop", user="USER 7")
+    monkeypatch.setattr(numbering, "materialize", lambda lines: pytest.fail(f"stored {lines.columns}"))
+    assert commands()["apply_plan"](spark, fleet.write()).count() == 23
+
+
+def test_a_clone_reads_only_the_snapshots_of_its_server(spark, fleet):
+    for snapshot_id, server in enumerate(["other", "srv", "third"]):
+        fleet.database(server=server)
+        fleet.header(snapshot_id, day(1), server=server)
+        fleet.member(snapshot_id, "clerks", "ann")
+    fleet.request("clone", user="ann", new_user="bob")
+    data, opened = fleet.write(), []
+    plain = History.read(spark, data)
+    watched = History(plain.table, lambda ids: opened.extend(rows(ids)) or plain)
+    targets = clone.clone_targets(Catalog.read(spark, data), watched, read_requests(spark, data))
+    assert rows(targets, "snapshot_id") == opened == [(1,)]
+
+
 def test_a_lookup_is_broadcast_only_if_its_bytes_are_within_the_limit(spark, configure, skewed, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "20k")
     for name_length, is_broadcast in [(64, True), (128, False)]:
