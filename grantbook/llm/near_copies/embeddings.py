@@ -135,8 +135,8 @@ def _candidates(
     while n_in_vain < _VAIN_ATTEMPTS and (members := buckets.crowded_members()) is not None:
         crowds.append(_crowds(_followers(nodes, members, len(crowds)), vectors, tables, min_cosine))
         n_in_vain += crowds[-1].count() < block_rows
-        items = store(_one_item_for_each_crowd(items, crowds[-1]))
-        buckets = Buckets(items, block_rows)
+        gathered = store(join_on(items, crowds[-1], ["node"]))
+        buckets = buckets.replacing(gathered, _one_item_for_each_crowd(gathered))
     seen = link_tiles(buckets.tiles().drop("pos", "core"), partial(_sketch_matcher, tables.sketch_distance))
 
     # Crowds have negative names, and are homes of their own. Others move in with the least node that they saw.
@@ -185,16 +185,15 @@ def _centres(followers: DataFrame) -> DataFrame:
     return store(aggregate(sums, ["leader"], centre=centre, norm="sqrt(sum(total * total))"))
 
 
-def _one_item_for_each_crowd(items: DataFrame, crowds: DataFrame) -> DataFrame:
+def _one_item_for_each_crowd(members: DataFrame) -> DataFrame:
     """A crowd stands in every bucket of its members, with its centre's sketch and a ``reach`` that covers theirs."""
-    members = join_on(items, crowds, ["node"])
     squares = "aggregate(zip_with(sketch, centre, (a, b) -> pow(int(a) - b, 2)), 0D, (total, term) -> total + term)"
     stand_ins = aggregate(members, ["home", "centre AS sketch"], reach=f"float(sqrt(max({squares})))")
     places = members.selectExpr("home", "explode(buckets) AS bucket").distinct()
     standing = join_on(places, stand_ins, ["home"]).selectExpr(
         "home AS node", "1L AS n_rows", "sketch", "reach", "array(bucket) AS buckets"
     )
-    return join_on(items, crowds, ["node"], "anti").unionByName(standing)
+    return store(standing)
 
 
 def _links_within_cores(residents: DataFrame) -> DataFrame:

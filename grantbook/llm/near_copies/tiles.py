@@ -34,9 +34,16 @@ _CROWD_BLOCKS = 2
 class Buckets:
     """The hash buckets of ``items``, each of which has a ``node`` and the list of its ``buckets``."""
 
-    def __init__(self, items: DataFrame, block_rows: int):
+    def __init__(self, items: DataFrame, block_rows: int, tallies: DataFrame | None = None):
+        """``tallies`` spare the counting: the sum of their ``n`` is the size of each ``bucket``."""
         self._items, self._block_rows = items, block_rows
-        self._sizes = store(aggregate(_members(items), ["bucket"], size="count(*)").where("size > 1"))
+        sizes = aggregate(_tallies(items, 1) if tallies is None else tallies, ["bucket"], size="sum(n)")
+        self._sizes = store(sizes.where("size > 1"))
+
+    def replacing(self, gone: DataFrame, added: DataFrame) -> Buckets:
+        """The buckets with some items ``gone`` and others ``added``. Only these are counted again."""
+        items = store(join_on(self._items, gone, ["node"], "anti").unionByName(added))
+        return Buckets(items, self._block_rows, _tallies(gone, -1).union(_tallies(added, 1)).union(self._sizes))
 
     def crowded_members(self) -> DataFrame | None:
         """The members of the crowded buckets, each with its ``bucket``; None if there are none."""
@@ -105,6 +112,10 @@ def _members(items: DataFrame) -> DataFrame:
     return items.selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (pos, bucket)")
 
 
+def _tallies(items: DataFrame, n: int) -> DataFrame:
+    return items.selectExpr("explode(buckets) AS bucket", f"{n}L AS n")
+
+
 def _link_in_order(tiles: DataFrame, matcher: Matcher) -> DataFrame:
     return store(tiles.mapInArrow(partial(_link_batches, matcher), "node long, root long, n_links long"))
 
