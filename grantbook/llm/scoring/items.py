@@ -25,7 +25,7 @@ from grantbook.llm.frames import column, look_up, store, text_of
 # Makes the list of items of each text in an array of strings without nulls. No list is empty.
 Splitter = Callable[[pa.Array], pa.LargeListArray]
 
-_SPLIT_AT_ONCE = 2**22
+_SPLIT_AT_ONCE = 2**20
 # A task adds up its counts until they have this many bytes.
 _TALLY_BYTES = 2**24
 
