@@ -32,11 +32,11 @@ def select_databases(catalog: Catalog, include_system: bool = True) -> DataFrame
 
 
 def of_databases(catalog: Catalog, databases: DataFrame) -> Catalog:
-    """The catalog cut down to some databases, in any spelling, and to the server level of their servers."""
+    """The catalog cut down to some stored ``databases``, in any spelling, and to the server level of their servers."""
     # No name key ends in a space, so a space can stand for the server level.
     key = f"coalesce({name_key('database_name')}, ' ')"
     wanted = databases.selectExpr("server_name", f"explode(array({key}, ' ')) AS database_key")
-    lookup = Lookup(materialize(wanted.distinct()))
+    lookup = Lookup(wanted)
 
     def load(table: str) -> DataFrame:
         if table == "sys_databases":

@@ -38,15 +38,16 @@ def role_drop_impact(history: History) -> DataFrame:
     roles = newest.roles.where("role_type = 'R'").selectExpr("snapshot_id", "role_name AS dropped").distinct()
     steps = newest.memberships.selectExpr("snapshot_id", "user_name AS member", "role_name AS role")
     granted = newest.permissions.where("state IN ('G', 'W', 'D')")
-    steps, stated = side_by_side(
+    roles, steps, stated = side_by_side(
         roles.sparkSession,
+        lambda: materialize(roles),
         lambda: materialize(steps.where("member <> role").distinct()),
         lambda: materialize(aggregate(granted, [*_RIGHT, "user_name AS source"], denies="bool_or(state = 'D')")),
     )
     users = _typical_users(newest.users.selectExpr(*USER), roles, steps, stated)
     followed = users.selectExpr("snapshot_id", "user_name AS member").union(steps.selectExpr("snapshot_id", "role"))
     paths = materialize(reachable(join_on(steps, followed, followed.columns, "semi"), ["snapshot_id"]).drop("depth"))
-    held = join_on(paths.withColumnRenamed("member", "user_name"), users, USER, "semi")
+    held = materialize(join_on(paths.withColumnRenamed("member", "user_name"), users, USER, "semi"))
     holders = join_on(held.withColumnRenamed("role", "dropped"), roles, _DROP, "semi")
 
     lost_roles = materialize(_lost_roles(roles, steps, paths, held, holders))

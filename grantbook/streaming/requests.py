@@ -12,6 +12,7 @@ from grantbook.functions.joins import join_on, salted_join
 from grantbook.plans.apply import executable_statements
 from grantbook.plans.requests import DATABASE_KEY, of_type
 from grantbook.scratch import materialize
+from grantbook.session import side_by_side
 from grantbook.sources.keyed import KeyedStore
 from grantbook.sources.store import TableStore
 from grantbook.sources.tables import History
@@ -68,13 +69,16 @@ def detect_request_bursts(
         n_removals=f"count_if(request_type IN {_REMOVALS})",
     )
 
-    def upsert(changed: DataFrame) -> dict[str, list[str]]:
+    def stage_bursts(changed: DataFrame) -> dict[str, list[str]]:
         servers = changed.select("server_name")
         unchanged = join_on(store.look_up("slots", servers), changed, _SLOT, "anti")
         before = store.look_up("bursts", servers)
         after = materialize(_chain_slots(unchanged.unionByName(changed), gap_minutes).select(before.columns))
-        bursts = store.stage_changes("bursts", after.subtract(before), removed=join_on(before, after, _BURST, "anti"))
-        return bursts | store.stage_changes("slots", changed)
+        return store.stage_changes("bursts", after.subtract(before), removed=join_on(before, after, _BURST, "anti"))
+
+    def upsert(changed: DataFrame) -> dict[str, list[str]]:
+        staged = side_by_side(store.spark, lambda: stage_bursts(changed), lambda: store.stage_changes("slots", changed))
+        return staged[0] | staged[1]
 
     return start(slots, store, upsert, pace)
 
