@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import flat_bytes, slices_by_size
-from grantbook.llm.frames import column, text_of, unwrap, wrap
+from grantbook.llm.frames import text_of, unwrap, wrap
 from grantbook.llm.infilling.chunks import UNITS, ChunkedTexts, SummaryCache
 
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
