@@ -60,6 +60,11 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_narrow(rows: DataFrame) -> DataFrame:
+    """:func:`store` for a side table of short rows, which needs no more files than the cluster has cores."""
+    return store(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def spread(rows: DataFrame, least_tasks: int, *keys: str) -> DataFrame:
     """Shuffle ``rows`` by ``keys`` to as many tasks as the session likes, but to ``least_tasks`` at least."""
     is_enough = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= least_tasks

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from grantbook.functions.expressions import aggregate, union_all
 from grantbook.functions.joins import join_on, lookup_join
 from grantbook.llm.arrays import offsets_of, ranges
-from grantbook.llm.frames import column, look_up, store, unwrap, wrap
+from grantbook.llm.frames import column, look_up, store, store_narrow, unwrap, wrap
 from grantbook.llm.near_copies.hashing import HashTables
 from grantbook.llm.near_copies.homes import home_tiles
 from grantbook.llm.near_copies.tiles import Buckets, link_tiles, with_components
@@ -121,7 +121,7 @@ def _hashed_nodes(vectors: DataFrame, tables: HashTables) -> DataFrame:
 
 def _with_vectors(nodes: DataFrame, vectors: DataFrame) -> DataFrame:
     """Fetch the ``vector`` of each of ``nodes`` by its name."""
-    fetched = lookup_join(vectors.select(*_NAME, "vector"), store(nodes), _NAME)
+    fetched = lookup_join(vectors.select(*_NAME, "vector"), store_narrow(nodes), _NAME)
     return fetched.drop(*_NAME).dropDuplicates(["node"])
 
 
@@ -135,7 +135,7 @@ def _candidates(
     while n_in_vain < _VAIN_ATTEMPTS and (members := buckets.crowded_members()) is not None:
         crowds.append(_crowds(_followers(nodes, members, len(crowds)), vectors, tables, min_cosine))
         n_in_vain += crowds[-1].count() < block_rows
-        gathered = store(join_on(items, crowds[-1], ["node"]))
+        gathered = store_narrow(join_on(items, crowds[-1], ["node"]))
         buckets = buckets.replacing(gathered, _one_item_for_each_crowd(gathered))
     seen = link_tiles(buckets.tiles().drop("pos", "core"), partial(_sketch_matcher, tables.sketch_distance))
 
@@ -151,7 +151,7 @@ def _followers(nodes: DataFrame, members: DataFrame, attempt: int) -> DataFrame:
     Near copies almost all follow the same one, however the cells of single tables divide them.
     """
     named = nodes.select("node", *_NAME)
-    members = store(join_on(members.select("node", "bucket"), named, ["node"]))
+    members = store_narrow(join_on(members.select("node", "bucket"), named, ["node"]))
     leaders = aggregate(members, ["bucket"], first=f"min(struct(xxhash64({attempt}, {_NAME[0]}), node))")
     return aggregate(join_on(members, leaders, ["bucket"]), named.columns, leader="min(first).node")
 
@@ -182,7 +182,7 @@ def _centres(followers: DataFrame) -> DataFrame:
     components = followers.selectExpr("leader", "posexplode(unit)")
     sums = aggregate(components, ["leader", "pos"], total="sum(col)", n="count(*)").where("n > 1")
     centre = "sort_array(collect_list(struct(pos, total))).total"
-    return store(aggregate(sums, ["leader"], centre=centre, norm="sqrt(sum(total * total))"))
+    return store_narrow(aggregate(sums, ["leader"], centre=centre, norm="sqrt(sum(total * total))"))
 
 
 def _one_item_for_each_crowd(members: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def _one_item_for_each_crowd(members: DataFrame) -> DataFrame:
     standing = join_on(places, stand_ins, ["home"]).selectExpr(
         "home AS node", "1L AS n_rows", "sketch", "reach", "array(bucket) AS buckets"
     )
-    return store(standing)
+    return store_narrow(standing)
 
 
 def _links_within_cores(residents: DataFrame) -> DataFrame:

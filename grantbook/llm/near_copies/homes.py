@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on, salted_join
-from grantbook.llm.frames import store
+from grantbook.llm.frames import store_narrow
 
 _LEAST_BLOCK_ROWS = 16
 
@@ -26,8 +26,8 @@ def home_tiles(residents: DataFrame, sightings: DataFrame, block_rows: int) -> D
     each ``home`` under the ``root`` of every group in which one of its residents was seen. Blocks have up to
     about ``block_rows``, but fewer if a large home would otherwise keep only some of the session's tasks busy.
     """
-    sizes = store(aggregate(residents, ["home", "is_core"], size="count(*)"))
-    seen = store(join_on(sightings.distinct(), sizes, ["home"]))
+    sizes = store_narrow(aggregate(residents, ["home", "is_core"], size="count(*)"))
+    seen = store_narrow(join_on(sightings.distinct(), sizes, ["home"]))
     guests = salted_join(seen, seen.selectExpr("root", "struct(size, home) AS host"), ["root"])
     guests = guests.where("struct(size, home) < host").selectExpr("home", "is_core", "size", "host.home AS bucket")
     visits = guests.distinct().unionByName(sizes.selectExpr("*", "home AS bucket"))
@@ -38,7 +38,7 @@ def home_tiles(residents: DataFrame, sightings: DataFrame, block_rows: int) -> D
         guest_rows="sum(if(home = bucket, 0, size))",
         n_partners="sum(if(home <> bucket, size, if(is_core, 0, (size - 1) / 2)))",
     )
-    stays = store(join_on(visits.select("home", "bucket"), hosts.where("n_partners > 0"), ["bucket"]))
+    stays = store_narrow(join_on(visits.select("home", "bucket"), hosts.where("n_partners > 0"), ["bucket"]))
     n_pairs = stays.where("home = bucket").selectExpr("coalesce(sum(own_rows * n_partners), 0)").first()[0]
     pairs_per_task = int(n_pairs) // int(stays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_rows = min(block_rows, max(math.isqrt(pairs_per_task), _LEAST_BLOCK_ROWS))
