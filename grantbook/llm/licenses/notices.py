@@ -2,6 +2,9 @@
 
 A *notice* is an SPDX tag, a reservation of rights, the whole of a licence file, or in any other file a run of
 legal sentences that *claims* some terms. The templates extend both patterns, so neither can hide one of them.
+
+All notices of a file apply, so a tag that joins licences by AND is several notices. One that joins them by OR is
+a single notice with several *alternatives*.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ QUALIFIERS = """
 _OPENING_WORDS = ("software", "program", "library", "code", "file", "work", "terms", r"\w+n['’]t")
 
 _TAG_LINE = rf"{TAG}[\w \t.+():-]*+"
+_BRACKETED_CHOICE = r"\((?![^()]*\sand\s)[^()]*+\)"
 _RESERVATION = r"all\s++rights\s++reserved"
 _COPYRIGHT = r"copyright\s*+(\(c\)|©|:|\d{4})|©|\(c\) ?\d{4}"
 _COMMENT = r"[ \t]*+(#|//|/\*|\*|--|;|%|<!--)"
@@ -71,7 +75,7 @@ class NoticeFinder:
         tags = F.regexp_extract_all(text, F.lit(_TAG_LINE), 0)
         found = F.concat(
             F.when(is_license_file, whole).when(text.rlike(self._claim), claims).otherwise(F.array()),
-            F.transform(tags, lambda tag: F.regexp_replace(tag, "-only|-or-later", "")),
+            F.flatten(F.transform(tags, lambda tag: _conditions(F.regexp_replace(tag, "-only|-or-later", "")))),
             F.regexp_extract_all(text, F.lit(_RESERVATION), 0),
         )
         return F.array_distinct(F.transform(found, lambda notice: F.trim(notice)))
@@ -82,6 +86,21 @@ class NoticeFinder:
         return F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), f"{_TAG_LINE}|{_RESERVATION}|{holder}", " ")
 
 
+def alternatives(notice: Column) -> Column:
+    """The notices among which a ``notice`` leaves the choice, as an array. Only a tag can have several."""
+    return F.when(notice.startswith(TAG), _operands(notice, "or")).otherwise(F.array(notice))
+
+
+def _conditions(tag: Column) -> Column:
+    """The tags that must all be met to meet ``tag``. AND binds tighter, so an OR outside brackets keeps it whole."""
+    is_choice = F.regexp_replace(tag, _BRACKETED_CHOICE, "").rlike(r"\sor\s")
+    return F.when(is_choice, F.array(tag)).otherwise(_operands(tag, "and"))
+
+
+def _operands(tag: Column, operator: str) -> Column:
+    return F.split(F.regexp_replace(tag, rf"\s{operator}\s", f"{_GAP}{TAG} "), _GAP)
+
+
 def _sentences(text: Column) -> Column:
     return F.split(F.regexp_replace(text, _COMMENT_EDGE, "$0\n"), _SENTENCE_END)
 

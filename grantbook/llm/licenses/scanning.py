@@ -6,23 +6,32 @@ give way to a licence further up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on
 from grantbook.llm.frames import column, look_up, store, text_of
 from grantbook.llm.licenses.matching import TemplateIndex
-from grantbook.llm.licenses.notices import NoticeFinder
-from grantbook.llm.licenses.templates import PROPRIETARY, common_templates
+from grantbook.llm.licenses.notices import NoticeFinder, alternatives
+from grantbook.llm.licenses.templates import PROPRIETARY, REFERRAL, common_templates
 
 # The SPDX term for terms that are stated but not recognised.
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib|apache|bsd|gpl|mit))?$"
-_EXPRESSION = f"""CASE WHEN array_contains(terms.licenses, '{UNRECOGNISED}') THEN '{UNRECOGNISED}'
-                       WHEN terms.licenses = array('{PROPRIETARY}') THEN '{PROPRIETARY}'
-                       ELSE array_join(array_remove(terms.licenses, '{PROPRIETARY}'), ' AND ') END"""
+_GRANTED, _GRANTED_HERE, _GRANTED_ABOVE = (
+    f"array_remove({terms}.licenses, '{PROPRIETARY}')" for terms in ("terms", "own", "above.terms")
+)
+_REFERS_ABOVE = f"""NOT is_license_file AND size({_GRANTED_HERE}) > 0 AND {_GRANTED_HERE} =
+    array_distinct(transform({_GRANTED_ABOVE}, name -> regexp_replace(name, '-[^ ]*', '') || '{REFERRAL}'))"""
+_IS_DOUBTFUL = f"exists(terms.licenses, name -> name = '{UNRECOGNISED}' OR endswith(name, '{REFERRAL}'))"
+_EXPRESSION = f"""CASE WHEN {_IS_DOUBTFUL} THEN '{UNRECOGNISED}'
+    WHEN terms.licenses = array('{PROPRIETARY}') THEN '{PROPRIETARY}'
+    WHEN size({_GRANTED}) = 1 THEN {_GRANTED}[0]
+    ELSE array_join(transform({_GRANTED}, name -> if(contains(name, ' OR '), '(' || name || ')', name)), ' AND ') END"""
 
 
 def scan_licenses(
@@ -37,7 +46,8 @@ def scan_licenses(
 ) -> DataFrame:
     """One row for each row of ``files``: its ``id``, ``repo`` and ``path``, and no other input column, with
 
-    - ``license``: the licences that apply, sorted and joined by `` AND ``, and their least cosine as ``score``;
+    - ``license``: the licences that apply, sorted and joined by `` AND ``, and their least cosine as ``score``.
+      A choice that an SPDX tag offers is kept, as in ``(Apache-2.0 OR MIT) AND ISC``;
     - ``origin``: ``header``, ``license_file``, ``inherited``, or null like the others if nothing is stated;
     - ``stated_in``: the path of the file that states it, or the first of several.
 
@@ -45,6 +55,8 @@ def scan_licenses(
     long it is. A file that states nothing takes what the licence files of the nearest directory above it state,
     within its repository. If any notice fails the tests of :mod:`~grantbook.llm.licenses.matching`, or a licence
     file has none, the result is ``NOASSERTION`` with score 0. A bare "all rights reserved" counts only by itself.
+    A header that refers to the licence file for, say, "a BSD-style license" inherits if all that is stated there is
+    of this family, and otherwise gives ``NOASSERTION`` too.
 
     A null or empty text states nothing, a file with a null path inherits nothing, and null is a repository like
     any other. Ids are only passed on, so they may repeat or be null. An empty table gives an empty one.
@@ -71,24 +83,35 @@ def scan_licenses(
         f"coalesce(terms, if(is_license_file, {unrecognised}, NULL)) AS own",
     )
     placed = look_up(stating, _inherited(located, stating), "repo", "directory")
+    placed = placed.withColumn("own", F.expr(f"if({_REFERS_ABOVE}, NULL, own)"))
     return placed.withColumn("terms", F.coalesce("own", "above.terms")).selectExpr(
         *("id", "repo", "path"),
         f"{_EXPRESSION} AS license",
-        "terms.score",
+        f"if({_IS_DOUBTFUL}, 0D, terms.score) AS score",
         """CASE WHEN is_license_file THEN 'license_file' WHEN own IS NOT NULL THEN 'header'
                 WHEN above IS NOT NULL THEN 'inherited' END AS origin""",
         "if(own IS NULL, above.path, path) AS stated_in",
     )
 
 
+def is_permitted(license: Column, allowed: Collection[str]) -> Column:
+    """Whether a ``license`` from :func:`scan_licenses` can be met with ``allowed`` licences alone. False for null."""
+    conditions = F.transform(F.split(F.translate(license, "()", ""), " AND "), lambda each: F.split(each, " OR "))
+    are_met = F.forall(conditions, lambda choices: F.exists(choices, lambda name: name.isin(list(allowed))))
+    return F.coalesce(are_met, F.lit(False))
+
+
 def _terms(located: DataFrame, index: TemplateIndex, min_score: float, min_margin: float) -> DataFrame:
     """The ``terms`` that each ``wording`` states. However many files share a notice, it is scored once."""
-    parts = located.selectExpr("wording", "explode(notices) AS text").distinct()
+    notices = located.selectExpr("wording", "posexplode(notices) AS (place, text)").distinct()
+    parts = notices.withColumn("text", F.explode(alternatives(F.col("text"))))
     parts = store(parts.selectExpr("*", "unhex(sha2(text, 256)) AS notice"))
     recognised = index.recognise(parts.select("notice", "text").distinct(), min_score, min_margin)
     judged = look_up(parts.drop("text"), recognised, "notice").fillna({"license": UNRECOGNISED, "score": 0.0})
-    terms = "struct(sort_array(collect_set(license)) AS licenses, min(score) AS score)"
-    return store(aggregate(judged, ["wording"], terms=terms))
+    offers = aggregate(judged, ["wording", "place"], choices="sort_array(collect_set(license))", score="min(score)")
+    offered = f"if(array_contains(choices, '{UNRECOGNISED}'), '{UNRECOGNISED}', array_join(choices, ' OR '))"
+    terms = f"struct(sort_array(collect_set({offered})) AS licenses, min(score) AS score)"
+    return store(aggregate(offers, ["wording"], terms=terms))
 
 
 def _inherited(located: DataFrame, stating: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A bare reservation of rights. It often stands above a licence, which then prevails.
 PROPRIETARY = "LicenseRef-Proprietary"
+# Ends the name of a *referral*: a notice that names only a family, and leaves the terms to the licence file.
+REFERRAL = "-style"
 
 # SPDX identifiers, and the names that people write for them.
 _NAMES = {
@@ -39,11 +41,16 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, Version 2.0", "MPL 2.0"],
     "Unlicense": ["the Unlicense"],
 }
-_SENTENCES = (
-    *("{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}."),
+_REFERRALS = {
+    "BSD-style": ["a BSD-style license", "the BSD-style license"],
+    "MIT-style": ["an MIT-style license", "the MIT-style license"],
+}
+_REFERRING_SENTENCES = (
     "Distributed under the terms of {}. See the LICENSE file for details.",
     "This source code is licensed under {} found in the LICENSE file in the root directory of this source tree.",
+    "Use of this source code is governed by {} that can be found in the LICENSE file.",
 )
+_SENTENCES = ("{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 _LABELS = ("SPDX-License-Identifier: {}", "License: {}")
 
 # The standard headers and short licence texts, as their stewards publish them.
@@ -153,12 +160,17 @@ def template_texts() -> list[tuple[str, str]]:
         ),
         *full.items(),
         *((key, text.partition(_END_OF_TERMS)[0]) for key, text in full.items() if _END_OF_TERMS in text),
-        *((key, form.format(name)) for key, names in _NAMES.items() for name in names for form in _SENTENCES),
+        *_filled_in((*_SENTENCES, *_REFERRING_SENTENCES), _NAMES),
         *((key, form.format(key)) for key in _NAMES | full for form in _LABELS),
     ]
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """:func:`template_texts` as a table."""
-    licenses, texts = (F.lit(list(values)) for values in zip(*template_texts()))
+    """:func:`template_texts` and the usual referrals to a licence file, as a table."""
+    wordings = template_texts() + _filled_in(_REFERRING_SENTENCES, _REFERRALS)
+    licenses, texts = (F.lit(list(values)) for values in zip(*wordings))
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(licenses, texts))).toDF("license", "text")
+
+
+def _filled_in(sentences: tuple[str, ...], names: dict[str, list[str]]) -> list[tuple[str, str]]:
+    return [(key, sentence.format(name)) for key in names for name in names[key] for sentence in sentences]

@@ -12,7 +12,7 @@ import pytest
 
 from grantbook.llm.licenses.matching import TemplateIndex
 from grantbook.llm.licenses.notices import QUALIFIERS
-from grantbook.llm.licenses.scanning import UNRECOGNISED, scan_licenses
+from grantbook.llm.licenses.scanning import UNRECOGNISED, is_permitted, scan_licenses
 from grantbook.llm.licenses.templates import PROPRIETARY, common_templates, template_texts
 from grantbook.llm.queries import read_documents
 from tests.checks import rows
@@ -35,6 +35,18 @@ MARKED_FILES = [
     ("/* SPDX-License-Identifier: MIT-0 */", UNRECOGNISED),
     ("# SPDX-License-Identifier: Apache-2.0 WITH Commons-Clause", UNRECOGNISED),
     ("<!-- SPDX-License-Identifier: LGPL-2.1-or-later -->", "LGPL-2.1"),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", "Apache-2.0 OR MIT"),
+    ("/* SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-2-Clause) */", "BSD-2-Clause OR GPL-2.0"),
+    ("# SPDX-License-Identifier: (MIT AND GPL-3.0-only)", "GPL-3.0 AND MIT"),
+    ("<!-- SPDX-License-Identifier: ISC AND (MIT OR Apache-2.0) -->", "(Apache-2.0 OR MIT) AND ISC"),
+    (f"# {HOLDER}# SPDX-License-Identifier: MIT OR ISC{CODE}# GPLv2", "GPL-2.0 AND (ISC OR MIT)"),
+    ("# SPDX-License-Identifier: MIT OR BUSL-1.1", UNRECOGNISED),
+    ("# SPDX-License-Identifier: MIT AND BUSL-1.1", UNRECOGNISED),
+    ("# SPDX-License-Identifier: GPL-3.0 AND ISC OR MIT", UNRECOGNISED),
+    ("# SPDX-License-Identifier: (MIT OR ISC AND GPL-3.0)", UNRECOGNISED),
+    ("# SPDX-License-Identifier: (MIT OR Apache-2.0) WITH Commons-Clause", UNRECOGNISED),
+    ("# SPDX-License-Identifier: MIT OR ", UNRECOGNISED),
+    ("// Use of this source code is governed by the ISC license\n// that can be found in the LICENSE file.", "ISC"),
     ("# GPLv3", "GPL-3.0"),
     ("# Copyright 2020 Nobody - GPL v3", "GPL-3.0"),
     ("Photo: CC BY-NC 4.0", "CC-BY-NC-4.0"),
@@ -208,6 +220,43 @@ def test_a_file_inherits_from_the_nearest_license_file_of_its_repository(spark):
     assert rows(scanned, "id", "license", "origin", "stated_in") == [(n, *case[3:]) for n, case in enumerate(cases)]
 
 
+def test_a_referral_inherits_only_a_license_of_the_family_that_it_names(spark):
+    sentence = "Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file."
+    referral = textwrap.indent(HOLDER + sentence, "// ")
+    cases = [
+        ("LICENSE", HOLDER + TEXTS["BSD-3-Clause"], "BSD-3-Clause", "license_file"),
+        ("src/a.go", referral + CODE, "BSD-3-Clause", "inherited"),
+        ("src/other_family.go", referral.replace("a BSD", "an MIT") + CODE, UNRECOGNISED, "header"),
+        ("src/denied.go", referral.replace("is governed", "is not governed") + CODE, UNRECOGNISED, "header"),
+        ("src/restricted.go", f"{referral}\n// Commercial use is prohibited.{CODE}", UNRECOGNISED, "header"),
+        ("src/mixed.go", f"{referral}{CODE}// Licensed under GPLv3.", UNRECOGNISED, "header"),
+        ("src/reserved.go", f"// {HOLDER}{CODE}", PROPRIETARY, "header"),
+        ("web/LICENSE", TEXTS["MIT"], "MIT", "license_file"),
+        ("web/a.ts", referral.replace("a BSD", "an MIT") + CODE, "MIT", "inherited"),
+        ("web/copied.go", referral + CODE, UNRECOGNISED, "header"),
+        ("either/LICENSE", "SPDX-License-Identifier: BSD-2-Clause OR MIT", "BSD-2-Clause OR MIT", "license_file"),
+        ("either/a.go", referral + CODE, UNRECOGNISED, "header"),
+        ("circle/LICENSE", sentence, UNRECOGNISED, "license_file"),
+        ("circle/a.go", referral + CODE, UNRECOGNISED, "inherited"),
+        (None, referral + CODE, UNRECOGNISED, "header"),
+    ]
+    scanned = scan_licenses(files(spark, [("r", *case[:2]) for case in cases]))
+    assert rows(scanned, "id", "license", "origin", "score = 0") == [
+        (n, name, origin, name == UNRECOGNISED) for n, (_, _, name, origin) in enumerate(cases)
+    ]
+
+
+@pytest.mark.parametrize(
+    "allowed, permitted", [((), []), ({"MIT"}, [0, 1]), ({"ISC"}, []), (["ISC", "Apache-2.0"], [1, 3])]
+)
+def test_a_license_is_permitted_if_one_choice_of_each_condition_is_allowed(spark, allowed, permitted):
+    stated = ["MIT", "Apache-2.0 OR MIT", "GPL-3.0 AND MIT", "(Apache-2.0 OR MIT) AND ISC", "MIT-0", UNRECOGNISED, None]
+    scanned = spark.createDataFrame(enumerate(stated), "id int, license string")
+    assert rows(scanned.withColumn("license", is_permitted(scanned.license, allowed))) == [
+        (n, n in permitted) for n in range(len(stated))
+    ]
+
+
 def test_the_notices_of_the_sample_corpus_are_found_without_python(spark, data_root, capsys):
     phrases = {"MIT L": "MIT", "Apache L": "Apache-2.0", "GNU G": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0"}
     phrases["All rights"] = PROPRIETARY
