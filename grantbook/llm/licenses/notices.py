@@ -27,14 +27,14 @@ _CLAIMS = (
     *("non-?commercial", "(no|not for) commercial", "(internal|personal|research|evaluation) (use|purposes) only"),
     *(r"(proprietary|confidential)(?=\.?\h*+(\n|\z))", "(proprietary|confidential) and (proprietary|confidential)"),
     *("(file|code|software) is proprietary", "unauthori[sz]ed (copying|distribution)"),
-    "(do|may) not (be )?(re)?distributed?",
+    *("(do|may) not (be )?(re)?distributed?", "found in the licen[sc]e"),
 )
 # Words by which a sentence continues a notice.
 _LEGAL_WORDS = r"licen[sc]|copyright|permi[st]|warrant|liab|conditions|disclaim|distribut|commercial|prohibit|forbid"
 # Words that deny, restrict or vary a licence.
 QUALIFIERS = """
     not no never non except exception only prohibited forbidden formerly previously dual proprietary confidential
-    commercial noncommercial noderivatives sharealike nc nd sa affero lesser advertising""".split()
+    commercial noncommercial noderivatives sharealike nc nd sa affero lesser advertising clause""".split()
 # Words with which a notice may begin before its first legal word.
 _OPENING_WORDS = ("software", "program", "library", "code", "file", "work", "terms", r"\w+n['’]t")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # A bare reservation of rights. It often stands above a licence, which then prevails.
 PROPRIETARY = "LicenseRef-Proprietary"
 # Ends the name of a *referral*: a notice that names only a family, and leaves the terms to the licence file.
-REFERRAL = "-style"
+REFERRAL = "-*"
 
 # SPDX identifiers, and the names that people write for them.
 _NAMES = {
@@ -42,13 +42,15 @@ _NAMES = {
     "Unlicense": ["the Unlicense"],
 }
 _REFERRALS = {
-    "BSD-style": ["a BSD-style license", "the BSD-style license"],
-    "MIT-style": ["an MIT-style license", "the MIT-style license"],
+    "BSD-*": ["a BSD-style license", "the BSD-style license", "BSD"],
+    "MIT-*": ["an MIT-style license", "the MIT-style license"],
 }
 _REFERRING_SENTENCES = (
     "Distributed under the terms of {}. See the LICENSE file for details.",
     "This source code is licensed under {} found in the LICENSE file in the root directory of this source tree.",
     "Use of this source code is governed by {} that can be found in the LICENSE file.",
+    "Licensed under {}. See License.txt in the project root for license information.",
+    "License: {}, see LICENSE for details.",
 )
 _SENTENCES = ("{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 _LABELS = ("SPDX-License-Identifier: {}", "License: {}")
@@ -152,6 +154,7 @@ def template_texts() -> list[tuple[str, str]]:
     full = {path.stem: path.read_text("utf-8") for path in sorted(_FULL_TEXTS.glob("*.txt"))}
     return [
         *_TEXTS.items(),
+        ("0BSD", f"BSD Zero Clause License {_TEXTS['0BSD']}"),
         *(("Apache-2.0", _APACHE_HEADER.format(opening=opening)) for opening in _APACHE_OPENINGS),
         *(
             (key, _GNU_HEADER.format(kind=kind, version=version, where=where))

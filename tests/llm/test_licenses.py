@@ -47,6 +47,8 @@ MARKED_FILES = [
     ("# SPDX-License-Identifier: (MIT OR Apache-2.0) WITH Commons-Clause", UNRECOGNISED),
     ("# SPDX-License-Identifier: MIT OR ", UNRECOGNISED),
     ("// Use of this source code is governed by the ISC license\n// that can be found in the LICENSE file.", "ISC"),
+    ("# Licensed under the ISC License. See License.txt in the project root for\n# license information.", "ISC"),
+    (":license: MIT, see LICENSE for more details.", "MIT"),
     ("# GPLv3", "GPL-3.0"),
     ("# Copyright 2020 Nobody - GPL v3", "GPL-3.0"),
     ("Photo: CC BY-NC 4.0", "CC-BY-NC-4.0"),
@@ -74,6 +76,7 @@ MARKED_FILES = [
 LICENSE_FILES = [
     *((f"Widgets\n=======\n{HOLDER}\n{text.replace('http:', 'https:')}", name) for name, text in FULL.items()),
     (FULL["Apache-2.0"].partition("APPENDIX")[0], "Apache-2.0"),
+    (f"Zero-Clause BSD\n\n{TEXTS['0BSD']}", "0BSD"),
     (f"The MIT Licence (MIT)\n\nCopyright (c) Nobody and friends\n\n{wrapped(MIT, 40)}", "MIT"),
     (wrapped(re.sub("(?i)the copyright holders?", "Example Widgets", BSD)), "BSD-3-Clause"),
     (MIT.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. THE SOFTWARE IS"), UNRECOGNISED),
@@ -173,6 +176,7 @@ def test_headers_are_recognised_in_any_comment_style_and_anywhere(spark):
         ("MIT", f"{prose(2, 200_000)}\nCopyright 2020 Nobody. Released under the MIT license"),
         ("CC-BY-SA-4.0", f"{prose(3, 50)}\r\nThis text is licensed under CC BY-SA 4.0.\r\n{prose(4, 50)}"),
         (None, "The fishing licence costs more in summer."),
+        (None, "# The use of this class is simple. This source code is easy to read."),
         (None, "# Copyright 2020 Nobody" + CODE),
         (None, ""),
         (None, None),
@@ -226,6 +230,8 @@ def test_a_referral_inherits_only_a_license_of_the_family_that_it_names(spark):
     cases = [
         ("LICENSE", HOLDER + TEXTS["BSD-3-Clause"], "BSD-3-Clause", "license_file"),
         ("src/a.go", referral + CODE, "BSD-3-Clause", "inherited"),
+        ("src/a.py", f":license: BSD, see LICENSE for details.\n{CODE}", "BSD-3-Clause", "inherited"),
+        ("src/older.py", f":license: BSD 4-Clause, see LICENSE for details.\n{CODE}", UNRECOGNISED, "header"),
         ("src/other_family.go", referral.replace("a BSD", "an MIT") + CODE, UNRECOGNISED, "header"),
         ("src/denied.go", referral.replace("is governed", "is not governed") + CODE, UNRECOGNISED, "header"),
         ("src/restricted.go", f"{referral}\n// Commercial use is prohibited.{CODE}", UNRECOGNISED, "header"),
