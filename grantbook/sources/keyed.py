@@ -53,8 +53,7 @@ class KeyedStore(TableStore):
         if self._n_rows(pending) <= self._n_rows(settled):
             return {changes: self._evened(changes, pending, added)}
         folded = self._resolved(table, self.read(table, settled), self.read(changes, pending))
-        rewritten = self._measured(table, [self.stage(table, folded)])
-        return {table: self._evened(table, rewritten, rewritten), changes: []}
+        return {table: self._replaced(table, settled + pending, settled + pending, folded), changes: []}
 
     def _resolved(self, table: str, settled: DataFrame, changes: DataFrame) -> DataFrame:
         key = self._keys[table]

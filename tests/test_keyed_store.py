@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,6 +63,17 @@ def test_staged_changes_are_invisible_and_readers_keep_their_version(spark, open
     assert rows(store.read("values"), "name") == [("0",), ("2",)] and rows(earlier_reader) == rows(first)
 
 
+def test_folding_writes_the_table_once_in_segments_that_a_lookup_can_skip(spark, open_store, rows_written):
+    store = open_store()
+    for n_keys in (30_000, 40_000):
+        batch = spark.range(n_keys, numPartitions=2).selectExpr("string(id) AS name", f"{n_keys}L AS value")
+        store.commit(store.stage_changes("values", batch))
+        assert rows_written() == 2 * n_keys and not store.segments("values_changes")
+    extents = sorted(store.extents(store.segments("values")).values())
+    assert len(extents) >= 4 and all(first.high < second.low for first, second in pairwise(extents))
+    assert rows(open_store().read("values")) == rows(batch)
+
+
 def test_fifty_scattered_databases_cost_their_own_grants(spark, fleet, tmp_path, rows_written):
     for snapshot_id, database in enumerate([*range(20_000), *range(0, 20_000, 400)]):
         fleet.header(snapshot_id, day(snapshot_id / 1000), f"db {database}")
