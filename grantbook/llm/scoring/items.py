@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -81,9 +80,10 @@ def score_items(docs: DataFrame, models: Mapping[str, ItemModel], id_col: str, t
     for name, model in models.items():
         rare = f"array<{from_arrow_type(model.common['item'].type).simpleString()}>"
         schema = schema.add(name, schema.fromDDL(f"n_items long, n_known long, log10_p double, rare {rare}"))
-    scorers = {name: partial(_score_common, model.split, model.common) for name, model in models.items()}
+    carried = {name: (model.split, model.common) for name, model in models.items()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorers = {name: _CommonItems(*each).score for name, each in carried.items()}
         for batch in _bounded(batches):
             yield pa.record_batch({"id": batch["id"], **{name: each(batch["text"]) for name, each in scorers.items()}})
 
@@ -102,16 +102,35 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[part] for part in slices_by_size(flat_bytes(batch["text"])[1], _SPLIT_AT_ONCE))
 
 
-def _score_common(split: Splitter, common: pa.Table, texts: pa.Array) -> pa.StructArray:
-    """The sums over the ``common`` items of each text, and the list of its other, ``rare`` ones."""
-    by_text = split(texts)
-    items, offsets = by_text.flatten(), by_text.offsets.to_numpy()
-    places = pc.index_in(items, common["item"]).fill_null(len(common)).to_numpy()
-    log10_p = np.add.reduceat(np.append(common["log10_p"].to_numpy(), 0.0).take(places), offsets[:-1])
-    rare = np.flatnonzero(places == len(common))
-    rare_offsets = np.searchsorted(rare, offsets)
-    n_items = np.diff(offsets)
-    return pa.StructArray.from_arrays(
-        [n_items, n_items - np.diff(rare_offsets), log10_p, pa.ListArray.from_arrays(rare_offsets, items.take(rare))],
-        ["n_items", "n_known", "log10_p", "rare"],
-    )
+class _CommonItems:
+    """The ``common`` items of a model within a task. They are hashed once, which costs more than a batch does."""
+
+    def __init__(self, split: Splitter, common: pa.Table):
+        self._split, self._items = split, _as_index(common["item"])
+        # Any other item has the place -1, and so adds nothing.
+        self._log10_p = np.append(common["log10_p"].to_numpy(), 0.0)
+
+    def score(self, texts: pa.Array) -> pa.StructArray:
+        """The sums over the common items of each text, and the list of its other, ``rare`` ones."""
+        by_text = self._split(texts)
+        items, offsets = by_text.flatten(), by_text.offsets.to_numpy()
+        places = self._places_of(items)
+        n_items, log10_p = np.diff(offsets), np.add.reduceat(self._log10_p.take(places), offsets[:-1])
+        missing = np.flatnonzero(places < 0)
+        rare_offsets = np.searchsorted(missing, offsets)
+        rare = pa.ListArray.from_arrays(rare_offsets, items.take(missing))
+        return pa.StructArray.from_arrays(
+            [n_items, n_items - np.diff(rare_offsets), log10_p, rare], ["n_items", "n_known", "log10_p", "rare"]
+        )
+
+    def _places_of(self, items: pa.Array) -> np.ndarray:
+        if pa.types.is_integer(items.type):
+            return self._items.get_indexer(_as_index(items))
+        # Only the distinct strings of a batch become Python objects.
+        distinct = items.dictionary_encode()
+        return self._items.get_indexer(_as_index(distinct.dictionary)).take(distinct.indices.to_numpy())
+
+
+def _as_index(items: pa.Array | pa.ChunkedArray) -> pd.Index:
+    values = items.to_numpy(zero_copy_only=False)
+    return pd.Index(values, dtype=values.dtype, copy=False)
