@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate, is_one_of
 from grantbook.functions.joins import Lookup, join_on, lookup_join
-from grantbook.llm.frames import look_up, store, text_of
+from grantbook.llm.frames import look_up, store, store_narrow, text_of
 from grantbook.llm.licenses.notices import QUALIFIERS, TAG
 
 # Templates of up to so many words need just the least score.
@@ -37,12 +37,12 @@ class TemplateIndex:
 
     def __init__(self, templates: DataFrame):
         named = templates.where("license IS NOT NULL").select("license", F.lower(text_of("text")).alias("text"))
-        self.texts = store(named.distinct().selectExpr("*", "xxhash64(license, text) AS template"))
-        counts = store(_term_counts(self.texts, "template", "license"))
+        self.texts = store_narrow(named.distinct().selectExpr("*", "xxhash64(license, text) AS template"))
+        counts = store_narrow(_term_counts(self.texts, "template", "license"))
         self._n_licenses = counts.select("license").distinct().count()
         name = _words(F.lower("license"))
         marked = counts.withColumns({"is_name": F.array_contains(name, F.col("term")), "family": F.get(name, 0)})
-        self._terms = store(
+        self._terms = store_narrow(
             aggregate(
                 marked,
                 ["term"],
@@ -58,8 +58,8 @@ class TemplateIndex:
             n_names="count_if(is_name)",
             n_words="sum(if(contains(term, ' '), 0, n))",
         )
-        self._vectors = store(
-            lookup_join(weighted, store(totals), ["template"]).selectExpr(
+        self._vectors = store_narrow(
+            lookup_join(weighted, store_narrow(totals), ["template"]).selectExpr(
                 *("term", "template", "license", "n_names", "n_words"),
                 *("is_name", "n AS n_in_template", "weight / norm AS unit"),
             )
@@ -81,9 +81,9 @@ class TemplateIndex:
         best = aggregate(scores, ["notice"], best=ranked).select("notice", "best.*").drop("rank")
         needed = f"if(is_tag, 1, 1 - {1 - min_score}D * sqrt(least(1, {SHORT_WORDS} / n_words)))"
         tags = notices.select("notice", F.col("text").startswith(TAG).alias("is_tag"))
-        close = store(join_on(best, tags, ["notice"]).where(f"has_names AND score >= {needed}"))
+        close = store_narrow(join_on(best, tags, ["notice"]).where(f"has_names AND score >= {needed}"))
         doubtful = self._contested(close, scores, min_margin).union(self._qualified(close, vectors))
-        return join_on(close, doubtful, ["notice"], "anti").select("notice", "license", "score")
+        return join_on(close, store_narrow(doubtful), ["notice"], "anti").select("notice", "license", "score")
 
     def _weighted(self, notices: DataFrame) -> DataFrame:
         return store(

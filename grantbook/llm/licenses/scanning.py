@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate
 from grantbook.functions.joins import join_on
-from grantbook.llm.frames import column, look_up, store, text_of
+from grantbook.llm.frames import column, look_up, store, store_narrow, text_of
 from grantbook.llm.licenses.matching import TemplateIndex
 from grantbook.llm.licenses.notices import NoticeFinder, alternatives
 from grantbook.llm.licenses.templates import PROPRIETARY, REFERRAL, common_templates
@@ -111,7 +111,7 @@ def _terms(located: DataFrame, index: TemplateIndex, min_score: float, min_margi
     offers = aggregate(judged, ["wording", "place"], choices="sort_array(collect_set(license))", score="min(score)")
     offered = f"if(array_contains(choices, '{UNRECOGNISED}'), '{UNRECOGNISED}', array_join(choices, ' OR '))"
     terms = f"struct(sort_array(collect_set({offered})) AS licenses, min(score) AS score)"
-    return store(aggregate(offers, ["wording"], terms=terms))
+    return store_narrow(aggregate(offers, ["wording"], terms=terms))
 
 
 def _inherited(located: DataFrame, stating: DataFrame) -> DataFrame:
