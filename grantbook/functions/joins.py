@@ -12,7 +12,9 @@ from grantbook.functions.expressions import aggregate
 from grantbook.scratch import materialize
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", strategy: str | None = None
+) -> DataFrame:
     """Inner, ``left``, ``semi`` or ``anti`` join on same-named ``keys``, in which null equals null.
 
     Null is a value in most keys here: the server level has no database and a table grant no column.
@@ -22,6 +24,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     nothing downstream leans on the join's partitioning. A plain join next to an aggregation or another
     join on the same keys fails that test, and sends the hot key through one task. So the condition has
     one redundant term that is unique to the join, which keeps its neighbours from sharing its shuffle.
+
+    ``strategy`` is a join hint for the right side.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
@@ -31,10 +35,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     terms.append(f"hash({keys[0]}, '{tag}') = hash({aliases[keys[0]]}, '{tag}')")
     condition = F.expr(" AND ".join(terms))
     if how in ("inner", "left"):
-        return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-    # Only the left side of these joins can be split, so the right side must not repeat a key.
-    right_keys = right.selectExpr(*(f"{key} AS {alias}" for key, alias in aliases.items()))
-    return left.join(right_keys.distinct(), condition, how)
+        other = right.withColumnsRenamed(aliases)
+    else:
+        # Only the left side of these joins can be split, so the right side must not repeat a key.
+        other = right.selectExpr(*(f"{key} AS {alias}" for key, alias in aliases.items())).distinct()
+    joined = left.join(other.hint(strategy) if strategy else other, condition, how)
+    return joined.drop(*aliases.values()) if how in ("inner", "left") else joined
 
 
 class Lookup:
@@ -42,7 +48,8 @@ class Lookup:
 
     Left to itself, Spark learns that such a table is small only after it has shuffled the large side too.
     So its bytes are measured once, unless the caller knows them. It is broadcast if they are within
-    ``spark.sql.autoBroadcastJoinThreshold``, and otherwise joined as by :func:`join_on`.
+    ``spark.sql.autoBroadcastJoinThreshold``, and otherwise joined as by :func:`join_on`, a partition at a time.
+    Spark must not decide that again: it goes by the size of the files, which may be a hundredth of the rows'.
     """
 
     def __init__(self, rows: DataFrame, n_bytes: int | None = None):
@@ -53,7 +60,7 @@ class Lookup:
     def join(self, left: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         if self._is_small:
             return left.join(F.broadcast(self._rows), list(keys), how)
-        return join_on(left, self._rows, keys, how)
+        return join_on(left, self._rows, keys, how, strategy="shuffle_hash")
 
 
 def lookup_join(left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, union_all
-from grantbook.functions.joins import Lookup, join_on
+from grantbook.functions.joins import Lookup, join_on, lookup_join
 from grantbook.functions.numbering import number_rows
 from grantbook.jobs.history import IMPORTED, HistoryStore
 from grantbook.jobs.snapshot import count_facts
@@ -54,7 +54,8 @@ def import_delivery(store: HistoryStore, folder: str, delivery: int) -> None:
         parts = [table for table, target in DELIVERY_TABLES.items() if target == history_table]
         return union_all(store.spark.read.schema(delivery_schema(t)).parquet(table_path(folder, t)) for t in parts)
 
-    unknown = join_on(delivered("snapshot_headers"), store.read(IMPORTED), LOCAL_ID, "anti")
+    # Running ids compress so well that Spark would take the whole map for small, and collect it to broadcast it.
+    unknown = join_on(delivered("snapshot_headers"), store.read(IMPORTED), LOCAL_ID, "anti", strategy="merge")
     headers = aggregate(unknown, LOCAL_ID, header="min(struct(database_name, capture_date))")
     base_id = store.highest_id()
     numbered = number_rows(headers, [], LOCAL_ID, "nth").selectExpr(
@@ -81,6 +82,6 @@ def imported_snapshots(store: HistoryStore) -> DataFrame:
     counts = {f"n_{table.removeprefix('snapshot_')}": (table, "true") for table in FACT_TABLES}
     origins = store.read(IMPORTED).selectExpr("snapshot_id", "local_id", "delivery")
     counted = count_facts(fetch_snapshots(store.history(), origins), counts)
-    return join_on(counted, origins, ["snapshot_id"]).selectExpr(
+    return lookup_join(counted, origins, ["snapshot_id"]).selectExpr(
         "snapshot_id", *LOCAL_ID, "database_name", "capture_date", "delivery", *counts
     )
