@@ -1,11 +1,16 @@
 """What the jobs broadcast, shuffle and rewrite, which decides how much memory and disk a large fleet takes."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from grantbook import Catalog
 from grantbook.functions.joins import lookup_join
+from grantbook.operators import implied
 from grantbook.scratch import materialize
+from tests.checks import rows
+from tests.fleets import Fleet, fill_with_odd_rows
 
 
 @pytest.fixture
@@ -17,6 +22,23 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def shuffles_of(configure, plan_of):
+    """The names of the columns in each shuffle of a result, when nothing is small enough to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def shuffled(result):
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+        return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+    return shuffled
+
+
+@pytest.fixture(scope="module")
+def odd(tmp_path_factory):
+    return fill_with_odd_rows(Fleet(tmp_path_factory.mktemp("odd")), seed=2).write()
+
+
 @pytest.mark.parametrize("how", ["inner", "semi"])
 def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, configure, plan_of, how):
     configure("spark.sql.autoBroadcastJoinThreshold", "100k")
@@ -25,3 +47,19 @@ def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, configure,
     joined = lookup_join(facts, materialize(ids), ids.columns, how)
     assert not re.search("Broadcast|Sort", plan_of(joined))
     assert joined.count() == 100
+
+
+def test_users_times_securables_are_neither_stored_nor_shuffled(spark, fleet, shuffles_of, monkeypatch):
+    fleet.securable("SCHEMA", 5, "sales")
+    fleet.live_grant(0, "SELECT")
+    for n in range(10, 50):
+        fleet.principal(n, f"user {n}")
+        fleet.securable("OBJECT", n, f"table {n}", schema_id=5)
+        fleet.securable("COLUMN", n, "total", minor=1)
+    fleet.live_grant(10, "SELECT", "OBJECT_OR_COLUMN", 11, state="D")
+    stored = []
+    monkeypatch.setattr(implied, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    decided = implied.implied_permissions(Catalog.read(spark, fleet.write()), assume_usual=True)
+    assert max(table.count() for table in stored) < 40 * 40
+    assert all("claims" in columns for columns in shuffles_of(decided) if {"user_name", "column_name"} <= columns)
+    assert Counter(rows(decided, "is_allowed")) == {(True,): 40 * 82 - 2, (False,): 2}
