@@ -63,3 +63,13 @@ def test_users_times_securables_are_neither_stored_nor_shuffled(spark, fleet, sh
     assert max(table.count() for table in stored) < 40 * 40
     assert all("claims" in columns for columns in shuffles_of(decided) if {"user_name", "column_name"} <= columns)
     assert Counter(rows(decided, "is_allowed")) == {(True,): 40 * 82 - 2, (False,): 2}
+
+
+def test_permission_changes_are_decided_without_storing_what_each_pair_holds(spark, odd, monkeypatch):
+    catalog, stored = Catalog.read(spark, odd), set()
+    everything = set(rows(implied.implied_permissions(catalog)))
+    monkeypatch.setattr(implied, "materialize", lambda table: stored.update(table.columns) or materialize(table))
+    found = rows(implied.permission_changes(catalog))
+    assert not stored & {"own", "held"}
+    assert len(found) == len(set(found))
+    assert set() < {row for row in everything if row[4] == row[-1]} <= set(found) < everything
