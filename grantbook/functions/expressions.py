@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# In a packed text the escape is followed by a letter that stands for itself, for the separator or for null.
+_SEPARATOR, _ESCAPE = "\x1f", "\x1b"
+
 
 def name_key(name: str) -> str:
     """The form in which a server compares names: lower case, without trailing spaces."""
@@ -63,6 +66,27 @@ def set_fingerprint(columns: Sequence[str], condition: str = "true") -> str:
     return f"struct({', '.join(halves)})"
 
 
+def packed(columns: Sequence[str]) -> str:
+    """Some columns as one text, which is equal only where they all are, and takes less room in a shuffle."""
+    escaped = (
+        f"replace(replace(string({column}), '{_ESCAPE}', '{_ESCAPE}e'), '{_SEPARATOR}', '{_ESCAPE}s')"
+        for column in columns
+    )
+    fields = ", ".join(f"coalesce({text}, '{_ESCAPE}n')" for text in escaped)
+    return f"concat_ws('{_SEPARATOR}', {fields})"
+
+
+def unpacked(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """``rows`` with the texts that were :func:`packed` into ``column`` in place of it."""
+    fields = (
+        f"""replace(replace(nullif(_fields[{index}], '{_ESCAPE}n'), '{_ESCAPE}s', '{_SEPARATOR}'),
+                    '{_ESCAPE}e', '{_ESCAPE}') AS {name}"""
+        for index, name in enumerate(names)
+    )
+    split = rows.selectExpr("*", f"split({column}, '{_SEPARATOR}') AS _fields")
+    return split.selectExpr(f"* EXCEPT ({column}, _fields)", *fields)
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """``rows.groupBy(keys)`` with one named SQL aggregate for each keyword."""
     return rows.groupBy(*map(F.expr, keys)).agg(

@@ -11,8 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from grantbook.functions.expressions import aggregate, time_literal, union_all
-from grantbook.functions.joins import join_on, lookup_join
+from grantbook.functions.joins import join_on
 from grantbook.operators.changes import grant_runs, grant_timeline
+from grantbook.operators.snapshots import with_header
 from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, GRANT, USER
 from grantbook.sources.tables import History
@@ -23,27 +24,32 @@ _FEATURES = {
     "right": "class_desc || ' ' || permission_name",
     "securable": "concat_ws(' ', class_desc, schema_name IS NULL, object_name IS NULL, column_name IS NULL)",
     "granted_as": "state",
-    "grantee": "CASE WHEN is_disabled THEN 'disabled' ELSE coalesce(user_type, 'role') END",
+    "grantee": "coalesce(account, 'role')",
     "age": "if(first_position = 1, 'original', string(int(log2(2 + datediff(capture_date, first_seen)))))",
     "cadence": "string(int(log2(2 + datediff(capture_date, previous_date))))",
 }
 _POSITION = (*DATABASE, "position")
+# How many snapshots of a database are gathered in one row.
+_PAGE = 64
+_GRANTEE_PAGE = (*DATABASE, "user_name", "page")
 
 
 def grant_observations(history: History) -> DataFrame:
     """Each grant of each usable snapshot with its features, and whether the next snapshot ``removed`` it.
 
-    ``next_date`` and ``removed`` are null in a database's last snapshot.
+    ``next_date`` and ``removed`` are null in a database's last snapshot. A grant stays one row for each
+    unbroken run until all joins are done, so nothing is shuffled once for every snapshot that holds it.
     """
     snapshots = grant_timeline(history)
     starts = snapshots.selectExpr(*DATABASE, "position AS first_position", "capture_date AS first_seen")
-    runs = materialize(lookup_join(grant_runs(history, snapshots), starts, [*DATABASE, "first_position"]))
-    held = runs.selectExpr("* EXCEPT (position)", "explode(sequence(position, end_position - 1)) AS position")
-    earlier = snapshots.selectExpr(*DATABASE, "position + 1 AS position", "capture_date AS previous_date")
-    later = snapshots.selectExpr(*DATABASE, "position - 1 AS position", "capture_date AS next_date")
-    neighbours = materialize(join_on(join_on(snapshots, earlier, _POSITION, "left"), later, _POSITION, "left"))
-    users = aggregate(history.users, USER, is_disabled="bool_or(is_disabled)", user_type="min(user_type)")
-    return join_on(lookup_join(held, neighbours, _POSITION), users, USER, "left").selectExpr(
+    pages = f"explode(sequence(position div {_PAGE}, (end_position - 1) div {_PAGE})) AS page"
+    runs = materialize(grant_runs(history, snapshots).selectExpr("*", pages))
+    gained = join_on(runs.where("first_position > 1"), starts, [*DATABASE, "first_position"])
+    dated = union_all([runs.where("first_position = 1"), gained]).withColumnRenamed("position", "start_position")
+    held = join_on(dated, _calendars(history, snapshots, runs), _GRANTEE_PAGE, strategy="merge").selectExpr(
+        "* EXCEPT (calendar)", "inline(calendar)"
+    )
+    return held.where("position >= start_position AND position < end_position").selectExpr(
         "snapshot_id",
         *DATABASE,
         "capture_date",
@@ -54,6 +60,26 @@ def grant_observations(history: History) -> DataFrame:
     )
 
 
+def _calendars(history: History, snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each grantee and ``page`` of ``runs``, the ``calendar`` of its snapshots, with its ``account`` in each."""
+    earlier = snapshots.selectExpr(*DATABASE, "position + 1 AS position", "capture_date AS previous_date")
+    later = snapshots.selectExpr(*DATABASE, "position - 1 AS position", "capture_date AS next_date")
+    neighbours = join_on(join_on(snapshots, earlier, _POSITION, "left"), later, _POSITION, "left")
+    page = f"position div {_PAGE} AS page"
+    fields = ("position", "snapshot_id", "capture_date", "previous_date", "next_date")
+    captures = aggregate(neighbours, [*DATABASE, page], captures=f"collect_list(struct({', '.join(fields)}))")
+    users = aggregate(history.users, USER, is_disabled="bool_or(is_disabled)", user_type="min(user_type)")
+    accounts = aggregate(
+        with_header(users, snapshots),
+        [*DATABASE, "user_name", page],
+        accounts="map_from_entries(collect_list((position, if(is_disabled, 'disabled', user_type))))",
+    )
+    grantees = join_on(runs.selectExpr(*_GRANTEE_PAGE).distinct(), accounts, _GRANTEE_PAGE, "left")
+    entry = f"struct({', '.join(f'at.{name} AS {name}' for name in fields)}, accounts[at.position] AS account)"
+    paged = join_on(grantees, captures, [*DATABASE, "page"])
+    return materialize(paged.selectExpr(*_GRANTEE_PAGE, f"transform(captures, at -> {entry}) AS calendar"))
+
+
 def fit_model(observations: DataFrame, before: datetime) -> PipelineModel:
     """Fit a logistic regression on the observations whose outcome was known ``before``.
 

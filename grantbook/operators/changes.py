@@ -10,11 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, union_all
+from grantbook import limits
+from grantbook.functions.expressions import aggregate, packed, union_all, unpacked
 from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
+from grantbook.functions.partitions import spread
 from grantbook.operators.reports import holdings
 from grantbook.operators.snapshots import timeline, usable, with_header
+from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, FACT_TABLES, GRANT, HEADER, column_names
 from grantbook.sources.tables import History
 
@@ -26,26 +29,47 @@ def transitions(facts: DataFrame, snapshots: DataFrame, item: Sequence[str]) ->
     """The positions of a :func:`timeline` at which an ``item`` appears (``is_held``) or is first missing.
 
     An item in a database's first snapshot appears at position 1, and one in its last snapshot goes
-    missing one position past the end, so the two kinds always alternate.
+    missing one past the ``last_position``, so the two kinds always alternate.
+    """
+    return unpacked(_packed_transitions(facts, snapshots, item).drop("part"), "item", item)
+
+
+def _packed_transitions(facts: DataFrame, snapshots: DataFrame, item: Sequence[str]) -> DataFrame:
+    """:func:`transitions` with each ``item`` as one text, partitioned by database and ``part``.
 
     The snapshots that hold an item are collected as the bits of a long, 62 positions to a block. That
-    takes one aggregation, which combines map-side, and no sort or self-join of the facts. Bit 0 repeats
-    the last position of the block before, so that every position can be compared with its predecessor.
+    takes one aggregation, and no sort or self-join of the facts. Bit 0 repeats the last position of the
+    block before, so that every position can be compared with its predecessor.
     """
-    sightings = with_header(facts, snapshots).selectExpr(
-        *_POSITION, *item, f"explode(sequence((position - 1) div {_BLOCK}, position div {_BLOCK})) AS block"
-    )
-    blocks = aggregate(
-        sightings, [*DATABASE, *item, "block"], held=f"bit_or(shiftleft(1L, int(position - block * {_BLOCK})))"
+    sightings = _by_database(facts.selectExpr("snapshot_id", f"{packed(item)} AS item"), snapshots).selectExpr(
+        "*", f"explode(sequence((position - 1) div {_BLOCK}, position div {_BLOCK})) AS block"
     )
+    key = [*DATABASE, "part", "item", "last_position"]
+    blocks = aggregate(sightings, [*key, "block"], held=f"bit_or(shiftleft(1L, int(position - block * {_BLOCK})))")
     last_bit = f"least(int(log2(held)) + 2, {_BLOCK})"
     return (
         blocks.selectExpr("*", f"explode(sequence(1, {last_bit})) AS bit")
         .where("bit_get(held, bit) <> bit_get(held, bit - 1)")
-        .selectExpr(
-            *DATABASE, *item, f"block * {_BLOCK} + bit AS position", "bit_get(held, bit) = 1 AS is_held"
-        )
+        .selectExpr(*key, f"block * {_BLOCK} + bit AS position", "bit_get(held, bit) = 1 AS is_held")
+    )
+
+
+def _by_database(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each ``item`` with its snapshot's position, in a task with all its other sightings in that database.
+
+    A database's snapshots lie far apart, so combining before the shuffle would only fill the memory. The rows of
+    a snapshot stay next to each other, which lets them compress, and only a large database is dealt into parts.
+    """
+    sizes = aggregate(facts, ["snapshot_id"], n_rows="count(*)")
+    sized = join_on(snapshots, sizes, ["snapshot_id"], "left")
+    databases = aggregate(sized, DATABASE, n_rows="sum(n_rows)", last_position="max(position)")
+    placed = materialize(join_on(snapshots, databases, DATABASE))
+    n_rows = placed.where("position = 1").selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+    n_parts = f"1 + 10 * n_rows div {limits.TASK_ROWS.for_session_of(facts)}"
+    sightings = with_header(facts, placed).selectExpr(
+        *_POSITION, "last_position", f"pmod(xxhash64(item), {n_parts}) AS part", "item"
     )
+    return spread(sightings, [*DATABASE, "part"], n_rows)
 
 
 def grant_timeline(history: History) -> DataFrame:
@@ -98,11 +122,11 @@ def grant_runs(history: History, snapshots: DataFrame) -> DataFrame:
     The end is exclusive, and ``first_position`` is where the grant's first run began. The window sees
     only one grant's transitions within one database.
     """
-    in_time = f"OVER (PARTITION BY {', '.join([*DATABASE, *GRANT])} ORDER BY position)"
-    changes = transitions(history.permissions, snapshots, GRANT).selectExpr(
+    in_time = f"OVER (PARTITION BY {', '.join(DATABASE)}, part, item ORDER BY position)"
+    changes = _packed_transitions(history.permissions, snapshots, GRANT).selectExpr(
         "*", f"lead(position) {in_time} AS end_position", f"min(position) {in_time} AS first_position"
     )
-    return changes.where("is_held").drop("is_held")
+    return unpacked(changes.where("is_held").drop("is_held", "part"), "item", GRANT)
 
 
 def grant_validity_periods(history: History) -> DataFrame:

@@ -2,15 +2,18 @@
 
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
-from grantbook import Catalog
+from grantbook import Catalog, History
+from grantbook.functions.expressions import packed, unpacked
 from grantbook.functions.joins import lookup_join
+from grantbook.mining import removal_risk
 from grantbook.operators import implied
 from grantbook.scratch import materialize
 from tests.checks import rows
-from tests.fleets import Fleet, fill_with_odd_rows
+from tests.fleets import Fleet, day, fill_with_odd_rows
 
 
 @pytest.fixture
@@ -73,3 +76,24 @@ def test_permission_changes_are_decided_without_storing_what_each_pair_holds(spa
     assert not stored & {"own", "held"}
     assert len(found) == len(set(found))
     assert set() < {row for row in everything if row[4] == row[-1]} <= set(found) < everything
+
+
+def test_packed_texts_come_back_as_they_were(spark):
+    # Made-up names that imitate the packing's own marks.
+    texts = [None, "", "n", "\x1f", "\x1b", "\x1bn", "\x1bs", "\x1be", "\x1b\x1f", "é "]
+    pairs = spark.createDataFrame(list(product(texts, texts)), "a string, b string")
+    assert rows(unpacked(pairs.selectExpr(f"{packed(['a', 'b'])} AS item"), "item", ["a", "b"])) == rows(pairs)
+
+
+def test_grants_are_repeated_for_their_snapshots_only_after_the_last_shuffle(spark, fleet, shuffles_of):
+    for n in range(70):
+        fleet.header(n, day(n))
+        fleet.grant(n, "clerks", "CONNECT")
+        fleet.user(n, "ann", disabled=n >= 65)
+        if 60 <= n < 68:
+            fleet.grant(n, "ann", "SELECT", "sales")
+    observations = removal_risk.grant_observations(History.read(spark, fleet.write()))
+    assert not any({"snapshot_id", "permission_name"} <= columns for columns in shuffles_of(observations))
+    assert rows(observations.where("user_name = 'ann'"), "snapshot_id", "grantee", "removed") == [
+        (n, "disabled" if n >= 65 else "U", n == 67) for n in range(60, 68)
+    ]
