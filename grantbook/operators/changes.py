@@ -23,6 +23,8 @@ from grantbook.sources.tables import History
 
 _BLOCK = 62
 _POSITION = (*DATABASE, "position")
+# Most transitions only mark the start or the end of a database's history.
+_HAS_NEIGHBOURS = "position BETWEEN 2 AND last_position"
 
 
 def transitions(facts: DataFrame, snapshots: DataFrame, item: Sequence[str]) -> DataFrame:
@@ -106,7 +108,7 @@ def _between_snapshots(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
     previous = snapshots.selectExpr(
         *DATABASE, "position + 1 AS position", "snapshot_id AS previous_snapshot_id", "capture_date AS previous_date"
     )
-    paired = join_on(changes, join_on(snapshots, previous, _POSITION), _POSITION)
+    paired = join_on(changes.where(_HAS_NEIGHBOURS), join_on(snapshots, previous, _POSITION), _POSITION)
     return paired.selectExpr("*", "if(is_held, 'added', 'removed') AS change")
 
 

@@ -10,7 +10,7 @@ from grantbook import Catalog, History
 from grantbook.functions.expressions import packed, unpacked
 from grantbook.functions.joins import lookup_join
 from grantbook.mining import removal_risk
-from grantbook.operators import implied
+from grantbook.operators import changes, implied
 from grantbook.scratch import materialize
 from tests.checks import rows
 from tests.fleets import Fleet, day, fill_with_odd_rows
@@ -97,3 +97,10 @@ def test_grants_are_repeated_for_their_snapshots_only_after_the_last_shuffle(spa
     assert rows(observations.where("user_name = 'ann'"), "snapshot_id", "grantee", "removed") == [
         (n, "disabled" if n >= 65 else "U", n == 67) for n in range(60, 68)
     ]
+
+
+def test_the_start_and_end_of_a_history_are_dropped_before_changes_are_shuffled(spark, odd, monkeypatch):
+    history, joined, join = History.read(spark, odd), [], changes.join_on
+    monkeypatch.setattr(changes, "join_on", lambda left, *rest: joined.append(left) or join(left, *rest))
+    [(n_changes,)] = rows(changes.change_counts(history), "sum(n_grants + n_roles)")
+    assert [left.count() for left in joined if "is_held" in left.columns] == [n_changes]
