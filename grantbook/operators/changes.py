@@ -33,17 +33,21 @@ def transitions(facts: DataFrame, snapshots: DataFrame, item: Sequence[str]) ->
     An item in a database's first snapshot appears at position 1, and one in its last snapshot goes
     missing one past the ``last_position``, so the two kinds always alternate.
     """
-    return unpacked(_packed_transitions(facts, snapshots, item).drop("part"), "item", item)
+    return unpacked(_packed_transitions(_as_items(facts, item), snapshots).drop("part"), "item", item)
 
 
-def _packed_transitions(facts: DataFrame, snapshots: DataFrame, item: Sequence[str]) -> DataFrame:
+def _as_items(facts: DataFrame, item: Sequence[str]) -> DataFrame:
+    return facts.selectExpr("snapshot_id", f"{packed(item)} AS item")
+
+
+def _packed_transitions(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """:func:`transitions` with each ``item`` as one text, partitioned by database and ``part``.
 
     The snapshots that hold an item are collected as the bits of a long, 62 positions to a block. That
     takes one aggregation, and no sort or self-join of the facts. Bit 0 repeats the last position of the
     block before, so that every position can be compared with its predecessor.
     """
-    sightings = _by_database(facts.selectExpr("snapshot_id", f"{packed(item)} AS item"), snapshots).selectExpr(
+    sightings = _by_database(facts, snapshots).selectExpr(
         "*", f"explode(sequence((position - 1) div {_BLOCK}, position div {_BLOCK})) AS block"
     )
     key = [*DATABASE, "part", "item", "last_position"]
@@ -125,7 +129,7 @@ def grant_runs(history: History, snapshots: DataFrame) -> DataFrame:
     only one grant's transitions within one database.
     """
     in_time = f"OVER (PARTITION BY {', '.join(DATABASE)}, part, item ORDER BY position)"
-    changes = _packed_transitions(history.permissions, snapshots, GRANT).selectExpr(
+    changes = _packed_transitions(_as_items(history.permissions, GRANT), snapshots).selectExpr(
         "*", f"lead(position) {in_time} AS end_position", f"min(position) {in_time} AS first_position"
     )
     return unpacked(changes.where("is_held").drop("is_held", "part"), "item", GRANT)
@@ -152,17 +156,17 @@ def unchanged_snapshots(history: History) -> DataFrame:
     Rows are compared by value, not by checksum.
     """
     snapshots = timeline(history.headers)
-    changed = union_all(
-        transitions(history.table(table), snapshots, column_names(schema)[1:]).selectExpr(*_POSITION)
-        for table, schema in FACT_TABLES.items()
+    facts = union_all(
+        _as_items(history.table(table), [str(number), *column_names(schema)[1:]])
+        for number, (table, schema) in enumerate(FACT_TABLES.items())
     )
+    changed = _packed_transitions(facts, snapshots).where(_HAS_NEIGHBOURS)
     repeats = join_on(snapshots.where("position > 1"), changed, _POSITION, "anti")
     # Position and count rise together along an unbroken run of repeats, so their difference names the run.
     repeats = number_rows(repeats, DATABASE, ["position"], "nth").selectExpr("*", "position - nth AS run")
     run = [*DATABASE, "run"]
     originals = join_on(aggregate(repeats, run, position="min(position) - 1"), snapshots, _POSITION)
     repeats = join_on(repeats, originals.selectExpr(*run, "snapshot_id AS same_as_snapshot_id"), run)
-    facts = union_all(history.table(table).selectExpr("snapshot_id") for table in FACT_TABLES)
     sizes = aggregate(facts, ["snapshot_id"], n_rows="count(*)")
     return join_on(repeats, sizes, ["snapshot_id"], "left").selectExpr(
         *HEADER, "same_as_snapshot_id", "coalesce(n_rows, 0) AS n_rows"

@@ -104,3 +104,14 @@ def test_the_start_and_end_of_a_history_are_dropped_before_changes_are_shuffled(
     monkeypatch.setattr(changes, "join_on", lambda left, *rest: joined.append(left) or join(left, *rest))
     [(n_changes,)] = rows(changes.change_counts(history), "sum(n_grants + n_roles)")
     assert [left.count() for left in joined if "is_held" in left.columns] == [n_changes]
+
+
+def test_all_fact_tables_are_compared_in_one_pass_and_byte_for_byte(spark, fleet, shuffles_of, monkeypatch):
+    for n, sid in enumerate([b"\xff", b"\xff", b"\xfe", b"\xf0\x1f", b"\xf0\x1bs", b"", None, None]):
+        fleet.header(n, day(n))
+        fleet.user(n, "ann", sid=sid)
+    seen, number = [], changes.number_rows
+    monkeypatch.setattr(changes, "number_rows", lambda table, *rest: seen.append(table) or number(table, *rest))
+    unchanged = changes.unchanged_snapshots(History.read(spark, fleet.write()))
+    assert rows(unchanged, "snapshot_id", "same_as_snapshot_id", "n_rows") == [(1, 0, 1), (7, 6, 1)]
+    assert sum(bool(columns & {"item", "user_name", "role_name"}) for columns in shuffles_of(seen[0])) == 2
