@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate, name_key, union_all
 from grantbook.functions.joins import join_on
+from grantbook.functions.partitions import spread
 from grantbook.operators.snapshots import current, current_snapshots, with_header
 from grantbook.scratch import materialize
 from grantbook.sources.schemas import DATABASE, ENTRY, GRANT, HEADER, SERVER_SNAPSHOT, USER
@@ -57,7 +58,12 @@ def current_permissions(history: History) -> DataFrame:
 
 def distinct_grants(history: History) -> DataFrame:
     """Each snapshot's distinct grants, with its header's columns."""
-    return with_header(history.permissions, history.headers).selectExpr(*HEADER, *GRANT).distinct()
+    return _distinct(with_header(history.permissions, history.headers).selectExpr(*HEADER, *GRANT), history)
+
+
+def _distinct(grants: DataFrame, history: History) -> DataFrame:
+    """The newest snapshots lie in a few files and hardly repeat a row, so they are spread before they are compared."""
+    return spread(grants, [*USER, "schema_name"], history.permissions.count()).distinct()
 
 
 def current_server_permissions(history: History) -> DataFrame:

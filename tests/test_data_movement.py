@@ -6,11 +6,11 @@ from itertools import product
 
 import pytest
 
-from grantbook import Catalog, History
+from grantbook import Catalog, History, limits
 from grantbook.functions.expressions import packed, unpacked
 from grantbook.functions.joins import lookup_join
 from grantbook.mining import removal_risk
-from grantbook.operators import changes, implied
+from grantbook.operators import changes, implied, reports
 from grantbook.scratch import materialize
 from tests.checks import rows
 from tests.fleets import Fleet, day, fill_with_odd_rows
@@ -115,3 +115,22 @@ def test_all_fact_tables_are_compared_in_one_pass_and_byte_for_byte(spark, fleet
     unchanged = changes.unchanged_snapshots(History.read(spark, fleet.write()))
     assert rows(unchanged, "snapshot_id", "same_as_snapshot_id", "n_rows") == [(1, 0, 1), (7, 6, 1)]
     assert sum(bool(columns & {"item", "user_name", "role_name"}) for columns in shuffles_of(seen[0])) == 2
+
+
+@pytest.fixture
+def one_large_snapshot(spark, fleet, configure):
+    configure(limits.TASK_ROWS.setting, 100)
+    fleet.header(1, day(1))
+    for n in [*range(1_000), 0]:
+        fleet.grant(1, "ann", "SELECT", f"schema {n // 2}", f"table {n}")
+    return History.read(spark, fleet.write())
+
+
+def most_rows_of_a_task(result):
+    return max(Counter(rows(result, "spark_partition_id()")).values())
+
+
+def test_the_grants_of_one_file_and_grantee_are_made_distinct_in_many_tasks(one_large_snapshot):
+    grants = reports.distinct_grants(one_large_snapshot)
+    assert grants.count() == 1_000
+    assert most_rows_of_a_task(grants) < 200
