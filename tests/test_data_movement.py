@@ -134,3 +134,10 @@ def test_the_grants_of_one_file_and_grantee_are_made_distinct_in_many_tasks(one_
     grants = reports.distinct_grants(one_large_snapshot)
     assert grants.count() == 1_000
     assert most_rows_of_a_task(grants) < 200
+
+
+def test_the_changes_of_one_large_database_are_found_in_many_tasks(one_large_snapshot):
+    snapshots = changes.grant_timeline(one_large_snapshot)
+    found = changes.transitions(one_large_snapshot.permissions, snapshots, ["user_name", "object_name"])
+    assert found.where("is_held").count() == 1_000
+    assert most_rows_of_a_task(found.where("is_held")) < 300
