@@ -139,8 +139,11 @@ def grant_validity_periods(history: History) -> DataFrame:
     """The history condensed to one row per period in which a grant was held; ``valid_to`` is null if it is."""
     snapshots = grant_timeline(history)
     ends = snapshots.selectExpr(*DATABASE, "position AS end_position", "capture_date AS valid_to")
-    started = join_on(grant_runs(history, snapshots), snapshots, _POSITION)
-    return join_on(started, ends, [*DATABASE, "end_position"], "left").selectExpr(
+    runs = materialize(grant_runs(history, snapshots))
+    # Most runs last to this day, and have no end to look up.
+    ended = join_on(runs.where("end_position <= last_position"), ends, [*DATABASE, "end_position"])
+    periods = union_all([runs.where("end_position > last_position"), ended])
+    return join_on(periods, snapshots, _POSITION).selectExpr(
         *DATABASE,
         *GRANT,
         "snapshot_id AS first_snapshot_id",

@@ -141,3 +141,15 @@ def test_the_changes_of_one_large_database_are_found_in_many_tasks(one_large_sna
     found = changes.transitions(one_large_snapshot.permissions, snapshots, ["user_name", "object_name"])
     assert found.where("is_held").count() == 1_000
     assert most_rows_of_a_task(found.where("is_held")) < 300
+
+
+def test_only_periods_that_have_ended_look_up_their_end(spark, odd, monkeypatch):
+    history, joined, join = History.read(spark, odd), {}, changes.join_on
+
+    def noting_join(left, right, keys, *rest):
+        joined[keys[-1]] = left
+        return join(left, right, keys, *rest)
+
+    monkeypatch.setattr(changes, "join_on", noting_join)
+    [(n_ended, n_periods)] = rows(changes.grant_validity_periods(history), "count(valid_to)", "count(*)")
+    assert joined["end_position"].count() == n_ended < n_periods
