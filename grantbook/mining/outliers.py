@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.expressions import aggregate, name_key, row_hash, union_all
-from grantbook.functions.joins import join_on
+from grantbook.functions.joins import join_on, lookup_join
 from grantbook.functions.numbering import number_rows
+from grantbook.functions.partitions import spread
 from grantbook.mining.access import ITEM, access_items, find_teams
 from grantbook.operators.snapshots import current_snapshots, usable, with_header, within
 from grantbook.scratch import materialize
@@ -23,9 +24,10 @@ _DETAILS = (
     "if(object_name IS NULL, 1, 0.8D) AS reach",
 )
 # Who can be a user's peers, closest first, and by what they are compared. Namesakes have other securables.
-_CIRCLES = f"""stack(3, 1, xxhash64(1, snapshot_id, team), item,
-                        2, xxhash64(2, {name_key("user_name")}), kind,
-                        3, xxhash64(3, snapshot_id), item) AS (closeness, circle, trait)"""
+_CIRCLES = f"""stack(3, 1, xxhash64(1, snapshot_id, team), n_items,
+                        2, xxhash64(2, {name_key("user_name")}), n_kinds,
+                        3, xxhash64(3, snapshot_id), n_items) AS (closeness, circle, n_traits)"""
+_TRAIT = "if(closeness = 2, kind, item) AS trait"
 # How much an item counts if its user has no past, and if it was held before.
 _NEWCOMER, _SETTLED = 0.9, 0.7
 _SURPRISE_SHARE = 0.8
@@ -53,15 +55,16 @@ def unusual_access_scores(history: History, lookback_days: int = 30) -> DataFram
     """
     newest = within(history, _with_baseline(history, lookback_days))
     items = materialize(access_items(newest, *_DETAILS))
-    shares, peer_distances = _against_peers(items)
+    kinds = materialize(items.selectExpr(*USER, "kind").distinct())
+    shares, peer_distances = _against_peers(items, kinds)
     compared = materialize(_against_past(history, newest.headers, items))
     past = aggregate(
         compared, USER, n_gained="count_if(NOT was_held)", n_lost="count_if(NOT is_held)", n_ever="count(*)"
     ).where("n_gained < n_ever")
 
     users = newest.users.selectExpr(*USER).distinct()
-    weighed = join_on(_weighed(items, users.count()), shares, [*USER, "item"])
-    surprises = _surprises(join_on(weighed, join_on(compared, past, USER, "semi"), [*USER, "item"], "left"))
+    known = join_on(compared.where("is_held"), past, USER, "semi")
+    surprises = _surprises(union_all([_weighed(items, kinds, users.count()), shares, known]), 3 * items.count())
     for measures in (peer_distances, past, surprises):
         users = join_on(users, measures, USER, "left")
     users = users.fillna(0, ["n_items", "n_peers", "peer_distance", "surprise"])
@@ -90,25 +93,29 @@ def _with_baseline(history: History, lookback_days: int) -> DataFrame:
     return join_on(newest, baselines, DATABASE, "left")
 
 
-def _against_peers(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``peer_share`` of each user's items, and each user's distance from its peers.
+def _against_peers(items: DataFrame, kinds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``peer_share`` of the items of each user who has peers, and each such user's distance from them.
 
-    Overlap and union are summed over all peers from their circle's counts, so no users are paired.
+    Overlap and union are summed over all peers from their circle's counts, so no users are paired. Circles are
+    chosen by their sizes alone, and traits are counted only in those that somebody has chosen.
     """
-    traits = materialize(join_on(items, find_teams(items), USER)).selectExpr(*USER, "item", _CIRCLES)
-    held = traits.drop("item").distinct()
-    holders = aggregate(held, ["circle", "trait"], n_others="count(*) - 1")
-    members = materialize(aggregate(held, [*USER, "closeness", "circle"], n_traits="count(*)"))
+    users = materialize(join_on(find_teams(items), aggregate(kinds, USER, n_kinds="count(*)"), USER))
+    members = users.selectExpr(*USER, _CIRCLES)
     circles = aggregate(members, ["circle"], n_peers="count(*) - 1", circle_traits="sum(n_traits)")
     candidates = join_on(members, circles.where("n_peers > 0"), ["circle"])
     closest = aggregate(candidates, USER, chosen="min(struct(closeness, circle, n_traits, n_peers, circle_traits))")
-    closest = closest.selectExpr(*USER, "chosen.*")
+    closest = materialize(closest.selectExpr(*USER, "chosen.*"))
 
-    counted = join_on(join_on(traits, closest, [*USER, "closeness", "circle"]), holders, ["circle", "trait"])
-    counted = materialize(counted)
-    overlaps = aggregate(counted.drop("item").distinct(), closest.columns, overlap="sum(n_others)")
-    shares = join_on(items.selectExpr(*USER, "item"), counted, [*USER, "item"], "left")
-    return shares.selectExpr(*USER, "item", "coalesce(n_others / n_peers, 0) AS peer_share"), overlaps.selectExpr(
+    peers = materialize(join_on(members.drop("n_traits"), closest, ["circle"], "semi"))
+    held = union_all(
+        [join_on(items, peers.where("closeness <> 2"), USER), join_on(kinds, peers.where("closeness = 2"), USER)]
+    )
+    holders = aggregate(held, ["circle", _TRAIT], n_others="count(*) - 1").where("n_others > 0")
+    traits = join_on(items, closest, USER).selectExpr(*USER, "circle", "n_peers", "item", _TRAIT)
+    shared = materialize(join_on(traits, holders, ["circle", "trait"]).drop("circle"))
+    sums = aggregate(shared.selectExpr(*USER, "trait", "n_others").distinct(), USER, overlap="sum(n_others)")
+    overlaps = join_on(closest, sums, USER, "left").fillna(0, ["overlap"])
+    return shared.selectExpr(*USER, "item", "n_others / n_peers AS peer_share"), overlaps.selectExpr(
         *USER,
         "elt(closeness, 'team', 'namesakes', 'database') AS peer_group",
         "n_peers",
@@ -116,16 +123,23 @@ def _against_peers(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _weighed(items: DataFrame, n_users: int) -> DataFrame:
+def _weighed(items: DataFrame, kinds: DataFrame, n_users: int) -> DataFrame:
     """``items`` with a ``weight`` that nears 1 if nobody else has the item, nor anything of its kind."""
-    kinds = aggregate(items.selectExpr(*USER, "kind").distinct(), ["kind"], n_in_fleet="count(*)")
-    counted = join_on(join_on(items, kinds, ["kind"]), aggregate(items, ITEM, n_in_database="count(*)"), ITEM)
+    in_fleet = materialize(aggregate(kinds, ["kind"], n_in_fleet="count(*)"))
+    common = aggregate(items, ITEM, n_in_database="count(*)").where("n_in_database > 1")
+    counted = join_on(lookup_join(items, in_fleet, ["kind"]), common, ITEM, "left").fillna(1, ["n_in_database"])
     rarity = f"reach * (2 * (1 - log({n_users + 2}, n_in_fleet)) + 1 / n_in_database) / 3"
     return counted.selectExpr(*USER, "item", "description", f"if(gives_control, 1, {rarity}) AS weight")
 
 
-def _surprises(items: DataFrame) -> DataFrame:
-    """``was_held`` is null for the items of a user without a past."""
+def _surprises(aspects: DataFrame, n_rows: int) -> DataFrame:
+    """Each item has a row with its ``weight``, and may have one with its ``peer_share`` and one with ``was_held``.
+
+    The last is missing for a user without a past. One shuffle by user both joins these rows and sums them up.
+    """
+    measures = ("weight", "description", "peer_share", "was_held")
+    by_user = spread(aspects.selectExpr(*USER, "item", *measures), USER, n_rows)
+    items = aggregate(by_user, [*USER, "item"], **{name: f"max({name})" for name in measures}).fillna(0, ["peer_share"])
     age = f"CASE was_held WHEN false THEN 1 WHEN true THEN {_SETTLED} ELSE {_NEWCOMER} END"
     return aggregate(
         items.selectExpr("*", f"(1 - peer_share) * weight * {age} AS oddness"),

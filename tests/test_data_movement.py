@@ -9,7 +9,7 @@ import pytest
 from grantbook import Catalog, History, limits
 from grantbook.functions.expressions import packed, unpacked
 from grantbook.functions.joins import lookup_join
-from grantbook.mining import removal_risk
+from grantbook.mining import outliers, removal_risk
 from grantbook.operators import changes, implied, reports
 from grantbook.scratch import materialize
 from tests.checks import rows
@@ -153,3 +153,21 @@ def test_only_periods_that_have_ended_look_up_their_end(spark, odd, monkeypatch)
     monkeypatch.setattr(changes, "join_on", noting_join)
     [(n_ended, n_periods)] = rows(changes.grant_validity_periods(history), "count(valid_to)", "count(*)")
     assert joined["end_position"].count() == n_ended < n_periods
+
+
+def test_items_are_not_copied_to_circles_that_nobody_is_compared_with(spark, fleet, monkeypatch):
+    fleet.header(1, day(1))
+    for name in ["ann", "bob"]:
+        fleet.user(1, name)
+        for n in range(10):
+            fleet.grant(1, name, "SELECT", f"schema {n}")
+    grouped, group = [], outliers.aggregate
+
+    def noting_aggregate(table, keys, **measures):
+        grouped.append(table)
+        return group(table, keys, **measures)
+
+    monkeypatch.setattr(outliers, "aggregate", noting_aggregate)
+    scores = outliers.unusual_access_scores(History.read(spark, fleet.write()))
+    assert rows(scores, "peer_group", "n_items", "score") == [("team", 10, 0)] * 2
+    assert max(table.count() for table in grouped if "circle" in table.columns) == 20
