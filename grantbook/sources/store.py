@@ -133,8 +133,15 @@ class TableStore:
         self.version, self._segments, self.marks = state["version"], listed, state["marks"]
 
     def upsert(self, staged: Mapping[str, str], replacing: DataFrame) -> None:
-        """Commit one staged segment per table, in place of the stored rows that match ``replacing``."""
-        self.commit(run_together(self.spark, lambda table: self._merged(table, staged[table], replacing), staged))
+        """Commit one staged segment per table, in place of the stored rows that match ``replacing``.
+
+        A large segment is committed as it was written, and cut up only when some of its rows are first replaced.
+        """
+
+        def merged(table: str) -> list[str]:
+            return self._evened(table, self.stage_without(table, replacing) + self._measured(table, [staged[table]]))
+
+        self.commit(run_together(self.spark, merged, staged))
 
     def unused_segments(self) -> list[str]:
         """Segments that were replaced or never committed, including any plain tables that the store began with.
@@ -215,11 +222,11 @@ class TableStore:
         kept = self.segments(table) if replacing is None else self.stage_without(table, replacing)
         return self._evened(table, kept + added, added)
 
-    def _evened(self, table: str, segments: list[str], added: list[str]) -> list[str]:
+    def _evened(self, table: str, segments: list[str], added: Sequence[str] = ()) -> list[str]:
         """``segments``, with the newly ``added`` ones cut up if they are large, and too many small ones joined up."""
         usual = self._usual_rows(segments)
         small = [each for each, extent in self.extents(segments).items() if 0 < 2 * extent.n_rows < usual]
-        oversized = added if self._n_rows(added) >= 2 * usual else []
+        oversized = list(added) if self._n_rows(added) >= 2 * usual else []
         uneven = oversized + (small if len(small) > self._max_segments else [])
         return self._replaced(table, segments, uneven, self.read(table, uneven))
 

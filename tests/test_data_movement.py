@@ -12,6 +12,7 @@ from grantbook.functions.joins import lookup_join
 from grantbook.mining import outliers, removal_risk
 from grantbook.operators import changes, implied, reports
 from grantbook.scratch import materialize
+from grantbook.sources.store import TableStore
 from tests.checks import rows
 from tests.fleets import Fleet, day, fill_with_odd_rows
 
@@ -171,3 +172,16 @@ def test_items_are_not_copied_to_circles_that_nobody_is_compared_with(spark, fle
     scores = outliers.unusual_access_scores(History.read(spark, fleet.write()))
     assert rows(scores, "peer_group", "n_items", "score") == [("team", 10, 0)] * 2
     assert max(table.count() for table in grouped if "circle" in table.columns) == 20
+
+
+def test_an_upsert_writes_its_rows_once_and_cuts_them_up_when_some_are_replaced(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), {"plans": "request_id bigint, seq bigint"}, segment_rows=100)
+    first = spark.range(1_000).selectExpr("id AS request_id", "1L AS seq")
+    segment = store.stage("plans", first)
+    store.upsert({"plans": segment}, first.select("request_id"))
+    assert store.segments("plans") == [segment]
+
+    again = first.where("request_id = 7").selectExpr("request_id", "2L AS seq")
+    store.upsert({"plans": store.stage("plans", again)}, again.select("request_id"))
+    assert len(store.segments("plans")) >= 10
+    assert rows(store.read("plans")) == [(n, 2 if n == 7 else 1) for n in range(1_000)]
