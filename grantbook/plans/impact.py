@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, name_key, union_all
+from grantbook.functions.expressions import aggregate, name_key, packed, union_all
 from grantbook.functions.joins import flag_matches, join_on, salted_join
+from grantbook.functions.partitions import spread
 from grantbook.operators.capture import of_databases
 from grantbook.operators.drift import ACCESS_KIND, live_holdings
 from grantbook.operators.logins import login_identities
@@ -36,13 +37,21 @@ def pending_changes(catalog: Catalog, history: History, requests: DataFrame) ->
 
 
 def missing_items(batch: TaskBatch, destinations: Catalog) -> DataFrame:
-    """What the tasks of a batch script and the catalog of their ``destinations`` lacks."""
-    compared = ["if(kind = 'login', NULL, database_name)", "role_type", *_ITEM]
-    keys = {f"key_{index}": name_key(text) for index, text in enumerate(compared)}
+    """What the tasks of a batch script and the catalog of their ``destinations`` lacks.
+
+    Both sides are shuffled once, by principal and schema, and the other names get their keys only afterwards.
+    """
     sides = side_by_side(batch.tasks.sparkSession, lambda: _scripted_items(batch), lambda: _live_items(destinations))
-    scripted, live = (items.selectExpr("*", *(f"{key} AS {name}" for name, key in keys.items())) for items in sides)
-    missing = join_on(scripted, live, ["server_name", "kind", *keys], "anti")
-    return missing.selectExpr("request_id", *DATABASE, "kind", *_ITEM).distinct()
+    shown = ["request_id", *DATABASE, "kind", *_ITEM]
+    marked = (items.selectExpr("*", f"{is_live} AS is_live") for items, is_live in zip(sides, [False, True]))
+    both = materialize(union_all(marked).selectExpr(*shown, "role_type", "is_live"))
+    routed = both.selectExpr("*", f"hash(server_name, {name_key('principal')}, {name_key('schema_name')}) AS route")
+    compared = ["if(kind = 'login', NULL, database_name)", "role_type", *_ITEM]
+    key = packed(["server_name", "kind", *map(name_key, compared)])
+    checked = spread(routed, ["route"], both.count()).selectExpr(
+        "*", f"max(is_live) OVER (PARTITION BY route, {key}) AS is_present"
+    )
+    return checked.where("NOT is_present").selectExpr("route", *shown).distinct().drop("route")
 
 
 def _scripted_items(batch: TaskBatch) -> DataFrame:

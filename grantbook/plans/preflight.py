@@ -112,12 +112,14 @@ def _failing_access(live: Catalog, pending: DataFrame, failing_users: DataFrame)
     new_roles = pending.where("kind = 'role'").selectExpr("request_id", "name_key AS role_key")
 
     access = pending.where("kind NOT IN ('login', 'user', 'role')")
-    access = access.selectExpr("*", f"{name_key('role_name')} AS role_key", *_SECURABLE_KEYS.values())
-    access = flag_matches(access, failing_users, _PRINCIPAL, "user_fails")
-    access = flag_matches(access, roles, [*_DESTINATION, "role_key"], "has_role")
-    access = flag_matches(access, new_roles, ["request_id", "role_key"], "gets_role")
-    access = flag_matches(access, securables, [*_DESTINATION, *_SECURABLE_KEYS], "has_securable")
-    return access.selectExpr(
+    memberships = access.where("kind = 'membership'").selectExpr("*", f"{name_key('role_name')} AS role_key")
+    memberships = flag_matches(memberships, failing_users, _PRINCIPAL, "user_fails")
+    memberships = flag_matches(memberships, roles, [*_DESTINATION, "role_key"], "has_role")
+    memberships = flag_matches(memberships, new_roles, ["request_id", "role_key"], "gets_role")
+    grants = flag_matches(access.where("kind <> 'membership'"), failing_users, _PRINCIPAL, "user_fails")
+    grants = grants.selectExpr("*", *_SECURABLE_KEYS.values())
+    grants = flag_matches(grants, securables, [*_DESTINATION, *_SECURABLE_KEYS], "has_securable")
+    return union_all([memberships, grants]).selectExpr(
         "*",
         """CASE WHEN user_fails THEN 'missing_principal'
                 WHEN kind = 'membership' AND NOT (has_role OR gets_role) THEN 'missing_role'

@@ -11,8 +11,10 @@ from grantbook.functions.expressions import packed, unpacked
 from grantbook.functions.joins import lookup_join
 from grantbook.mining import outliers, removal_risk
 from grantbook.operators import changes, implied, reports
+from grantbook.plans import impact
 from grantbook.scratch import materialize
 from grantbook.sources.store import TableStore
+from grantbook.sources.tables import read_requests
 from tests.checks import rows
 from tests.fleets import Fleet, day, fill_with_odd_rows
 
@@ -185,3 +187,8 @@ def test_an_upsert_writes_its_rows_once_and_cuts_them_up_when_some_are_replaced(
     store.upsert({"plans": store.stage("plans", again)}, again.select("request_id"))
     assert len(store.segments("plans")) >= 10
     assert rows(store.read("plans")) == [(n, 2 if n == 7 else 1) for n in range(1_000)]
+
+
+def test_scripted_and_live_items_are_compared_in_one_shuffle(spark, odd, shuffles_of):
+    pending = impact.pending_changes(Catalog.read(spark, odd), History.read(spark, odd), read_requests(spark, odd))
+    assert sum("kind" in columns for columns in shuffles_of(pending)) == 1
