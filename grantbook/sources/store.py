@@ -118,6 +118,10 @@ class TableStore:
         segment = self.stage(table, rows)
         return self._merged(table, segment, self.read(table, [segment]).selectExpr(*key) if key else None)
 
+    def stage_append(self, table: str, rows: DataFrame) -> list[str]:
+        """The segments of a table that only grows, with ``rows`` added. They are written once and not cut up."""
+        return self._evened(table, self.segments(table) + self._measured(table, [self.stage(table, rows)]))
+
     def commit(self, segments: Mapping[str, list[str]], marks: Mapping[str, Any] | None = None) -> None:
         """Publish new segment lists for some tables, and new values for some marks, in one step."""
         listed = {**self._segments, **segments}

@@ -36,7 +36,7 @@ def answer_apply_requests(
     """Append the executable statements of each apply request, planned from the history of that moment."""
 
     def append(requests: DataFrame) -> dict[str, list[str]]:
-        return {"plans": store.stage_merge("plans", executable_statements(read_history(), requests))}
+        return {"plans": store.stage_append("plans", executable_statements(read_history(), requests))}
 
     requests = read_arrivals(store.spark, request_inbox, "access_requests", pace)
     return start(of_type(requests, "apply"), store, append, pace)

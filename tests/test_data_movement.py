@@ -15,8 +15,9 @@ from grantbook.plans import impact
 from grantbook.scratch import materialize
 from grantbook.sources.store import TableStore
 from grantbook.sources.tables import read_requests
+from grantbook.streaming import requests
 from tests.checks import rows
-from tests.fleets import Fleet, day, fill_with_odd_rows
+from tests.fleets import Fleet, day, fill_with_odd_rows, write_table
 
 
 @pytest.fixture
@@ -192,3 +193,18 @@ def test_an_upsert_writes_its_rows_once_and_cuts_them_up_when_some_are_replaced(
 def test_scripted_and_live_items_are_compared_in_one_shuffle(spark, odd, shuffles_of):
     pending = impact.pending_changes(Catalog.read(spark, odd), History.read(spark, odd), read_requests(spark, odd))
     assert sum("kind" in columns for columns in shuffles_of(pending)) == 1
+
+
+def test_streamed_plans_are_written_once(spark, one_large_snapshot, fleet, tmp_path):
+    for _ in range(3):
+        fleet.request("apply", "shop")
+    fleet.user(1, "ann")
+    data, inbox = fleet.write(), tmp_path / "inbox"
+    write_table(inbox / "1.parquet", "access_requests", fleet.rows["access_requests"])
+    schemas = requests.open_apply_plans(spark, str(tmp_path / "plans")).schemas
+    store = TableStore(spark, str(tmp_path / "plans"), schemas, segment_rows=100)
+    stream = requests.answer_apply_requests(store, str(inbox), lambda: History.read(spark, data))
+    stream.processAllAvailable()
+    stream.stop()
+    assert store.read("plans").count() > 3_000
+    assert store.unused_segments() == []
