@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantbook.functions.expressions import aggregate, name_key, week_of
-from grantbook.functions.joins import flag_matches, join_on, salted_join
-from grantbook.operators.reports import count_holdings, holdings
+from grantbook.functions.expressions import aggregate, name_key, packed, week_of
+from grantbook.functions.joins import flag_matches, join_on, lookup_join, salted_join
+from grantbook.operators.reports import holdings
 from grantbook.operators.snapshots import current, timeline, with_header
 from grantbook.plans.apply import apply_tasks
 from grantbook.plans.batch import TaskBatch
@@ -14,10 +14,11 @@ from grantbook.plans.removal import login_removals
 from grantbook.plans.requests import DATABASE_KEY, USER_KEY, of_type
 from grantbook.plans.restore import restore_tasks
 from grantbook.scratch import materialize
-from grantbook.sources.schemas import DATABASE, HEADER
+from grantbook.sources.schemas import DATABASE, ENTRY, HEADER
 from grantbook.sources.tables import Catalog, History
 
 _PERSON = ("server_name", "user_key")
+_HOLDER = ("snapshot_id", "user_key")
 _EITHER_NAME = f"explode(array({name_key('user_name')}, {name_key('login_name')})) AS user_key"
 
 
@@ -26,6 +27,7 @@ def access_at_request_time(history: History, requests: DataFrame) -> DataFrame:
 
     This is an as-of join. A snapshot is in force until its successor is captured, and is filed under
     each week of that time, so a request meets the snapshots of its own week and not the whole history.
+    Which snapshots matter for a user is settled on names alone, and only their roles and grants are counted.
     """
     asked = _people(of_type(requests, "clone", "remove_login"))
     spans = aggregate(asked, _PERSON, first_at="min(requested_at)", last_at="max(requested_at)")
@@ -33,15 +35,22 @@ def access_at_request_time(history: History, requests: DataFrame) -> DataFrame:
     snapshots = timeline(history.headers)
     successors = snapshots.selectExpr(*DATABASE, "position - 1 AS position", "capture_date AS replaced_at")
     in_force = materialize(join_on(snapshots, successors, [*DATABASE, "position"], "left"))
-    held = join_on(with_header(holdings(history), in_force).selectExpr("*", USER_KEY), spans, _PERSON).selectExpr(
+    held = holdings(history).selectExpr(
+        "snapshot_id",
+        USER_KEY,
+        "role_name IS NOT NULL AS is_role",
+        "class_desc IS NOT NULL AS is_grant",
+        f"{packed(['role_name', *ENTRY])} AS item",
+    )
+    periods = join_on(with_header(held.selectExpr(*_HOLDER).distinct(), in_force), spans, _PERSON).selectExpr(
         "*",
         "greatest(capture_date, first_at) AS needed_from",
         "least(replaced_at, last_at) AS needed_until",
     )
-    counts = count_holdings(
-        held.where("needed_from <= needed_until"),
-        [*HEADER, "user_key", "replaced_at", "needed_from", "needed_until"],
-    )
+    needed = materialize(periods.where("needed_from <= needed_until"))
+    different = lookup_join(held, needed.selectExpr(*_HOLDER), _HOLDER, "semi").distinct()
+    sizes = aggregate(different, _HOLDER, n_roles="count_if(is_role)", n_grants="count_if(is_grant)")
+    counts = join_on(needed, sizes, _HOLDER)
     weekly = counts.selectExpr("*", f"explode(sequence({week_of('needed_from')}, {week_of('needed_until')})) AS week")
     return (
         salted_join(asked.selectExpr("*", f"{week_of('requested_at')} AS week"), weekly, [*_PERSON, "week"])

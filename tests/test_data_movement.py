@@ -11,7 +11,7 @@ from grantbook.functions.expressions import packed, unpacked
 from grantbook.functions.joins import lookup_join
 from grantbook.mining import outliers, removal_risk
 from grantbook.operators import changes, implied, reports
-from grantbook.plans import impact
+from grantbook.plans import audit, impact
 from grantbook.scratch import materialize
 from grantbook.sources.store import TableStore
 from grantbook.sources.tables import read_requests
@@ -208,3 +208,9 @@ def test_streamed_plans_are_written_once(spark, one_large_snapshot, fleet, tmp_p
     stream.stop()
     assert store.read("plans").count() > 3_000
     assert store.unused_segments() == []
+
+
+def test_grants_are_not_shuffled_with_their_headers_to_find_those_of_a_request(spark, odd, shuffles_of):
+    access = audit.access_at_request_time(History.read(spark, odd), read_requests(spark, odd))
+    with_grants = [columns for columns in shuffles_of(access) if columns & {"item", "permission_name"}]
+    assert with_grants and not any("server_name" in columns for columns in with_grants)
