@@ -87,15 +87,17 @@ def current_server_permissions(history: History) -> DataFrame:
 
 def access_rollup(history: History) -> DataFrame:
     """Counts of current grants, denies, grantable grants and grantees by database, by server and in all."""
+    newest = current(history)
     per_grantee = aggregate(
-        distinct_grants(current(history)),
-        [*DATABASE, "user_name"],
+        _distinct(newest.permissions.selectExpr("snapshot_id", *GRANT), newest),
+        USER,
         n_grants="count(*)",
         n_denies="count_if(state = 'D')",
         n_grantable="count_if(state = 'W')",
     )
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("n_grants", "n_denies", "n_grantable")}
-    per_level = per_grantee.groupingSets(
+    named = with_header(per_grantee, newest.headers)
+    per_level = named.groupingSets(
         [[*DATABASE, "user_name"], ["server_name", "user_name"], ["user_name"]], *DATABASE, "user_name"
     ).agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
     # A row of nulls keeps the fleet's line in the result when there are no grants at all.

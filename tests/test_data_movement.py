@@ -214,3 +214,9 @@ def test_grants_are_not_shuffled_with_their_headers_to_find_those_of_a_request(s
     access = audit.access_at_request_time(History.read(spark, odd), read_requests(spark, odd))
     with_grants = [columns for columns in shuffles_of(access) if columns & {"item", "permission_name"}]
     assert with_grants and not any("server_name" in columns for columns in with_grants)
+
+
+def test_the_rollup_adds_headers_to_counts_and_not_to_grants(one_large_snapshot, shuffles_of):
+    rollup = reports.access_rollup(one_large_snapshot)
+    assert not any({"server_name", "permission_name"} <= columns for columns in shuffles_of(rollup))
+    assert rows(rollup, "n_grants", "n_grantees") == [(1_000, 1)] * 3
