@@ -61,8 +61,12 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def store_narrow(rows: DataFrame) -> DataFrame:
-    """:func:`store` for a side table of short rows, which needs no more files than the cluster has cores."""
-    return store(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+    """:func:`store` for a side table of short rows, which needs no more files than the cluster has cores.
+
+    The rows are shuffled into those files. Coalescing would run many partitions of a join in one task, which keeps
+    the hash table of each until it ends, and cannot spill them.
+    """
+    return store(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def spread(rows: DataFrame, least_tasks: int, *keys: str) -> DataFrame:
