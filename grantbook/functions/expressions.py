@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # In a packed text the escape is followed by a letter that stands for itself, for the separator or for null.
 _SEPARATOR, _ESCAPE = "\x1f", "\x1b"
+# No packed text contains this, so it can stand between two of them.
+BETWEEN_PACKED = f"{_ESCAPE}r"
 
 
 def name_key(name: str) -> str:

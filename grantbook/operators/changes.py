@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from grantbook import limits
+from grantbook.functions.bundles import bundle, unbundled
 from grantbook.functions.expressions import aggregate, packed, union_all, unpacked
 from grantbook.functions.joins import join_on
 from grantbook.functions.numbering import number_rows
@@ -63,8 +64,9 @@ def _packed_transitions(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
 def _by_database(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each ``item`` with its snapshot's position, in a task with all its other sightings in that database.
 
-    A database's snapshots lie far apart, so combining before the shuffle would only fill the memory. The rows of
-    a snapshot stay next to each other, which lets them compress, and only a large database is dealt into parts.
+    A database's snapshots lie far apart, so combining before the shuffle would only fill the memory. The items of
+    a snapshot travel in bundles, first to their header and then to their database. Only those of a large database
+    are opened on the way, to be dealt into parts.
     """
     sizes = aggregate(facts, ["snapshot_id"], n_rows="count(*)")
     sized = join_on(snapshots, sizes, ["snapshot_id"], "left")
@@ -72,10 +74,16 @@ def _by_database(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
     placed = materialize(join_on(snapshots, databases, DATABASE))
     n_rows = placed.where("position = 1").selectExpr("coalesce(sum(n_rows), 0)").first()[0]
     n_parts = f"1 + 10 * n_rows div {limits.TASK_ROWS.for_session_of(facts)}"
-    sightings = with_header(facts, placed).selectExpr(
-        *_POSITION, "last_position", f"pmod(xxhash64(item), {n_parts}) AS part", "item"
+    bundles = with_header(bundle(facts, "snapshot_id", "item"), placed).selectExpr(
+        *_POSITION,
+        "last_position",
+        f"{n_parts} AS n_parts",
+        f"explode(if({n_parts} > 1, {unbundled('item')}, array(item))) AS item",
+    )
+    dealt = bundles.selectExpr("* EXCEPT (n_parts)", "pmod(xxhash64(item), n_parts) AS part")
+    return spread(dealt, [*DATABASE, "part"], n_rows).selectExpr(
+        "* EXCEPT (item)", f"explode({unbundled('item')}) AS item"
     )
-    return spread(sightings, [*DATABASE, "part"], n_rows)
 
 
 def grant_timeline(history: History) -> DataFrame:

@@ -147,6 +147,35 @@ def test_the_changes_of_one_large_database_are_found_in_many_tasks(one_large_sna
     assert most_rows_of_a_task(found.where("is_held")) < 300
 
 
+def test_a_snapshot_goes_to_its_header_and_to_its_database_as_one_row(spark, fleet, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for n in range(3):
+        fleet.header(n, day(n))
+        for table in range(n, n + 200):
+            fleet.grant(n, "ann", "SELECT", "sales", f"table {table}")
+    moved, attach, spread = [], changes.with_header, changes.spread
+    monkeypatch.setattr(changes, "with_header", lambda table, *rest: moved.append(table) or attach(table, *rest))
+    monkeypatch.setattr(changes, "spread", lambda table, *rest: moved.append(table) or spread(table, *rest))
+    found = changes.snapshot_changes(History.read(spark, fleet.write()))
+    assert rows(found, "snapshot_id", "change", "object_name") == [
+        *[(1, "added", "table 200"), (1, "removed", "table 0")],
+        *[(2, "added", "table 201"), (2, "removed", "table 1")],
+    ]
+    assert [table.count() for table in moved] == [3, 3]
+
+
+@pytest.mark.parametrize("task_rows", [100, 100_000])
+def test_snapshots_that_span_many_batches_are_compared_whole(spark, fleet, configure, task_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    configure(limits.TASK_ROWS.setting, task_rows)
+    for n in range(2):
+        fleet.header(n, day(n))
+    for table, n in product([*range(50), 0], range(2)):
+        fleet.grant(n, "ann", "SELECT", "sales", f"table {table + n}")
+    found = changes.snapshot_changes(History.read(spark, fleet.write()))
+    assert rows(found, "change", "object_name") == [("added", "table 50"), ("removed", "table 0")]
+
+
 def test_only_periods_that_have_ended_look_up_their_end(spark, odd, monkeypatch):
     history, joined, join = History.read(spark, odd), {}, changes.join_on
 
